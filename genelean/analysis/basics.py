@@ -33,8 +33,10 @@ def identified_scores(effects: DataFrame) -> DataFrame:
 
 def cells(effects: DataFrame, gene: str = "gene_symbol") -> DataFrame:
     """``model_id``, the ``gene`` column and ``cell_score``."""
+    # The bounds undo rounding, so that repeating a score cannot break a tie or a constant gene.
+    mean = "least(greatest(avg(dependency_score), min(dependency_score)), max(dependency_score))"
     scores = finite_scores(effects, "model_id", gene)
-    return scores.groupBy("model_id", gene).agg(F.expr("avg(dependency_score) AS cell_score"))
+    return scores.groupBy("model_id", gene).agg(F.expr(mean).alias("cell_score"))
 
 
 def label_lookup(metadata: DataFrame) -> Lookup:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genelean.operators.joins import Lookup
+from genelean.operators.joins import Lookup, one_group
 from genelean.operators.quantiles import order_statistics, quantile
 from genelean.workspace import empty_table
 
@@ -76,7 +76,9 @@ def density_curves(
     Expanding the last factor as a power series leaves a few sums per bin, so only the bins meet
     the grid (Greengard and Strain, "The fast Gauss transform", 1991).
     """
-    values = rows.select(F.struct(*keys).alias("curve"), F.col(value).alias("value"))
+    # A struct of the keys is never null, so a null key is a group like any other.
+    curve = F.struct(*keys) if keys else one_group(value)
+    values = rows.select(curve.alias("curve"), F.col(value).alias("value"))
     shapes = values.groupBy("curve").agg(
         F.expr("count(*) AS n"),
         F.expr("min(value) AS low"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,11 @@ def lookup(
     return Lookup(table, on).join(facts, how)
 
 
+def one_group(finite_value: str) -> Column:
+    """A key that all rows share. The optimiser would fold a literal away and join by nested loop."""
+    return F.isnan(finite_value).alias("_all")
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Keys above an eighth of a task's even share of the rows: at most eight per task."""
     spark = facts.sparkSession

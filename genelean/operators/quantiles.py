@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genelean.operators.joins import lookup
+from genelean.operators.joins import lookup, one_group
 from genelean.session import group_rows
 from genelean.workspace import checkpoint_measuring
 
@@ -40,7 +40,7 @@ def order_statistics(
     read more than once, so checkpoint it first if it is costly.
     """
     if not keys:
-        whole = rows.withColumn("_all", F.lit(0))
+        whole = rows.select(one_group(value), value)
         return order_statistics(whole, ["_all"], value, positions).drop("_all")
 
     values = rows.selectExpr(*keys, f"{value} AS value")

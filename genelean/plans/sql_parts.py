@@ -1,7 +1,9 @@
 """Common table expressions that several of the plans' SQL statements share."""
 
 CELLS = """cells AS (
-    SELECT model_id, gene_symbol, avg(dependency_score) AS cell_score
+    SELECT model_id, gene_symbol,
+           if(count(DISTINCT dependency_score) = 1, min(dependency_score), avg(dependency_score))
+               AS cell_score
     FROM gene_effects
     WHERE isfinite(dependency_score) AND model_id IS NOT NULL AND gene_symbol IS NOT NULL
     GROUP BY ALL)"""

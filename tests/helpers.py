@@ -1,36 +1,65 @@
-"""Comparing results with each other and with the plans' SQL."""
+"""Building small tables, and comparing results with each other and with the plans' SQL."""
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from genelean import plans
+from genelean.plans.sql_parts import CELLS, CONTROLS, LINEAGES
 from genelean.sources.schemas import TABLE_SCHEMAS
 
 PLANS = plans.available()
-
-
-def _stated_sql() -> dict[str, str]:
-    found = {
-        name: getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None)
-        for name, plan in PLANS.items()
-    }
-    return {name: sql for name, sql in found.items() if sql}
-
-
-PLAN_SQL = _stated_sql()
+PLAN_SQL = {
+    name: sql
+    for name, plan in PLANS.items()
+    if (sql := getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None))
+}
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Tuples as a table. ``schema`` is a list of columns or the name of an input table."""
+    fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write input tables into a folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB with the folder's tables as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
@@ -40,6 +69,27 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def cell_matrix(data_dir: str) -> pd.DataFrame:
+    """The cells with a row per model and a column per gene, both in code point order."""
+    cells = run_sql(f"WITH {CELLS} FROM cells", data_dir).to_pandas()
+    return cells.pivot(index="model_id", columns="gene_symbol", values="cell_score")
+
+
+def lineage_of(data_dir: str) -> dict[str, str]:
+    """Each labelled model's lineage."""
+    return dict(tuples(run_sql(f"WITH {LINEAGES} FROM lineages", data_dir)))
+
+
+def control_class_of(data_dir: str) -> dict[str, str]:
+    """Each control gene's class."""
+    return dict(tuples(run_sql(f"WITH {CONTROLS} FROM controls", data_dir)))
+
+
+def pandas_of(rows: DataFrame) -> pd.DataFrame:
+    """A result in pandas."""
+    return rows.toArrow().to_pandas()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Rows as plain tuples."""
     if isinstance(rows, DataFrame):
@@ -49,23 +99,30 @@ def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
-def assert_same_rows(actual, expected, rel: float = 1e-9, abs_: float = 1e-12) -> None:
+def assert_same_rows(actual, expected, rel_tol: float = 1e-9, abs_tol: float = 1e-12) -> None:
     """The same rows, repeats included, in any order and up to floating-point noise."""
+
+    def close(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            both_nan = math.isnan(a) and math.isnan(b)
+            return both_nan or math.isclose(a, b, rel_tol=rel_tol, abs_tol=abs_tol)
+        return a == b
+
     actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(a, b, rel, abs_) for a, b in zip(got, wanted))
+        same = len(got) == len(wanted) and all(map(close, got, wanted))
         assert same, f"{got} is not {wanted} ({len(actual)} rows against {len(expected)})"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The same columns, types and rows as the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _signature(actual) == _signature(expected)
+    assert _signature(actual) == _signature(expected), f"{actual.schema} is not {expected.schema}"
     assert_same_rows(actual, expected)
 
 
-def executed_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
 
@@ -75,12 +132,7 @@ def _signature(table: pa.Table) -> list[tuple[str, int]]:
 
 
 def _sort_key(row: tuple):
-    exact = [repr(value) if not hasattr(value, "tzinfo") else str(value) for value in row if not isinstance(value, float)]
-    numbers = [(i, math.isnan(x), 0 if math.isnan(x) else round(x, 7)) for i, x in enumerate(row) if isinstance(x, float)]
-    return exact, numbers
-
-
-def _close(a, b, rel: float, abs_: float) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
-    return a == b
+    """Exact values first, so that noise in the numbers cannot reorder rows that differ in them."""
+    exact = ["" if isinstance(value, float) else str(value) for value in row]
+    numbers = [x for x in row if isinstance(x, float)]
+    return exact, [(1, 0) if math.isnan(x) else (0, round(x, 7)) for x in numbers]
