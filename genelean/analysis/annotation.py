@@ -1,4 +1,4 @@
-"""Joining scores to model labels, the gene catalogue and drug claims, and reconciling gene names."""
+"""Joining scores to model labels, the gene catalogue and drug claims; reconciling gene names."""
 
 from __future__ import annotations
 
@@ -76,10 +76,11 @@ def resolve_gene_aliases(annotations: DataFrame, *sources: DataFrame) -> DataFra
 
 def resolve_retired_gene_ids(effects: DataFrame, annotations: DataFrame) -> DataFrame:
     """Follow every gene id through its successors to the id that is current today."""
-    chains = follow_pointers(annotations.selectExpr("entrez_id AS node", "replaced_by AS successor"))
+    successors = annotations.selectExpr("entrez_id AS node", "replaced_by AS successor")
+    chains = follow_pointers(successors).withColumnRenamed("node", "entrez_id")
     scored = effects.groupBy("entrez_id").agg(F.count("*").alias("score_rows"))
     return (
-        scored.join(chains.withColumnRenamed("node", "entrez_id"), "entrez_id", "full")
+        scored.join(chains, "entrez_id", "full")
         .where("entrez_id != ''")
         .selectExpr(
             "entrez_id",

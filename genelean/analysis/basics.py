@@ -80,6 +80,12 @@ def control_classes(control_genes: DataFrame) -> DataFrame:
     )
 
 
+def control_scores(effects: DataFrame, control_genes: DataFrame) -> DataFrame:
+    """The finite scores that known models have for control genes, with the ``control_class``."""
+    scores = finite_scores(effects, "model_id")
+    return lookup(scores, control_classes(control_genes), "gene_symbol", "inner")
+
+
 def drug_claims(drug_interactions: DataFrame) -> DataFrame:
     """One row per gene ``name`` and ``drug_id``; ``approved`` if any claim says so."""
     return (

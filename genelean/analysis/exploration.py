@@ -1,4 +1,4 @@
-"""A first look at the long table: gene means, the most essential genes and the score distribution."""
+"""A first look at the long table: gene means, the most essential genes, score distributions."""
 
 from __future__ import annotations
 

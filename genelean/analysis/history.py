@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genelean.functions.csv_text import split_fields
@@ -112,10 +112,11 @@ def model_label_history(metadata: Deliveries) -> DataFrame:
         F.lead("modified_at").over(in_order).alias("valid_to"),
     )
     # A model has one row per file at most; along an unbroken run this difference stays the same.
-    appearance_no = F.row_number().over(Window.partitionBy("model_id", *LABELS).orderBy("release_no"))
+    same_labels = Window.partitionBy("model_id", *LABELS).orderBy("release_no")
+    run = F.col("release_no") - F.row_number().over(same_labels)
     return (
         lookup(listed_models(metadata), releases, "file_id", "inner")
-        .withColumn("run", F.col("release_no") - appearance_no)
+        .withColumn("run", run)
         .groupBy("model_id", *LABELS, "run")
         .agg(
             F.min_by("file_id", "release_no").alias("first_file_id"),
@@ -136,5 +137,5 @@ def _comparison_roles(matrices: Deliveries) -> Lookup:
     return Lookup(roles, "file_id")
 
 
-def _on_side(side: str, value: str):
+def _on_side(side: str, value: str) -> Column:
     return F.expr(f"max(if(side = '{side}', {value}, NULL))")

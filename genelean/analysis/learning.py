@@ -84,7 +84,9 @@ def predict_lineage(effects: DataFrame, metadata: DataFrame) -> DataFrame:
     classes = bounded_collect(classes, _MAX_LINEAGES, "lineages").sort_by("label")
     known = ("id AS model_id", "label AS known_lineage")
     if sum(classes["count"].to_pylist()) < 2:
-        return models.selectExpr(*known, "string(NULL) AS predicted_lineage", "double(NULL) AS confidence")
+        return models.selectExpr(
+            *known, "string(NULL) AS predicted_lineage", "double(NULL) AS confidence"
+        )
 
     names = classes["label"].to_pylist()
     scored = _class_probabilities(models, names, profiles.height, directions.shape[1])
@@ -97,7 +99,9 @@ def predict_lineage(effects: DataFrame, metadata: DataFrame) -> DataFrame:
 def classify_essential_genes(effects: DataFrame, control_genes: DataFrame) -> DataFrame:
     """Every gene's probability of being essential, from how the control genes' scores look."""
     features = F.array(
-        F.avg("dependency_score"), F.stddev_pop("dependency_score"), F.avg(is_essential().cast("int"))
+        F.avg("dependency_score"), F.stddev_pop("dependency_score"), F.avg(
+            is_essential().cast("int")
+        )
     )
     classes = ["essential", "nonessential"]
     genes, found = checkpoint_measuring(
@@ -124,7 +128,7 @@ def _class_probabilities(rows: DataFrame, classes: list[str], height: int, width
     model = Discriminant.fit(matrix, len(classes))
 
     def score(values, block):
-        probabilities = model.probabilities(values, block["class_no"].to_numpy())
-        return {"id": block["id"], "label": block["label"], "probabilities": to_lists(probabilities)}
+        probabilities = to_lists(model.probabilities(values, block["class_no"].to_numpy()))
+        return {"id": block["id"], "label": block["label"], "probabilities": probabilities}
 
     return matrix.map(score, "id string, label string, probabilities array<double>")

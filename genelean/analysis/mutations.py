@@ -2,36 +2,23 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genelean.analysis.basics import cells, lineage_gene_summary
-from genelean.operators.blocks import (
-    add_vectors,
-    bounded_collect,
-    elements,
-    map_blocks,
-    owners,
-    to_lists,
-    to_matrix,
-)
+from genelean.operators.blocks import bounded_collect
 from genelean.operators.comparison import compare_with_rest
 from genelean.operators.joins import lookup
-from genelean.session import group_rows
+from genelean.operators.regression import ridge_on_indicators
 from genelean.workspace import checkpoint_measuring
 
 # Null unless the call names a gene and changes its protein.
 _MUTATED_GENE = "if(variant_class != 'silent', gene_symbol, NULL)"
 _MAX_FREQUENT_GENES = 50_000
-_NUMBERS_AT_ONCE = 1 << 22
 
 
 def tumor_mutation_overlap(calls: DataFrame, effects: DataFrame, metadata: DataFrame) -> DataFrame:
-    """How often a lineage's tumors mutate a gene, beside how much its models depend on that gene."""
+    """How often a lineage's tumors mutate a gene, beside how much its models depend on it."""
     tumors = calls.where("sample_kind = 'tumor' AND cohort_lineage IS NOT NULL").selectExpr(
         "cohort_lineage AS lineage", "sample_id", f"{_MUTATED_GENE} AS gene_symbol"
     )
@@ -64,7 +51,8 @@ def frequent_mutations(calls: DataFrame, percent: int) -> tuple[list[str], DataF
     )
     carriers = models.select(F.explode("genes").alias("gene")).groupBy("gene").count()
     common = carriers.where(F.col("count") * 100 >= percent * found["models"]).select("gene")
-    genes = sorted(bounded_collect(common, _MAX_FREQUENT_GENES, "frequent mutations")[0].to_pylist())
+    collected = bounded_collect(common, _MAX_FREQUENT_GENES, "frequently mutated genes")
+    genes = sorted(collected["gene"].to_pylist())
     listed = _gene_list(genes)
     places = F.transform(
         F.array_intersect(listed, "genes"), lambda gene: F.array_position(listed, gene) - 1
@@ -92,69 +80,24 @@ def mutation_dependency_association(
 def mutation_effect_regression(
     calls: DataFrame, effects: DataFrame, min_percent: int = 5, min_models: int = 20
 ) -> DataFrame:
-    """One ridge regression per gene of its cells on all frequent mutations together.
-
-    Models with the same mutations are pooled first. Shards of each gene's pools then give partial
-    normal equations, which are added up and solved.
-    """
+    """One ridge regression per gene of its cells on all frequent mutations together."""
     genes, models = frequent_mutations(calls, min_percent)
+    sequenced = cells(effects).join(models, "model_id")
     patterns = models.select("mutations").distinct().count()
-    shards = max(1, math.ceil(patterns / group_rows(calls.sparkSession)))
-    pools = (
-        cells(effects)
-        .join(models, "model_id")
-        .groupBy("gene_symbol", "mutations")
-        .agg(F.count("*").alias("models"), F.sum("cell_score").alias("total"))
-        .groupBy("gene_symbol", F.pmod(F.xxhash64("mutations"), F.lit(shards)).alias("shard"))
-        .agg(F.expr("collect_list(struct(mutations, models, total)) AS pools"), F.sum("models").alias("models"))
-        .where(f"{shards} > 1 OR models >= {min_models}")
+    fits = ridge_on_indicators(
+        sequenced.selectExpr("gene_symbol AS key", "mutations AS features", "cell_score AS value"),
+        feature_count=len(genes),
+        pattern_count=patterns,
+        min_rows=min_models,
     )
-    terms = len(genes) + 1
-
-    def normal_equations(block):
-        step = max(1, _NUMBERS_AT_ONCE // terms**2)
-        for start in range(0, block.num_rows, step):
-            part = block.slice(start, step)
-            vectors = np.array([_normal_equations(row.values, terms).ravel() for row in part["pools"]])
-            yield {"gene_symbol": part["gene_symbol"], "shard": part["shard"], "vector": to_lists(vectors)}
-
-    def solve(block):
-        equations = to_matrix(block["vector"]).reshape(-1, terms + 1, terms)
-        intercepts, coefficients = _ridge_solutions(equations)
-        yield {
-            "gene_symbol": block["gene_symbol"],
-            "model_count": equations[:, 0, 0].astype(np.int64),
-            "intercept": intercepts,
-            "coefficients": to_lists(coefficients),
-        }
-
-    parts = map_blocks(pools, normal_equations, "gene_symbol string, shard bigint, vector array<double>")
-    equations = add_vectors(parts, "gene_symbol", shards).where(f"vector[0] >= {min_models}")
-    schema = "gene_symbol string, model_count bigint, intercept double, coefficients array<double>"
-    return (
-        map_blocks(equations, solve, schema)
-        .selectExpr("*", "posexplode(coefficients) AS (place, coefficient)")
-        .withColumn("mutated_gene", F.get(_gene_list(genes), "place"))
-        .select("gene_symbol", "mutated_gene", "model_count", "intercept", "coefficient")
+    return fits.selectExpr("*", "posexplode(coefficients) AS (place, coefficient)").select(
+        F.col("key").alias("gene_symbol"),
+        F.get(_gene_list(genes), "place").alias("mutated_gene"),
+        F.col("row_count").alias("model_count"),
+        "intercept",
+        "coefficient",
     )
 
 
-def _gene_list(genes: list[str]):
+def _gene_list(genes: list[str]) -> Column:
     return F.lit(genes).cast("array<string>")
-
-
-def _normal_equations(pools: pa.StructArray, terms: int) -> np.ndarray:
-    """X'X with y'X as a last row, where the first column of X is the intercept."""
-    mutations, models, total = pools.flatten()
-    design = np.zeros((len(pools), terms))
-    design[:, 0] = 1
-    design[owners(mutations), elements(mutations) + 1] = 1
-    return np.vstack([design.T * models.to_numpy(), total.to_numpy()]) @ design
-
-
-def _ridge_solutions(equations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    products, responses = equations[:, :-1], equations[:, -1]
-    penalty = np.diag(np.arange(products.shape[1]) > 0)
-    solutions = np.linalg.solve(products + penalty, responses[..., None])[..., 0]
-    models, carriers = products[:, 0, :1], products[:, 0, 1:]
-    return solutions[:, 0], np.where((carriers > 0) & (carriers < models), solutions[:, 1:], 0.0)

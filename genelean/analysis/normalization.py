@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genelean.analysis.basics import cells, control_classes, finite_scores, identified_scores
+from genelean.analysis.basics import cells, control_classes, control_scores, identified_scores
 from genelean.analysis.score_matrix import ScoreMatrix, block_cells
 from genelean.functions.scores import finite_or_null
 from genelean.operators.blocks import map_blocks, sum_blocks
@@ -21,11 +21,10 @@ _MAX_SOLVER_PASSES = 1000
 
 def scale_scores_to_controls(effects: DataFrame, control_genes: DataFrame) -> DataFrame:
     """Every row with ``scaled_score``: its model's control medians moved to 0 and -1."""
-    controls = lookup(
-        finite_scores(effects, "model_id"), control_classes(control_genes), "gene_symbol", "inner"
-    )
+    controls = control_scores(effects, control_genes)
+    group = ["model_id", "control_class"]
     scales = (
-        order_statistics(controls, ["model_id", "control_class"], "dependency_score", {"mid": MEDIAN})
+        order_statistics(controls, group, "dependency_score", {"mid": MEDIAN})
         .groupBy("model_id")
         .agg(
             F.expr("max(if(control_class = 'essential', mid, NULL)) AS essential"),
@@ -34,7 +33,8 @@ def scale_scores_to_controls(effects: DataFrame, control_genes: DataFrame) -> Da
         .where("nonessential > essential")
     )
     scaled = (finite_or_null() - F.col("nonessential")) / F.expr("nonessential - essential")
-    return lookup(effects, scales, "model_id").select(*effects.columns, scaled.alias("scaled_score"))
+    with_scale = lookup(effects, scales, "model_id")
+    return with_scale.select(*effects.columns, scaled.alias("scaled_score"))
 
 
 def correct_arm_bias(effects: DataFrame, annotations: DataFrame, min_genes: int = 5) -> DataFrame:
@@ -88,7 +88,8 @@ def dependency_probability(
             control_figures("nonessential"),
         )
         .where(f"least(essential.n, nonessential.n) >= {min_controls}")
-        .where("essential.mean < nonessential.mean AND essential.squares + nonessential.squares > 0")
+        .where("essential.mean < nonessential.mean")
+        .where("essential.squares + nonessential.squares > 0")
         .selectExpr(
             "model_id",
             "cells",
@@ -102,12 +103,13 @@ def dependency_probability(
         return f"exp(least(steepness * (midpoint - {score}), 700))"
 
     low, high = _WEIGHT_RANGE
+    excess = f"transform(cells.cell_score, x -> {density_ratio('x')} - 1)"
     slope = "aggregate(excess, 0D, (total, e) -> total + e / (1 + w * e))"
     best_weight = f"""aggregate(sequence(2, {_BISECTIONS + 1}), {(low + high) / 2}D,
                                 (w, step) -> w + signum({slope}) * {high - low}D / pow(2, step))"""
     odds = f"essential_weight / (1 - essential_weight) * {density_ratio('cell_score')}"
     return (
-        models.selectExpr("*", f"transform(cells.cell_score, x -> {density_ratio('x')} - 1) AS excess")
+        models.selectExpr("*", f"{excess} AS excess")
         .selectExpr("*", f"{best_weight} AS essential_weight")
         .selectExpr("*", "inline_outer(cells)")
         .selectExpr(
@@ -121,7 +123,7 @@ def dependency_probability(
 
 
 def additive_score_effects(effects: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Split every cell into the overall mean, a model effect and a gene effect, by ridge regression.
+    """Explain each cell as the overall mean plus a model and a gene effect, by ridge regression.
 
     Given the gene effects, a model's effect follows from its own row. That leaves a system in the
     genes alone, which conjugate gradients solve with one pass and no shuffle per step.

@@ -12,7 +12,9 @@ from genelean.operators.joins import lookup
 from genelean.session import task_slots
 
 
-def model_pathway_scores(effects: DataFrame, annotations: DataFrame, min_genes: int = 3) -> DataFrame:
+def model_pathway_scores(
+    effects: DataFrame, annotations: DataFrame, min_genes: int = 3
+) -> DataFrame:
     """Every model's mean score and number of essential genes in each pathway."""
     # Partitioning by model first means that a gene's copies for its pathways are never shuffled.
     values = cells(identified_scores(effects), "entrez_id")
@@ -29,7 +31,9 @@ def model_pathway_scores(effects: DataFrame, annotations: DataFrame, min_genes:
     )
 
 
-def pathway_enrichment(effects: DataFrame, metadata: DataFrame, annotations: DataFrame) -> DataFrame:
+def pathway_enrichment(
+    effects: DataFrame, metadata: DataFrame, annotations: DataFrame
+) -> DataFrame:
     """Whether a pathway holds more of a lineage's essential genes than chance would put there."""
     # The null pathway holds every gene that is in any pathway: the universe of the test.
     memberships = gene_pathways(annotations)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genelean.analysis.basics import control_classes, finite_scores, identified_scores
+from genelean.analysis.basics import control_scores, identified_scores
 from genelean.analysis.exploration import mean_by_gene
 from genelean.functions.scores import ESSENTIAL_THRESHOLD, finite_or_null, is_essential
 from genelean.operators.joins import lookup
@@ -110,7 +110,7 @@ def screen_quality(effects: DataFrame, control_genes: DataFrame) -> DataFrame:
         )
     )
     levels = (
-        lookup(finite_scores(effects, "model_id"), control_classes(control_genes), "gene_symbol", "inner")
+        control_scores(effects, control_genes)
         .groupBy("model_id", "dependency_score")
         .agg(
             F.expr("count_if(control_class = 'essential') AS essential"),

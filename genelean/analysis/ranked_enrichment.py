@@ -67,6 +67,7 @@ def ranked_pathway_enrichment(
     scores = _enrichment_scores(sums, matrix, names, pathways)
 
     true = "max(if(labelling = 0, {}, NULL))".format
+    by_chance = "avg(if(labelling > 0, score, NULL))"
     tests = (
         scores.selectExpr("*", f"{true('score')} OVER (PARTITION BY lineage, pathway) AS observed")
         .where("observed IS NOT NULL")
@@ -74,7 +75,7 @@ def ranked_pathway_enrichment(
         .agg(
             *(F.expr(true(n)).alias(n) for n in ("ranked_genes", "pathway_genes", "leading_genes")),
             F.expr("max(observed) AS enrichment_score"),
-            F.expr("try_divide(max(observed), avg(if(labelling > 0, score, NULL))) AS normalized_score"),
+            F.expr(f"try_divide(max(observed), {by_chance}) AS normalized_score"),
             F.expr("avg(int(score >= observed - 1e-12D)) AS p_value"),
         )
     )
@@ -197,11 +198,9 @@ def _lineage_sums(
             }
 
     rows = matrix.rows.join(labels, "id").selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard")
-    pieces = map_blocks(
-        rows,
-        split,
-        "stripe int, shard bigint, labels array<smallint>, gene_nos array<int>, scores array<double>",
-    )
+    schema = """stripe int, shard bigint, labels array<smallint>, gene_nos array<int>,
+        scores array<double>"""
+    pieces = map_blocks(rows, split, schema)
     schema = "labelling int, slots array<bigint>, counts array<double>, sums array<double>"
     return map_groups(pieces, ["stripe", "shard"], add_up, schema)
 

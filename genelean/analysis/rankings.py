@@ -49,7 +49,8 @@ def top_genes_per_model(effects: DataFrame, k: int = 10, min_models: int = 3) ->
         .drop("models")
     )
     compared = lookup(scored, means, "gene_symbol", "inner")
-    best = top_per_group(compared, ["model_id"], [F.expr("cell_score - gene_avg"), "gene_symbol"], k)
+    order = [F.expr("cell_score - gene_avg"), "gene_symbol"]
+    best = top_per_group(compared, ["model_id"], order, k)
     return best.select("model_id", "rank_no", "gene_symbol", "cell_score", "gene_avg")
 
 
@@ -76,7 +77,9 @@ def common_essential_genes(effects: DataFrame, min_models: int = 20) -> DataFram
     )
 
 
-def outlier_dependencies(effects: DataFrame, max_z: float = -3.5, min_models: int = 20) -> DataFrame:
+def outlier_dependencies(
+    effects: DataFrame, max_z: float = -3.5, min_models: int = 20
+) -> DataFrame:
     """Cells far below their gene's median, measured in median absolute deviations."""
     gene = ["gene_symbol"]
     scored = checkpoint(cells(effects))
@@ -127,8 +130,8 @@ def bootstrap_gene_means(
 def disease_rollup(effects: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every gene's summary for all models and by lineage, primary disease and subtype.
 
-    The scores are aggregated once, at the finest level, and only that summary is rolled up. Distinct
-    models would not add up across levels, because a model may have several label sets. So each
+    The scores are aggregated once, at the finest level, and only that summary is rolled up.
+    Distinct models would not add up across levels, as a model may have several label sets. So each
     label set records the depths at which it is its model's first, and counts the model only there.
     """
     depths = range(len(LABELS) + 1)

@@ -11,7 +11,7 @@ from genelean.functions.scores import is_essential
 from genelean.operators.joins import lookup
 from genelean.operators.ranking import top_per_group
 from genelean.session import task_slots
-from genelean.workspace import checkpoint
+from genelean.workspace import checkpoint, local_table
 
 
 def druggable_targets(
@@ -23,7 +23,9 @@ def druggable_targets(
     return named.join(drug_counts(drug_interactions), "name").drop("name")
 
 
-def model_drug_candidates(effects: DataFrame, drug_interactions: DataFrame, k: int = 5) -> DataFrame:
+def model_drug_candidates(
+    effects: DataFrame, drug_interactions: DataFrame, k: int = 5
+) -> DataFrame:
     """For every model, the ``k`` drugs that hit the most of its essential genes."""
     # Partitioning by model first means that the far more numerous hits are never shuffled.
     essential = (
@@ -72,4 +74,4 @@ def greedy_target_panel(effects: DataFrame, size: int = 10) -> DataFrame:
         picks.append((pick_no, best["gene"], best["count"], covered))
         models = models.where(~F.array_contains("genes", best["gene"]))
     schema = "pick_no int, gene_symbol string, new_models bigint, covered_models bigint"
-    return effects.sparkSession.createDataFrame(picks, schema)
+    return local_table(effects.sparkSession, schema, picks)

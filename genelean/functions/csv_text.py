@@ -12,12 +12,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All quantifiers are possessive, so matching needs neither backtracking nor stack on long lines.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# Repeated groups are possessive, so matching needs neither backtracking nor stack on long lines.
+QUOTED_TEXT = r'(?:[^"]+|"")*+'
 BARE_TEXT = r'[^,"]*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|{BARE_TEXT})'
-INTEGER = r"[+-]?+[0-9]++"
-DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+INTEGER = r"[+-]?\d+"
+DECIMAL = rf"(?>{INTEGER}\.?\d*|[+-]?\.\d+)(?:[eE]{INTEGER})?"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -36,9 +36,9 @@ def has_sound_quoting(text: Column) -> Column:
 
 
 def field_count(text: Column) -> Column:
-    """The number of fields in a soundly quoted record, found without splitting it."""
+    """The number of fields in a soundly quoted record."""
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, r'"[^"]*+"', "")).otherwise(text)
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+    return F.array_size(F.split(unquoted, ","))
 
 
 def split_fields(text: Column) -> Column:

@@ -12,7 +12,7 @@ _MAX_FRACTION_TERMS = 1000
 
 
 def student_p_value(t_value: Column | str, degrees: Column | str) -> Column:
-    """Two-sided p-value under Student's t distribution; the degrees of freedom may be fractional."""
+    """Two-sided p-value under Student's t distribution; the degrees may be fractional."""
     return F.arrow_udf(_student_p_values, "double")(t_value, degrees)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from genelean.analysis.annotation import enrich
@@ -22,7 +22,7 @@ from genelean.sources.deliveries import ARRIVAL_ORDER, RELEASE_ORDER, Deliveries
 from genelean.sources.matrices import Matrices
 from genelean.sources.schemas import LABELS, TABLE_SCHEMAS
 from genelean.sources.stored import Warehouse
-from genelean.workspace import empty_table
+from genelean.workspace import local_table
 
 _FILE = ("file_path", "file_id", "modified_at", "arrived_at")
 _LEDGER_SCHEMA = """file_path string, file_id bigint, modified_at timestamp, arrived_at timestamp,
@@ -51,7 +51,7 @@ class ReleaseTables:
     def versions(self) -> DataFrame:
         """One row per ``file_path`` and ``version_no``, with the file that made it."""
         if not self._ledger.exists():
-            return empty_table(self._spark, _LEDGER_SCHEMA)
+            return local_table(self._spark, _LEDGER_SCHEMA)
         return self._ledger.read()
 
     def current(self) -> DataFrame:
@@ -83,22 +83,26 @@ class ReleaseTables:
 
     def load_every_file(self, deliveries: Deliveries) -> list[int]:
         """Make a version of each file that has none yet. Returns the ids of the files loaded."""
-        return self._load(deliveries, deliveries.files.join(self.versions(), "file_id", "left_anti"))
+        unseen = deliveries.files.join(self.versions(), "file_id", "left_anti")
+        return self._load(deliveries, unseen)
 
     def load_newer(self, deliveries: Deliveries) -> list[int]:
         """Load each path's newest file, unless a newer one is loaded already."""
-        newest = last_per_group(self._with_current(deliveries), ["file_path"], [*RELEASE_ORDER, "loaded"])
-        return self._load(deliveries, newest.where("NOT loaded"))
+        newer = self._after_current(deliveries, RELEASE_ORDER)
+        return self._load(deliveries, last_per_group(newer, ["file_path"], RELEASE_ORDER))
 
     def load_changed(self, deliveries: Deliveries) -> list[int]:
         """Catch up with files that overwrote their path with another modification time.
 
         Of several such overwrites only the last is loaded, as it would replace the others at once.
         """
-        arrivals = self._with_current(deliveries).groupBy(*_FILE).agg(F.max("loaded").alias("loaded"))
-        changes = modification_changes(arrivals, ARRIVAL_ORDER).select(*arrivals.columns)
-        last = last_per_group(changes.union(arrivals.where("loaded")), ["file_path"], ARRIVAL_ORDER)
-        return self._load(deliveries, last.where("NOT loaded"))
+        time_before = F.coalesce(F.lag("modified_at").over(_arrivals()), "loaded.modified_at")
+        changes = (
+            self._after_current(deliveries, ARRIVAL_ORDER)
+            .withColumn("time_before", time_before)
+            .where("NOT (modified_at <=> time_before)")
+        )
+        return self._load(deliveries, last_per_group(changes, ["file_path"], ARRIVAL_ORDER))
 
     def poll(self, paths: Sequence[str | None]) -> list[int]:
         """Look at watched CSV files once, and reload those whose modification time has changed.
@@ -112,25 +116,26 @@ class ReleaseTables:
         locations = [row.location for row in changed]
         return self.load_every_file(Deliveries.from_csv(self._spark, locations, "matrix"))
 
-    def _with_current(self, deliveries: Deliveries) -> DataFrame:
-        offered = deliveries.files.selectExpr(*_FILE, "false AS loaded")
-        return offered.union(self.current().selectExpr(*_FILE, "true AS loaded"))
+    def _after_current(self, deliveries: Deliveries, order: Sequence[str]) -> DataFrame:
+        """The files that follow their path's ``loaded`` one, by a time and then the file id."""
+        loaded = self.current().select("file_path", F.struct(*_FILE).alias("loaded"))
+        is_later = F.struct(*order) > F.struct(*(f"loaded.{column}" for column in order))
+        files = deliveries.files.join(loaded, "file_path", "left")
+        return files.where(F.isnull("loaded") | is_later)
 
     def _load(self, deliveries: Deliveries, chosen: DataFrame) -> list[int]:
-        file_ids = sorted(row.file_id for row in chosen.select("file_id").collect())
-        if not file_ids:
-            return []
-        deliveries = deliveries.only(file_ids)
         load_id = uuid.uuid4().hex
-        self._write(Matrices(deliveries), f"{self._loads}/{load_id}")
-
-        arrival_no = F.row_number().over(Window.partitionBy("file_path").orderBy(*ARRIVAL_ORDER))
+        version_no = F.coalesce("version_no", F.lit(-1)) + F.row_number().over(_arrivals())
         entries = (
-            deliveries.files.join(self.current().select("file_path", "version_no"), "file_path", "left")
-            .withColumn("version_no", F.coalesce("version_no", F.lit(-1)) + arrival_no)
-            .select(*_FILE, "version_no", F.lit(load_id).alias("load_id"))
+            chosen.join(self.current().select("file_path", "version_no"), "file_path", "left")
+            .select(*_FILE, version_no.alias("version_no"), F.lit(load_id).alias("load_id"))
+            .toArrow()
         )
-        self._ledger.overwrite(self.versions().union(entries).hint("rebalance"))
+        file_ids = sorted(entries["file_id"].to_pylist())
+        if file_ids:
+            self._write(Matrices(deliveries.only(file_ids)), f"{self._loads}/{load_id}")
+            self._ledger.append(self._spark.createDataFrame(entries))
+            self._ledger.compact()
         return file_ids
 
     def _write(self, matrices: Matrices, folder: str) -> None:
@@ -148,12 +153,16 @@ class ReleaseTables:
     def _read(self, part: str, versions: DataFrame | None) -> DataFrame:
         entries = (self.current() if versions is None else versions).collect()
         if not entries:
-            return empty_table(self._spark, _SCHEMAS[part])
+            return local_table(self._spark, _SCHEMAS[part])
         folders = sorted({f"{self._loads}/{entry.load_id}/{part}" for entry in entries})
         rows = self._spark.read.schema(_SCHEMAS[part]).parquet(*folders)
         return rows.where(F.col("file_id").isin([entry.file_id for entry in entries]))
 
 
+def _arrivals() -> WindowSpec:
+    return Window.partitionBy("file_path").orderBy(*ARRIVAL_ORDER)
+
+
 def current_effects(releases: ReleaseTables) -> DataFrame:
     """The current long rows of all paths, each with its ``file_path`` and ``file_id``."""
     effects = releases.effects()
@@ -187,7 +196,7 @@ def version_summaries(releases: ReleaseTables) -> DataFrame:
 
 
 def record_file_changes(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The polls that ask for a rebuild. Each path's last seen time is stored as ``file_cursors``."""
+    """The polls that ask for a rebuild. Each path's last time is stored in ``file_cursors``."""
     order = ["polled_at", "poll_id"]
     changes = modification_changes(polls, order)
     cursors = last_per_group(changes, ["file_path"], order).select("file_path", "modified_at")

@@ -35,9 +35,12 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return updates.where(f"NOT ({HAS_KEY})").distinct()
 
 
-def merge_score_updates(effects: DataFrame, updates: DataFrame, warehouse: Warehouse) -> WriteReport:
+def merge_score_updates(
+    effects: DataFrame, updates: DataFrame, warehouse: Warehouse
+) -> WriteReport:
     """Store the long table with each key's winning update in place of that key's rows."""
-    winners = Lookup(winning_updates(updates).select(*EFFECT_COLUMNS, "update_id", "withdrawn"), EFFECT_KEY)
+    winning = winning_updates(updates).select(*EFFECT_COLUMNS, "update_id", "withdrawn")
+    winners = Lookup(winning, EFFECT_KEY)
     untouched = winners.join(effects, "left_anti")
     added = winners.table.where("NOT withdrawn").drop("withdrawn")
     merged = untouched.unionByName(added, allowMissingColumns=True)
@@ -56,8 +59,8 @@ def upsert_metadata(stored: DataFrame, metadata: Deliveries, warehouse: Warehous
     """
     listed = Lookup(listed_models(metadata.newest()).drop("file_id"), "model_id")
     kept = listed.join(stored, "left_anti").withColumn("outcome", F.lit("kept"))
-    details = listed.join(stored.drop(*LABELS), "left_semi").withColumn("outcome", F.lit("replaced"))
-    details = last_per_group(details, ["model_id"], details.columns)
+    replaced = listed.join(stored, "left_semi").withColumn("outcome", F.lit("replaced"))
+    details = last_per_group(replaced, ["model_id"], replaced.columns).drop(*LABELS)
     delivered = listed.table.join(details, "model_id", "left").fillna({"outcome": "inserted"})
     return warehouse.table(UPSERTED_METADATA).overwrite(kept.unionByName(delivered))
 
@@ -68,25 +71,30 @@ def metadata_table(warehouse: Warehouse, file_path: str) -> StoredTable:
 
 
 def load_checking_schema(metadata: Deliveries, warehouse: Warehouse) -> DataFrame:
-    """Overwrite each path's table with its files in order of arrival, refusing those that conflict.
+    """Overwrite each path's table with its files in order of arrival, refusing any that conflict.
 
     A path's first file fixes the schema. Returns the verdict on every column of every later file.
     """
     in_order = Window.partitionBy("file_path").orderBy(*ARRIVAL_ORDER)
-    files = metadata.files.select("file_path", *ARRIVAL_ORDER, F.first("file_id").over(in_order).alias("first_id"))
+    files = metadata.files.select(
+        "file_path",
+        "file_id",
+        F.unix_micros("arrived_at").alias("arrived"),
+        F.first("file_id").over(in_order).alias("first_id"),
+    )
     types = checkpoint(infer_types(metadata))
     verdicts = checkpoint(_schema_verdicts(types, files.where("file_id != first_id")))
 
     columns = defaultdict(list)
     for column in types.collect():
         columns[column.file_id].append(column)
-    accepted = files.join(verdicts.where("NOT accepted"), "file_id", "left_anti")
-    for file in accepted.orderBy(*ARRIVAL_ORDER).collect():
-        if columns[file.first_id]:
-            table = metadata_table(warehouse, file.file_path)
-            own = columns[file.file_id]
+    accepted = files.join(verdicts.where("NOT accepted"), "file_id", "left_anti").collect()
+    for file in sorted(accepted, key=lambda file: (file.arrived, file.file_id)):
+        table, arrival = metadata_table(warehouse, file.file_path), [file.arrived, file.file_id]
+        latest, own = table.latest(), columns[file.file_id]
+        if columns[file.first_id] and (latest is None or latest.tags["arrival"] < arrival):
             rows = typed_rows(metadata.only([file.file_id]), own) if own else table.read().limit(0)
-            table.overwrite(rows, file_id=file.file_id)
+            table.overwrite(rows, arrival=arrival)
     return verdicts
 
 
@@ -104,7 +112,8 @@ def _schema_verdicts(types: DataFrame, later_files: DataFrame) -> DataFrame:
             "stored_type",
             "offered_type",
             """CASE WHEN stored_type IS NULL THEN 'added' WHEN offered_type IS NULL THEN 'missing'
-                    WHEN stored_type = offered_type THEN 'same' ELSE 'type_changed' END AS verdict""",
+                    WHEN stored_type = offered_type THEN 'same'
+                    ELSE 'type_changed' END AS verdict""",
         )
         .selectExpr(
             "*", "every(verdict IN ('same', 'missing')) OVER (PARTITION BY file_id) AS accepted"

@@ -149,7 +149,9 @@ class RowMatrix:
         read = self.read
         return sum_blocks(self.rows, lambda block: function(read(block), block))
 
-    def map(self, function: Callable[[np.ndarray, pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    def map(
+        self, function: Callable[[np.ndarray, pa.RecordBatch], Columns], schema: str
+    ) -> DataFrame:
         """The rows that ``function(values, block)`` returns."""
         read = self.read
         return map_blocks(self.rows, lambda block: [function(read(block), block)], schema)

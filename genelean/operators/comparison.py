@@ -82,7 +82,8 @@ def with_q_values(tests: DataFrame, identity: Sequence[str]) -> DataFrame:
     The ``identity`` columns tell the tests apart, so that equal p-values can be split over tasks.
     """
     order = [F.desc("p_value"), *identity]
-    counted = with_running_sums(checkpoint(tests).withColumn("tests", F.lit(1)), [], order, ["tests"])
+    stored = checkpoint(tests).withColumn("tests", F.lit(1))
+    counted = with_running_sums(stored, [], order, ["tests"])
     adjusted = counted.selectExpr(
         *tests.columns, "p_value * tests_total / (tests_total - tests_so_far + 1) AS adjusted"
     )

@@ -61,7 +61,8 @@ class Discriminant:
 
         # The mean of a small class is itself uncertain, which widens that class.
         widening = 1 + 1 / np.maximum(others, 1)
+        log_densities = -(distances / widening + points.shape[1] * np.log(widening)) / 2
         with np.errstate(divide="ignore"):
-            scores = np.log(others) - (distances / widening + points.shape[1] * np.log(widening)) / 2
+            scores = np.log(others) + log_densities
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from genelean.operators.joins import Lookup, one_group
 from genelean.operators.quantiles import order_statistics, quantile
-from genelean.workspace import empty_table
+from genelean.workspace import local_table
 
 _HISTOGRAM_SCHEMA = "bin_no int, bin_low double, bin_high double, score_count bigint"
 
@@ -43,7 +43,7 @@ def histogram(rows: DataFrame, value: str, bins: int | None = None) -> DataFrame
     positions = {"least": "0", "q1": quantile(0.25), "q3": quantile(0.75), "most": "n - 1"}
     summary = order_statistics(rows, [], value, positions).first()
     if summary is None:
-        return empty_table(spark, _HISTOGRAM_SCHEMA)
+        return local_table(spark, _HISTOGRAM_SCHEMA)
     low, extent = summary.least, summary.most - summary.least
     if bins is None or extent == 0:
         bins = automatic_bin_count(summary.value_count, extent, summary.q3 - summary.q1)

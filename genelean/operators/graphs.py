@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from genelean.operators.joins import Lookup, lookup
 from genelean.workspace import checkpoint, checkpoint_measuring
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 4
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -67,26 +67,22 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         F.expr("sum(if(node = neighbor, 0, score / link_count)) AS received"),
         F.expr("max(if(node = neighbor, score, NULL)) AS own"),
         F.expr("max(if(node = neighbor, earlier, NULL)) AS earlier"),
+        F.expr("max(weight) AS weight"),
         F.expr("count(*) - 1 AS link_count"),
     ]
+    # The weight is a column rather than a literal, so that every step runs the same compiled code.
+    updated = [
+        "neighbor AS node",
+        "link_count",
+        f"earlier + weight * ({1 - damping}D + {damping}D * received - earlier) AS score",
+        "own AS earlier",
+        f"1 / (1 - {damping**2}D * if(weight = 1, 2, weight) / 4) AS weight",
+    ]
 
     rate = damping / (1 + math.sqrt(1 - damping**2))
-    state = nodes.selectExpr("*", "1D AS score", "1D AS earlier")
-    weight = 1.0
+    state = nodes.selectExpr("*", "1D AS score", "1D AS earlier", "1D AS weight")
     for step in range(1, math.ceil(math.log(tolerance, rate)) + 1):
-        plain = f"{1 - damping}D + {damping}D * received"
-        state = (
-            routes.join(state, "inner")
-            .groupBy("neighbor")
-            .agg(*gathered)
-            .selectExpr(
-                "neighbor AS node",
-                "link_count",
-                f"earlier + {weight}D * ({plain} - earlier) AS score",
-                "own AS earlier",
-            )
-        )
-        weight = 1 / (1 - damping**2 * weight / (2 if step == 1 else 4))
+        state = routes.join(state, "inner").groupBy("neighbor").agg(*gathered).selectExpr(*updated)
         if step % _STEPS_PER_CHECKPOINT == 0 or not routes.is_small:
             state = checkpoint(state)
     return state.selectExpr("node", "link_count", f"score / {found['nodes']} AS score")

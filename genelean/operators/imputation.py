@@ -67,7 +67,8 @@ def _loadings(matrix: RowMatrix, means: np.ndarray, heights: np.ndarray) -> np.n
         bases = np.broadcast_to(basis, (_FOLDS, *basis.shape[-2:]))
 
         def totals(values, block):
-            views = [np.nan_to_num(values[rows] - mean) for rows, mean in zip(_trains(block), means)]
+            folds = zip(_trains(block), means)
+            views = [np.nan_to_num(values[rows] - mean) for rows, mean in folds]
             images = [view.T @ (view @ own) for view, own in zip(views, bases)]
             return np.array(images), np.array([(view**2).sum() for view in views])
 

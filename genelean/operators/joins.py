@@ -18,7 +18,7 @@ class Lookup:
     """A table prepared for joining to much larger ones. Null keys match nothing.
 
     The table is computed once and measured. If it is small it is broadcast and the large side
-    never moves. Otherwise both sides are shuffled, with the hot keys of the large side salted.
+    never moves. Otherwise both sides are shuffled, with the hot keys of either side salted.
     """
 
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
@@ -41,22 +41,24 @@ class Lookup:
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
     def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
-        hot, found = checkpoint_measuring(_hot_keys(facts, self.keys), keys=F.count("*"))
-        if not found["keys"]:
-            return facts.join(self.table.hint("merge"), self.keys, how)
-        # The salt does not depend on row order, so a retried task sends each row the same way.
-        # The partition number in it spreads identical copies of one row.
-        spread = F.xxhash64(*facts.columns, F.spark_partition_id())
-        salts = F.coalesce("_salts", F.lit(1))
-        salted = (
-            facts.withColumn("_spread", spread)
-            .join(F.broadcast(hot), self.keys, "left")
-            .select(*facts.columns, F.pmod("_spread", salts).alias("_salt"))
-        )
-        copies = self.table.join(F.broadcast(hot), self.keys, "left").select(
-            *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        keys = self.keys
+        table = self.table if how in ("inner", "left") else self.table.select(*keys).distinct()
+        hot, found = checkpoint_measuring(
+            _hot_keys(facts, keys, "_left")
+            .join(_hot_keys(table, keys, "_right"), keys, "full")
+            .fillna(1, ["_left", "_right"]),
+            keys=F.count("*"),
         )
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        if not found["keys"]:
+            return facts.join(table.hint("merge"), keys, how)
+        left = _salted(facts, keys, hot, "_left", "_right")
+        right = _salted(table, keys, hot, "_right", "_left").drop("_left", "_right")
+        salts = ["_left_salt", "_right_salt"]
+        joined = left.join(right.withColumn("_found", F.lit(True)).hint("merge"), keys + salts, how)
+        if how == "left":
+            # A key that is hot in the table has matches, though perhaps not under every salt.
+            joined = joined.where("_found OR _right = 1")
+        return joined.drop("_left", "_right", "_found", *salts)
 
 
 def lookup(
@@ -67,16 +69,34 @@ def lookup(
 
 
 def one_group(finite_value: str) -> Column:
-    """A key that all rows share. The optimiser would fold a literal away and join by nested loop."""
+    """A key that all rows share. A literal would be folded away, leaving a nested-loop join."""
     return F.isnan(finite_value).alias("_all")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys above an eighth of a task's even share of the rows: at most eight per task."""
-    spark = facts.sparkSession
-    piece = max(group_rows(spark), facts.count() // (8 * task_slots(spark)))
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return sizes.where(f"_rows > {piece}").selectExpr(*keys, f"ceil(_rows / {piece}) AS _salts")
+def _hot_keys(rows: DataFrame, keys: list[str], salts: str) -> DataFrame:
+    """Keys above an eighth of a task's even share of the rows, so at most eight per task."""
+    spark = rows.sparkSession
+    piece = max(group_rows(spark), rows.count() // (8 * task_slots(spark)))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sizes.where(f"_rows > {piece}").selectExpr(*keys, f"ceil(_rows / {piece}) AS {salts}")
+
+
+def _salted(rows: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
+    """Give each row one of its ``own`` side's salts, and repeat it for each of the other side's.
+
+    The salt does not depend on row order, so a retried task sends each row the same way. The
+    partition number in it spreads identical copies of one row.
+    """
+    by_key = hot.select(F.struct(*keys).alias("_key"), own, other)
+    return (
+        rows.withColumn("_spread", F.xxhash64(*rows.columns, F.spark_partition_id()))
+        .withColumn("_key", F.struct(*keys))
+        .join(F.broadcast(by_key), "_key", "left")
+        .fillna(1, [own, other])
+        .withColumn(f"{own}_salt", F.pmod("_spread", own))
+        .withColumn(f"{other}_salt", F.expr(f"explode(sequence(0L, {other} - 1))"))
+        .drop("_key", "_spread")
+    )
 
 
 def _bytes(value: str, data_type: T.DataType) -> str:

@@ -83,7 +83,8 @@ def _starts(matrix: RowMatrix, k: int, seed: int) -> list[np.ndarray]:
         .withColumn("draw", uniform(seed, "start", "id"))
         .where(F.col("draw") < _ROWS_PER_START / matrix.height)
     )
-    found = map_groups(subsets, ["start"], cluster_subset, "start int, centres array<array<double>>")
+    schema = "start int, centres array<array<double>>"
+    found = map_groups(subsets, ["start"], cluster_subset, schema)
     return [np.array(row.centres) for row in sorted(found.collect())]
 
 

@@ -21,7 +21,7 @@ from genelean.operators.joins import lookup
 from genelean.operators.kmeans import cluster_totals
 from genelean.operators.ranking import top_per_group
 from genelean.operators.sampling import uniform
-from genelean.workspace import checkpoint_measuring, empty_table
+from genelean.workspace import checkpoint_measuring, local_table
 
 _ROWS_PER_ANCHOR = 512
 _ANCHOR_BYTES = 64 << 20
@@ -46,9 +46,11 @@ def nearest_neighbors(matrix: RowMatrix, k: int, seed: int, recall: float = 0.92
     )
     schema = "id string, rank_no int, neighbor_id string, similarity double"
     if found["rows"] < 2:
-        return empty_table(members.sparkSession, schema)
+        return local_table(members.sparkSession, schema)
 
-    index = RowMatrix(members, lambda block: to_matrix(block["vector"]), found["rows"], matrix.width)
+    index = RowMatrix(
+        members, lambda block: to_matrix(block["vector"]), found["rows"], matrix.width
+    )
     best = top_per_group(_search(index, k + 1, seed, recall), ["digest"], order, k + 1)
     candidates = lookup(units.select("id", "digest"), best.drop("rank_no"), "digest", "inner")
     ranked = top_per_group(candidates.where("id != neighbor_id"), ["id"], order, k)

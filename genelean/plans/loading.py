@@ -11,6 +11,7 @@ from genelean.sources.matrices import Matrices, gene_columns
 from genelean.sources.metadata import infer_types
 from genelean.sources.stored import Warehouse
 from genelean.sources.tables import load_all
+from genelean.workspace import local_table
 
 
 def parse_gene_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def write_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Build the three tables, and return the row count that was measured as each was written."""
     reports = build.build_all(*_both_kinds(spark, data_dir), Warehouse.at(spark, output_dir))
     counts = [(report.path.rpartition("/")[2], report.rows) for report in reports]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return local_table(spark, "table_name string, row_count bigint", counts)
 
 
 WRITE_SUMMARY_SQL = f"""

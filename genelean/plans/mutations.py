@@ -50,7 +50,8 @@ sides AS (
 SELECT mutated_gene, gene_symbol, count(x) AS mutated_count, count(y) AS other_count,
        avg(x) AS mutated_avg, avg(y) AS other_avg,
        (avg(x) - avg(y)) / sqrt(var_samp(x) / count(x) + var_samp(y) / count(y)) AS t_value
-FROM sides GROUP BY ALL HAVING least(count(x), count(y)) >= 3 AND (min(x) < max(x) OR min(y) < max(y))"""
+FROM sides GROUP BY ALL
+HAVING least(count(x), count(y)) >= 3 AND (min(x) < max(x) OR min(y) < max(y))"""
 
 
 def mutation_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:

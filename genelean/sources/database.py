@@ -38,18 +38,19 @@ class Database:
                 raise ValueError(f"The database setting {SETTINGS_PREFIX}{name} is missing")
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
+    def from_settings(cls, spark: SparkSession, embedded_if_unset: bool = False) -> Database:
         """The database named by the session's ``spark.genelean.jdbc.*`` settings.
 
-        A single-process session without them gets a new embedded Derby database. No other process
-        could open that one, so on a cluster the settings are required.
+        With ``embedded_if_unset``, a single-process session without them gets a new embedded Derby
+        database. No other process could open that one, so a cluster always needs the settings.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if not options and spark.sparkContext.master.split("[")[0] == "local":
+        single_process = spark.sparkContext.master.split("[")[0] == "local"
+        if embedded_if_unset and single_process and not options:
             folder = new_folder(spark, "database").removeprefix("file:")
             options = {"url": f"jdbc:derby:{folder};create=true"}
         return cls(spark, options)
@@ -86,14 +87,6 @@ class Database:
                     self._execute(staging, f"DROP TABLE {staging}")
         raise RuntimeError(f"No load of {table} ended with exactly {expected} rows")
 
-    def create_if_absent(self, table: str, rows: DataFrame, searchable: Sequence[str] = ()) -> bool:
-        """Create and fill a table unless it exists. Returns whether it was created."""
-        try:
-            self.create(table, rows, searchable)
-        except TableExists:
-            return False
-        return True
-
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table; filters on it run in the database.
 
@@ -101,7 +94,7 @@ class Database:
         place the cuts; the ranges cover every value.
         """
         whole = self._reader().option("dbtable", table).load()
-        if split_by is None:
+        if split_by is None or self.connections == 1:
             return whole
         shares = [part / self.connections for part in range(1, self.connections)]
         first_rows = whole.select(split_by).limit(_ROWS_TO_PLACE_CUTS)

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from genelean.operators.joins import Lookup
+from genelean.operators.joins import lookup
 from genelean.operators.ranking import last_per_group
 from genelean.sources import filesystem
 from genelean.sources.tables import load
-from genelean.workspace import empty_table
+from genelean.workspace import checkpoint, local_table
 
 # Releases are ordered by the time in the file, deliveries by the time they came in.
 RELEASE_ORDER = ("modified_at", "file_id")
@@ -35,9 +35,10 @@ class Deliveries:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, kind: str) -> Deliveries:
-        """The ``matrix`` or ``metadata`` files recorded in ``source_files`` and ``<kind>_lines``."""
+        """The ``matrix`` or ``metadata`` files in ``source_files`` and ``<kind>_lines``."""
         files = load(spark, data_dir, "source_files").where(F.col("file_kind") == kind)
-        return cls(kind, files.drop("file_kind"), load(spark, data_dir, f"{kind}_lines"))
+        lines = _use_all_cores(load(spark, data_dir, f"{kind}_lines"))
+        return cls(kind, files.drop("file_kind"), lines)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, paths: str | Sequence[str], kind: str) -> Deliveries:
@@ -49,12 +50,10 @@ class Deliveries:
             "monotonically_increasing_id() AS serial",
             "value AS line_text",
         )
-        blocks = Lookup(_describe_blocks(text), ["file_path", "block"])
-        files = blocks.table.where("header_line IS NOT NULL").drop("block", "line_offset")
-        numbering = Lookup(
-            blocks.table.select("file_path", "block", "file_id", "line_offset"), blocks.keys
-        )
-        lines = numbering.join(text, "inner").selectExpr(
+        blocks = checkpoint(_describe_blocks(text))
+        files = blocks.where("block = 0").drop("block", "line_offset")
+        offsets = blocks.select("file_path", "block", "file_id", "line_offset")
+        lines = lookup(text, offsets, ["file_path", "block"], "inner").selectExpr(
             "file_id", "serial + line_offset AS line_no", "line_text"
         )
         return cls(kind, files, lines.where("line_no > 1"))
@@ -86,13 +85,21 @@ def list_files(spark: SparkSession, paths: Sequence[str | None]) -> DataFrame:
     """
     present = [path for path in paths if path and filesystem.exists(spark, path)]
     if not present:
-        return empty_table(spark, "file_path string, modified_at timestamp, location string")
+        return local_table(spark, "file_path string, modified_at timestamp, location string")
     listing = spark.read.format("binaryFile").load(present)
     return listing.selectExpr(
         "_metadata.file_path", "modificationTime AS modified_at", "path AS location"
     )
 
 
+def _use_all_cores(lines: DataFrame) -> DataFrame:
+    """Deal out the lines of a small table, since each may unfold into thousands of rows."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() > cores:
+        return lines
+    return lines.repartition(cores, "file_id", "line_no")
+
+
 def _existing(spark: SparkSession, paths: str | Sequence[str], kind: str) -> list[str]:
     paths = [paths] if isinstance(paths, str) else list(paths or ())
     if not paths or not all(paths):
@@ -112,8 +119,10 @@ def _describe_blocks(text: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_path").orderBy("block")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     return (
-        text.groupBy("file_path", "block", "modified_at")
+        text.groupBy("file_path", "block")
         .agg(
+            # With a set among the aggregates Spark groups by hash, instead of sorting the text.
+            F.expr("collect_set(modified_at)[0] AS modified_at"),
             F.expr("count(*) AS lines"),
             F.expr("min(serial) AS first_serial"),
             F.expr("min_by(if(block = 0, line_text, NULL), serial) AS header_line"),

@@ -13,14 +13,34 @@ from genelean.functions import csv_text as csv
 from genelean.functions.genes import header_any_id, header_digit_id, header_symbol
 from genelean.operators.joins import lookup
 from genelean.sources.deliveries import Deliveries
+from genelean.sources.schemas import column_named
 
-_SCORE = rf"(?:{csv.DECIMAL}|NA)?+"
-_ID_THEN_SCORES = rf'{csv.FIELD}(?:,(?:"{_SCORE}"|{_SCORE}))*+'
+_SCORE = rf"{csv.DECIMAL}|NA|"
+_ID_THEN_SCORES = rf'{csv.FIELD}(?:,(?:{csv.DECIMAL}|NA|"(?:{_SCORE})"|))*+'
 
 
 def score_of(field: Column) -> Column:
     """The number in a field of an accepted line; null if the field is empty or ``NA``."""
-    return F.when(~field.isin("", "NA"), field.cast("double"))
+    # A later filter on the score may be pushed down to where it meets the id field as well.
+    return F.when(~field.isin("", "NA"), field.try_cast("double"))
+
+
+def unpivot(wide: DataFrame, keep_empty: bool = True) -> DataFrame:
+    """The long table of a matrix that is a DataFrame already, with the model id as first column.
+
+    Planning slows down with the number of columns; read genome-wide CSV files with ``Matrices``.
+    """
+    id_header, *genes = wide.columns
+    scores = F.array(*(column_named(gene).cast("double") for gene in genes))
+    model_id = column_named(id_header).cast("string").alias("model_id")
+    cells = wide.select(model_id, F.posexplode(scores))
+    header = F.get(F.lit(genes), "pos")
+    return cells.where("true" if keep_empty else "col IS NOT NULL").select(
+        "model_id",
+        header_symbol(header).alias("gene_symbol"),
+        header_digit_id(header).alias("entrez_id"),
+        F.col("col").alias("dependency_score"),
+    )
 
 
 def header_columns(files: DataFrame) -> DataFrame:
@@ -55,7 +75,7 @@ class Matrices:
         widths = _sound_headers(self.files).select(
             "file_id", csv.field_count(F.col("header")).alias("width")
         )
-        lines = _use_all_cores(deliveries.lines).withColumn("record", csv.record("line_text"))
+        lines = deliveries.lines.withColumn("record", csv.record("line_text"))
         self._lines = lookup(lines, widths, "file_id")
         self._has_width = csv.field_count(F.col("record")).eqNullSafe(F.col("width"))
         self._is_accepted = self._has_width & csv.matches(F.col("record"), _ID_THEN_SCORES)
@@ -92,7 +112,9 @@ class Matrices:
         Returns ``file_id``, ``model_id``, the ``header_parts`` and ``dependency_score``. A part is
         a column of ``gene_columns``, optionally renamed as in ``"entrez_any AS entrez_id"``.
         """
-        columns = gene_columns(self.files).selectExpr("file_id", "column_no - 1 AS pos", *header_parts)
+        columns = gene_columns(self.files).selectExpr(
+            "file_id", "column_no - 1 AS pos", *header_parts
+        )
         fields = self.accepted().select(
             "file_id", "model_id", F.posexplode(csv.split_fields(F.col("record")))
         )
@@ -113,11 +135,3 @@ class Matrices:
 def _sound_headers(files: DataFrame) -> DataFrame:
     headers = files.select("file_id", csv.record("header_line").alias("header"))
     return headers.where(csv.has_sound_quoting(F.col("header")))
-
-
-def _use_all_cores(lines: DataFrame) -> DataFrame:
-    """Spread lines that fill only a few partitions; each of them unfolds into thousands of rows."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() > cores:
-        return lines
-    return lines.repartition(cores, "file_id", "line_no")

@@ -93,7 +93,7 @@ def typed_rows(
         taken.add(name.lower())
         value = csv.field_value("fields", column.column_no)
         type_name = "string" if header in as_text else column.inferred_type
-        typed.append(value.cast(type_name).alias(name, metadata={"header": header}))
+        typed.append(value.try_cast(type_name).alias(name, metadata={"header": header}))
     return records(one_file).select(*typed)
 
 

@@ -27,6 +27,8 @@ from genelean.sources import filesystem
 from genelean.sources.schemas import conform
 from genelean.workspace import new_folder
 
+MAX_FOLDERS = 16
+
 _log = logging.getLogger(__name__)
 
 
@@ -47,6 +49,11 @@ class Version:
     schema: dict[str, Any]
     tags: dict[str, Any]
 
+    @property
+    def rows(self) -> int:
+        """The row count, as measured while writing."""
+        return sum(self.folders.values())
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -99,17 +106,17 @@ class StoredTable:
         rows = conform(rows, StructType.fromJson(latest.schema))
         return self._write(rows, latest, latest.folders, tags)
 
-    def compact(self, max_folders: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """If appends have left too many folders, rewrite the recent ones as one through ``merge``.
 
         An older folder stays while it holds more than all after it, so the table is not rewritten
         whole every time.
         """
         latest = self.latest()
-        if latest is None or len(latest.folders) <= max_folders:
+        if latest is None or len(latest.folders) <= MAX_FOLDERS:
             return
         kept, recent = {}, dict(latest.folders)
-        for folder, rows in list(recent.items())[: max_folders - 1]:
+        for folder, rows in list(recent.items())[: MAX_FOLDERS - 1]:
             if 2 * rows <= sum(recent.values()):
                 break
             kept[folder] = recent.pop(folder)
@@ -136,7 +143,7 @@ class StoredTable:
         )
         description = json.dumps(asdict(version))
         filesystem.publish_text(self.spark, self._version_file(version.number), description)
-        report = WriteReport(self.path, version.number, sum(version.folders.values()))
+        report = WriteReport(self.path, version.number, version.rows)
         _log.info("%s: version %d holds %d rows", *report)
         return report
 

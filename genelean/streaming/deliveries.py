@@ -22,7 +22,9 @@ class ReleaseRefresh(StreamJob):
 
     name = "release_refresh"
 
-    def __init__(self, warehouse: Warehouse, read_lines: Callable[[], DataFrame], metadata: DataFrame):
+    def __init__(
+        self, warehouse: Warehouse, read_lines: Callable[[], DataFrame], metadata: DataFrame
+    ):
         super().__init__(warehouse)
         self.read_lines = read_lines
         self.releases = ReleaseTables(warehouse, metadata)

@@ -8,7 +8,7 @@ Each micro-batch is an ordinary batch job, with partial aggregation and salting
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from genelean.operators.joins import Lookup
 from genelean.operators.ranking import last_per_group
 from genelean.sources.stored import Warehouse
-from genelean.workspace import empty_table
-
-MAX_FOLDERS = 16
+from genelean.workspace import local_table
 
 
 class StreamJob(ABC):
@@ -38,7 +36,7 @@ class StreamJob(ABC):
         """The table that the job keeps current."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as ``"1 minute"``, or else only to its present end."""
+        """Follow the stream at an interval such as ``"1 minute"``, or else to its present end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(self.process)
@@ -58,7 +56,7 @@ class BatchTable:
 
     def __init__(self, job: StreamJob, name: str, schema: str):
         self._stored = job.warehouse.table(f"{job.name}/{name}")
-        self._empty = empty_table(job.warehouse.spark, schema)
+        self._empty = local_table(job.warehouse.spark, schema)
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch has been written."""
@@ -79,35 +77,33 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows, once per batch."""
-        self._append(rows, batch_id, lambda rows: rows)
-
-    def _append(self, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]):
         if not self.has(batch_id):
             self._stored.append(rows.select(*self._empty.columns), batch_id=batch_id)
-            self._stored.compact(MAX_FOLDERS, merge)
+            self._stored.compact(self._merged)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class UpsertTable(BatchTable):
     """A table in which the row with the greatest ``order`` counts for each key.
 
-    A batch only appends its own rows; older ones drop out on reading and when files are compacted.
+    To upsert is to append: superseded rows drop out on reading and when files are compacted.
     """
 
-    def __init__(self, job: StreamJob, name: str, schema: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, job: StreamJob, name: str, schema: str, keys: Sequence[str], order: Sequence[str]
+    ):
         super().__init__(job, name, schema)
         self._keys, self._order = keys, order
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Offer rows for their keys, once per batch."""
-        self._append(rows, batch_id, self._last_rows)
-
     def current(self) -> DataFrame:
         """The row that counts for each key."""
-        return self._last_rows(self.read())
+        return self._merged(self.read())
 
     def matching(self, keys: Lookup, before: int) -> DataFrame:
         """The rows that counted for some keys before a batch. Other rows are not shuffled."""
-        return self._last_rows(keys.join(self.read(before), "left_semi"))
+        return self._merged(keys.join(self.read(before), "left_semi"))
 
-    def _last_rows(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return last_per_group(rows, self._keys, self._order)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from genelean.analysis.basics import finite_scores, label_lookup
 from genelean.functions.scores import finite_or_null, is_essential
 from genelean.jobs.updates import HAS_KEY, UPDATE_ORDER, rejected_updates, winning_updates
-from genelean.operators.joins import Lookup
+from genelean.operators.joins import Lookup, lookup
 from genelean.operators.ordered import with_previous
 from genelean.session import run_together
 from genelean.sources.schemas import EFFECT_COLUMNS, EFFECT_KEY, LABELS, TABLE_SCHEMAS
@@ -29,7 +29,9 @@ def _first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
     Only the batch's range of ids is read from ``seen``, so files of older ids are skipped.
     """
-    updates, ids = checkpoint_measuring(batch.distinct(), low=F.min("update_id"), high=F.max("update_id"))
+    updates, ids = checkpoint_measuring(
+        batch.distinct(), low=F.min("update_id"), high=F.max("update_id")
+    )
     in_range = seen.where(F.col("update_id").between(ids["low"], ids["high"]))
     return updates.join(in_range, "update_id", "left_anti")
 
@@ -50,8 +52,8 @@ class LatestScores(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             batch.sparkSession,
-            lambda: self.winners.upsert(winning_updates(batch), batch_id),
-            lambda: self.rejected.upsert(rejected_updates(batch), batch_id),
+            lambda: self.winners.append(winning_updates(batch), batch_id),
+            lambda: self.rejected.append(rejected_updates(batch), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -80,8 +82,9 @@ class GeneMeans(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         offered = Lookup(winning_updates(batch), EFFECT_KEY)
         earlier = self.winners.matching(offered, before=batch_id)
-        first_touched = offered.table.join(earlier, list(EFFECT_KEY), "left_anti").select(*EFFECT_KEY)
-        replaced_rows = Lookup(first_touched, EFFECT_KEY).join(self.effects, "left_semi")
+        keys = offered.table.select(*EFFECT_KEY)
+        first_touched = keys.join(earlier, keys.columns, "left_anti")
+        replaced_rows = lookup(self.effects, first_touched, EFFECT_KEY, "left_semi")
         now = winning_updates(offered.table.unionByName(earlier))
         totals = (
             self.totals.read(before=batch_id)
@@ -92,7 +95,7 @@ class GeneMeans(StreamJob):
         run_together(
             batch.sparkSession,
             lambda: self.totals.overwrite(self._added(totals), batch_id),
-            lambda: self.winners.upsert(offered.table, batch_id),
+            lambda: self.winners.append(offered.table, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -203,10 +206,9 @@ class EssentialChanges(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         history = self.history.read(before=batch_id)
         measurements = finite_scores(batch).where(f"NOT withdrawn AND {HAS_KEY}")
-        fresh = Lookup(_first_deliveries(measurements.select(*history.columns), history), EFFECT_KEY)
-        timeline = fresh.table.selectExpr("*", "true AS fresh").unionByName(
-            fresh.join(history, "left_semi").selectExpr("*", "false AS fresh")
-        )
+        fresh = _first_deliveries(measurements.select(*history.columns), history)
+        earlier = lookup(history, fresh.select(*EFFECT_KEY).distinct(), EFFECT_KEY, "left_semi")
+        timeline = fresh.selectExpr("*", "true AS fresh").union(earlier.selectExpr("*", "false"))
         judged = (
             with_previous(timeline, EFFECT_KEY, UPDATE_ORDER, ["dependency_score", "fresh"])
             .withColumnRenamed("previous_dependency_score", "previous_score")
@@ -216,8 +218,8 @@ class EssentialChanges(StreamJob):
         )
         run_together(
             batch.sparkSession,
-            lambda: self.alerts.upsert(judged, batch_id),
-            lambda: self.history.append(fresh.table, batch_id),
+            lambda: self.alerts.append(judged, batch_id),
+            lambda: self.history.append(fresh, batch_id),
         )
 
     def result(self) -> DataFrame:

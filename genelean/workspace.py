@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,6 +51,8 @@ def checkpoint_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFra
     return stored, observation.get
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimiser knows to be empty, so joins with it vanish."""
-    return spark.range(1).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows, or none, as a table that lies in the plan itself."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))

@@ -47,7 +47,9 @@ def score_updates() -> list[tuple]:
     rng = random.Random(11)
     updates = []
     for update_id in rng.sample(range(10_000), 400):
-        key = rng.choice([*MODELS[:5], "NEW", None]), *rng.choice([*GENES[:4], ("G0", ""), (None, "1")])
+        key = rng.choice([*MODELS[:5], "NEW", None]), *rng.choice(
+            [*GENES[:4], ("G0", ""), (None, "1")]
+        )
         if update_id % 3 == 0:
             key = MODELS[0], *GENES[0]
         score = rng.choice(ODD_SCORES) if rng.random() < 0.2 else round(rng.gauss(-1, 0.5), 6)
@@ -62,7 +64,9 @@ def score_updates() -> list[tuple]:
 def search_requests() -> list[tuple]:
     """Lookups with stray white space, typing mistakes and wildcard characters."""
     terms = ["vorq1", "\tVORQ1\r\n", " vorq1　", "k4orq18", "ronβ", "G1", "g", "GX", "G111"]
-    terms += ["VORQ", "VROQ1", "XVORQ1", "G%", "G_", "'; --", "a,b", "pad", "G1 " * 200, "", " ", None]
+    terms += [
+        "VORQ", "VROQ1", "XVORQ1", "G%", "G_", "'; --", "a,b", "pad", "G1 " * 200, "", " ", None
+    ]
     return [(number, term, at(number)) for number, term in enumerate(terms + ["Vorq1"] * 40)]
 
 
@@ -94,7 +98,9 @@ def _metadata(rng: random.Random) -> list[tuple]:
     labels += [labels[0], labels[1], ("M-02", "Bone", "C", "z"), ("M-03", "lung", "A", None)]
     labels += [("M-04", None, None, None), ("M-10", None, "A", "x"), ("M-21", "Eye", None, None)]
     labels += [(None, "Lung", "A", "x"), (None, None, None, None), ("UNSCORED", "Lung", "A", "x")]
-    return [(model, "line", *rest, 50, "Female", 30.5, date(2001, 2, 3), "") for model, *rest in labels]
+    return [
+        (model, "line", *rest, 50, "Female", 30.5, date(2001, 2, 3), "") for model, *rest in labels
+    ]
 
 
 def _mutation_calls(rng: random.Random) -> list[tuple]:
@@ -132,7 +138,14 @@ def _annotations(rng: random.Random) -> list[tuple]:
 def _drug_claims(rng: random.Random) -> list[tuple]:
     symbols = ["G0", "g0 ", "G1", " g2", "G3", "G14", "vorq1", "PAD", "k4orq18", "", " ", None]
     return [
-        (rng.randrange(9), "drug", rng.choice(symbols), None, rng.choice([True, False, None]), "list")
+        (
+            rng.randrange(9),
+            "drug",
+            rng.choice(symbols),
+            None,
+            rng.choice([True, False, None]),
+            "list",
+        )
         for _ in range(70)
     ]
 
@@ -155,17 +168,25 @@ def _polls(rng: random.Random) -> list[tuple]:
 def _deliveries() -> tuple[list[tuple], list[tuple], list[tuple]]:
     wide = ',AAA (1),"B,B (22)",aaa (1),CTRL,E.1 (alt) (55),D (Unknown),AAA (1),,"Q""\'` (٣)"'
     good = ["M-01,-1.5,.25,+1.,-4.10e-04,NA,,7,8,9", '"M,""2""","1","","NA",1E2,0,-0,1,2,3\r']
-    good += [",1,2,3,4,5,6,7,8,9", '"",1,2,3,4,5,6,7,8,9', "M-01,9,8,7,6,5,4,,2,1", "M-00" + "," * 9]
+    good += [
+        ",1,2,3,4,5,6,7,8,9", '"",1,2,3,4,5,6,7,8,9', "M-01,9,8,7,6,5,4,,2,1", "M-00" + "," * 9
+    ]
     # Deliberately damaged lines.
     bad = ["", "M-9,1,2", "M-9" + ",1" * 10, 'M-9,"1,2,3,4,5,6,7,8,9', 'M"9' + ",1" * 9]
-    bad += [f"M-01,1,2,{text},4,x,6,7,8,9" for text in (" 1", "na", "NaN", "1e", ".", '"1,""5"', "1d")]
+    bad += [
+        f"M-01,1,2,{text},4,x,6,7,8,9" for text in (" 1", "na", "NaN", "1e", ".", '"1,""5"', "1d")
+    ]
     bad += ["M-9" + ",1" * 9 + "\r\r", '"M-9" ' + ",1" * 9]
 
     labels = "ModelID,OncotreeLineage,OncotreePrimaryDisease,OncotreeSubtype"
     full = f"{labels},Age,DerivedOn,Notes,Big,Flag,Ratio"
-    first = ['M-00,Lung,A,"x, ""y""",61,2020-02-29,,3000000000,TRUE,1', "M-01,Skin,,,-7,,n,1,false,.5"]
+    first = [
+        'M-00,Lung,A,"x, ""y""",61,2020-02-29,,3000000000,TRUE,1', "M-01,Skin,,,-7,,n,1,false,.5"
+    ]
     first += ["", 'M-05,"open', "007,Bone", ",Lung,A,x", "M-02,Lung,A,x,+5,,,,,1e3,surplus\r"]
-    last = ["Lung,M-00,A,old,x,2021-02-30,1.50,7,2", "Skin,M-01,,,2147483648,2021-03-01,2", "Eye,M-01"]
+    last = [
+        "Lung,M-00,A,old,x,2021-02-30,1.50,7,2", "Skin,M-01,,,2147483648,2021-03-01,2", "Eye,M-01"
+    ]
     last += ["Bone,007,,,12,,3", "Bone,007,,,12,,3", ",,,,", '"Lung","M,""2""",,,3.5']
     reordered = "OncotreeLineage,ModelID,OncotreePrimaryDisease,age,Age,DerivedOn,Notes,Age,,a.`b`"
 

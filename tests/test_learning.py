@@ -92,8 +92,12 @@ def test_imputation_beats_the_gene_means(spark, data_dir):
     wide = result.pivot(index="model_id", columns="gene_symbol")
     np.testing.assert_allclose(wide.observed_score, cells, atol=1e-12)
     assert np.isfinite(wide.predicted_score).all(axis=None)
-    np.testing.assert_array_equal(wide.filled_score, wide.observed_score.fillna(wide.predicted_score))
-    error, baseline = (np.nanmean((cells - x) ** 2) ** 0.5 for x in (wide.predicted_score, cells.mean()))
+    np.testing.assert_array_equal(
+        wide.filled_score, wide.observed_score.fillna(wide.predicted_score)
+    )
+    error, baseline = (
+        np.nanmean((cells - x) ** 2) ** 0.5 for x in (wide.predicted_score, cells.mean())
+    )
     assert error <= (0.9 if len(cells) >= 200 else 1.0) * baseline
 
 
@@ -118,7 +122,9 @@ def test_gene_classes_are_told_apart_as_well_as_by_the_mean(spark, data_dir):
     assert result.essential_probability.between(0, 1).all()
 
     def separation(ranking):
-        high, low = (ranking[result.known_class == c].to_numpy() for c in ("essential", "nonessential"))
+        high, low = (
+            ranking[result.known_class == c].to_numpy() for c in ("essential", "nonessential")
+        )
         return (np.sign(high[:, None] - low).mean() + 1) / 2
 
     by_mean = separation(-result.gene_symbol.map(means))
@@ -128,8 +134,12 @@ def test_gene_classes_are_told_apart_as_well_as_by_the_mean(spark, data_dir):
 def test_a_cell_does_not_inform_its_own_prediction(spark, odd_dir):
     effects = load(spark, odd_dir, "gene_effects")
     cell = F.expr("model_id = 'M-07' AND gene_symbol = 'G3'")
-    altered = effects.withColumn("dependency_score", F.when(cell, 50.0).otherwise(F.col("dependency_score")))
-    before, after = (learning.impute_missing_scores(rows).where(cell).first() for rows in (effects, altered))
+    altered = effects.withColumn(
+        "dependency_score", F.when(cell, 50.0).otherwise(F.col("dependency_score"))
+    )
+    before, after = (
+        learning.impute_missing_scores(rows).where(cell).first() for rows in (effects, altered)
+    )
     assert after.observed_score == 50
     assert after.predicted_score == pytest.approx(before.predicted_score, abs=1e-9)
 
@@ -161,7 +171,13 @@ def test_a_gene_does_not_inform_its_own_class(spark, odd_dir, frame):
 def test_two_labelled_models_predict_each_other_and_one_predicts_nothing(frame):
     effects = frame("gene_effects", [(m, "G", "1", float(n)) for n, m in enumerate("abc")])
     labels = [("a", "", "Lung"), ("b", "", "Skin")]
-    both = dict(tuples(learning.predict_lineage(effects, frame("model_metadata", labels)).select("model_id", "predicted_lineage")))
+    both = dict(
+        tuples(
+            learning.predict_lineage(effects, frame("model_metadata", labels)).select(
+                "model_id", "predicted_lineage"
+            )
+        )
+    )
     assert both == {"a": "Skin", "b": "Lung", "c": "Skin"}
     one = learning.predict_lineage(effects, frame("model_metadata", labels[:1]))
     assert {row[2:] for row in tuples(one)} == {(None, None)}
@@ -172,7 +188,9 @@ def test_models_without_common_genes_still_get_results(frame):
     metadata = frame("model_metadata", [("a", "", "Lung"), ("b", "", "Lung")])
     assert_same_rows(learning.cluster_models(effects), [(model, 1, 0.0) for model in "abc"])
     assert {row[2] for row in tuples(learning.predict_lineage(effects, metadata))} == {"Lung"}
-    for analysis in (learning.similar_models, learning.model_principal_components, learning.impute_missing_scores):
+    for analysis in (
+        learning.similar_models, learning.model_principal_components, learning.impute_missing_scores
+    ):
         assert analysis(effects).collect() == []
 
 

@@ -33,7 +33,9 @@ def student_tail(t, degrees):
     end = math.atan2(math.sqrt(degrees), abs(t))
     nodes, weights = _QUADRATURE
     area = end / 2 * weights @ np.sin((nodes + 1) * end / 2) ** (degrees - 1)
-    return 2 * area * math.exp(math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)) / math.pi**0.5
+    return 2 * area * math.exp(
+        math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)
+    ) / math.pi**0.5
 
 
 _QUADRATURE = np.polynomial.legendre.leggauss(600)
@@ -116,7 +118,9 @@ def test_additive_effects_satisfy_their_normal_equations(spark, data_dir):
 def test_dependency_probability(spark, data_dir):
     cells = cell_matrix(data_dir)
     classes = cells.columns.map(control_class_of(data_dir))
-    result = dict(iter(pandas_of(PLANS["dependency_probability"](spark, data_dir)).groupby("model_id")))
+    result = dict(
+        iter(pandas_of(PLANS["dependency_probability"](spark, data_dir)).groupby("model_id"))
+    )
     grid = np.linspace(0.01, 0.99, 1961)[:, None]
     calibrated = set()
     for model, row in cells.iterrows():
@@ -130,9 +134,13 @@ def test_dependency_probability(spark, data_dir):
         ratio = np.exp(((x - high.mean()) ** 2 - (x - low.mean()) ** 2) / (2 * variance))
         found = result[model].sort_values("gene_symbol")
         (weight,) = set(found.essential_weight)
-        assert weight == pytest.approx(grid[np.log(grid * ratio + 1 - grid).sum(1).argmax(), 0], abs=5e-4)
+        assert weight == pytest.approx(
+            grid[np.log(grid * ratio + 1 - grid).sum(1).argmax(), 0], abs=5e-4
+        )
         np.testing.assert_allclose(found.cell_score, x, atol=1e-12)
-        np.testing.assert_allclose(found.probability, weight * ratio / (weight * ratio + 1 - weight))
+        np.testing.assert_allclose(
+            found.probability, weight * ratio / (weight * ratio + 1 - weight)
+        )
     assert calibrated and calibrated == set(result)
 
 
@@ -146,7 +154,9 @@ def test_bootstrap_intervals_are_near_the_true_quantiles(spark, data_dir):
         values = cells[gene].dropna().to_numpy()
         assert values.min() - 1e-12 <= low <= high <= values.max() + 1e-12
         true = np.quantile(random.choice(values, (3000, count)).mean(axis=1), [0.025, 0.975])
-        near.append(np.abs(true - [low, high]).max() <= 0.6 * values.std(ddof=1) / count**0.5 + 1e-12)
+        near.append(
+            np.abs(true - [low, high]).max() <= 0.6 * values.std(ddof=1) / count**0.5 + 1e-12
+        )
     assert np.mean(near) >= 0.9
 
 
@@ -168,7 +178,9 @@ def test_approximate_density_is_near_the_true_curve(spark, data_dir):
     for name, curve in result.sort_values("point_no").groupby("lineage"):
         x = scores.get_group(name).to_numpy()
         grid, h = np.linspace(x.min(), x.max(), 200), x.std(ddof=1) * len(x) ** -0.2
-        true = np.array([np.exp(-(((g - x) / h) ** 2) / 2).mean() for g in grid]) / h / math.tau**0.5
+        true = np.array(
+            [np.exp(-(((g - x) / h) ** 2) / 2).mean() for g in grid]
+        ) / h / math.tau**0.5
         np.testing.assert_allclose(curve.grid_score, grid, atol=1e-12)
         np.testing.assert_allclose(curve.density, true, atol=0.001 * true.max())
         assert (curve.density >= 0).all()
@@ -186,7 +198,9 @@ def test_approximate_coverage_is_near_the_true_counts(spark, data_dir):
 
 
 def test_repeating_rows_changes_no_coverage_estimate(spark, data_root):
-    effects, metadata = (load(spark, str(data_root / "sf0.01"), n) for n in ("gene_effects", "model_metadata"))
+    effects, metadata = (
+        load(spark, str(data_root / "sf0.01"), n) for n in ("gene_effects", "model_metadata")
+    )
     once, twice = (
         exploration.approx_lineage_coverage(rows, metadata).drop("score_count")
         for rows in (effects, effects.union(effects).repartition(5))
