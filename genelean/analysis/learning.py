@@ -18,7 +18,7 @@ from genelean.operators.discriminant import UNLABELLED, Discriminant
 from genelean.operators.imputation import predict_entries
 from genelean.operators.kmeans import kmeans
 from genelean.operators.neighbors import nearest_neighbors
-from genelean.operators.principal_axes import principal_axes
+from genelean.operators.principal_axes import principal_axes, rough_axes, scatter_of
 from genelean.workspace import checkpoint, checkpoint_measuring
 
 _MAX_LINEAGES = 10_000
@@ -72,8 +72,8 @@ def impute_missing_scores(effects: DataFrame, seed: int = DEFAULT_SEED) -> DataF
 def predict_lineage(effects: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every model's most likely lineage, by discriminant analysis on its principal components."""
     profiles = ScoreMatrix.of(effects).profiles()
-    axis_count = int(np.clip(profiles.height // 8, 2, _MAX_LINEAGE_AXES))
-    directions = principal_axes(profiles, axis_count, tolerance=0.02).directions
+    axis_count = int(np.clip(profiles.height // 4, 2, _MAX_LINEAGE_AXES))
+    directions = rough_axes(scatter_of(profiles), profiles.width, axis_count).directions
     models = checkpoint(
         profiles.map(
             lambda values, block: {"id": block["id"], "features": to_lists(values @ directions)},

@@ -20,6 +20,7 @@ Totals = Sequence[np.ndarray]
 
 BLOCK_ROWS = 1024
 _FAN_IN = 16
+_WIDE = 1000
 
 
 def bounded_collect(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -97,10 +98,12 @@ def map_groups(
     return spread.groupBy(*keys).applyInArrow(apply, result)
 
 
-def sum_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Totals]) -> Totals | None:
+def sum_blocks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Totals], fan_in: int = _FAN_IN
+) -> Totals | None:
     """Add up the arrays that ``function`` returns for every block; ``None`` without rows.
 
-    The tasks' totals are added in a tree, so no process ever receives more than a few of them.
+    The tasks' totals are added in a tree, so no process ever receives more than ``fan_in`` of them.
     """
 
     def total_of_blocks(batches):
@@ -111,8 +114,8 @@ def sum_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Totals]) ->
 
     totals = rows.mapInArrow(total_of_blocks, "totals binary")
     pieces = rows.rdd.getNumPartitions()
-    while pieces > _FAN_IN:
-        pieces = math.ceil(pieces / _FAN_IN)
+    while pieces > fan_in:
+        pieces = math.ceil(pieces / fan_in)
         totals = totals.repartition(pieces).mapInArrow(total_of_totals, "totals binary")
     return _added(pickle.loads(row.totals) for row in totals.collect())
 
@@ -147,7 +150,9 @@ class RowMatrix:
     def sum(self, function: Callable[[np.ndarray, pa.RecordBatch], Totals]) -> Totals | None:
         """One pass that adds up ``function(values, block)``."""
         read = self.read
-        return sum_blocks(self.rows, lambda block: function(read(block), block))
+        # The totals of a wide matrix run to tens of megabytes, so fewer are added at a time.
+        fan_in = _FAN_IN if self.width <= _WIDE else _FAN_IN // 4
+        return sum_blocks(self.rows, lambda block: function(read(block), block), fan_in)
 
     def map(
         self, function: Callable[[np.ndarray, pa.RecordBatch], Columns], schema: str

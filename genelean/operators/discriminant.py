@@ -57,11 +57,13 @@ class Discriminant:
         squared += (self.means**2).sum(axis=1)
         along = (points * removed).sum(axis=1)[:, None] - removed @ self.means.T
         squared += along**2 / (1 - (removed**2).sum(axis=1))[:, None]
-        distances = stretch**2 * squared * (others.sum(axis=1)[:, None] + _PRIOR_ROWS)
 
-        # The mean of a small class is itself uncertain, which widens that class.
+        # Means and covariance are themselves uncertain. That widens small classes and turns the
+        # normal densities into Student's (Geisser 1964).
         widening = 1 + 1 / np.maximum(others, 1)
-        log_densities = -(distances / widening + points.shape[1] * np.log(widening)) / 2
+        degrees = others.sum(axis=1, keepdims=True) + _PRIOR_ROWS
+        log_densities = -degrees * np.log1p(stretch**2 * squared / widening) / 2
+        log_densities -= points.shape[1] * np.log(widening) / 2
         with np.errstate(divide="ignore"):
             scores = np.log(others) + log_densities
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))

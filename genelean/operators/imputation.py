@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genelean.operators.blocks import RowMatrix, to_lists
-from genelean.operators.principal_axes import leading_axes
+from genelean.operators.principal_axes import rough_axes
 from genelean.operators.sampling import uniform
 
 _FOLDS = 8
 _MAX_FACTORS = 32
-_AXIS_TOLERANCE = 0.02
 
 
 def predict_entries(matrix: RowMatrix, seed: int) -> DataFrame:
@@ -76,7 +75,7 @@ def _loadings(matrix: RowMatrix, means: np.ndarray, heights: np.ndarray) -> np.n
 
     width = matrix.width
     factors = max(1, min(_MAX_FACTORS, width // 3, matrix.height // 8))
-    directions, squares, total = leading_axes(scatter_times, width, factors, _AXIS_TOLERANCE)
+    directions, squares, total = rough_axes(scatter_times, width, factors)
     noise = np.maximum((total - squares.sum(axis=1)) / max(width - factors, 1), 1e-9 * total)
     # Sample eigenvalues overstate the signal, the more so the fewer rows there are per column.
     strength = squares / np.maximum(noise, 1e-300)[:, None] - (1 + width / heights)[:, None]

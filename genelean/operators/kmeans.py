@@ -16,6 +16,7 @@ from genelean.operators.sampling import uniform
 
 _STARTS = 16
 _ROWS_PER_START = 2000
+_VALUES_PER_START = 2_000_000
 _MAX_PASSES = 100
 _SETTLED_SHARE = 0.99
 
@@ -78,10 +79,11 @@ def _starts(matrix: RowMatrix, k: int, seed: int) -> list[np.ndarray]:
         centres = _local_kmeans(values[np.argsort(draws)], k, np.random.default_rng([seed, *key]))
         yield {"start": key, "centres": [centres.tolist()]}
 
+    affordable = max(16 * k, _VALUES_PER_START // max(matrix.width, 1))
     subsets = (
         matrix.rows.withColumn("start", F.explode(F.lit(list(range(_STARTS)))))
         .withColumn("draw", uniform(seed, "start", "id"))
-        .where(F.col("draw") < _ROWS_PER_START / matrix.height)
+        .where(F.col("draw") < min(_ROWS_PER_START, affordable) / matrix.height)
     )
     schema = "start int, centres array<array<double>>"
     found = map_groups(subsets, ["start"], cluster_subset, schema)

@@ -1,4 +1,8 @@
-"""The leading eigenvectors of a scatter matrix that is too large to form."""
+"""The leading eigenvectors of a scatter matrix that may be too large to form.
+
+Each pass over the data multiplies the scatter matrix by a thin basis. Up to ``FULL_WIDTH`` columns
+the basis spans everything, and one pass is exact.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,13 @@ import numpy as np
 
 from genelean.operators.blocks import RowMatrix
 
-SUBSPACE_WIDTH = 192
-_MAX_PASSES = 200
+# Takes a basis and returns the scatter matrix times that basis, and the scatter matrix's trace.
+Scatter = Callable[[np.ndarray], tuple]
+
+FULL_WIDTH = 256
+_SPARE_AXES = 12
+_ROUGH_PASSES = 3
+_MAX_PASSES = 300
 _NO_VARIANCE = 1e-12
 
 
@@ -22,42 +31,59 @@ class Axes(NamedTuple):
     total: float
 
 
-def principal_axes(matrix: RowMatrix, count: int, tolerance: float = 1e-8) -> Axes:
-    """Up to ``count`` axes of centred rows by falling variance, omitting axes without any.
-
-    Each axis points the way in which its largest loading is positive.
-    """
-    if not matrix.height or not matrix.width:
-        return Axes(np.zeros((matrix.width, 0)), np.zeros(0), 0.0)
+_NO_AXES = Axes(np.zeros((0, 0)), np.zeros(0), 0.0)
 
-    def scatter_times(basis):
-        return matrix.sum(lambda values, _: (values.T @ (values @ basis), (values**2).sum()))
 
-    directions, squares, total = leading_axes(scatter_times, matrix.width, count, tolerance)
-    varying = squares > _NO_VARIANCE * total
-    directions = directions[:, varying]
-    largest = np.abs(directions).round(12).argmax(axis=0)
-    signs = np.sign(directions[largest, np.arange(len(largest))])
-    return Axes(directions * signs, squares[varying], total)
+def scatter_of(matrix: RowMatrix) -> Scatter:
+    """The scatter matrix of rows that are centred already."""
+    return lambda basis: matrix.sum(lambda x, _: (x.T @ (x @ basis), (x**2).sum()))
 
 
-def leading_axes(
-    scatter_times: Callable[[np.ndarray], tuple], width: int, count: int, tolerance: float
-) -> Axes:
-    """Subspace iteration (Halko, Martinsson and Tropp 2011), one pass over the data per step.
+def principal_axes(matrix: RowMatrix, count: int, tolerance: float = 1e-8) -> Axes:
+    """Up to ``count`` axes of centred rows by falling variance, omitting axes without any.
 
-    ``scatter_times(basis)`` returns the scatter matrix times the basis, and its trace; with a
-    leading batch axis, several matrices are solved in the same passes. Up to ``SUBSPACE_WIDTH``
-    columns the basis spans everything and one pass is exact.
+    Each axis points the way in which its largest loading is positive. Every pass searches the span
+    of the current axes, their errors and the axes before (Knyazev 2001).
     """
-    image = np.random.default_rng(0).normal(size=(width, min(width, SUBSPACE_WIDTH)))
+    if not matrix.width:
+        return _NO_AXES
+    span, earlier = _first_span(matrix.width, count), []
     for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image, total = scatter_times(basis)
-        squares, rotation = np.linalg.eigh(basis.mT @ image)
-        squares, rotation = squares[..., : -count - 1 : -1], rotation[..., : -count - 1 : -1]
-        directions = basis @ rotation
-        error = np.linalg.norm(image @ rotation - directions * squares[..., None, :], axis=-2)
-        if np.all(error <= tolerance * squares + _NO_VARIANCE * squares[..., :1]):
-            return Axes(directions, squares, total)
+        (directions, squares, total), image = _best_within(scatter_of(matrix), span, count)
+        errors = image - directions * squares
+        allowed = tolerance * squares + _NO_VARIANCE * total
+        if np.all((np.linalg.norm(errors, axis=0) <= allowed)[:count]):
+            kept = np.flatnonzero(squares[:count] > _NO_VARIANCE * total)
+            largest = np.abs(directions[:, kept]).round(12).argmax(axis=0)
+            signs = np.sign(directions[largest, kept])
+            return Axes(directions[:, kept] * signs, squares[kept], total)
+        span, earlier = np.hstack([directions, errors, *earlier]), [directions]
     raise ArithmeticError(f"The principal axes did not settle in {_MAX_PASSES} passes")
+
+
+def rough_axes(scatter: Scatter, width: int, count: int) -> Axes:
+    """Axes that capture the strong patterns, in a few passes (Halko, Martinsson and Tropp 2011).
+
+    If ``scatter`` returns a stack of results, that many matrices are solved in the same passes.
+    """
+    if not width:
+        return _NO_AXES
+    span = _first_span(width, count)
+    for _ in range(1 if width <= FULL_WIDTH else _ROUGH_PASSES):
+        axes, span = _best_within(scatter, span, count)
+    return Axes(axes.directions[..., :count], axes.squares[..., :count], axes.total)
+
+
+def _first_span(width: int, count: int) -> np.ndarray:
+    if width <= FULL_WIDTH:
+        return np.eye(width)
+    return np.random.default_rng(0).normal(size=(width, count + _SPARE_AXES))
+
+
+def _best_within(scatter: Scatter, span: np.ndarray, count: int) -> tuple[Axes, np.ndarray]:
+    """The best axes within a span, some spare ones included, and the scatter matrix times them."""
+    basis = np.linalg.qr(span).Q
+    image, total = scatter(basis)
+    squares, rotation = np.linalg.eigh(basis.mT @ image)
+    best = slice(None, -count - _SPARE_AXES - 1, -1)
+    return Axes(basis @ rotation[..., best], squares[..., best], total), image @ rotation[..., best]

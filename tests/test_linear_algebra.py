@@ -9,7 +9,7 @@ from genelean.analysis.score_matrix import ScoreMatrix
 from genelean.operators import kmeans, neighbors
 from genelean.operators.blocks import RowMatrix, best_per_row, bounded_collect, to_matrix
 from genelean.operators.imputation import predict_entries
-from genelean.operators.principal_axes import SUBSPACE_WIDTH, principal_axes
+from genelean.operators.principal_axes import FULL_WIDTH, principal_axes
 from genelean.workspace import checkpoint
 from tests.helpers import assert_same_rows, tuples
 
@@ -50,7 +50,7 @@ def test_ties_go_to_the_first_columns():
 
 
 def test_axes_of_a_matrix_wider_than_the_subspace(distribute):
-    values = low_rank(400, 2 * SUBSPACE_WIDTH, 3, 1.0)
+    values = low_rank(400, 2 * FULL_WIDTH, 3, 1.0)
     found = principal_axes(distribute(values), 4)
     _, strengths, axes = np.linalg.svd(values, full_matrices=False)
     np.testing.assert_allclose(found.squares, strengths[:4] ** 2)
@@ -62,7 +62,7 @@ def test_axes_without_variance_are_omitted(distribute):
 
 
 def test_hidden_entries_of_a_wide_matrix_are_recovered(distribute):
-    values = low_rank(300, 2 * SUBSPACE_WIDTH, 3, 0.5)
+    values = low_rank(300, 2 * FULL_WIDTH, 3, 0.5)
     hidden = np.random.default_rng(2).random(values.shape) < 0.05
     found = sorted(tuples(predict_entries(distribute(np.where(hidden, np.nan, values)), seed=1)))
     errors = np.array([row[2] for row in found]) - values
