@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,18 +14,20 @@ from genelean.sources.matrices import Matrices, gene_columns, score_of
 from genelean.sources.metadata import listed_models
 from genelean.sources.schemas import LABELS
 
+POLL_ORDER = ("polled_at", "poll_id")
+
 
-def modification_changes(sightings: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The sightings of a ``file_path`` whose ``modified_at`` differs from the one before.
+def modification_changes(polls: DataFrame) -> DataFrame:
+    """The polls of a ``file_path`` whose ``modified_at`` differs from that of the poll before.
 
-    An older time is a change too, since it means that an old copy was restored. Sightings without
-    a path or a time say nothing about the file.
+    An older time is a change too, since it means that an old copy was restored. Polls without a
+    path or a time say nothing about the file.
     """
-    seen = sightings.where("file_path IS NOT NULL AND modified_at IS NOT NULL")
+    seen = polls.where("file_path IS NOT NULL AND modified_at IS NOT NULL")
     kind = """CASE WHEN previous_modified_at IS NULL THEN 'first'
                    WHEN modified_at > previous_modified_at THEN 'newer'
                    WHEN modified_at < previous_modified_at THEN 'older' END AS change_kind"""
-    compared = with_previous(seen, ["file_path"], order, ["modified_at"])
+    compared = with_previous(seen, ["file_path"], POLL_ORDER, ["modified_at"])
     return compared.selectExpr("*", kind).where("change_kind IS NOT NULL")
 
 
@@ -104,6 +104,7 @@ def model_label_history(metadata: Deliveries) -> DataFrame:
 
     Every file is a full list, so a period also ends at a file that lacks the model.
     """
+    # This window spans the list of files, not their lines.
     in_order = Window.orderBy(*RELEASE_ORDER)
     releases = metadata.files.select(
         "file_id",

@@ -13,7 +13,7 @@ from genelean import plans
 from genelean.analysis.search import gene_search
 from genelean.functions.scores import report_line
 from genelean.jobs import build, exports
-from genelean.jobs.releases import ReleaseTables
+from genelean.jobs.releases import ReleaseLoader, changed_paths
 from genelean.session import build_session
 from genelean.sources.database import Database, TableExists
 from genelean.sources.deliveries import Deliveries
@@ -49,7 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (building, watching, exporting):
         sub.add_argument("--matrix", nargs="+", required=True, help="wide CSV files of scores")
         sub.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    building.add_argument("--metadata", required=True, help="the CSV file of model metadata")
+    for sub in (building, watching):
+        sub.add_argument("--metadata", required=True, help="the CSV file of model metadata")
     exporting.add_argument("--table", default=build.EFFECTS, help="the database table to create")
     exporting.add_argument(
         "--whole-headers",
@@ -60,9 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     searching = command("search", _search)
     searching.add_argument("gene")
     source = searching.add_mutually_exclusive_group(required=True)
-    source.add_argument("--path", help="the stored long table")
+    source.add_argument("--data", help="the folder that holds the long table")
+    source.add_argument("--path", help="a long table by its own path")
     source.add_argument("--table", help="the long table in the database")
-    searching.add_argument("--version", type=int, help="an earlier version of the stored table")
+    searching.add_argument("--version", type=int, help="an earlier version of the table at --path")
     searching.add_argument("--ignore-case", action="store_true", help="find mixed-case symbols too")
 
     command("list", _list)
@@ -95,9 +97,14 @@ def _refresh(options: argparse.Namespace) -> None:
     """Reload the matrix files whose modification time has changed since the last call."""
     spark = _session(options)
     warehouse = Warehouse(spark, options.warehouse)
-    has_labels = warehouse.table(build.METADATA).exists()
-    metadata = load(spark, warehouse.path, build.METADATA) if has_labels else None
-    print(f"{len(ReleaseTables(warehouse, metadata).poll(options.matrix))} files reloaded")
+    if warehouse.table(build.EFFECTS).exists():
+        raise ValueError(f"{warehouse.path} is built all at once; give refresh a folder of its own")
+    changed = changed_paths(warehouse, options.matrix)
+    if changed:
+        build.ingest_metadata(Deliveries.from_csv(spark, options.metadata, "metadata"), warehouse)
+        loader = ReleaseLoader(warehouse, load(spark, warehouse.path, build.METADATA))
+        loader.poll(changed)
+    print(f"{len(changed)} files reloaded")
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -115,6 +122,8 @@ def _search(options: argparse.Namespace) -> None:
     spark = _session(options)
     if options.table:
         effects = Database.from_settings(spark).read(options.table)
+    elif options.data:
+        effects = load(spark, options.data, build.EFFECTS)
     else:
         effects = read_table(spark, options.path, options.version)
     hits = gene_search(effects, options.gene, ignore_case=options.ignore_case)

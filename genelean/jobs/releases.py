@@ -1,9 +1,4 @@
-"""Keeping the tables in step with matrix files that are delivered again and again.
-
-A release is loaded once, into a folder that never changes, and is then entered in a ledger of
-versions per path. That one small write publishes the long rows and the enriched rows and moves the
-cursor. So a load that fails is tried again, and replacing one path never rewrites the others.
-"""
+"""Keeping the tables in step with matrix files that are delivered again and again."""
 
 from __future__ import annotations
 
@@ -14,76 +9,34 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from genelean.analysis.annotation import enrich
-from genelean.analysis.history import modification_changes
+from genelean.analysis.history import POLL_ORDER, modification_changes
 from genelean.operators.joins import lookup
 from genelean.operators.ranking import last_per_group
 from genelean.session import run_together
 from genelean.sources.deliveries import ARRIVAL_ORDER, RELEASE_ORDER, Deliveries, list_files
 from genelean.sources.matrices import Matrices
-from genelean.sources.schemas import LABELS, TABLE_SCHEMAS
+from genelean.sources.releases import ReleaseTables
 from genelean.sources.stored import Warehouse
-from genelean.workspace import local_table
 
 _FILE = ("file_path", "file_id", "modified_at", "arrived_at")
-_LEDGER_SCHEMA = """file_path string, file_id bigint, modified_at timestamp, arrived_at timestamp,
-    version_no int, load_id string"""
-_EFFECTS_SCHEMA = f"file_id bigint, {TABLE_SCHEMAS['gene_effects']}"
-_SCHEMAS = {
-    "effects": _EFFECTS_SCHEMA,
-    "enriched": ", ".join([_EFFECTS_SCHEMA, *(f"{label} string" for label in LABELS)]),
-    "rejected": """file_id bigint, line_no bigint, reason string, column_no int, bad_text string,
-        line_text string""",
-}
 
 
-class ReleaseTables:
-    """The long table of every watched path in all its versions.
+class ReleaseLoader:
+    """Decides which delivered matrices become new versions of their path, and loads them.
 
-    With ``metadata``, each release is stored enriched as well.
+    The versions already stored are the cursor: it outlives a restart, and moves only once all the
+    writes have succeeded, so a failed load is tried again. With ``metadata``, each release is
+    stored enriched as well.
     """
 
     def __init__(self, warehouse: Warehouse, metadata: DataFrame | None = None):
+        self.tables = ReleaseTables(warehouse)
         self._spark = warehouse.spark
-        self._loads = f"{warehouse.path}/releases"
-        self._ledger = warehouse.table("release_ledger")
         self._metadata = metadata
 
-    def versions(self) -> DataFrame:
-        """One row per ``file_path`` and ``version_no``, with the file that made it."""
-        if not self._ledger.exists():
-            return local_table(self._spark, _LEDGER_SCHEMA)
-        return self._ledger.read()
-
-    def current(self) -> DataFrame:
-        """The latest of the ``versions`` of every path."""
-        return last_per_group(self.versions(), ["file_path"], ["version_no"])
-
-    def version(self, file_path: str, version_no: int | None = None) -> DataFrame:
-        """One of the ``versions`` of a path, by default the latest."""
-        chosen = self.current() if version_no is None else self.versions()
-        chosen = chosen.where(F.col("file_path") == file_path)
-        if version_no is not None:
-            chosen = chosen.where(F.col("version_no") == version_no)
-        if chosen.isEmpty():
-            wanted = "stored table" if version_no is None else f"version {version_no}"
-            raise FileNotFoundError(f"{file_path} has no {wanted}")
-        return chosen
-
-    def effects(self, versions: DataFrame | None = None) -> DataFrame:
-        """The long rows of some versions, by default the current ones."""
-        return self._read("effects", versions)
-
-    def enriched(self, versions: DataFrame | None = None) -> DataFrame:
-        """The enriched rows of some versions, by default the current ones."""
-        return self._read("enriched", versions)
-
-    def rejected(self, versions: DataFrame | None = None) -> DataFrame:
-        """The lines that were set aside from some versions, by default the current ones."""
-        return self._read("rejected", versions)
-
     def load_every_file(self, deliveries: Deliveries) -> list[int]:
         """Make a version of each file that has none yet. Returns the ids of the files loaded."""
-        unseen = deliveries.files.join(self.versions(), "file_id", "left_anti")
+        unseen = deliveries.files.join(self.tables.versions(), "file_id", "left_anti")
         return self._load(deliveries, unseen)
 
     def load_newer(self, deliveries: Deliveries) -> list[int]:
@@ -105,20 +58,15 @@ class ReleaseTables:
         return self._load(deliveries, last_per_group(changes, ["file_path"], ARRIVAL_ORDER))
 
     def poll(self, paths: Sequence[str | None]) -> list[int]:
-        """Look at watched CSV files once, and reload those whose modification time has changed.
-
-        Unchanged files are not opened, and unset or missing paths leave their rows as they are.
-        """
-        seen = list_files(self._spark, paths)
-        changed = seen.join(self.current(), ["file_path", "modified_at"], "left_anti").collect()
-        if not changed:
+        """Look at watched CSV files once, and load the ``changed_paths`` among them."""
+        locations = changed_paths(self.tables.warehouse, paths)
+        if not locations:
             return []
-        locations = [row.location for row in changed]
         return self.load_every_file(Deliveries.from_csv(self._spark, locations, "matrix"))
 
     def _after_current(self, deliveries: Deliveries, order: Sequence[str]) -> DataFrame:
         """The files that follow their path's ``loaded`` one, by a time and then the file id."""
-        loaded = self.current().select("file_path", F.struct(*_FILE).alias("loaded"))
+        loaded = self.tables.current().select("file_path", F.struct(*_FILE).alias("loaded"))
         is_later = F.struct(*order) > F.struct(*(f"loaded.{column}" for column in order))
         files = deliveries.files.join(loaded, "file_path", "left")
         return files.where(F.isnull("loaded") | is_later)
@@ -126,37 +74,39 @@ class ReleaseTables:
     def _load(self, deliveries: Deliveries, chosen: DataFrame) -> list[int]:
         load_id = uuid.uuid4().hex
         version_no = F.coalesce("version_no", F.lit(-1)) + F.row_number().over(_arrivals())
+        last_versions = self.tables.current().select("file_path", "version_no")
         entries = (
-            chosen.join(self.current().select("file_path", "version_no"), "file_path", "left")
+            chosen.join(last_versions, "file_path", "left")
             .select(*_FILE, version_no.alias("version_no"), F.lit(load_id).alias("load_id"))
             .toArrow()
         )
         file_ids = sorted(entries["file_id"].to_pylist())
         if file_ids:
-            self._write(Matrices(deliveries.only(file_ids)), f"{self._loads}/{load_id}")
-            self._ledger.append(self._spark.createDataFrame(entries))
-            self._ledger.compact()
+            self._write(Matrices(deliveries.only(file_ids)), load_id)
+            self.tables.publish(self._spark.createDataFrame(entries))
         return file_ids
 
-    def _write(self, matrices: Matrices, folder: str) -> None:
+    def _write(self, matrices: Matrices, load_id: str) -> None:
         def write_scores():
-            matrices.effects().write.parquet(f"{folder}/effects")
+            stored = self.tables.write(load_id, "effects", matrices.effects())
             if self._metadata is not None:
-                stored = self._spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{folder}/effects")
-                enrich(stored, self._metadata).write.parquet(f"{folder}/enriched")
+                self.tables.write(load_id, "enriched", enrich(stored, self._metadata))
 
         def write_rejected():
-            matrices.rejected().write.parquet(f"{folder}/rejected")
+            self.tables.write(load_id, "rejected", matrices.rejected())
 
         run_together(self._spark, write_scores, write_rejected)
 
-    def _read(self, part: str, versions: DataFrame | None) -> DataFrame:
-        entries = (self.current() if versions is None else versions).collect()
-        if not entries:
-            return local_table(self._spark, _SCHEMAS[part])
-        folders = sorted({f"{self._loads}/{entry.load_id}/{part}" for entry in entries})
-        rows = self._spark.read.schema(_SCHEMAS[part]).parquet(*folders)
-        return rows.where(F.col("file_id").isin([entry.file_id for entry in entries]))
+
+def changed_paths(warehouse: Warehouse, paths: Sequence[str | None]) -> list[str]:
+    """The files whose modification time is not that of their loaded version, be it older or newer.
+
+    No file is opened. Unset and missing paths are passed over, so their rows stay as they are.
+    """
+    loaded = ReleaseTables(warehouse).current()
+    seen = list_files(warehouse.spark, paths)
+    changed = seen.join(loaded, ["file_path", "modified_at"], "left_anti")
+    return [row.location for row in changed.collect()]
 
 
 def _arrivals() -> WindowSpec:
@@ -197,8 +147,7 @@ def version_summaries(releases: ReleaseTables) -> DataFrame:
 
 def record_file_changes(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The polls that ask for a rebuild. Each path's last time is stored in ``file_cursors``."""
-    order = ["polled_at", "poll_id"]
-    changes = modification_changes(polls, order)
-    cursors = last_per_group(changes, ["file_path"], order).select("file_path", "modified_at")
+    changes = modification_changes(polls)
+    cursors = last_per_group(changes, ["file_path"], POLL_ORDER).select("file_path", "modified_at")
     warehouse.table("file_cursors").overwrite(cursors)
     return changes

@@ -39,9 +39,9 @@ def refresh_on_change(
 ) -> DataFrame:
     """Rebuild the paths whose modification time has changed, and return the long table."""
     metadata = load(spark, data_dir, "model_metadata")
-    tables = releases.ReleaseTables(Warehouse.at(spark, output_dir), metadata)
-    tables.load_changed(Deliveries.from_tables(spark, data_dir, "matrix"))
-    return releases.current_effects(tables)
+    loader = releases.ReleaseLoader(Warehouse.at(spark, output_dir), metadata)
+    loader.load_changed(Deliveries.from_tables(spark, data_dir, "matrix"))
+    return releases.current_effects(loader.tables)
 
 
 REFRESH_ON_CHANGE_SQL = f"""
@@ -59,9 +59,9 @@ def read_table_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every matrix as a version of its path's long table, then summarise each version."""
-    tables = releases.ReleaseTables(Warehouse.at(spark, output_dir))
-    tables.load_every_file(Deliveries.from_tables(spark, data_dir, "matrix"))
-    return releases.version_summaries(tables)
+    loader = releases.ReleaseLoader(Warehouse.at(spark, output_dir))
+    loader.load_every_file(Deliveries.from_tables(spark, data_dir, "matrix"))
+    return releases.version_summaries(loader.tables)
 
 
 READ_TABLE_VERSIONS_SQL = f"""

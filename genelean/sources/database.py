@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -51,7 +52,7 @@ class Database:
         }
         single_process = spark.sparkContext.master.split("[")[0] == "local"
         if embedded_if_unset and single_process and not options:
-            folder = new_folder(spark, "database").removeprefix("file:")
+            folder = urlparse(new_folder(spark, "database")).path
             options = {"url": f"jdbc:derby:{folder};create=true"}
         return cls(spark, options)
 

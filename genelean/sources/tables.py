@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from genelean.sources import filesystem
+from genelean.sources.releases import ReleaseTables
 from genelean.sources.schemas import LABEL_HEADERS, TABLE_SCHEMAS
-from genelean.sources.stored import StoredTable
+from genelean.sources.stored import StoredTable, Warehouse
 
 
 def read_table(
@@ -34,9 +35,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if filesystem.exists(spark, files):
         return spark.read.schema(TABLE_SCHEMAS[name]).parquet(files)
     stored = StoredTable(spark, f"{data_dir}/{name}")
-    if not stored.exists():
-        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
-    return stored.read().withColumnsRenamed(LABEL_HEADERS)
+    if stored.exists():
+        return stored.read().withColumnsRenamed(LABEL_HEADERS)
+    releases = ReleaseTables(Warehouse(spark, data_dir))
+    if name == "gene_effects" and releases.ledger.exists():
+        return releases.effects().drop("file_id")
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from genelean.jobs.releases import ReleaseTables
+from genelean.jobs.releases import ReleaseLoader
 from genelean.sources.deliveries import Deliveries
 from genelean.sources.stored import Warehouse
 from genelean.streaming.job import StreamJob
@@ -27,11 +27,11 @@ class ReleaseRefresh(StreamJob):
     ):
         super().__init__(warehouse)
         self.read_lines = read_lines
-        self.releases = ReleaseTables(warehouse, metadata)
+        self.loader = ReleaseLoader(warehouse, metadata)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         files = batch.where("file_kind = 'matrix'")
-        self.releases.load_newer(Deliveries("matrix", files, self.read_lines()))
+        self.loader.load_newer(Deliveries("matrix", files, self.read_lines()))
 
     def result(self) -> DataFrame:
-        return self.releases.enriched()
+        return self.loader.tables.enriched()

@@ -18,18 +18,20 @@ _folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which lies under ``spark.checkpoint.dir``.
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
     Only a single-machine session without that setting falls back on a temporary folder.
     """
     context = spark.sparkContext
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(_FOLDER_SETTING, None)
-            if not folder and not context.master.startswith("local"):
+        folder = spark.conf.get(_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="genelean-"))
-        return context.getCheckpointDir()
+            folder = tempfile.mkdtemp(prefix="genelean-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

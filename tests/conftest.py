@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from genelean.session import BROADCAST_BYTES, GROUP_ROWS, build_session
+from genelean.session import build_session
 from genelean.sources.stored import Warehouse
 from tests import odd_tables
-from tests.helpers import arrow_table, settings
+from tests.helpers import AS_IF_LARGE, arrow_table, settings
 
 
 @pytest.fixture(scope="session")
@@ -59,15 +59,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Limits so tight that small tables take the paths meant for large and skewed ones."""
-    tight = {
-        BROADCAST_BYTES: "0",
-        GROUP_ROWS: "25",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, tight):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

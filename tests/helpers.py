@@ -18,8 +18,18 @@ from pyspark.sql.types import StructType
 
 from genelean import plans
 from genelean.plans.sql_parts import CELLS, CONTROLS, LINEAGES
+from genelean.session import BROADCAST_BYTES, GROUP_ROWS
 from genelean.sources.schemas import TABLE_SCHEMAS
 
+# Limits so tight that small tables take the paths meant for large and skewed ones.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
+    GROUP_ROWS: "25",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 PLANS = plans.available()
 PLAN_SQL = {
     name: sql
@@ -115,9 +125,9 @@ def assert_same_rows(actual, expected, rel_tol: float = 1e-9, abs_tol: float = 1
     assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str | Path) -> None:
     """The same columns, types and rows as the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert _signature(actual) == _signature(expected), f"{actual.schema} is not {expected.schema}"
     assert_same_rows(actual, expected)
 

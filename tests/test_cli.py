@@ -23,7 +23,7 @@ def inputs(tmp_path):
     return "--matrix", deliver(tmp_path / "matrix.csv", MATRIX), "--warehouse", tmp_path / "tables"
 
 
-def test_build_search_run_and_refresh(run, inputs, tmp_path):
+def test_build_search_and_run(run, inputs, tmp_path):
     built = run("build", *inputs, "--metadata", deliver(tmp_path / "models.csv", METADATA))
     assert built[1] == f"{tmp_path}/tables/gene_effects: version 0, 24 rows"
     assert built[3].endswith("1 lines set aside")
@@ -36,8 +36,13 @@ def test_build_search_run_and_refresh(run, inputs, tmp_path):
     assert run("search", "C1orf7", *table) == ["No scores for 'C1orf7'"]
     assert len(run("search", "C1orf7", "--ignore-case", *table)) == 4
     assert "DDD" in run("run", "top_essential_genes", "--data", tmp_path / "tables")[3]
-    assert run("refresh", *inputs) == ["1 files reloaded"]
-    assert run("refresh", *inputs) == ["0 files reloaded"]
+
+
+def test_searches_see_what_refresh_has_loaded(run, inputs, tmp_path):
+    refresh = "refresh", *inputs, "--metadata", deliver(tmp_path / "models.csv", METADATA)
+    assert run(*refresh) == ["1 files reloaded"]
+    assert run(*refresh) == ["0 files reloaded"]
+    assert len(run("search", "aaa", "--data", tmp_path / "tables")) == 4
 
 
 def test_export_and_search_a_database(spark, run, inputs, tmp_path):

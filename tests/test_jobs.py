@@ -13,6 +13,7 @@ from genelean.jobs import build, exports, releases, updates
 from genelean.sources.database import Database, TableExists
 from genelean.sources.deliveries import Deliveries
 from genelean.sources.matrices import Matrices, unpivot
+from genelean.sources.releases import ReleaseTables
 from genelean.sources.stored import Warehouse
 from genelean.sources.tables import load, load_all
 from tests.helpers import PLANS, assert_same_rows, physical_plan, settings, tuples
@@ -168,10 +169,10 @@ def test_polling_reloads_on_any_change_of_time(frame, warehouse, tmp_path, monke
 
     def poll():
         """Look once, as a freshly started process would."""
-        tables = releases.ReleaseTables(warehouse, frame("model_metadata", [("M-1", "", "Lung")]))
-        loaded = tables.poll([str(watched), other, None, ""])
+        loader = releases.ReleaseLoader(warehouse, frame("model_metadata", [("M-1", "", "Lung")]))
+        loaded = loader.poll([str(watched), other, None, ""])
         return len(loaded), sorted(
-            tuples(tables.enriched().select("dependency_score", "oncotree_lineage"))
+            tuples(loader.tables.enriched().select("dependency_score", "oncotree_lineage"))
         )
 
     assert poll() == (1, [(9.0, None)])
@@ -183,17 +184,18 @@ def test_polling_reloads_on_any_change_of_time(frame, warehouse, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(releases, "enrich", fail)
         poll()
-    assert releases.ReleaseTables(warehouse).effects().where("dependency_score = 4").count() == 1
+    assert ReleaseTables(warehouse).effects().where("dependency_score = 4").count() == 1
     assert poll() == (1, [(5.0, "Lung"), (9.0, None)])
 
 
 def test_catching_up_in_steps_equals_catching_up_at_once(spark, odd_dir, warehouse):
     delivered = Deliveries.from_tables(spark, odd_dir, "matrix")
-    tables = releases.ReleaseTables(warehouse)
+    loader = releases.ReleaseLoader(warehouse)
     steps = [[1], [1, 2], [3], [4, 5], [1, 2, 3], [1, 2, 3, 4, 5]]
-    loaded = [tables.load_changed(delivered.only(file_ids)) for file_ids in steps]
+    loaded = [loader.load_changed(delivered.only(file_ids)) for file_ids in steps]
     assert loaded == [[1], [2], [], [4], [], []]
 
+    tables = ReleaseTables(warehouse)
     assert tables.version("a.csv").first().file_id == 4
     first = tables.version("a.csv", 0)
     assert_same_rows(tables.effects(first), Matrices(delivered.only([1])).effects())

@@ -1,9 +1,19 @@
 """Every plan against its SQL: on the given tables, on odd ones and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from genelean.sources.schemas import TABLE_SCHEMAS
-from tests.helpers import PLAN_SQL, PLANS, assert_matches_sql, physical_plan, write_tables
+from tests.helpers import (
+    AS_IF_LARGE,
+    PLAN_SQL,
+    PLANS,
+    assert_matches_sql,
+    physical_plan,
+    settings,
+    write_tables,
+)
 
 NEED_A_DELIVERY = {
     "build_all_tables",
@@ -16,29 +26,65 @@ NEED_A_DELIVERY = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLE_SCHEMAS, ()))
+class PlanRuns:
+    """Runs the selected plans side by side, as small tables leave most cores idle."""
 
+    limits = {}
 
-@pytest.mark.parametrize("name", PLAN_SQL)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    result = PLANS[name](spark, data_dir)
-    assert_matches_sql(result, PLAN_SQL[name], data_dir)
-    plan = physical_plan(result)
-    for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, folder):
+        def run(name):
+            result = PLANS[name](spark, folder)
+            return result.toArrow(), physical_plan(result)
 
+        tests = [test for test in request.session.items if test.cls is request.cls]
+        names = [test.callspec.params["name"] for test in tests]
+        with settings(spark, cls.limits), ThreadPoolExecutor(6) as pool:
+            yield {name: pool.submit(run, name) for name in names}
+            pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, empty_dir, name):
-    if name in NEED_A_DELIVERY:
-        with pytest.raises(FileNotFoundError, match="has been delivered"):
-            PLANS[name](spark, empty_dir)
-    elif name in PLAN_SQL:
-        assert_matches_sql(PLANS[name](spark, empty_dir), PLAN_SQL[name], empty_dir)
-    else:
-        assert PLANS[name](spark, empty_dir).collect() == []
+
+class SqlComparison(PlanRuns):
+    @pytest.mark.parametrize("name", PLAN_SQL)
+    def test_plan_matches_its_sql(self, runs, folder, name):
+        rows, plan = runs[name].result()
+        assert_matches_sql(rows, PLAN_SQL[name], folder)
+        for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+            assert unwanted not in plan
+
+
+class TestGivenTables(SqlComparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, data_root):
+        return str(data_root / "sf0.01")
+
+
+class TestOddTablesAsIfLarge(SqlComparison):
+    limits = AS_IF_LARGE
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, odd_dir):
+        return odd_dir
+
+
+class TestEmptyTables(PlanRuns):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLE_SCHEMAS, ()))
+
+    @pytest.mark.parametrize("name", PLANS)
+    def test_plan_copes(self, runs, folder, name):
+        if name in NEED_A_DELIVERY:
+            with pytest.raises(FileNotFoundError, match="has been delivered"):
+                runs[name].result()
+        elif name in PLAN_SQL:
+            assert_matches_sql(runs[name].result()[0], PLAN_SQL[name], folder)
+        else:
+            assert runs[name].result()[0].num_rows == 0
 
 
 @pytest.mark.parametrize("name", PLANS)

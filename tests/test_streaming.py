@@ -64,7 +64,7 @@ def test_batches_failures_and_restarts_change_nothing(spark, odd_dir, tmp_path,
     run_until_it_fails(after_the_write=False)
     arrive(1)
     run_until_it_fails(after_the_write=True)
-    assert_matches_sql(run(), PLAN_SQL[name], odd_dir)
+    assert_matches_sql(run().toArrow(), PLAN_SQL[name], odd_dir)
 
     versions = set(tmp_path.glob("out/**/versions/*.json"))
     run()
