@@ -13,10 +13,10 @@ from genelean.functions.scores import finite_or_null
 from genelean.operators.blocks import map_blocks, sum_blocks
 from genelean.operators.joins import Lookup, lookup
 from genelean.operators.quantiles import MEDIAN, order_statistics
+from genelean.operators.solvers import conjugate_gradients
 
 _WEIGHT_RANGE = (0.01, 0.99)
 _BISECTIONS = 13
-_MAX_SOLVER_PASSES = 1000
 
 
 def scale_scores_to_controls(effects: DataFrame, control_genes: DataFrame) -> DataFrame:
@@ -43,11 +43,15 @@ def correct_arm_bias(effects: DataFrame, annotations: DataFrame, min_genes: int
     The shift is the median residual from the genes' means, over arms with ``min_genes`` genes.
     """
     scores = identified_scores(effects)
-    placed = annotations.selectExpr("entrez_id", "locus.chromosome", "locus.arm").dropna()
+    placed = (
+        annotations.select("entrez_id", "locus.chromosome", "locus.arm")
+        .dropna()
+        .selectExpr("entrez_id", "xxhash64(chromosome, arm) AS arm")
+    )
     means = scores.groupBy("entrez_id").agg(F.avg("dependency_score").alias("gene_avg"))
     genes = Lookup(placed.join(means, "entrez_id"), "entrez_id")
 
-    arm = ["model_id", "chromosome", "arm"]
+    arm = ["model_id", "arm"]
     residuals = genes.join(scores, "inner").selectExpr(
         *arm, "entrez_id", "dependency_score - gene_avg AS residual"
     )
@@ -150,9 +154,9 @@ def _shrunken_means(row: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _solve_gene_effects(matrix: ScoreMatrix, overall: float, tolerance: float) -> np.ndarray:
-    solution = np.zeros(len(matrix.genes))
-    if not matrix.model_count:
-        return solution
+    gene_count = len(matrix.genes)
+    if not gene_count:
+        return np.zeros(0)
 
     def taken_by_models(cell_values) -> np.ndarray:
         """Per gene, how much of the given values the model effects would absorb."""
@@ -160,7 +164,7 @@ def _solve_gene_effects(matrix: ScoreMatrix, overall: float, tolerance: float) -
         def totals(block):
             row, gene_no, score = block_cells(block)
             absorbed = _shrunken_means(row, cell_values(gene_no, score))[row]
-            return [np.bincount(gene_no, absorbed, len(solution))]
+            return [np.bincount(gene_no, absorbed, gene_count)]
 
         return sum_blocks(matrix.rows, totals)[0]
 
@@ -168,14 +172,5 @@ def _solve_gene_effects(matrix: ScoreMatrix, overall: float, tolerance: float) -
         return diagonal * vector - taken_by_models(lambda gene_no, _: vector[gene_no])
 
     diagonal = matrix.counts + 1
-    residual = matrix.counts * (matrix.means - overall) - taken_by_models(lambda _, x: x - overall)
-    direction = residual / diagonal
-    for _ in range(_MAX_SOLVER_PASSES):
-        if np.abs(residual / diagonal).max() <= tolerance:
-            return solution
-        energy = residual @ (residual / diagonal)
-        image = system_times(direction)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / diagonal + direction * (residual @ (residual / diagonal)) / energy
-    raise ArithmeticError(f"The effects did not converge in {_MAX_SOLVER_PASSES} passes")
+    target = matrix.counts * (matrix.means - overall) - taken_by_models(lambda _, x: x - overall)
+    return conjugate_gradients(system_times, target, diagonal, tolerance * diagonal)

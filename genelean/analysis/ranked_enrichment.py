@@ -31,7 +31,7 @@ from genelean.operators.blocks import (
     to_matrix,
 )
 from genelean.operators.comparison import with_q_values
-from genelean.operators.joins import Lookup
+from genelean.operators.joins import Lookup, lookup
 from genelean.session import group_rows, task_slots
 
 _MAX_LINEAGES = 10_000
@@ -183,7 +183,7 @@ def _lineage_sums(
         for batch in batches:
             row, gene_no, score = block_cells(batch)
             first_slot = gene_no // stripes * lineage_count
-            for labelling, label in enumerate(to_matrix(batch["labels"]).T):
+            for labelling, label in enumerate(to_matrix(batch["labels"]).T.copy()):
                 slot = first_slot + label[row]
                 counts[labelling] += np.bincount(slot, minlength=stripe_slots)
                 sums[labelling] += np.bincount(slot, score, stripe_slots)
@@ -197,7 +197,8 @@ def _lineage_sums(
                 "sums": [sums[labelling, slot]],
             }
 
-    rows = matrix.rows.join(labels, "id").selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard")
+    sharded = matrix.rows.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard")
+    rows = lookup(sharded, labels, "id", "inner")
     schema = """stripe int, shard bigint, labels array<smallint>, gene_nos array<int>,
         scores array<double>"""
     pieces = map_blocks(rows, split, schema)

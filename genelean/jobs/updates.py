@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genelean.operators.joins import Lookup
-from genelean.operators.ranking import last_per_group
+from genelean.operators.ranking import last_per_group, top_per_group
 from genelean.session import run_together
 from genelean.sources.deliveries import ARRIVAL_ORDER, Deliveries
 from genelean.sources.metadata import infer_types, listed_models, typed_rows
@@ -73,7 +73,8 @@ def metadata_table(warehouse: Warehouse, file_path: str) -> StoredTable:
 def load_checking_schema(metadata: Deliveries, warehouse: Warehouse) -> DataFrame:
     """Overwrite each path's table with its files in order of arrival, refusing any that conflict.
 
-    A path's first file fixes the schema. Returns the verdict on every column of every later file.
+    A path's first file fixes the schema. Names match in any case, and of equal names the first
+    counts. Returns the verdict on every column of every later file.
     """
     in_order = Window.partitionBy("file_path").orderBy(*ARRIVAL_ORDER)
     files = metadata.files.select(
@@ -82,7 +83,8 @@ def load_checking_schema(metadata: Deliveries, warehouse: Warehouse) -> DataFram
         F.unix_micros("arrived_at").alias("arrived"),
         F.first("file_id").over(in_order).alias("first_id"),
     )
-    types = checkpoint(infer_types(metadata))
+    named = infer_types(metadata).withColumn("name", F.lower("column_name"))
+    types = checkpoint(top_per_group(named, ["file_id", "name"], ["column_no"], 1))
     verdicts = checkpoint(_schema_verdicts(types, files.where("file_id != first_id")))
 
     columns = defaultdict(list)
@@ -99,9 +101,7 @@ def load_checking_schema(metadata: Deliveries, warehouse: Warehouse) -> DataFram
 
 
 def _schema_verdicts(types: DataFrame, later_files: DataFrame) -> DataFrame:
-    schemas = types.groupBy("file_id", F.lower("column_name").alias("column_name")).agg(
-        F.min_by("inferred_type", "column_no").alias("type")
-    )
+    schemas = types.select("file_id", "name", "inferred_type")
     stored = later_files.join(schemas.toDF("first_id", "column_name", "stored_type"), "first_id")
     offered = later_files.join(schemas.toDF("file_id", "column_name", "offered_type"), "file_id")
     return (

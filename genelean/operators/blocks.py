@@ -90,8 +90,10 @@ def map_groups(
     def apply(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        for out in function(tuple(part.as_py() for part in key), batches):
-            yield pa.record_batch(out, schema=arrow_schema)
+        results = function(tuple(part.as_py() for part in key), batches)
+        # Every batch has a fixed cost on its way back, so a group's results travel as one.
+        if parts := [pa.record_batch(out, schema=arrow_schema) for out in results]:
+            yield pa.concat_batches(parts)
 
     # A fixed partition count stops Spark from merging groups that are few bytes but much work.
     spread = rows.repartition(task_slots(rows.sparkSession), *keys)

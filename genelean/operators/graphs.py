@@ -1,16 +1,23 @@
-"""Graph algorithms as short loops of joins and aggregations, checkpointed between steps."""
+"""Graph algorithms for networks of genes.
 
-from __future__ import annotations
+The nodes come from a bounded vocabulary, so the links of any one node fit in a task. The links as
+a whole may run to hundreds of millions, and always stay distributed.
+"""
 
-import math
+from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genelean.operators.joins import Lookup, lookup
+from genelean.operators.blocks import bounded_collect, elements, map_blocks, owners, sum_blocks
+from genelean.operators.joins import lookup
+from genelean.operators.solvers import conjugate_gradients
 from genelean.workspace import checkpoint, checkpoint_measuring
 
-_STEPS_PER_CHECKPOINT = 4
+_MAX_NODES = 1_000_000
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -55,37 +62,44 @@ def connected_components(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(node, link_count, score)`` for undirected links listed once each; scores sum to 1.
 
-    On an undirected graph the iteration has real eigenvalues, so Chebyshev acceleration applies
-    (Golub and Varga 1961). It needs a quarter of the steps of plain iteration, and their number
-    is known in advance.
+    The links are shuffled once, into a list per node, and then stay in place. What travels in each
+    pass is one number per node, the share of its score that it gives to each neighbour.
     """
-    nodes, found = checkpoint_measuring(link_counts(links), nodes=F.count("*"))
-    # A link from each node to itself carries the node's own state through the aggregation.
-    to_itself = nodes.selectExpr("node", "node AS neighbor")
-    routes = Lookup(both_directions(links).unionByName(to_itself), "node")
-    gathered = [
-        F.expr("sum(if(node = neighbor, 0, score / link_count)) AS received"),
-        F.expr("max(if(node = neighbor, score, NULL)) AS own"),
-        F.expr("max(if(node = neighbor, earlier, NULL)) AS earlier"),
-        F.expr("max(weight) AS weight"),
-        F.expr("count(*) - 1 AS link_count"),
-    ]
-    # The weight is a column rather than a literal, so that every step runs the same compiled code.
-    updated = [
-        "neighbor AS node",
-        "link_count",
-        f"earlier + weight * ({1 - damping}D + {damping}D * received - earlier) AS score",
-        "own AS earlier",
-        f"1 / (1 - {damping**2}D * if(weight = 1, 2, weight) / 4) AS weight",
-    ]
-
-    rate = damping / (1 + math.sqrt(1 - damping**2))
-    state = nodes.selectExpr("*", "1D AS score", "1D AS earlier", "1D AS weight")
-    for step in range(1, math.ceil(math.log(tolerance, rate)) + 1):
-        state = routes.join(state, "inner").groupBy("neighbor").agg(*gathered).selectExpr(*updated)
-        if step % _STEPS_PER_CHECKPOINT == 0 or not routes.is_small:
-            state = checkpoint(state)
-    return state.selectExpr("node", "link_count", f"score / {found['nodes']} AS score")
+    lists = checkpoint(
+        both_directions(links).groupBy("node").agg(F.collect_list("neighbor").alias("neighbors"))
+    )
+    sizes = lists.selectExpr("node", "bigint(size(neighbors)) AS link_count")
+    collected = bounded_collect(sizes, _MAX_NODES, "linked nodes")
+    nodes, degrees = collected["node"].combine_chunks(), collected["link_count"].to_numpy()
+
+    def number(names: pa.Array) -> np.ndarray:
+        return pc.index_in(names, nodes).to_numpy()
+
+    def number_links(block):
+        receivers = number(block["node"])[owners(block["neighbors"])]
+        yield {"receivers": [receivers], "givers": [number(block["neighbors"].flatten())]}
+
+    numbered = checkpoint(
+        map_blocks(lists, number_links, "receivers array<int>, givers array<int>")
+    )
+
+    def not_received(shares: np.ndarray) -> np.ndarray:
+        """The part of each node's score that does not come from its neighbours."""
+
+        def received(block):
+            given = shares[elements(block["givers"])]
+            return [np.bincount(elements(block["receivers"]), given, len(shares))]
+
+        return degrees * shares - damping * sum_blocks(numbered, received)[0]
+
+    restart = np.full(len(nodes), 1 - damping)
+    scores = degrees * conjugate_gradients(not_received, restart, degrees, tolerance) / len(nodes)
+
+    def with_score(block):
+        own = number(block["node"])
+        yield {"node": block["node"], "link_count": degrees[own], "score": scores[own]}
+
+    return map_blocks(sizes, with_score, f"{sizes.schema.toNullable().toDDL()}, score double")
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from genelean.session import run_together
 from genelean.workspace import new_folder
 
 SETTINGS_PREFIX = "spark.genelean.jdbc."
@@ -18,6 +21,8 @@ SETTINGS_PREFIX = "spark.genelean.jdbc."
 _LOAD_ATTEMPTS = 3
 _ROWS_TO_PLACE_CUTS = 20_000
 _DERBY_LONGEST_TEXT = "VARCHAR(32672)"
+# Tasks queue for one table lock, instead of each holding a lock for every row it has written.
+_DERBY_BULK_LOADING = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "3600"}
 
 
 class TableExists(RuntimeError):
@@ -52,10 +57,20 @@ class Database:
         }
         single_process = spark.sparkContext.master.split("[")[0] == "local"
         if embedded_if_unset and single_process and not options:
-            folder = urlparse(new_folder(spark, "database")).path
-            options = {"url": f"jdbc:derby:{folder};create=true"}
+            return cls._new_embedded(spark)
         return cls(spark, options)
 
+    @classmethod
+    def _new_embedded(cls, spark: SparkSession) -> Database:
+        url = f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path}"
+        created = cls(spark, {"url": f"{url};create=true"})
+        for name, value in _DERBY_BULK_LOADING.items():
+            created._execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')")
+        # The properties apply from the next start. Derby reports even a clean stop as an error.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+        return cls(spark, {"url": url})
+
     def exists(self, table: str) -> bool:
         """Whether the database has the table."""
         with self._connection(table) as (utilities, connection, options):
@@ -75,17 +90,17 @@ class Database:
         columns that queries will filter on.
         """
         self.require_absent(table)
-        expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
             try:
-                self._insert(staging, rows, searchable)
+                insert = partial(self._insert, staging, rows, searchable)
+                _, expected = run_together(self.spark, insert, rows.count)
                 if self._count(staging) == expected:
                     self._rename(staging, table)
                     return expected
             finally:
                 if self.exists(staging):
-                    self._execute(staging, f"DROP TABLE {staging}")
+                    self._execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"No load of {table} ended with exactly {expected} rows")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
@@ -132,17 +147,17 @@ class Database:
     def _rename(self, table: str, new_name: str) -> None:
         unqualified = new_name.rpartition(".")[2]
         start = f"RENAME TABLE {table}" if self._is_derby else f"ALTER TABLE {table} RENAME"
-        self._execute(table, f"{start} TO {unqualified}")
+        self._execute(f"{start} TO {unqualified}")
 
-    def _execute(self, table: str, statement: str) -> None:
-        with self._connection(table) as (_, connection, _):
+    def _execute(self, statement: str) -> None:
+        with self._connection() as (_, connection, _):
             connection.createStatement().executeUpdate(statement)
 
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
 
     @contextmanager
-    def _connection(self, table: str) -> Iterator[tuple]:
+    def _connection(self, table: str = "unused") -> Iterator[tuple]:
         """A connection opened the way Spark's JDBC source opens its own."""
         jvm = self.spark._jvm
         source = jvm.org.apache.spark.sql.execution.datasources.jdbc

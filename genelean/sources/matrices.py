@@ -76,31 +76,29 @@ class Matrices:
             "file_id", csv.field_count(F.col("header")).alias("width")
         )
         lines = deliveries.lines.withColumn("record", csv.record("line_text"))
-        self._lines = lookup(lines, widths, "file_id")
-        self._has_width = csv.field_count(F.col("record")).eqNullSafe(F.col("width"))
-        self._is_accepted = self._has_width & csv.matches(F.col("record"), _ID_THEN_SCORES)
+        record = F.col("record")
+        first_fault = (
+            F.when(F.isnull("width"), "no_header")
+            .when(~csv.has_sound_quoting(record), "quoting")
+            .when(csv.field_count(record) != F.col("width"), "field_count")
+            .when(~csv.matches(record, _ID_THEN_SCORES), "bad_score")
+        )
+        self._lines = lookup(lines, widths, "file_id").withColumn("reason", first_fault)
 
     def accepted(self) -> DataFrame:
         """``file_id``, ``line_no``, ``model_id`` and ``record`` of the lines that can be loaded."""
         first_field = F.regexp_extract("record", rf"\A{csv.FIELD}", 0)
         model_id = csv.field_value(csv.split_fields(first_field), 1)
-        accepted = self._lines.where(self._is_accepted)
+        accepted = self._lines.where("reason IS NULL")
         return accepted.select("file_id", "line_no", model_id.alias("model_id"), "record")
 
     def rejected(self) -> DataFrame:
         """The other lines in full, with the first fault and, for a bad score, its place."""
-        record = F.col("record")
-        reason = (
-            F.when(F.isnull("width"), "no_header")
-            .when(~csv.has_sound_quoting(record), "quoting")
-            .when(~self._has_width, "field_count")
-            .otherwise("bad_score")
-        )
+        fields = F.when(F.expr("reason = 'bad_score'"), csv.split_fields(F.col("record")))
         is_bad = F.transform("fields", lambda field, i: (i > 0) & ~csv.matches(field, _SCORE))
         return (
-            self._lines.where(~self._is_accepted)
-            .withColumn("reason", reason)
-            .withColumn("fields", F.when(F.expr("reason = 'bad_score'"), csv.split_fields(record)))
+            self._lines.where("reason IS NOT NULL")
+            .withColumn("fields", fields)
             .withColumn("column_no", F.array_position(is_bad, True).cast("int"))
             .withColumn("bad_text", csv.field_value("fields", F.col("column_no")))
             .select("file_id", "line_no", "reason", "column_no", "bad_text", "line_text")

@@ -76,7 +76,7 @@ def typed_rows(
 
     ``columns`` are the file's rows of ``infer_types``, if they are already known. Headers named in
     ``as_text`` stay text, so that an id such as ``007`` keeps its spelling. A column whose header
-    is empty or repeated gets a numbered name; ``column_headed`` finds columns by their header.
+    is empty or repeated gets another name; ``column_headed`` finds columns by their header.
     """
     if columns is None:
         columns = infer_types(one_file).collect()
@@ -87,8 +87,9 @@ def typed_rows(
     taken: set[str] = set()
     typed = []
     for column in sorted(columns, key=lambda column: column.column_no):
-        name = header = column.column_name
-        while not name or name.lower() in taken:
+        header = column.column_name
+        name = header or "_"
+        while name.lower() in taken:
             name += f"_{column.column_no}"
         taken.add(name.lower())
         value = csv.field_value("fields", column.column_no)

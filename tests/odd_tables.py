@@ -204,7 +204,7 @@ def _deliveries() -> tuple[list[tuple], list[tuple], list[tuple]]:
         ("matrix", "broken.csv", 1, 1, ',"AAA (1)', ["M-01,1"]),
         ("matrix", "ids.csv", 1, 1, "", ["M-01", ""]),
         ("metadata", "models.csv", 1, 1, full, first),
-        ("metadata", "models.csv", 2, 2, labels.upper() + "\r", ["M-00,Lung,A,x"]),
+        ("metadata", "models.csv", 2, 2, labels.upper() + ",modelid\r", ["M-00,Lung,A,x,1"]),
         ("metadata", "models.csv", 4, 3, full, [*first, "M-01,Skin,B,,old"]),
         ("metadata", "models.csv", 3, 4, full, first),
         ("metadata", "models.csv", 9, 5, reordered, last),
