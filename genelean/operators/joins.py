@@ -12,6 +12,8 @@ from genelean.session import broadcast_bytes, group_rows, task_slots
 from genelean.workspace import checkpoint_measuring
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_SALTS = ("_fact_salt", "_table_salt")
+_SALT_COUNTS = ("_fact_salts", "_table_salts")
 
 
 class Lookup:
@@ -26,8 +28,7 @@ class Lookup:
         keyed = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
         row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in table.schema)
         self.table, size = checkpoint_measuring(keyed, bytes=F.expr(f"sum({row_bytes})"))
-        self.is_empty = size["bytes"] is None
-        self.is_small = self.is_empty or size["bytes"] <= broadcast_bytes(table.sparkSession)
+        self.is_small = (size["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the table; the columns of ``facts`` come first, in their order."""
@@ -44,21 +45,22 @@ class Lookup:
         keys = self.keys
         table = self.table if how in ("inner", "left") else self.table.select(*keys).distinct()
         hot, found = checkpoint_measuring(
-            _hot_keys(facts, keys, "_left")
-            .join(_hot_keys(table, keys, "_right"), keys, "full")
-            .fillna(1, ["_left", "_right"]),
+            _hot_keys(facts, keys, "_fact")
+            .join(_hot_keys(table, keys, "_table"), keys, "full")
+            .select(F.struct(*keys).alias("_key"), *_SALT_COUNTS),
             keys=F.count("*"),
         )
         if not found["keys"]:
             return facts.join(table.hint("merge"), keys, how)
-        left = _salted(facts, keys, hot, "_left", "_right")
-        right = _salted(table, keys, hot, "_right", "_left").drop("_left", "_right")
-        salts = ["_left_salt", "_right_salt"]
-        joined = left.join(right.withColumn("_found", F.lit(True)).hint("merge"), keys + salts, how)
+
+        left = _salted(facts, keys, hot, own="_fact", other="_table")
+        right = _salted(table, keys, hot, own="_table", other="_fact")
+        right = right.drop(*_SALT_COUNTS).withColumn("_found", F.lit(True))
+        joined = left.join(right.hint("merge"), [*keys, *_SALTS], how)
         if how == "left":
             # A key that is hot in the table has matches, though perhaps not under every salt.
-            joined = joined.where("_found OR _right = 1")
-        return joined.drop("_left", "_right", "_found", *salts)
+            joined = joined.where("_found OR _table_salts = 1")
+        return joined.drop("_found", *_SALTS, *_SALT_COUNTS)
 
 
 def lookup(
@@ -73,28 +75,32 @@ def one_group(finite_value: str) -> Column:
     return F.isnan(finite_value).alias("_all")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], salts: str) -> DataFrame:
-    """Keys above an eighth of a task's even share of the rows, so at most eight per task."""
+def _hot_keys(rows: DataFrame, keys: list[str], side: str) -> DataFrame:
+    """The keys that need more than one salt, and how many.
+
+    Each holds over an eighth of a task's even share of the rows, so there are at most eight per
+    task, however large the table.
+    """
     spark = rows.sparkSession
     piece = max(group_rows(spark), rows.count() // (8 * task_slots(spark)))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return sizes.where(f"_rows > {piece}").selectExpr(*keys, f"ceil(_rows / {piece}) AS {salts}")
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {piece}")
+    return large.selectExpr(*keys, f"ceil(_rows / {piece}) AS {side}_salts")
 
 
 def _salted(rows: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one of its ``own`` side's salts, and repeat it for each of the other side's.
 
     The salt does not depend on row order, so a retried task sends each row the same way. The
-    partition number in it spreads identical copies of one row.
+    partition number in it spreads identical copies of one row. Keys are compared as a struct, so
+    that a hot null key is spread too.
     """
-    by_key = hot.select(F.struct(*keys).alias("_key"), own, other)
     return (
         rows.withColumn("_spread", F.xxhash64(*rows.columns, F.spark_partition_id()))
         .withColumn("_key", F.struct(*keys))
-        .join(F.broadcast(by_key), "_key", "left")
-        .fillna(1, [own, other])
-        .withColumn(f"{own}_salt", F.pmod("_spread", own))
-        .withColumn(f"{other}_salt", F.expr(f"explode(sequence(0L, {other} - 1))"))
+        .join(F.broadcast(hot), "_key", "left")
+        .fillna(1, _SALT_COUNTS)
+        .withColumn(f"{own}_salt", F.pmod("_spread", f"{own}_salts"))
+        .withColumn(f"{other}_salt", F.expr(f"explode(sequence(0L, {other}_salts - 1))"))
         .drop("_key", "_spread")
     )
 

@@ -7,7 +7,7 @@ new folder, and becomes a version only when a small file naming that folder has
     <table>/versions/00000003.json
 
 A write that stops half-way is therefore never read. A table has one writer at a time, and nothing
-is ever deleted; expiring old folders is left to the storage's own retention rules.
+is ever deleted. A data folder that no version of interest names may be removed by hand.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -64,10 +65,12 @@ class StoredTable:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def version_numbers(self) -> list[int]:
-        """The numbers of all finished writes, ascending."""
-        names = filesystem.list_names(self.spark, f"{self.path}/versions")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def version_numbers(self) -> range:
+        """The numbers of all finished writes. They have no gaps, so a few probes find the last."""
+        limit = 1
+        while self._has(limit):
+            limit *= 2
+        return range(bisect_left(range(limit), True, key=lambda number: not self._has(number)))
 
     def latest(self) -> Version | None:
         """The newest version, or ``None`` before the first write."""
@@ -76,11 +79,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.version_numbers())
+        return self._has(0)
 
     def version(self, number: int) -> Version:
         """The version with that number."""
-        if not filesystem.exists(self.spark, self._version_file(number)):
+        if not self._has(number):
             raise FileNotFoundError(f"The table at {self.path} has no version {number}")
         return Version(**json.loads(filesystem.read_text(self.spark, self._version_file(number))))
 
@@ -147,6 +150,9 @@ class StoredTable:
         _log.info("%s: version %d holds %d rows", *report)
         return report
 
+    def _has(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._version_file(number))
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 

@@ -27,13 +27,14 @@ _MICROS_PER_DAY = 86_400_000_000
 def _first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The batch's updates that are not among those ``seen``, once each.
 
-    Only the batch's range of ids is read from ``seen``, so files of older ids are skipped.
+    Only the batch's range of ids is read from ``seen``, and only the ids in the batch move on.
     """
     updates, ids = checkpoint_measuring(
         batch.distinct(), low=F.min("update_id"), high=F.max("update_id")
     )
-    in_range = seen.where(F.col("update_id").between(ids["low"], ids["high"]))
-    return updates.join(in_range, "update_id", "left_anti")
+    in_range = seen.select("update_id").where(F.col("update_id").between(ids["low"], ids["high"]))
+    repeated = lookup(in_range, updates.select("update_id"), "update_id", "left_semi")
+    return updates.join(repeated.distinct(), "update_id", "left_anti")
 
 
 class LatestScores(StreamJob):

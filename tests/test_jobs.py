@@ -231,6 +231,6 @@ def test_only_files_that_fit_the_schema_are_stored(spark, odd_dir, tmp_path):
         verdicts = updates.load_checking_schema(delivered, warehouse)
         assert set(tuples(verdicts.select("file_id", "accepted"))) == {(13, True), (14, False)}
     table = updates.metadata_table(warehouse, "models.csv")
-    assert table.version_numbers() == [0, 1]
+    assert list(table.version_numbers()) == [0, 1]
     assert table.read().dtypes == table.read(0).dtypes
     assert tuples(table.read()) == [("M-00", "Lung", "A", "x", *[None] * 6)]
