@@ -104,13 +104,13 @@ def model_label_history(metadata: Deliveries) -> DataFrame:
 
     Every file is a full list, so a period also ends at a file that lacks the model.
     """
-    # This window spans the list of files, not their lines.
-    in_order = Window.orderBy(*RELEASE_ORDER)
-    releases = metadata.files.select(
-        "file_id",
-        F.row_number().over(in_order).alias("release_no"),
-        F.col("modified_at").alias("valid_from"),
-        F.lead("modified_at").over(in_order).alias("valid_to"),
+    listing = metadata.files.select(
+        F.sort_array(F.collect_list(F.struct(*RELEASE_ORDER))).alias("files")
+    )
+    releases = listing.selectExpr(
+        """inline(transform(files, (file, place) -> struct(
+               file.file_id, place AS release_no, file.modified_at AS valid_from,
+               get(files, place + 1).modified_at AS valid_to)))"""
     )
     # A model has one row per file at most; along an unbroken run this difference stays the same.
     same_labels = Window.partitionBy("model_id", *LABELS).orderBy("release_no")

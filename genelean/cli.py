@@ -134,8 +134,8 @@ def _search(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made plans."""
-    for name, plan in sorted(plans.available().items()):
-        print(f"{name:32} {plan.__doc__.splitlines()[0]}")
+    purposes = {name: plan.__doc__.splitlines()[0] for name, plan in plans.available().items()}
+    sys.stdout.write("".join(f"{name:32} {purposes[name]}\n" for name in sorted(purposes)))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -1,8 +1,8 @@
 """CSV records as column expressions.
 
-Spark's CSV reader turns every field into a column, and planning a query over 17,000 columns takes
-minutes. Here a record becomes one array, so the plan is the same size for any width, and files
-with different headers can be read together.
+Spark's CSV reader turns every field into a column, and planning a query over 17,000 columns is very
+slow. Here a record becomes one array, so the plan is the same size for any width, and files with
+different headers can be read together.
 """
 
 from __future__ import annotations

@@ -24,6 +24,7 @@ from genelean.operators.sampling import uniform
 from genelean.workspace import checkpoint_measuring, local_table
 
 _ROWS_PER_ANCHOR = 512
+_MAX_ANCHORS = 16_384
 _ANCHOR_BYTES = 64 << 20
 _ANCHOR_PASSES = 2
 _TRIAL_ROWS = 256
@@ -71,7 +72,7 @@ def _normalised(vectors: np.ndarray) -> np.ndarray:
 def _search(index: RowMatrix, k: int, seed: int, recall: float) -> DataFrame:
     """Candidate neighbours of every distinct row, itself included."""
     wanted = max(math.ceil(index.height / _ROWS_PER_ANCHOR), min(16, index.height // 16))
-    anchor_count = min(wanted, max(1, _ANCHOR_BYTES // (8 * index.width)))
+    anchor_count = min(wanted, _MAX_ANCHORS, max(1, _ANCHOR_BYTES // (8 * index.width)))
     drawn = _draw(index, anchor_count + _TRIAL_ROWS, seed)
     anchors = _place_anchors(index, drawn[:anchor_count], k)
     probes = _probes_needed(index, anchors, drawn[-_TRIAL_ROWS:], k, recall)

@@ -15,8 +15,14 @@ def ascending(*columns: str) -> list[Column]:
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows, with ``rank_no`` from 1. Each task keeps only its own best ``k``."""
-    best = rows.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
+    return (
+        rows.orderBy(*order)
+        .limit(k)
+        .selectExpr("monotonically_increasing_id() AS serial", "struct(*) AS row")
+        .selectExpr("sort_array(collect_list(struct(serial, row))) AS best")
+        .selectExpr("posexplode(best.row) AS (place, row)")
+        .selectExpr("place + 1 AS rank_no", "row.*")
+    )
 
 
 def top_per_group(
