@@ -98,16 +98,13 @@ def predict_lineage(effects: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def classify_essential_genes(effects: DataFrame, control_genes: DataFrame) -> DataFrame:
     """Every gene's probability of being essential, from how the control genes' scores look."""
-    features = F.array(
-        F.avg("dependency_score"), F.stddev_pop("dependency_score"), F.avg(
-            is_essential().cast("int")
-        )
-    )
+    essential_share = F.avg(is_essential().cast("int"))
+    features = [F.avg("dependency_score"), F.stddev_pop("dependency_score"), essential_share]
     classes = ["essential", "nonessential"]
     genes, found = checkpoint_measuring(
         finite_scores(effects, "gene_symbol")
         .groupBy("gene_symbol")
-        .agg(features.alias("features"))
+        .agg(F.array(*features).alias("features"))
         .join(control_classes(control_genes), "gene_symbol", "left")
         .toDF("id", "features", "label"),
         genes=F.count("*"),
@@ -116,7 +113,7 @@ def classify_essential_genes(effects: DataFrame, control_genes: DataFrame) -> Da
     known = ("id AS gene_symbol", "label AS known_class")
     if found["controls"] < 2:
         return genes.selectExpr(*known, "double(NULL) AS essential_probability")
-    scored = _class_probabilities(genes, classes, found["genes"], width=3)
+    scored = _class_probabilities(genes, classes, found["genes"], len(features))
     return scored.selectExpr(*known, "probabilities[0] AS essential_probability")
 
 

@@ -47,9 +47,8 @@ def score_updates() -> list[tuple]:
     rng = random.Random(11)
     updates = []
     for update_id in rng.sample(range(10_000), 400):
-        key = rng.choice([*MODELS[:5], "NEW", None]), *rng.choice(
-            [*GENES[:4], ("G0", ""), (None, "1")]
-        )
+        gene = rng.choice([*GENES[:4], ("G0", ""), (None, "1")])
+        key = rng.choice([*MODELS[:5], "NEW", None]), *gene
         if update_id % 3 == 0:
             key = MODELS[0], *GENES[0]
         score = rng.choice(ODD_SCORES) if rng.random() < 0.2 else round(rng.gauss(-1, 0.5), 6)

@@ -171,14 +171,8 @@ def test_a_gene_does_not_inform_its_own_class(spark, odd_dir, frame):
 def test_two_labelled_models_predict_each_other_and_one_predicts_nothing(frame):
     effects = frame("gene_effects", [(m, "G", "1", float(n)) for n, m in enumerate("abc")])
     labels = [("a", "", "Lung"), ("b", "", "Skin")]
-    both = dict(
-        tuples(
-            learning.predict_lineage(effects, frame("model_metadata", labels)).select(
-                "model_id", "predicted_lineage"
-            )
-        )
-    )
-    assert both == {"a": "Skin", "b": "Lung", "c": "Skin"}
+    both = learning.predict_lineage(effects, frame("model_metadata", labels))
+    assert {row[0]: row[2] for row in tuples(both)} == {"a": "Skin", "b": "Lung", "c": "Skin"}
     one = learning.predict_lineage(effects, frame("model_metadata", labels[:1]))
     assert {row[2:] for row in tuples(one)} == {(None, None)}
 

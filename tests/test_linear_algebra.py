@@ -26,9 +26,8 @@ def distribute(frame):
 
 def low_rank(height, width, rank, noise):
     rng = np.random.default_rng(1)
-    signal = rng.normal(size=(height, rank)) * np.arange(rank, 0, -1) @ rng.normal(
-        size=(rank, width)
-    )
+    factors = rng.normal(size=(height, rank)) * np.arange(rank, 0, -1)
+    signal = factors @ rng.normal(size=(rank, width))
     return signal + noise * rng.normal(size=(height, width))
 
 

@@ -28,9 +28,8 @@ def largest_partition_share(rows):
 def test_salted_lookup_equals_a_plain_join(frame, as_if_large, how):
     keys = ["hot"] * 300 + [None] * 200 + ["unknown"] * 100 + ["a", "b", "c"]
     facts = frame("key string, n int", [(key, n % 7) for n, key in enumerate(keys)])
-    labels = [("hot", str(n)) for n in range(40)] + [("b", "copy")] * 90 + [
-        ("a", None), (None, "z")
-    ]
+    labels = [("a", None), (None, "z"), *(("hot", str(n)) for n in range(40))]
+    labels += [("b", "copy")] * 90
     table = frame("key string, label string", labels)
     assert_same_rows(lookup(facts, table, "key", how), facts.join(table, "key", how))
 
@@ -120,9 +119,7 @@ def test_density_is_exact_far_into_a_gap(frame):
 
 
 def test_sample_is_fair_to_copies_and_repeatable(frame):
-    rows = [("copy", 0)] * 6000 + [("pair", n // 2) for n in range(6000)] + [
-        (None, n) for n in range(6000)
-    ]
+    rows = [row for n in range(6000) for row in (("copy", 0), ("pair", n // 2), (None, n))]
     table = frame("kind string, n int", rows)
     sample = tuples(sample_exactly(table, 3000, seed=1))
     assert len(sample) == 3000 and Counter(sample) <= Counter(rows)

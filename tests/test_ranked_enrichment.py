@@ -25,9 +25,8 @@ def test_scores_match_a_plain_running_sum(spark, data_dir):
     for name, inside in cells.groupby(lineage):
         n, total = inside.count(), cells.count()
         z = (inside.mean() - cells.mean()) / cells.std(ddof=0) * np.sqrt(n / (1 - n / total))
-        z = z[(n >= 3) & (total - n >= 3) & (cells.std() > 1e-12)].round(9).sort_values(
-            kind="stable"
-        )
+        z = z[(n >= 3) & (total - n >= 3) & (cells.std() > 1e-12)]
+        z = z.round(9).sort_values(kind="stable")
         for pathway, genes in members.items():
             hit = z.index.isin(genes)
             if 5 <= hit.sum() < len(z):

@@ -21,6 +21,8 @@ from tests.helpers import (
     tuples,
 )
 
+QUADRATURE = np.polynomial.legendre.leggauss(600)
+
 
 def finite_scores(data_dir):
     sql = f"""WITH {LINEAGES} FROM gene_effects LEFT JOIN lineages USING (model_id)
@@ -31,14 +33,10 @@ def finite_scores(data_dir):
 def student_tail(t, degrees):
     """The two-sided tail by quadrature, after substituting t = sqrt(degrees) / tan(angle)."""
     end = math.atan2(math.sqrt(degrees), abs(t))
-    nodes, weights = _QUADRATURE
+    nodes, weights = QUADRATURE
     area = end / 2 * weights @ np.sin((nodes + 1) * end / 2) ** (degrees - 1)
-    return 2 * area * math.exp(
-        math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)
-    ) / math.pi**0.5
-
-
-_QUADRATURE = np.polynomial.legendre.leggauss(600)
+    scale = math.exp(math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)) / math.pi**0.5
+    return 2 * area * scale
 
 
 def test_lineage_selective_genes(spark, data_dir):
@@ -178,9 +176,8 @@ def test_approximate_density_is_near_the_true_curve(spark, data_dir):
     for name, curve in result.sort_values("point_no").groupby("lineage"):
         x = scores.get_group(name).to_numpy()
         grid, h = np.linspace(x.min(), x.max(), 200), x.std(ddof=1) * len(x) ** -0.2
-        true = np.array(
-            [np.exp(-(((g - x) / h) ** 2) / 2).mean() for g in grid]
-        ) / h / math.tau**0.5
+        kernels = np.array([np.exp(-(((point - x) / h) ** 2) / 2).mean() for point in grid])
+        true = kernels / h / math.tau**0.5
         np.testing.assert_allclose(curve.grid_score, grid, atol=1e-12)
         np.testing.assert_allclose(curve.density, true, atol=0.001 * true.max())
         assert (curve.density >= 0).all()
