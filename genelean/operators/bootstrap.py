@@ -33,6 +33,7 @@ def bootstrap_means(
         .where(F.col("count") >= min_count)
         .selectExpr("*", f"ceil(count / {group_rows(spark)}) AS shards"),
         key,
+        most_shards=F.max("shards"),
     )
     shards = (
         groups.join(rows, "inner")
@@ -54,7 +55,7 @@ def bootstrap_means(
         return f"least(greatest(sort_array(vector)[{position}] / count, smallest), largest)"
 
     parts = map_blocks(shards, resample, f"{key} string, shard bigint, vector array<double>")
-    most_shards = groups.table.agg(F.max("shards")).first()[0] or 1
+    most_shards = groups.measured["most_shards"] or 1
     tail = int(0.025 * (resamples - 1))
     return groups.join(add_vectors(parts, key, most_shards), "inner").selectExpr(
         key, "count", "mean", f"{bound(tail)} AS low", f"{bound(resamples - 1 - tail)} AS high"

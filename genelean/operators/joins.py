@@ -21,14 +21,16 @@ class Lookup:
 
     The table is computed once and measured. If it is small it is broadcast and the large side
     never moves. Otherwise both sides are shuffled, with the hot keys of either side salted.
+    Any further ``metrics`` are aggregated in the same pass, and kept in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
+    def __init__(self, table: DataFrame, on: str | Sequence[str], **metrics: Column):
         self.keys = [on] if isinstance(on, str) else list(on)
         keyed = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
         row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in table.schema)
-        self.table, size = checkpoint_measuring(keyed, bytes=F.expr(f"sum({row_bytes})"))
-        self.is_small = (size["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
+        size = F.expr(f"coalesce(sum({row_bytes}), 0)")
+        self.table, self.measured = checkpoint_measuring(keyed, bytes=size, **metrics)
+        self.is_small = self.measured["bytes"] <= broadcast_bytes(table.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the table; the columns of ``facts`` come first, in their order."""

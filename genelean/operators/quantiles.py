@@ -13,9 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genelean.operators.joins import lookup, one_group
+from genelean.operators.joins import Lookup, one_group
 from genelean.session import group_rows
-from genelean.workspace import checkpoint_measuring
 
 _BUCKETS = 4096
 # A band is the ``size`` values from ``low`` to ``high`` of a group of ``n``; ``below`` are lower.
@@ -64,23 +63,22 @@ def _value_at(position: str) -> str:
 
 def _bands_of_large_groups(
     values: DataFrame, keys: Sequence[str], is_wanted: str
-) -> DataFrame | None:
+) -> Lookup | None:
     """Bands that are small or hold a single value; ``None`` if no group is large."""
     limit = group_rows(values.sparkSession)
     too_wide = f"size > {limit} AND low < high"
-    bands = (
+    candidates = (
         _extent(values, keys)
         .where(f"size > {limit}")
         .selectExpr(*keys, "size AS n", "low", "high", "0L AS below", "size")
     )
     while True:
-        bands, found = checkpoint_measuring(
-            bands, bands=F.count("*"), too_wide=F.count_if(F.expr(too_wide))
-        )
-        if not found["too_wide"]:
-            return bands if found["bands"] else None
-        narrower = _split(values, keys, bands.where(too_wide)).where(is_wanted)
-        bands = bands.where(f"NOT ({too_wide})").unionByName(narrower)
+        bands = Lookup(candidates, keys, count=F.count("*"), too_wide=F.count_if(F.expr(too_wide)))
+        if not bands.measured["too_wide"]:
+            return bands if bands.measured["count"] else None
+        inside = bands.join(values, "inner").where(f"{too_wide} AND value BETWEEN low AND high")
+        narrower = _split(inside, keys).where(is_wanted)
+        candidates = bands.table.where(f"NOT ({too_wide})").unionByName(narrower)
 
 
 def _extent(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,12 +87,11 @@ def _extent(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _split(values: DataFrame, keys: Sequence[str], bands: DataFrame) -> DataFrame:
-    """Cut bands into buckets. A band's ends always part, so every bucket is a smaller band."""
+def _split(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bucket the values inside bands. A band's ends always part, so each bucket is smaller."""
     # Halving keeps the width finite when a band spans more than the largest double.
     scale = "if(high - low < double('inf'), 1D, 0.5D)"
     share = f"(value * {scale} - low * {scale}) / (high * {scale} - low * {scale})"
-    inside = lookup(values, bands, keys, "inner").where("value BETWEEN low AND high")
     bucketed = inside.withColumn("bucket", F.expr(f"floor({share} * {_BUCKETS})"))
     so_far = F.sum("size").over(Window.partitionBy(*keys, "below").orderBy("bucket"))
     return (
@@ -115,11 +112,12 @@ def _sort_whole(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _sort_bands(values: DataFrame, keys: Sequence[str], bands: DataFrame) -> DataFrame:
+def _sort_bands(values: DataFrame, keys: Sequence[str], bands: Lookup) -> DataFrame:
     """Sort the small groups and the bands; a band of equal values needs none of its rows."""
-    limits = bands.selectExpr(*keys, "low", "high", "n AS group_size", "below AS band_start")
-    kept = lookup(values, limits, keys).where(
-        "low IS NULL OR (low < high AND value BETWEEN low AND high)"
+    kept = (
+        bands.join(values)
+        .where("low IS NULL OR (low < high AND value BETWEEN low AND high)")
+        .selectExpr(*keys, "value", "n AS group_size", "below AS band_start")
     )
     ranked = _sort_whole(kept, [*keys, "band_start"]).selectExpr(
         *keys,
@@ -128,5 +126,5 @@ def _sort_bands(values: DataFrame, keys: Sequence[str], bands: DataFrame) -> Dat
         "coalesce(band_start, 0) + below AS below",
         "size",
     )
-    ties = bands.where("low = high").selectExpr(*keys, "low AS value", "n", "below", "size")
+    ties = bands.table.where("low = high").withColumnRenamed("low", "value").drop("high")
     return ranked.unionByName(ties)
