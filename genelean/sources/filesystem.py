@@ -36,6 +36,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has already created {path}")
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that a write has just put into a new folder their proper suffix."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith("part-") and name.endswith(old):
+            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
+            if not system.rename(status.getPath(), renamed):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
