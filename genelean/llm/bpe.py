@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from genelean.llm.pretokenizer import WordSplitter, byte_symbols, splitting_steps
 from genelean.llm.rows import doc_id
-from genelean.llm.texts import BoundedCache, map_texts, once_per_worker, unpack_lists, whole_text
+from genelean.llm.texts import WordCache, map_texts, once_per_worker, unpack_lists, whole_text
 from genelean.operators.blocks import map_blocks
 
 # Settings of the file format that would change the ids and are not implemented.
@@ -170,7 +170,7 @@ class Codec:
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         names = {number: name for name, number in (model["vocab"] | self._special).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)], pa.string())
-        self._words = BoundedCache(self._encode_word)
+        self._words = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -193,11 +193,11 @@ class Codec:
             if part in self._special:
                 packed.append(array("i", [self._special[part]]).tobytes())
             elif part:
-                packed += map(self._words.__getitem__, self._splitter.split(part))
+                packed += self._words.lookup(self._splitter.split(part))
         return b"".join(packed)
 
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", self._encoder.encode(byte_symbols(word))).tobytes()
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [array("i", self._encoder.encode(byte_symbols(word))).tobytes() for word in words]
 
 
 def _shared_codec(rows: DataFrame, tokenizer_file: str | Path) -> Callable[[], Codec]:

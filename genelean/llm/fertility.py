@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow.compute as pc
@@ -17,7 +18,7 @@ import sentencepiece
 import tiktoken
 
 from genelean.llm.pretokenizer import BYTE_LEVEL_PATTERN
-from genelean.llm.texts import BoundedCache, Words, unpack_lists
+from genelean.llm.texts import WordCache, Words, as_list, unpack_lists
 from genelean.operators.blocks import elements
 
 MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy")
@@ -27,10 +28,10 @@ SCRIPTS = (
     *("Latin", "Cyrillic", "Greek", "Armenian", "Georgian", "Hebrew", "Arabic", "Ethiopic"),
     *("Devanagari", "Bengali", "Tamil", "Telugu", "Thai", "Han", "Hiragana", "Katakana", "Hangul"),
 )
-_FIRST_LETTER = regex.compile("|".join(rf"(\p{{Script={script}}})" for script in SCRIPTS))
+_SCRIPT = regex.compile("|".join(rf"(\p{{Script={script}}})" for script in SCRIPTS))
 
-# A function from a word to its ids, and for each id whether it is only a part of a character.
-Vocabulary = tuple[Callable[[str], list[int]], np.ndarray]
+# A function from words to their ids, and for each id whether it is only a part of a character.
+Vocabulary = tuple[Callable[[list[str]], list[list[int]]], np.ndarray]
 
 
 class FertilityMeter:
@@ -46,14 +47,15 @@ class FertilityMeter:
         self._starts = np.cumsum([0, *map(len, fallbacks)]).tolist()
         self._vocabulary_of = np.repeat(np.arange(len(files)), np.diff(self._starts))
         self._is_fallback = np.concatenate(fallbacks)
-        self._known = BoundedCache(self._describe)
+        self._known = WordCache(self._describe)
+        self._script_number = cache(_script_number)
 
     def measure(self, words: Words, word_chars: np.ndarray) -> dict[str, np.ndarray]:
         """Each text's ``script``, and ``n_tokens`` and the ``MEASURES`` as means of the vocabularies.
 
         The entropy is that of the text's own token counts, in bits. Without words all are zero.
         """
-        described = unpack_lists(list(map(self._known.__getitem__, words.distinct.to_pylist())))
+        described = unpack_lists(self._known.lookup(as_list(words.distinct)))
         tokens = pc.list_slice(described, 1).take(words.codes)
         id_count = self._starts[-1]
         shape = len(words.counts), len(self._encoders)
@@ -76,13 +78,18 @@ class FertilityMeter:
             "token_entropy": total(shares * np.log2(1 / shares)).mean(axis=1),
         }
 
-    def _describe(self, word: str) -> bytes:
-        """The number of a word's script, from 1, and then its tokens in every vocabulary."""
-        letter = _FIRST_LETTER.search(word)
-        numbers = array("i", [letter.lastindex if letter else 0])
+    def _describe(self, words: list[str]) -> list[bytes]:
+        """The number of the script that each word begins in, and its tokens in every vocabulary."""
+        described = [array("i", [self._script_number(word[0])]) for word in words]
         for start, encode in zip(self._starts, self._encoders):
-            numbers.extend([start + token for token in encode(word)])
-        return numbers.tobytes()
+            for numbers, tokens in zip(described, encode(words)):
+                numbers.fromlist([start + token for token in tokens] if start else tokens)
+        return list(map(array.tobytes, described))
+
+
+def _script_number(character: str) -> int:
+    found = _SCRIPT.match(character)
+    return found.lastindex if found else 0
 
 
 def _main_scripts(words: Words, script_of: np.ndarray) -> np.ndarray:
@@ -96,8 +103,10 @@ def _main_scripts(words: Words, script_of: np.ndarray) -> np.ndarray:
 
 def _sentencepiece(content: bytes) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    fallbacks = [model.is_byte(token) or model.is_unknown(token) for token in range(len(model))]
-    return model.encode, np.array(fallbacks)
+    fallbacks = np.zeros(len(model), bool)
+    # A model without byte pieces answers with its unknown token, which stands in for them.
+    fallbacks[model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])] = True
+    return lambda words: model.encode(words, num_threads=1), fallbacks
 
 
 def _rank_file(content: bytes) -> Vocabulary:
@@ -109,4 +118,4 @@ def _rank_file(content: bytes) -> Vocabulary:
     fallbacks = np.zeros(max(ranks.values()) + 1, bool)
     for token, rank in ranks.items():
         fallbacks[rank] = token.decode(errors="ignore").encode() != token
-    return lambda word: model.encode_ordinary(" " + word), fallbacks
+    return lambda words: [model.encode_ordinary(" " + word) for word in words], fallbacks

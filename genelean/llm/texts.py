@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import filterfalse
 from pathlib import Path
 from typing import Any
 
@@ -84,27 +85,35 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every block."""
-        raw = self.distinct.cast(pa.binary()).to_pylist()
+        raw = as_list(self.distinct.cast(pa.binary()))
         return np.fromiter(map(xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
-class BoundedCache(dict):
-    """Remembers the bytes computed for each string, in about 100 MB.
+class WordCache:
+    """Remembers the bytes that ``compute`` returns for each of some words, in about 100 MB.
 
     When it is full the newest quarter goes: frequent words are met early, and so they stay.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self._compute, self._bytes = compute, 0
+    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
+        self._compute, self._known, self._bytes = compute, {}, 0
 
-    def __missing__(self, key: str) -> bytes:
+    def lookup(self, words: list[str]) -> list[bytes]:
+        """The bytes of every word; the new words are computed together."""
         if self._bytes > _CACHE_BYTES:
             while self._bytes > 0.75 * _CACHE_BYTES:
-                self._bytes -= _ENTRY_BYTES + sum(map(len, self.popitem()))
-        value = self[key] = self._compute(key)
-        self._bytes += _ENTRY_BYTES + len(key) + len(value)
-        return value
+                word, value = self._known.popitem()
+                self._bytes -= _ENTRY_BYTES + len(word) + len(value)
+        if new := list(dict.fromkeys(filterfalse(self._known.__contains__, words))):
+            values = self._compute(new)
+            self._known.update(zip(new, values))
+            self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new + values))
+        return list(map(self._known.__getitem__, words))
+
+
+def as_list(values: pa.Array) -> list:
+    """A string or binary column as Python objects; many times quicker than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def unpack_lists(packed: list[bytes]) -> pa.ListArray:
