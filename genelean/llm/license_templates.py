@@ -4,13 +4,13 @@ The long ones are the notices that the licences themselves publish for use in a
 """
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-are permitted provided that the following conditions are met: 1. Redistributions of source code must
+are permitted provided that the following conditions are met: Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
-_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 

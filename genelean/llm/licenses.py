@@ -36,10 +36,9 @@ _EQUIVALENTS = {
     "distributed": "licensed",
     "v": "version",
 }
-# Words that change what a notice grants; a number does too.
-_DECISIVE = re.compile(r"not?|never|non\w*|only|without|lesser|affero|nc|nd|sa|no\w+s|sharealike|\d.*")
+# Words that change what a notice grants.
+_DECISIVE = re.compile(r"not?|never|non\w*|only|without|lesser|affero|nc|nd|sa|no\w+s|sharealike")
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_LIST_NUMBER = re.compile(r"(?:\n|[:.*#/][ \t])[ \t]*\d\.[ \t]")
 _SLACK_WORDS = 4
 
 _FINDING = """struct<license: string, start: long, end: long, saved_bytes: int, similarity: double,
@@ -57,7 +56,7 @@ def scan_licenses(
 
     A template wins if it saves ``min_saving`` of its own compressed size. A finding has its code
     point span and the words ``missing`` from or ``added`` to the template. It is ``confirmed`` at
-    ``min_similarity`` unless a number, negation or licence term differs; the others are altered
+    ``min_similarity`` unless the version, a negation or licence term differs; the others are altered
     notices, for a person to read. Of overlapping findings the best one stays.
     """
     plain = {name: list(wordings) for name, wordings in templates.items()}
@@ -170,7 +169,8 @@ class LicenseScanner:
             missing = [wanted[n] for n in sorted(set(range(len(wanted))) - set(pairs.values()))]
             similarity = 2 * len(pairs) / (len(wanted) + end - start)
             if len(pairs) >= 0.75 * len(wanted):
-                harmless = not any(map(_DECISIVE.fullmatch, missing + added))
+                other_version = any(word[0].isdigit() for word in missing)
+                harmless = not other_version and not any(map(_DECISIVE.fullmatch, missing + added))
                 confirmed = harmless and similarity >= self._min_similarity
                 differences = {"missing": missing, "added": added, "confirmed": confirmed}
                 yield start, end, {"similarity": similarity} | differences
@@ -178,8 +178,8 @@ class LicenseScanner:
 
 
 def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
-    """The words in normal form and their spans, without the numbers of a numbered list."""
-    found = list(_WORD.finditer(_LIST_NUMBER.sub(lambda number: " " * len(number[0]), text)))
+    """The words in normal form and their spans."""
+    found = list(_WORD.finditer(text))
     lowered = (word[0].lower() for word in found)
     return [_EQUIVALENTS.get(word, word) for word in lowered], [word.span() for word in found]
 
