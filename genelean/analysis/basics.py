@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genelean.functions.genes import match_name
-from genelean.functions.scores import is_essential, is_finite
+from genelean.functions.scores import bounded_mean, is_essential, is_finite
 from genelean.operators.joins import Lookup, lookup
 from genelean.sources.schemas import LABELS
 
@@ -33,10 +33,8 @@ def identified_scores(effects: DataFrame) -> DataFrame:
 
 def cells(effects: DataFrame, gene: str = "gene_symbol") -> DataFrame:
     """``model_id``, the ``gene`` column and ``cell_score``."""
-    # The bounds undo rounding, so that repeating a score cannot break a tie or a constant gene.
-    mean = "least(greatest(avg(dependency_score), min(dependency_score)), max(dependency_score))"
     scores = finite_scores(effects, "model_id", gene)
-    return scores.groupBy("model_id", gene).agg(F.expr(mean).alias("cell_score"))
+    return scores.groupBy("model_id", gene).agg(bounded_mean().alias("cell_score"))
 
 
 def label_lookup(metadata: DataFrame) -> Lookup:
@@ -64,7 +62,7 @@ def lineage_gene_summary(effects: DataFrame, metadata: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("model_count"),
             F.count_if(is_essential("cell_score")).alias("essential_models"),
-            F.avg("cell_score").alias("avg_score"),
+            bounded_mean("cell_score").alias("avg_score"),
         )
     )
 

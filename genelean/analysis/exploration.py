@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genelean.analysis.basics import DEFAULT_SEED, finite_scores, with_lineage
-from genelean.functions.scores import ESSENTIAL_THRESHOLD, finite_or_null, is_essential
+from genelean.functions.scores import (
+    ESSENTIAL_THRESHOLD,
+    bounded_mean,
+    finite_or_null,
+    is_essential,
+)
 from genelean.operators.distribution import FAST, density_curves, histogram
 from genelean.operators.quantiles import MEDIAN, order_statistics, quantile
 from genelean.operators.ranking import ascending, top_rows
@@ -26,7 +31,7 @@ def mean_by_gene(effects: DataFrame) -> DataFrame:
     return effects.groupBy("gene_symbol").agg(
         F.count("*").alias("row_count"),
         F.count("dependency_score").alias("score_count"),
-        F.avg("dependency_score").alias("avg_score"),
+        bounded_mean().alias("avg_score"),
     )
 
 

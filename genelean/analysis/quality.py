@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from genelean.analysis.basics import control_scores, identified_scores
 from genelean.analysis.exploration import mean_by_gene
 from genelean.functions.scores import ESSENTIAL_THRESHOLD, finite_or_null, is_essential
-from genelean.operators.joins import lookup
+from genelean.operators.joins import Lookup, lookup
 from genelean.operators.ordered import with_running_sums
 from genelean.sources.schemas import LABELS
 from genelean.workspace import checkpoint
@@ -27,7 +27,9 @@ def check_control_genes(
 ) -> DataFrame:
     """Whether each known essential gene has an essential mean. A gene without scores fails."""
     known = control_genes.where("control_class = 'essential'").select("gene_symbol").distinct()
-    return known.join(mean_by_gene(effects), "gene_symbol", "left").select(
+    controls = Lookup(known, "gene_symbol")
+    means = mean_by_gene(controls.join(effects, "left_semi"))
+    return known.join(means, "gene_symbol", "left").select(
         "gene_symbol",
         F.zeroifnull("score_count").alias("score_count"),
         "avg_score",

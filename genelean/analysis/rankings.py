@@ -12,7 +12,7 @@ from genelean.analysis.basics import (
     lineage_gene_summary,
     lineages,
 )
-from genelean.functions.scores import is_essential
+from genelean.functions.scores import bounded_mean, is_essential
 from genelean.functions.significance import student_p_value
 from genelean.operators.bootstrap import bootstrap_means
 from genelean.operators.comparison import compare_with_rest, with_q_values
@@ -44,7 +44,7 @@ def top_genes_per_model(effects: DataFrame, k: int = 10, min_models: int = 3) ->
     scored = checkpoint(cells(effects))
     means = (
         scored.groupBy("gene_symbol")
-        .agg(F.avg("cell_score").alias("gene_avg"), F.count("*").alias("models"))
+        .agg(bounded_mean("cell_score").alias("gene_avg"), F.count("*").alias("models"))
         .where(F.col("models") >= min_models)
         .drop("models")
     )

@@ -23,6 +23,16 @@ def finite_or_null(score: str = "dependency_score") -> Column:
     return F.when(is_finite(score), F.col(score))
 
 
+def bounded_mean(score: str = "dependency_score") -> Column:
+    """The mean, held between minimum and maximum so that equal scores have exactly that mean.
+
+    A plain mean is off by rounding, which would break ties by noise. NaN stays NaN.
+    """
+    mean = F.avg(score)
+    bounded = F.least(F.greatest(mean, F.min(score)), F.max(score))
+    return F.when(F.isnan(mean), mean).otherwise(bounded)
+
+
 def is_essential(score: str = "dependency_score", threshold: float = ESSENTIAL_THRESHOLD) -> Column:
     """Whether a score is at or below the threshold: false for NaN, null for null."""
     return F.col(score) <= threshold

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SMALLEST_P_VALUE = 1e-300
-_MAX_FRACTION_TERMS = 1000
+_MAX_FRACTION_TERMS = 10_000
 
 
 def student_p_value(t_value: Column | str, degrees: Column | str) -> Column:
@@ -47,17 +47,18 @@ def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
     """The continued fraction of the incomplete beta function (DLMF 8.17.22), by Lentz's method."""
     upper = np.ones_like(x)
     lower = 1 / (1 - (a + b) * x / (a + 1))
-    value = lower.copy()
+    value, unsettled = lower.copy(), np.ones(len(x), bool)
     for m in range(1, _MAX_FRACTION_TERMS):
         even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
         odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
         for term in (even, odd):
             lower = 1 / (1 + term * lower)
             upper = 1 + term / upper
-            value *= upper * lower
-        if not np.any(np.abs(upper * lower - 1) > 1e-14):
-            break
-    return value
+            value *= np.where(unsettled, upper * lower, 1)
+        unsettled &= np.abs(upper * lower - 1) > 1e-14
+        if not unsettled.any():
+            return value
+    raise ArithmeticError(f"A p-value did not settle in {_MAX_FRACTION_TERMS} terms")
 
 
 def _hypergeometric_p_values(

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from genelean.operators.ordered import with_running_min, with_running_sums
 from genelean.workspace import checkpoint
 
+# The moments that are left of a class ``w`` of the whole group without the part's share ``p``.
+_LEFT = """if(p IS NULL, w, struct(
+    w.n - p.n AS n,
+    w.mean + try_divide((w.mean - p.mean) * p.n, w.n - p.n) AS mean,
+    greatest(w.squares - p.squares - try_divide(pow(w.mean - p.mean, 2) * p.n * w.n, w.n - p.n), 0D)
+        AS squares,
+    w.low AS low,
+    w.high AS high))"""
+
 
 def compare_with_rest(
     rows: DataFrame, key: str, parts: str, value: str, min_count: int = 3
@@ -17,50 +26,38 @@ def compare_with_rest(
     """Welch's t statistic for every part of every ``key`` group against the rest of the group.
 
     ``parts`` is an array column naming the parts that a row belongs to; parts may overlap. Only
-    the parts and the whole are aggregated. The rest follows by subtraction, so a row is never
-    repeated for a part that it is not in.
+    the parts and the whole are aggregated, so a row is never repeated for a part that it is not in.
+    Values of different magnitude are summarised apart, and the rest is merged from those classes in
+    which it has values of its own. A huge value inside a part therefore never touches the rest.
 
     Returns ``key``, ``part``, ``in_count``, ``out_count``, ``in_avg``, ``out_avg``, ``t_value``
     and ``degrees``, wherever both sides have ``min_count`` values and not both are constant.
     """
+    moments = """struct(count(*) AS n, avg(x) AS mean, var_pop(x) * count(*) AS squares,
+                        min(x) AS low, max(x) AS high) AS moments"""
+    by_magnitude = "map_from_entries(sort_array(collect_list(struct(magnitude, moments))))"
     # The null part stands for the whole group.
     summaries = (
         rows.selectExpr(key, f"{value} AS x", f"explode(array_append({parts}, NULL)) AS part")
+        .groupBy(key, "part", F.expr("int(log2(1 + abs(x)) / 4) AS magnitude"))
+        .agg(F.expr(moments))
+        .repartition(key)
         .groupBy(key, "part")
-        .agg(
-            F.expr(
-                """struct(count(*) AS n, avg(x) AS mean, var_pop(x) * count(*) AS squares,
-                          min(x) AS low, max(x) AS high) AS inside"""
-            )
-        )
-    )
-    sides = (
-        summaries.selectExpr(
-            "*", f"max(if(part IS NULL, inside, NULL)) OVER (PARTITION BY {key}) AS whole"
-        )
-        .selectExpr("*", "inside.n AS in_count", "whole.n - inside.n AS out_count")
-        .where(f"in_count >= {min_count} AND out_count >= {min_count}")
-        .selectExpr(
-            "*",
-            "inside.mean AS in_avg",
-            "whole.mean + try_divide((whole.mean - inside.mean) * in_count, out_count) AS out_avg",
-        )
+        .agg(F.expr(f"{by_magnitude} AS classes"))
     )
-    # Two constant sides hold the group's two extremes, and the mean of the rest reaches an
+    whole = f"first(if(part IS NULL, classes, NULL), true) OVER (PARTITION BY {key})"
+    rest = f"filter(map_values(map_zip_with(whole, classes, (m, w, p) -> {_LEFT})), c -> c.n > 0)"
+    # Two constant sides hold the extremes of their classes, and the mean of the rest reaches an
     # extreme only if all of its values do.
     both_constant = """
-        inside.low = inside.high
-        AND least(out_avg - whole.low, whole.high - out_avg) * out_count
-            <= 1e-13 * whole.n * greatest(abs(whole.low), abs(whole.high))"""
-    between = "pow(in_avg - out_avg, 2) * in_count / whole.n * out_count"
+        size(classes) = 1 AND forall(map_values(classes), c -> c.low = c.high)
+        AND size(rest) = 1 AND forall(rest, c -> least(c.mean - c.low, c.high - c.mean) * c.n
+            <= 1e-13 * (in_count + c.n) * greatest(abs(c.low), abs(c.high)))"""
     return (
-        sides.where(f"NOT ({both_constant})")
-        .selectExpr(
-            "*",
-            "try_divide(inside.squares / in_count, in_count - 1) AS in_error",
-            f"""try_divide(greatest(whole.squares - inside.squares - {between}, 0D),
-                           out_count * (out_count - 1D)) AS out_error""",
-        )
+        summaries.selectExpr("*", f"{whole} AS whole")
+        .selectExpr("*", f"{rest} AS rest")
+        .selectExpr("*", *_merged("map_values(classes)", "in"), *_merged("rest", "out"))
+        .where(f"least(in_count, out_count) >= {min_count} AND NOT ({both_constant})")
         .where("in_error + out_error > 0")
         .selectExpr(
             key,
@@ -76,6 +73,20 @@ def compare_with_rest(
     )
 
 
+def _merged(classes: str, side: str) -> list[str]:
+    """SQL for a side's count, mean and squared standard error, from the moments of its classes."""
+
+    def total(term: str) -> str:
+        return f"aggregate({classes}, 0D, (total, c) -> total + {term})"
+
+    squares = total(f"c.squares + c.n * pow(c.mean - {side}_avg, 2)")
+    return [
+        f"bigint({total('c.n')}) AS {side}_count",
+        f"{total(f'c.n / {side}_count * c.mean')} AS {side}_avg",
+        f"try_divide({squares}, {side}_count * ({side}_count - 1D)) AS {side}_error",
+    ]
+
+
 def with_q_values(tests: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Add ``q_value``, the Benjamini-Hochberg adjustment of ``p_value`` over all rows.
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from genelean.analysis import exploration
-from genelean.plans.sql_parts import LINEAGES
+from genelean.plans.sql_parts import LINEAGES, mean
 from genelean.session import run_together
 from genelean.sources.stored import Warehouse
-from genelean.sources.tables import load, load_all
+from genelean.sources.tables import load, load_all, read_table
 
 _SCORES = """scores AS (
     SELECT dependency_score AS x FROM gene_effects WHERE isfinite(dependency_score))"""
@@ -27,9 +27,9 @@ def mean_by_gene(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.mean_by_gene(load(spark, data_dir, "gene_effects"))
 
 
-MEAN_BY_GENE_SQL = """
+MEAN_BY_GENE_SQL = f"""
 SELECT gene_symbol, count(*) AS row_count, count(dependency_score) AS score_count,
-       avg(dependency_score) AS avg_score
+       {mean("dependency_score")} AS avg_score
 FROM gene_effects GROUP BY ALL"""
 
 
@@ -100,10 +100,20 @@ FROM kernels GROUP BY ALL"""
 
 
 def score_exploration_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_path: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Row count, histogram and top genes in one report, stored beside the density curve."""
-    effects = load(spark, data_dir, "gene_effects")
+    """Row count, histogram and top genes in one report, stored beside the density curve.
+
+    It explores the folder's long table, or else any long table at ``table_path``.
+    """
+    if table_path:
+        effects = read_table(spark, table_path, file_format=file_format)
+    else:
+        effects = load(spark, data_dir, "gene_effects")
     warehouse = Warehouse.at(spark, output_dir)
     report, _ = run_together(
         spark,

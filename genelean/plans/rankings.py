@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from genelean.analysis import rankings
-from genelean.plans.sql_parts import CELLS, LABELS, LINEAGE_GENES, LINEAGES
+from genelean.plans.sql_parts import CELLS, LABELS, LINEAGE_GENES, LINEAGES, mean
 from genelean.sources.stored import Warehouse
 from genelean.sources.tables import load, load_all
 
@@ -31,7 +31,8 @@ def top_genes_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_GENES_PER_MODEL_SQL = f"""
 WITH {CELLS}, genes AS (
-    SELECT gene_symbol, avg(cell_score) AS gene_avg FROM cells GROUP BY ALL HAVING count(*) >= 3)
+    SELECT gene_symbol, {mean("cell_score")} AS gene_avg
+    FROM cells GROUP BY ALL HAVING count(*) >= 3)
 SELECT model_id,
        row_number() OVER (PARTITION BY model_id
                           ORDER BY cell_score - gene_avg, gene_symbol)::INT AS rank_no,

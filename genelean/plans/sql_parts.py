@@ -1,9 +1,13 @@
 """Common table expressions that several of the plans' SQL statements share."""
 
-CELLS = """cells AS (
-    SELECT model_id, gene_symbol,
-           if(count(DISTINCT dependency_score) = 1, min(dependency_score), avg(dependency_score))
-               AS cell_score
+
+def mean(value: str) -> str:
+    """SQL for a mean that is exact where all values are equal."""
+    return f"if(count(DISTINCT {value}) = 1, min({value}), avg({value}))"
+
+
+CELLS = f"""cells AS (
+    SELECT model_id, gene_symbol, {mean("dependency_score")} AS cell_score
     FROM gene_effects
     WHERE isfinite(dependency_score) AND model_id IS NOT NULL AND gene_symbol IS NOT NULL
     GROUP BY ALL)"""
@@ -14,7 +18,7 @@ LINEAGES = """lineages AS (
 
 LINEAGE_GENES = f"""{CELLS}, {LINEAGES}, lineage_genes AS (
     SELECT lineage, gene_symbol, count(*) AS model_count,
-           count(*) FILTER (cell_score <= -1) AS essential_models, avg(cell_score) AS avg_score
+           count(*) FILTER (cell_score <= -1) AS essential_models, {mean("cell_score")} AS avg_score
     FROM cells JOIN lineages USING (model_id) GROUP BY ALL)"""
 
 CONTROLS = """controls AS (
