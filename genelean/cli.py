@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from genelean import plans
-from genelean.analysis.search import gene_search
+from genelean.analysis.search import database_candidates, gene_search
 from genelean.functions.scores import report_line
 from genelean.jobs import build, exports
 from genelean.jobs.releases import ReleaseLoader, changed_paths
@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     for sub in (building, watching):
         sub.add_argument("--metadata", required=True, help="the CSV file of model metadata")
+        sub.add_argument("--format", default="parquet", help="the format of the stored tables")
     exporting.add_argument("--table", default=build.EFFECTS, help="the database table to create")
     exporting.add_argument(
         "--whole-headers",
@@ -72,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("plan", choices=plans.available(), metavar="PLAN")
     running.add_argument("--data", required=True, help="the folder of the input tables")
     running.add_argument("--warehouse", help="where a plan that stores tables keeps them")
+    running.add_argument("--path", help="the long table by its own path, for a plan that takes one")
+    for sub in (searching, running):
+        sub.add_argument("--format", default="parquet", help="the format of plain files at --path")
     running.add_argument("--save", help="write the result to this new Parquet folder")
     running.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     return parser
@@ -86,7 +90,7 @@ def _build(options: argparse.Namespace) -> None:
     spark = _session(options)
     metadata = Deliveries.from_csv(spark, options.metadata, "metadata")
     matrices = Deliveries.from_csv(spark, options.matrix, "matrix")
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.format)
     for report in build.build_all(matrices, metadata, warehouse):
         print(f"{report.path}: version {report.version}, {report.rows:,} rows")
     rejected = warehouse.table(build.REJECTED_LINES)
@@ -94,11 +98,9 @@ def _build(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Reload the matrix files whose modification time has changed since the last call."""
+    """Reload the matrix files whose modification time has changed since they were loaded."""
     spark = _session(options)
-    warehouse = Warehouse(spark, options.warehouse)
-    if warehouse.table(build.EFFECTS).exists():
-        raise ValueError(f"{warehouse.path} is built all at once; give refresh a folder of its own")
+    warehouse = Warehouse(spark, options.warehouse, options.format)
     changed = changed_paths(warehouse, options.matrix)
     if changed:
         build.ingest_metadata(Deliveries.from_csv(spark, options.metadata, "metadata"), warehouse)
@@ -121,11 +123,12 @@ def _search(options: argparse.Namespace) -> None:
     """Print the ten models that depend most on a gene."""
     spark = _session(options)
     if options.table:
-        effects = Database.from_settings(spark).read(options.table)
+        database = Database.from_settings(spark)
+        effects = database_candidates(database, options.table, options.gene, options.ignore_case)
     elif options.data:
         effects = load(spark, options.data, build.EFFECTS)
     else:
-        effects = read_table(spark, options.path, options.version)
+        effects = read_table(spark, options.path, options.version, options.format)
     hits = gene_search(effects, options.gene, ignore_case=options.ignore_case)
     lines = hits.select("rank_no", report_line("model_id", "entrez_id", "dependency_score"))
     report = "\n".join(line for _, line in sorted(lines.collect()))
@@ -141,9 +144,12 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one ready-made plan over a folder of tables."""
     plan = plans.available()[options.plan]
-    stores_tables = "output_dir" in inspect.signature(plan).parameters
-    output = {"output_dir": options.warehouse} if stores_tables else {}
-    result = plan(_session(options), options.data, **output)
+    accepted = inspect.signature(plan).parameters
+    if options.path and "table_path" not in accepted:
+        raise ValueError(f"{options.plan} reads its tables from --data, and takes no --path")
+    given = {"output_dir": options.warehouse, "table_path": options.path, "file_format": options.format}
+    arguments = {name: value for name, value in given.items() if name in accepted}
+    result = plan(_session(options), options.data, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -13,13 +12,17 @@ from genelean.analysis.history import POLL_ORDER, modification_changes
 from genelean.operators.joins import lookup
 from genelean.operators.ranking import last_per_group
 from genelean.session import run_together
-from genelean.sources.deliveries import ARRIVAL_ORDER, RELEASE_ORDER, Deliveries, list_files
+from genelean.sources.deliveries import (
+    ARRIVAL_ORDER,
+    RELEASE_ORDER,
+    Deliveries,
+    list_files,
+    listing,
+)
 from genelean.sources.matrices import Matrices
-from genelean.sources.releases import ReleaseTables
+from genelean.sources.releases import EFFECTS, ENRICHED, REJECTED_LINES, Load, ReleaseTables
 from genelean.sources.stored import Warehouse
 
-_FILE = ("file_path", "file_id", "modified_at", "arrived_at")
-
 
 class ReleaseLoader:
     """Decides which delivered matrices become new versions of their path, and loads them.
@@ -47,7 +50,7 @@ class ReleaseLoader:
     def load_changed(self, deliveries: Deliveries) -> list[int]:
         """Catch up with files that overwrote their path with another modification time.
 
-        Of several such overwrites only the last is loaded, as it would replace the others at once.
+        Each such overwrite becomes a version, so the bad lines of every one are set aside.
         """
         time_before = F.coalesce(F.lag("modified_at").over(_arrivals()), "loaded.modified_at")
         changes = (
@@ -55,47 +58,47 @@ class ReleaseLoader:
             .withColumn("time_before", time_before)
             .where("NOT (modified_at <=> time_before)")
         )
-        return self._load(deliveries, last_per_group(changes, ["file_path"], ARRIVAL_ORDER))
+        return self._load(deliveries, changes)
 
     def poll(self, paths: Sequence[str | None]) -> list[int]:
         """Look at watched CSV files once, and load the ``changed_paths`` among them."""
         locations = changed_paths(self.tables.warehouse, paths)
         if not locations:
             return []
-        return self.load_every_file(Deliveries.from_csv(self._spark, locations, "matrix"))
+        # A restored copy has the id of an earlier version, and is loaded all the same.
+        deliveries = Deliveries.from_csv(self._spark, locations, "matrix")
+        return self._load(deliveries, deliveries.files)
 
     def _after_current(self, deliveries: Deliveries, order: Sequence[str]) -> DataFrame:
         """The files that follow their path's ``loaded`` one, by a time and then the file id."""
-        loaded = self.tables.current().select("file_path", F.struct(*_FILE).alias("loaded"))
+        loaded = self.tables.current().select("file_path", F.struct("*").alias("loaded"))
         is_later = F.struct(*order) > F.struct(*(f"loaded.{column}" for column in order))
         files = deliveries.files.join(loaded, "file_path", "left")
         return files.where(F.isnull("loaded") | is_later)
 
     def _load(self, deliveries: Deliveries, chosen: DataFrame) -> list[int]:
-        load_id = uuid.uuid4().hex
-        version_no = F.coalesce("version_no", F.lit(-1)) + F.row_number().over(_arrivals())
-        last_versions = self.tables.current().select("file_path", "version_no")
-        entries = (
-            chosen.join(last_versions, "file_path", "left")
-            .select(*_FILE, version_no.alias("version_no"), F.lit(load_id).alias("load_id"))
-            .toArrow()
-        )
-        file_ids = sorted(entries["file_id"].to_pylist())
-        if file_ids:
-            self._write(Matrices(deliveries.only(file_ids)), load_id)
-            self.tables.publish(self._spark.createDataFrame(entries))
-        return file_ids
-
-    def _write(self, matrices: Matrices, load_id: str) -> None:
-        def write_scores():
-            stored = self.tables.write(load_id, "effects", matrices.effects())
+        load = Load(self.tables, chosen)
+        if load.file_ids:
+            write_scores(load, deliveries)
             if self._metadata is not None:
-                self.tables.write(load_id, "enriched", enrich(stored, self._metadata))
+                write_enriched(load, self._metadata)
+            load.publish()
+        return load.file_ids
+
+
+def write_scores(load: Load, deliveries: Deliveries) -> None:
+    """Write the long rows of a load's files, and set their bad lines aside."""
+    matrices = Matrices(deliveries.only(load.file_ids))
+    run_together(
+        deliveries.files.sparkSession,
+        lambda: load.write(EFFECTS, matrices.effects()),
+        lambda: load.write(REJECTED_LINES, matrices.rejected()),
+    )
 
-        def write_rejected():
-            self.tables.write(load_id, "rejected", matrices.rejected())
 
-        run_together(self._spark, write_scores, write_rejected)
+def write_enriched(load: Load, metadata: DataFrame) -> None:
+    """Write a load's stored long rows once more, with their models' disease labels."""
+    load.write(ENRICHED, enrich(load.read(EFFECTS), metadata))
 
 
 def changed_paths(warehouse: Warehouse, paths: Sequence[str | None]) -> list[str]:
@@ -106,7 +109,7 @@ def changed_paths(warehouse: Warehouse, paths: Sequence[str | None]) -> list[str
     loaded = ReleaseTables(warehouse).current()
     seen = list_files(warehouse.spark, paths)
     changed = seen.join(loaded, ["file_path", "modified_at"], "left_anti")
-    return [row.location for row in changed.collect()]
+    return listing(changed)["location"].to_pylist()
 
 
 def _arrivals() -> WindowSpec:
@@ -116,31 +119,31 @@ def _arrivals() -> WindowSpec:
 def current_effects(releases: ReleaseTables) -> DataFrame:
     """The current long rows of all paths, each with its ``file_path`` and ``file_id``."""
     effects = releases.effects()
-    paths = releases.versions().select("file_id", "file_path")
+    paths = releases.current().select("file_id", "file_path")
     return lookup(effects, paths, "file_id", "inner").select("file_path", *effects.columns)
 
 
 def version_summaries(releases: ReleaseTables) -> DataFrame:
     """Row, model and score counts and the mean score of every version, read from its own rows."""
-    versions = releases.versions()
+    versions, version = releases.versions(), ["load_id", "file_id"]
     per_model = (
-        releases.effects(versions)
-        .groupBy("file_id", "model_id")
+        releases.effects(versions, with_load_id=True)
+        .groupBy(*version, "model_id")
         .agg(
             F.count("*").alias("rows"),
             F.count("dependency_score").alias("scores"),
             F.sum("dependency_score").alias("total"),
         )
     )
-    figures = per_model.groupBy("file_id").agg(
+    figures = per_model.groupBy(*version).agg(
         F.expr("sum(rows) AS row_count"),
         F.expr("count(model_id) AS model_count"),
         F.expr("sum(scores) AS score_count"),
         F.expr("try_divide(sum(total), sum(scores)) AS avg_score"),
     )
     return (
-        versions.join(figures, "file_id", "left")
-        .select("file_path", "version_no", *figures.columns)
+        versions.join(figures, version, "left")
+        .select("file_path", "version_no", *figures.columns[1:])
         .fillna(0, ["row_count", "model_count", "score_count"])
     )
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from genelean.operators.joins import Lookup
 from genelean.operators.ranking import last_per_group, top_per_group
 from genelean.session import run_together
-from genelean.sources.deliveries import ARRIVAL_ORDER, Deliveries
-from genelean.sources.metadata import infer_types, listed_models, typed_rows
+from genelean.sources.deliveries import ARRIVAL_ORDER, Deliveries, listing
+from genelean.sources.metadata import column_listing, infer_types, listed_models, typed_rows
 from genelean.sources.schemas import EFFECT_COLUMNS, EFFECT_KEY, LABELS
 from genelean.sources.stored import StoredTable, Warehouse, WriteReport
 from genelean.workspace import checkpoint
@@ -88,10 +88,11 @@ def load_checking_schema(metadata: Deliveries, warehouse: Warehouse) -> DataFram
     verdicts = checkpoint(_schema_verdicts(types, files.where("file_id != first_id")))
 
     columns = defaultdict(list)
-    for column in types.collect():
+    for column in column_listing(types):
         columns[column.file_id].append(column)
-    accepted = files.join(verdicts.where("NOT accepted"), "file_id", "left_anti").collect()
-    for file in sorted(accepted, key=lambda file: (file.arrived, file.file_id)):
+    accepted = listing(files.join(verdicts.where("NOT accepted"), "file_id", "left_anti"))
+    arrivals = accepted.sort_by([("arrived", "ascending"), ("file_id", "ascending")])
+    for file in (Row(**entry) for entry in arrivals.to_pylist()):
         table, arrival = metadata_table(warehouse, file.file_path), [file.arrived, file.file_id]
         latest, own = table.latest(), columns[file.file_id]
         if columns[file.first_id] and (latest is None or latest.tags["arrival"] < arrival):

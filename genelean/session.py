@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A write that is partitioned by source file then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Together these let jobs and micro-batches reuse each other's compiled code.

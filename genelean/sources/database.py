@@ -6,15 +6,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from genelean.session import run_together
-from genelean.workspace import new_folder
+from genelean.workspace import checkpoint_measuring, new_folder
 
 SETTINGS_PREFIX = "spark.genelean.jdbc."
 
@@ -62,7 +61,10 @@ class Database:
 
     @classmethod
     def _new_embedded(cls, spark: SparkSession) -> Database:
-        url = f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path}"
+        folder = urlparse(new_folder(spark, "database"))
+        if folder.scheme not in ("", "file"):
+            raise ValueError(f"Derby cannot write to {folder.scheme}; set {SETTINGS_PREFIX}url")
+        url = f"jdbc:derby:{folder.path}"
         created = cls(spark, {"url": f"{url};create=true"})
         for name, value in _DERBY_BULK_LOADING.items():
             created._execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')")
@@ -88,13 +90,17 @@ class Database:
         lost just after its commit is run twice. The rows therefore go to a staging table, which
         takes the final name only once its count is right. ``searchable`` names non-null text
         columns that queries will filter on.
+
+        The rows are first computed and counted once by the whole cluster, so the limit on
+        ``connections`` narrows only the inserts.
         """
         self.require_absent(table)
+        stored, found = checkpoint_measuring(rows, rows=F.count("*"))
+        expected = found["rows"]
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
             try:
-                insert = partial(self._insert, staging, rows, searchable)
-                _, expected = run_together(self.spark, insert, rows.count)
+                self._insert(staging, stored, searchable)
                 if self._count(staging) == expected:
                     self._rename(staging, table)
                     return expected
@@ -125,6 +131,20 @@ class Database:
         ]
         return self._reader().jdbc(self.options["url"], table, predicates=ranges)
 
+    def read_lowest(self, table: str, key: str, value: str, order: str, k: int) -> DataFrame:
+        """The ``k`` rows lowest in the number ``order`` among those whose ``key`` has a value.
+
+        The database sorts and limits. It also sends the rows that tie with the last one, because
+        it may order their texts differently from Spark.
+        """
+        dialect = self._dialect()
+        column = dialect.quoteIdentifier(order)
+        matching = f"FROM {table} WHERE {dialect.quoteIdentifier(key)} = {dialect.compileValue(value)}"
+        limit = f"FETCH FIRST {int(k)} ROWS ONLY" if self._is_derby else dialect.getLimitClause(k)
+        lowest = f"SELECT {column} {matching} AND {column} IS NOT NULL ORDER BY {column} {limit}"
+        query = f"SELECT * {matching} AND {column} <= (SELECT MAX({column}) FROM ({lowest}) lowest)"
+        return self._reader().option("query", query).load()
+
     @property
     def _is_derby(self) -> bool:
         return self.options["url"].startswith("jdbc:derby:")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from genelean.operators.blocks import bounded_collect
 from genelean.operators.joins import lookup
 from genelean.operators.ranking import last_per_group
 from genelean.sources import filesystem
@@ -19,6 +22,8 @@ from genelean.workspace import checkpoint, local_table
 RELEASE_ORDER = ("modified_at", "file_id")
 ARRIVAL_ORDER = ("arrived_at", "file_id")
 
+MAX_FILES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -42,21 +47,31 @@ class Deliveries:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, paths: str | Sequence[str], kind: str) -> Deliveries:
-        """CSV files, or folders of them, as they are now. A large file is read in parallel."""
-        text = spark.read.text(_existing(spark, paths, kind), lineSep="\n").selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS block",
-            "_metadata.file_modification_time AS modified_at",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
+        """CSV files, or folders of them, as they are now. A large file is read in parallel.
+
+        The text is read just once, into the shared folder, so neither a change in how Spark splits
+        the files nor a file that is rewritten meanwhile can lose or misnumber a line.
+
+        Every matrix file is a delivery of its own. A folder of metadata is one delivery in parts,
+        which must each begin with the same header. The id follows from path and modification time.
+        """
+        paths = _existing(spark, paths, kind)
+        in_parts = [p for p in paths if kind == "metadata" and filesystem.is_folder(spark, p)]
+        groups = {False: [p for p in paths if p not in in_parts], True: in_parts}
+        scans = [_read_lines(spark, group, joined) for joined, group in groups.items() if group]
+        text = checkpoint(reduce(DataFrame.union, scans))
         blocks = checkpoint(_describe_blocks(text))
-        files = blocks.where("block = 0").drop("block", "line_offset")
-        offsets = blocks.select("file_path", "block", "file_id", "line_offset")
-        lines = lookup(text, offsets, ["file_path", "block"], "inner").selectExpr(
-            "file_id", "serial + line_offset AS line_no", "line_text"
+        files = checkpoint(_describe_files(blocks))
+        if in_parts and (mixed := files.where("headers > 1").first()):
+            raise ValueError(f"The parts of {mixed.file_path} do not all have the same header")
+
+        offsets = blocks.select("part", "block", "file_id", "first_serial", "first_line_no")
+        lines = (
+            lookup(text, offsets, ["part", "block"])
+            .where("serial >= coalesce(first_serial, raise_error('A line belongs to no block'))")
+            .selectExpr("file_id", "first_line_no + serial - first_serial AS line_no", "line_text")
         )
-        return cls(kind, files, lines.where("line_no > 1"))
+        return cls(kind, files.drop("headers"), lines)
 
     def only(self, file_ids: Sequence[int]) -> Deliveries:
         """Some of the files, as a filter that reaches the scan of the lines."""
@@ -72,12 +87,17 @@ class Deliveries:
         return self._required(last_per_group(self.files, ["file_path"], RELEASE_ORDER))
 
     def _required(self, chosen: DataFrame) -> Deliveries:
-        file_ids = [row.file_id for row in chosen.select("file_id").collect()]
+        file_ids = listing(chosen.select("file_id"))["file_id"].to_pylist()
         if not file_ids:
             raise FileNotFoundError(f"No {self.kind} file has been delivered")
         return self.only(file_ids)
 
 
+def listing(files: DataFrame) -> pa.Table:
+    """Collect a table with a row per file, after checking that there are not too many."""
+    return bounded_collect(files, MAX_FILES, "files")
+
+
 def list_files(spark: SparkSession, paths: Sequence[str | None]) -> DataFrame:
     """``file_path`` and ``modified_at`` of files, without opening them.
 
@@ -101,7 +121,7 @@ def _use_all_cores(lines: DataFrame) -> DataFrame:
 
 
 def _existing(spark: SparkSession, paths: str | Sequence[str], kind: str) -> list[str]:
-    paths = [paths] if isinstance(paths, str) else list(paths or ())
+    paths = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths or ()))
     if not paths or not all(paths):
         raise ValueError(f"The path of the {kind} file is not set")
     for path in paths:
@@ -110,25 +130,41 @@ def _existing(spark: SparkSession, paths: str | Sequence[str], kind: str) -> lis
     return paths
 
 
-def _describe_blocks(text: DataFrame) -> DataFrame:
-    """One row per file block, with the offset that turns its serial numbers into line numbers.
+def _read_lines(spark: SparkSession, paths: list[str], as_parts: bool) -> DataFrame:
+    """The lines of a block are read in order by one task, so their serial numbers are consecutive."""
+    part = F.col("_metadata.file_path")
+    return spark.read.text(paths, lineSep="\n").select(
+        (F.regexp_replace(part, "/[^/]*$", "") if as_parts else part).alias("file_path"),
+        part.alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
 
-    The lines of a block are read in order by one task, so their serial numbers are consecutive,
-    and the same in every scan of the same files.
-    """
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    lines_before = F.sum("lines").over(in_file) - F.col("lines")
+
+def _describe_blocks(text: DataFrame) -> DataFrame:
+    """One row per file block, with the serial number and line number of its first data line."""
+    delivery = Window.partitionBy("file_path")
+    lines_before = F.sum("lines").over(delivery.orderBy("part", "block")) - F.col("lines")
     return (
-        text.groupBy("file_path", "block")
+        text.groupBy("file_path", "part", "block")
         .agg(
             # With a set among the aggregates Spark groups by hash, instead of sorting the text.
             F.expr("collect_set(modified_at)[0] AS modified_at"),
-            F.expr("count(*) AS lines"),
-            F.expr("min(serial) AS first_serial"),
+            F.expr("count(*) - int(block = 0) AS lines"),
+            F.expr("min(serial) + int(block = 0) AS first_serial"),
             F.expr("min_by(if(block = 0, line_text, NULL), serial) AS header_line"),
         )
-        .withColumn("line_offset", lines_before + 1 - F.col("first_serial"))
-        .withColumn("arrived_at", F.timestamp_micros(F.lit(time.time_ns() // 1000)))
-        .withColumn("file_id", F.xxhash64("file_path", "arrived_at"))
-        .drop("lines", "first_serial")
+        .withColumn("first_line_no", lines_before + 2)
+        .withColumn("modified_at", F.max("modified_at").over(delivery))
+        .withColumn("file_id", F.xxhash64("file_path", "modified_at"))
+    )
+
+
+def _describe_files(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("file_id", "file_path", "modified_at").agg(
+        F.timestamp_micros(F.lit(time.time_ns() // 1000)).alias("arrived_at"),
+        F.min("header_line").alias("header_line"),
+        F.count_distinct("header_line").alias("headers"),
     )

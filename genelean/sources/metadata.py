@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from genelean.functions import csv_text as csv
+from genelean.operators.blocks import bounded_collect
 from genelean.operators.joins import lookup
 from genelean.operators.ranking import last_per_group
 from genelean.sources.deliveries import Deliveries
 from genelean.sources.matrices import header_columns
 from genelean.sources.schemas import LABEL_HEADERS, column_named
 
+_MAX_COLUMNS = 1_000_000
 # The types a column may take, narrowest first, with the form that their values must have.
 _TYPE_PATTERNS = {
     "int": csv.INTEGER,
@@ -70,37 +72,50 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
 
 
 def typed_rows(
-    one_file: Deliveries, columns: Sequence[Row] | None = None, as_text: Collection[str] = ()
+    one_file: Deliveries,
+    columns: Sequence[Row] | None = None,
+    as_text: Collection[str] = (),
+    also_as_text: Collection[str] = (),
 ) -> DataFrame:
     """One file as a table with all of its columns, each in its inferred type.
 
     ``columns`` are the file's rows of ``infer_types``, if they are already known. Headers named in
-    ``as_text`` stay text, so that an id such as ``007`` keeps its spelling. A column whose header
-    is empty or repeated gets another name; ``column_headed`` finds columns by their header.
+    ``as_text`` stay text, so that an id such as ``007`` keeps its spelling; those in
+    ``also_as_text`` get a further column, at the end, with the text as written. A column whose
+    header is empty or repeated gets another name; ``column_headed`` finds columns by their header.
     """
     if columns is None:
-        columns = infer_types(one_file).collect()
+        columns = column_listing(infer_types(one_file))
     if not columns:
         no_values = [F.lit(None).cast("string").alias(header) for header in LABEL_HEADERS]
         return one_file.lines.limit(0).select(*no_values)
 
     taken: set[str] = set()
-    typed = []
-    for column in sorted(columns, key=lambda column: column.column_no):
-        header = column.column_name
-        name = header or "_"
+
+    def field(column: Row, name: str, type_name: str, mark: str) -> Column:
         while name.lower() in taken:
             name += f"_{column.column_no}"
         taken.add(name.lower())
-        value = csv.field_value("fields", column.column_no)
-        type_name = "string" if header in as_text else column.inferred_type
-        typed.append(value.try_cast(type_name).alias(name, metadata={"header": header}))
-    return records(one_file).select(*typed)
+        value = csv.field_value("fields", column.column_no).try_cast(type_name)
+        return value.alias(name, metadata={mark: column.column_name})
+
+    columns = sorted(columns, key=lambda column: column.column_no)
+    types = ("string" if c.column_name in as_text else c.inferred_type for c in columns)
+    typed = [field(c, c.column_name or "_", name, "header") for c, name in zip(columns, types)]
+    doubled = (column for column in columns if column.column_name in also_as_text)
+    texts = [field(column, f"{column.column_name}_text", "string", "text_of") for column in doubled]
+    return records(one_file).select(*typed, *texts)
+
+
+def column_listing(types: DataFrame) -> list[Row]:
+    """Collect rows of ``infer_types``, after checking that there are not too many."""
+    return [Row(**column) for column in bounded_collect(types, _MAX_COLUMNS, "columns").to_pylist()]
 
 
-def column_headed(table: DataFrame, header: str) -> Column:
+def column_headed(table: DataFrame, header: str, as_written: bool = False) -> Column:
     """The first column of a ``typed_rows`` table with exactly this header; null if it has none."""
-    names = [field.name for field in table.schema if field.metadata.get("header") == header]
+    mark = "text_of" if as_written else "header"
+    names = [field.name for field in table.schema if field.metadata.get(mark) == header]
     return column_named(names[0]) if names else F.lit(None).cast("string")
 
 

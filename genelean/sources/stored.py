@@ -49,6 +49,7 @@ class Version:
     folders: dict[str, int]
     schema: dict[str, Any]
     tags: dict[str, Any]
+    file_format: str = "parquet"
 
     @property
     def rows(self) -> int:
@@ -58,7 +59,10 @@ class Version:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A versioned table in a folder, in any self-describing format that Spark can write."""
+    """A versioned table in a folder, in any self-describing format that Spark can write.
+
+    Each version records its format, so a reader need not know it.
+    """
 
     spark: SparkSession
     path: str
@@ -92,22 +96,22 @@ class StoredTable:
         chosen = self.latest() if version is None else self.version(version)
         if chosen is None:
             raise FileNotFoundError(f"There is no stored table at {self.path}")
-        return self._read(chosen.folders, chosen.schema)
+        return self._read(chosen.folders, chosen)
 
     def overwrite(self, rows: DataFrame, *, replace_schema: bool = False, **tags) -> WriteReport:
         """Replace all rows. Unless ``replace_schema`` is set they must fit the stored schema."""
         latest = self.latest()
         if latest and not replace_schema:
             rows = conform(rows, StructType.fromJson(latest.schema))
-        return self._write(rows, latest, {}, tags)
+        return self._write(rows, {}, tags)
 
     def append(self, rows: DataFrame, **tags) -> WriteReport:
         """Add rows that fit the stored schema. ``tags`` are kept with the new version."""
         latest = self.latest()
         if latest is None:
-            return self._write(rows, None, {}, tags)
+            return self._write(rows, {}, tags)
         rows = conform(rows, StructType.fromJson(latest.schema))
-        return self._write(rows, latest, latest.folders, tags)
+        return self._write(rows, latest.folders, tags)
 
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """If appends have left too many folders, rewrite the recent ones as one through ``merge``.
@@ -123,32 +127,29 @@ class StoredTable:
             if 2 * rows <= sum(recent.values()):
                 break
             kept[folder] = recent.pop(folder)
-        self._write(merge(self._read(recent, latest.schema)), latest, kept, latest.tags)
+        self._write(merge(self._read(recent, latest)), kept, latest.tags)
+
+    def publish(self, folders: dict[str, int], schema: StructType, **tags) -> WriteReport:
+        """Make a new version of data folders that are already written, given with their row counts."""
+        number = len(self.version_numbers())
+        version = Version(number, folders, schema.jsonValue(), tags, self.file_format)
+        description = json.dumps(asdict(version))
+        filesystem.publish_text(self.spark, self._version_file(version.number), description)
+        report = WriteReport(self.path, version.number, version.rows)
+        _log.info("%s: version %d holds %d rows", *report)
+        return report
 
-    def _read(self, folders: Iterable[str], schema: dict[str, Any]) -> DataFrame:
+    def _read(self, folders: Iterable[str], version: Version) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         reader = self.spark.read.options(**self.options)
-        return reader.load(paths, self.file_format, StructType.fromJson(schema))
+        return reader.load(paths, version.file_format, StructType.fromJson(version.schema))
 
-    def _write(
-        self, rows: DataFrame, latest: Version | None, kept: dict[str, int], tags: dict[str, Any]
-    ) -> WriteReport:
+    def _write(self, rows: DataFrame, kept: dict[str, int], tags: dict[str, Any]) -> WriteReport:
         folder = f"data/{uuid.uuid4().hex}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.save(f"{self.path}/{folder}", self.file_format, **self.options)
-
-        version = Version(
-            number=latest.number + 1 if latest else 0,
-            folders={**kept, folder: written.get["rows"]},
-            schema=rows.schema.jsonValue(),
-            tags=tags,
-        )
-        description = json.dumps(asdict(version))
-        filesystem.publish_text(self.spark, self._version_file(version.number), description)
-        report = WriteReport(self.path, version.number, version.rows)
-        _log.info("%s: version %d holds %d rows", *report)
-        return report
+        return self.publish({**kept, folder: written.get["rows"]}, rows.schema, **tags)
 
     def _has(self, number: int) -> bool:
         return filesystem.exists(self.spark, self._version_file(number))
@@ -166,9 +167,9 @@ class Warehouse:
     file_format: str = "parquet"
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str | None) -> Warehouse:
+    def at(cls, spark: SparkSession, path: str | None, file_format: str = "parquet") -> Warehouse:
         """The warehouse at ``path``; without a path, a new one in the cluster's shared folder."""
-        return cls(spark, path or new_folder(spark, "warehouse"))
+        return cls(spark, path or new_folder(spark, "warehouse"), file_format)
 
     def table(self, name: str) -> StoredTable:
         """The table with that name, whether or not it has been written."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -20,15 +22,17 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back on a temporary folder.
+    Only a single-process session without that setting falls back on a temporary folder, which
+    is removed when Python exits.
     """
     context = spark.sparkContext
     with _folder_lock:
         folder = spark.conf.get(_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.split("[")[0] != "local":
                 raise RuntimeError(f"Set {_FOLDER_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="genelean-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder

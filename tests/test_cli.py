@@ -4,6 +4,7 @@ import pytest
 
 from genelean.cli import main
 from genelean.sources.database import SETTINGS_PREFIX
+from genelean.sources.tables import load
 from tests.helpers import settings
 from tests.test_jobs import MATRIX, METADATA, deliver
 
@@ -45,6 +46,28 @@ def test_searches_see_what_refresh_has_loaded(run, inputs, tmp_path):
     assert len(run("search", "aaa", "--data", tmp_path / "tables")) == 4
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_refresh_updates_the_tables_that_build_made(spark, run, tmp_path, file_format):
+    files = deliver(tmp_path / "a.csv", MATRIX), deliver(tmp_path / "b.csv", ",G (1)\nM-2,9")
+    options = "--matrix", *files, "--warehouse", tmp_path / "tables", "--format", file_format
+    options += "--metadata", deliver(tmp_path / "models.csv", METADATA)
+    run("build", *options)
+    assert run("refresh", *options) == ["0 files reloaded"]
+    deliver(tmp_path / "a.csv", ",H (2)\nM-1,5", modified=2000)
+    assert run("refresh", *options) == ["1 files reloaded"]
+
+    enriched = load(spark, f"{tmp_path}/tables", "enriched_gene_effects")
+    assert sorted(row[1:5] for row in enriched.collect()) == [("G", "1", 9, "Skin"), ("H", "2", 5, "Lung")]
+    assert all(file.endswith(file_format) for file in enriched.inputFiles())
+
+
+def test_the_report_reads_a_table_by_path_and_format(frame, run, tmp_path):
+    frame("gene_effects", [("M-1", "ONLY", "1", -2.0)]).write.orc(f"{tmp_path}/scores")
+    options = "--data", tmp_path, "--path", tmp_path / "scores", "--format", "orc"
+    assert "ONLY" in "".join(run("run", "score_exploration_report", *options))
+    assert "takes no --path" in run("run", "row_count", *options, exit_code=1)[0]
+
+
 def test_export_and_search_a_database(spark, run, inputs, tmp_path):
     assert "jdbc.url is missing" in run("export", *inputs, exit_code=1)[0]
     with settings(spark, {f"{SETTINGS_PREFIX}url": f"jdbc:derby:{tmp_path}/database;create=true"}):

@@ -73,7 +73,11 @@ def test_three_tables_are_built_and_a_rerun_after_a_stop_completes_them(
     assert tuples(rejected) == [(6, "field_count", None, None, "M-5,cut short")]
     stored_types = warehouse.table(build.METADATA).read().dtypes[4:]
     assert stored_types == [
-        ("Age", "int"), ("age_6", "double"), ("DerivedOn", "date"), ("Engineered", "boolean")
+        ("Age", "int"),
+        ("age_6", "double"),
+        ("DerivedOn", "date"),
+        ("Engineered", "boolean"),
+        ("Age_text", "string"),
     ]
 
     ranking = tuples(top_essential_genes(load(spark, warehouse.path, "gene_effects")))
@@ -114,6 +118,44 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path)
     assert all(text == f"{header[:-1]}{number}" for header, number, text in lines)
 
 
+def test_no_line_is_lost_when_splits_or_the_file_change_after_opening(spark, tmp_path, warehouse):
+    text = ",A (1),B (2)\n" + "".join(f"M-{n},{n},{n}\n" for n in range(5000))
+    parallelism = "spark.sql.leafNodeDefaultParallelism"
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1", parallelism: "4"}):
+        matrices = Deliveries.from_csv(spark, deliver(tmp_path / "matrix.csv", text), "matrix")
+        spark.conf.set(parallelism, "6")
+        deliver(tmp_path / "matrix.csv", MATRIX, modified=2000)
+        assert build.build_gene_effects(matrices, warehouse).rows == 10_000
+    assert warehouse.table(build.EFFECTS).read().select("model_id").distinct().count() == 5000
+
+
+def test_a_folder_of_metadata_parts_is_one_delivery(spark, tmp_path, warehouse):
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    for part in range(4):
+        models = "".join(f"M-{part}{n},Lung\n" for n in range(10))
+        deliver(folder / f"part-{part}.csv", f"ModelID,OncotreeLineage\n{models}")
+    first, again = (Deliveries.from_csv(spark, str(folder), "metadata") for _ in range(2))
+    assert first.files.first().file_id == again.files.first().file_id
+    assert build.ingest_metadata(first, warehouse).rows == 40
+    numbered = [(n + 2, f"M-{n:02d},Lung") for n in range(40)]
+    assert_same_rows(first.lines.select("line_no", "line_text"), numbered)
+
+    deliver(folder / "part-4.csv", "OncotreeLineage,ModelID\nLung,M-40\n")
+    with pytest.raises(ValueError, match="do not all have the same header"):
+        Deliveries.from_csv(spark, str(folder), "metadata")
+
+
+def test_an_age_counts_only_if_it_is_written_as_an_integer(spark, tmp_path, warehouse):
+    ages = {"61": 61, "+7": 7, "61.0": None, "6.1e1": None, "7.": None, "3000000000": None}
+    text = "ModelID,Age\n" + "".join(f"{age},{age}\n" for age in ages)
+    metadata = Deliveries.from_csv(spark, deliver(tmp_path / "models.csv", text), "metadata")
+    build.ingest_metadata(metadata, warehouse)
+    stored = warehouse.table(build.METADATA).read()
+    assert dict(stored.dtypes)["Age"] == "double"
+    assert dict(tuples(build.model_details(stored).select("model_id", "age"))) == ages
+
+
 def test_a_genome_wide_matrix_needs_no_wide_plan(spark, tmp_path):
     genes = range(25_000)
     lines = [
@@ -204,6 +246,22 @@ def test_catching_up_in_steps_equals_catching_up_at_once(spark, odd_dir, warehou
         tables.version("a.csv", 3)
 
 
+def test_every_trigger_is_loaded_and_a_version_opens_only_its_own_files(spark, odd_dir, warehouse):
+    loader = releases.ReleaseLoader(warehouse)
+    assert loader.load_changed(Deliveries.from_tables(spark, odd_dir, "matrix").only(range(6))) == [1, 2, 4]
+    first = loader.tables.version("a.csv", 0)
+    assert loader.tables.rejected(first).count() == 14
+    assert {Path(file).parent.name for file in loader.tables.effects(first).inputFiles()} == {"file=1"}
+
+
+def test_a_new_build_replaces_the_paths_of_the_last(spark, matrices, tmp_path, warehouse):
+    build.build_gene_effects(matrices, warehouse)
+    other = Deliveries.from_csv(spark, deliver(tmp_path / "other.csv", ",G (1)\nM-2,9"), "matrix")
+    assert build.build_gene_effects(other, warehouse)[1:] == (1, 1)
+    assert warehouse.table(build.EFFECTS).read(0).count() == 24
+    assert releases.changed_paths(warehouse, [str(tmp_path / "other.csv")]) == []
+
+
 def test_merging_again_changes_nothing(spark, odd_dir, warehouse):
     effects, feed = load_all(spark, odd_dir, "gene_effects", "score_updates")
     table = warehouse.table(updates.MERGED_EFFECTS)

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from genelean.analysis.search import gene_search
+from genelean.analysis.search import database_candidates, gene_search
 from genelean.sources.database import SETTINGS_PREFIX, Database, TableExists
 from genelean.sources.schemas import SchemaConflict
 from genelean.sources.stored import StoredTable
@@ -96,6 +96,28 @@ def test_a_database_table_is_created_once_and_searched_in_place(frame, database)
     assert gene_search(database.read("scores"), "A' OR '1'='1").isEmpty()
 
 
+def test_the_database_sorts_and_limits_a_search(frame, database):
+    tied = [(f"M-{n}", "it's", "", float(n // 4)) for n in range(30)]
+    rows = frame("gene_effects", [*SCORES, *tied, ("M-null", "A", "", None)])
+    rows = rows.withColumn("gene_symbol", F.upper("gene_symbol"))
+    database.create("scores", rows, searchable=["gene_symbol"])
+    for typed, sent in [(" a", 10), ("it's", 12), ("A' OR '1'='1", 0), (None, 0)]:
+        candidates = database_candidates(database, "scores", typed)
+        assert candidates.count() == sent
+        assert_same_rows(gene_search(candidates, typed), gene_search(rows, typed))
+    assert 'ORDER BY "dependency_score" FETCH FIRST 10 ROWS ONLY' in physical_plan(candidates)
+
+
+def test_a_load_that_stops_after_some_inserts_leaves_no_table(frame, database, monkeypatch):
+    insert = Database._insert
+    monkeypatch.setattr(
+        Database, "_insert", lambda self, table, rows, _: insert(self, table, failing(rows), ())
+    )
+    with pytest.raises(Exception, match="made to fail"):
+        database.create("scores", frame("gene_effects", SCORES))
+    assert database.read("sys.systables").where("tabletype = 'T'").isEmpty()
+
+
 def test_a_failed_load_leaves_no_table(frame, database):
     with pytest.raises(Exception, match="made to fail"):
         database.create("scores", failing(frame("gene_effects", SCORES)))
