@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +12,12 @@ from genelean.functions.csv_text import split_fields
 from genelean.operators.joins import Lookup, lookup
 from genelean.operators.ordered import with_previous, with_running_sums
 from genelean.operators.ranking import last_per_group
-from genelean.sources.deliveries import RELEASE_ORDER, Deliveries
+from genelean.session import group_rows
+from genelean.sources.deliveries import RELEASE_ORDER, Deliveries, listing
 from genelean.sources.matrices import Matrices, gene_columns, score_of
 from genelean.sources.metadata import listed_models
 from genelean.sources.schemas import LABELS
+from genelean.workspace import checkpoint, local_table
 
 POLL_ORDER = ("polled_at", "poll_id")
 
@@ -76,18 +81,33 @@ def release_cell_diff(matrices: Deliveries) -> DataFrame:
 
 
 def release_score_drift(matrices: Deliveries) -> DataFrame:
-    """Per release and gene, the Kolmogorov-Smirnov distance from the release before."""
-    gene = ["release", "raw_header"]
-    levels = (
-        _comparison_roles(matrices)
-        .join(Matrices(matrices).cells("raw_header", keep_empty=False), "inner")
-        .groupBy(*gene, "dependency_score")
-        .agg(F.expr("count_if(side = 'old') AS old"), F.expr("count_if(side = 'new') AS new"))
+    """Per release and gene, the Kolmogorov-Smirnov distance from the release before.
+
+    A gene has about one score per line. So the line counts tell which releases have genes too
+    large for one task; those are cut into slices, and the others' cells are shuffled just once.
+    """
+    gene, sides = ["release", "raw_header"], ["old", "new"]
+    line_counts = matrices.lines.groupBy("file_id").count()
+    is_large = F.sum("count").over(Window.partitionBy("release")) > group_rows(line_counts.sparkSession)
+    roles = checkpoint(
+        _comparison_roles(matrices).join(line_counts, "inner").withColumn("large", is_large)
     )
-    sides = ["old", "new"]
+    files = listing(roles.select("large", "file_id")).group_by("large")
+
+    def with_ranks(large: bool, file_ids: list[int]) -> DataFrame:
+        own_roles = roles.where(F.col("large") == large).select("file_id", "release", "side")
+        scores = Matrices(matrices.only(file_ids)).cells("raw_header", keep_empty=False)
+        cells = lookup(scores, own_roles, "file_id", "inner")
+        counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+        gathered = cells if large else cells.repartition(*gene)
+        levels = gathered.groupBy(*gene, "dependency_score").agg(*counts)
+        return with_running_sums(levels, gene, ["dependency_score"], sides, sliced=large)
+
+    kinds = files.aggregate([("file_id", "distinct")]).to_pylist()
+    ranked = [with_ranks(kind["large"], kind["file_id_distinct"]) for kind in kinds]
     mean = "sum(if({0} > 0, {0} * dependency_score, 0)) / sum({0}) AS {0}_avg".format
     return (
-        with_running_sums(levels, gene, ["dependency_score"], sides)
+        reduce(DataFrame.unionByName, ranked or [with_ranks(False, [])])
         .where("old_total > 0 AND new_total > 0")
         .groupBy(*gene)
         .agg(
@@ -104,13 +124,13 @@ def model_label_history(metadata: Deliveries) -> DataFrame:
 
     Every file is a full list, so a period also ends at a file that lacks the model.
     """
-    listing = metadata.files.select(
-        F.sort_array(F.collect_list(F.struct(*RELEASE_ORDER))).alias("files")
-    )
-    releases = listing.selectExpr(
-        """inline(transform(files, (file, place) -> struct(
-               file.file_id, place AS release_no, file.modified_at AS valid_from,
-               get(files, place + 1).modified_at AS valid_to)))"""
+    files = listing(metadata.files.select(*RELEASE_ORDER))
+    files = files.sort_by([(column, "ascending") for column in RELEASE_ORDER])
+    times = files["modified_at"].to_pylist()
+    releases = local_table(
+        metadata.files.sparkSession,
+        "file_id bigint, release_no int, valid_from timestamp, valid_to timestamp",
+        zip(files["file_id"].to_pylist(), count(), times, [*times[1:], None]),
     )
     # A model has one row per file at most; along an unbroken run this difference stays the same.
     same_labels = Window.partitionBy("model_id", *LABELS).orderBy("release_no")

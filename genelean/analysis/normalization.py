@@ -11,9 +11,10 @@ from genelean.analysis.basics import cells, control_classes, control_scores, ide
 from genelean.analysis.score_matrix import ScoreMatrix, block_cells
 from genelean.functions.scores import finite_or_null
 from genelean.operators.blocks import map_blocks, sum_blocks
-from genelean.operators.joins import Lookup, lookup
+from genelean.operators.joins import lookup
 from genelean.operators.quantiles import MEDIAN, order_statistics
 from genelean.operators.solvers import conjugate_gradients
+from genelean.workspace import checkpoint
 
 _WEIGHT_RANGE = (0.01, 0.99)
 _BISECTIONS = 13
@@ -40,27 +41,30 @@ def scale_scores_to_controls(effects: DataFrame, control_genes: DataFrame) -> Da
 def correct_arm_bias(effects: DataFrame, annotations: DataFrame, min_genes: int = 5) -> DataFrame:
     """Every row with the shift removed that its chromosome arm shows within its model.
 
-    The shift is the median residual from the genes' means, over arms with ``min_genes`` genes.
+    The shift is the median residual from the genes' means, over arms with ``min_genes`` genes. The
+    long table is scanned twice: for those means, and to store every row's residual. A catalogue too
+    large to broadcast costs a third scan, of the gene ids alone.
     """
-    scores = identified_scores(effects)
     placed = (
         annotations.select("entrez_id", "locus.chromosome", "locus.arm")
         .dropna()
         .selectExpr("entrez_id", "xxhash64(chromosome, arm) AS arm")
     )
-    means = scores.groupBy("entrez_id").agg(F.avg("dependency_score").alias("gene_avg"))
-    genes = Lookup(placed.join(means, "entrez_id"), "entrez_id")
+    by_gene = identified_scores(effects).groupBy("entrez_id")
+    genes = placed.join(by_gene.agg(F.avg("dependency_score").alias("gene_avg")), "entrez_id")
+    residual = (finite_or_null() - F.col("gene_avg")).alias("residual")
+    rows = checkpoint(lookup(effects, genes, "entrez_id").select(*effects.columns, "arm", residual))
 
     arm = ["model_id", "arm"]
-    residuals = genes.join(scores, "inner").selectExpr(
-        *arm, "entrez_id", "dependency_score - gene_avg AS residual"
-    )
-    covered = residuals.groupBy(*arm).agg(F.count_distinct("entrez_id").alias("genes"))
+    residuals = rows.where("model_id IS NOT NULL AND residual IS NOT NULL")
+    # A theta sketch counts exactly up to its size, and never reports fewer than that beyond it.
+    sketch = F.theta_sketch_agg("entrez_id", max(4, min_genes.bit_length() + 1))
+    covered = residuals.groupBy(*arm).agg(F.theta_sketch_estimate(sketch).alias("genes"))
     shifts = order_statistics(residuals, arm, "residual", {"shift": MEDIAN}).join(
         covered.where(F.col("genes") >= min_genes), arm, "left_semi"
     )
     corrected = finite_or_null() - F.col("shift")
-    return lookup(genes.join(effects), shifts.drop("value_count"), arm).select(
+    return lookup(rows, shifts.drop("value_count"), arm).select(
         *effects.columns,
         corrected.isNotNull().alias("corrected"),
         F.coalesce(corrected, "dependency_score").alias("corrected_score"),

@@ -14,6 +14,8 @@ from genelean.workspace import checkpoint_measuring
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALTS = ("_fact_salt", "_table_salt")
 _SALT_COUNTS = ("_fact_salts", "_table_salts")
+# The most items that Spark's frequent-items sketch can track.
+_SKETCH_ITEMS = 1_000_000
 
 
 class Lookup:
@@ -46,17 +48,17 @@ class Lookup:
     def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
         keys = self.keys
         table = self.table if how in ("inner", "left") else self.table.select(*keys).distinct()
+        # Hashing the key in the table's types makes it the same on both sides, and never null.
+        key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in keys))
         hot, found = checkpoint_measuring(
-            _hot_keys(facts, keys, "_fact")
-            .join(_hot_keys(table, keys, "_table"), keys, "full")
-            .select(F.struct(*keys).alias("_key"), *_SALT_COUNTS),
+            _hot_keys(facts, key, "_fact").join(_hot_keys(table, key, "_table"), "_key", "full"),
             keys=F.count("*"),
         )
         if not found["keys"]:
             return facts.join(table.hint("merge"), keys, how)
 
-        left = _salted(facts, keys, hot, own="_fact", other="_table")
-        right = _salted(table, keys, hot, own="_table", other="_fact")
+        left = _salted(facts, key, hot, own="_fact", other="_table")
+        right = _salted(table, key, hot, own="_table", other="_fact")
         right = right.drop(*_SALT_COUNTS).withColumn("_found", F.lit(True))
         joined = left.join(right.hint("merge"), [*keys, *_SALTS], how)
         if how == "left":
@@ -77,28 +79,33 @@ def one_group(finite_value: str) -> Column:
     return F.isnan(finite_value).alias("_all")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], side: str) -> DataFrame:
-    """The keys that need more than one salt, and how many.
+def _hot_keys(rows: DataFrame, key: Column, side: str) -> DataFrame:
+    """The keys that need more than one salt, and how many, from one scan that shuffles no rows.
 
     Each holds over an eighth of a task's even share of the rows, so there are at most eight per
-    task, however large the table.
+    task, however large the table. A frequent-items sketch finds them; its error can only change
+    how many salts a key gets, never the result of the join.
     """
     spark = rows.sparkSession
-    piece = max(group_rows(spark), rows.count() // (8 * task_slots(spark)))
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {piece}")
-    return large.selectExpr(*keys, f"ceil(_rows / {piece}) AS {side}_salts")
+    most = min(8 * task_slots(spark), _SKETCH_ITEMS // 8)
+    sketch = rows.select(key.alias("_key")).selectExpr(
+        f"approx_top_k(_key, {most}, {8 * most}) AS frequent",
+        f"greatest({group_rows(spark)}, count(*) div {most}) AS piece",
+    )
+    large = sketch.selectExpr("piece", "inline(frequent)").where("count > piece")
+    return large.selectExpr("item AS _key", f"ceil(count / piece) AS {side}_salts")
 
 
-def _salted(rows: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
+def _salted(rows: DataFrame, key: Column, hot: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one of its ``own`` side's salts, and repeat it for each of the other side's.
 
     The salt does not depend on row order, so a retried task sends each row the same way. The
-    partition number in it spreads identical copies of one row. Keys are compared as a struct, so
-    that a hot null key is spread too.
+    partition number in it spreads identical copies of one row. A hot null key is spread too.
     """
+    hashable = [f"`{f.name}`" for f in rows.schema if "map<" not in f.dataType.simpleString()]
     return (
-        rows.withColumn("_spread", F.xxhash64(*rows.columns, F.spark_partition_id()))
-        .withColumn("_key", F.struct(*keys))
+        rows.withColumn("_spread", F.xxhash64(*hashable, F.spark_partition_id()))
+        .withColumn("_key", key)
         .join(F.broadcast(hot), "_key", "left")
         .fillna(1, _SALT_COUNTS)
         .withColumn(f"{own}_salt", F.pmod("_spread", f"{own}_salts"))

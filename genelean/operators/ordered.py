@@ -24,9 +24,17 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], sliced: bool = True
 ) -> DataFrame:
-    """Add ``<column>_so_far``, this row included, and the group's ``<column>_total``."""
+    """Add ``<column>_so_far``, this row included, and the group's ``<column>_total``.
+
+    Groups that are known to be small need not be ``sliced``, and then get one plain window.
+    """
+    if not sliced:
+        group = Window.partitionBy(*keys).orderBy(*order)
+        frames = {"so_far": group.rowsBetween(*_SO_FAR), "total": group.rowsBetween(*_WHOLE)}
+        sums = {f"{n}_{kind}": F.sum(n).over(frames[kind]) for n in columns for kind in frames}
+        return rows.withColumns(sums)
     across, within = _across_slices(), _within_slice(keys, order)
     carries, results = {}, []
     for name in columns:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,18 +17,32 @@ def uniform(seed: int, *identity: Column | str) -> Column:
 def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if fewer. Copies are drawn separately.
 
-    Every row waits an exponentially distributed time, and the first to arrive are taken. Among
-    ``c`` copies, the gap before the j-th arrival is an exponential time divided by ``c - j + 1``
-    (Renyi 1953). So copies are counted rather than numbered, and a row with billions of them
-    still costs at most ``size`` draws.
+    Rows that are read from Parquet files draw by their place in the file, so the scan itself drops
+    all but a few more than ``size`` of them and nothing else is shuffled.
     """
     total = rows.count()
     if total <= size:
         return rows
-    # The chance that fewer than ``size`` rows arrive by this time is below 1e-20.
+    # The chance that fewer than ``size`` rows draw a number below this is under 1e-20.
     share = (size + 10 * math.sqrt(size) + 100) / total
-    deadline = -math.log1p(-share) if share < 1 else math.inf
+    try:
+        stored = rows.metadataColumn("_metadata")
+        draw = uniform(seed, stored["file_name"], stored["row_index"], *rows.columns)
+        drawn = rows.withColumn("_draw", draw)
+    except AnalysisException:
+        return _sample_by_arrival(rows, size, seed, share)
+    return drawn.where(F.col("_draw") <= share).orderBy("_draw").limit(size).drop("_draw")
+
+
+def _sample_by_arrival(rows: DataFrame, size: int, seed: int, share: float) -> DataFrame:
+    """The same for computed rows, which have no place that could tell copies apart.
 
+    Every row waits an exponentially distributed time, and the first to arrive are taken. Among
+    ``c`` copies, the gap before the j-th arrival is an exponential time divided by ``c - j + 1``
+    (Renyi 1953). So copies are counted rather than numbered, and a row with billions of them
+    still costs at most ``size`` draws.
+    """
+    deadline = -math.log1p(-share) if share < 1 else math.inf
     columns = rows.columns
     # A hash skips nulls, so it is also told where they are.
     identity = [*columns, *(F.isnull(column) for column in columns)]

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import PLANS, physical_plan
+from genelean.analysis.normalization import correct_arm_bias
+from genelean.operators import joins
+from genelean.sources.tables import load_all
+from tests.helpers import AS_IF_LARGE, PLANS, physical_plan, settings
 
 
 @pytest.fixture
@@ -44,3 +48,34 @@ def test_small_lookups_leave_the_long_table_in_place(plan_of, name):
 @pytest.mark.parametrize("name", ["gene_search_batch", "top_models_per_gene", "gene_codependency"])
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(name))
+
+
+def test_sampling_filters_in_the_scan_and_shuffles_nothing(spark, data_root):
+    plan = physical_plan(PLANS["sample_scores"](spark, str(data_root / "sf0.01")))
+    assert "TakeOrderedAndProject(limit=50000" in plan and shuffles(plan) == 0
+
+
+def test_the_drift_of_small_releases_shuffles_the_cells_once(plan_of):
+    exchanges = re.findall(r"\bExchange \w+\((\w+)", plan_of("release_score_drift"))
+    assert [key for key in exchanges if key != "file_id"] == ["release"]
+
+
+def test_hot_keys_are_found_without_shuffling_rows(spark):
+    plan = physical_plan(joins._hot_keys(spark.range(100), F.col("id"), "_fact"))
+    assert re.findall(r"\bExchange (\w+)", plan) == ["SinglePartition"]
+    assert "partial_approx_top_k" in plan
+
+
+@pytest.mark.parametrize("limits, scans", [({}, 2), (AS_IF_LARGE, 3)])
+def test_the_arm_correction_scans_the_long_table_few_times(spark, odd_dir, limits, scans):
+    effects, annotations = load_all(spark, odd_dir, "gene_effects", "gene_annotations")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    with settings(spark, limits):
+        correct_arm_bias(effects.mapInArrow(count_rows, effects.schema), annotations).collect()
+    assert rows_read.value == scans * effects.count()
