@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from genelean.operators.joins import Lookup
+from genelean.operators import clustering
 from genelean.operators.ranking import last_per_group
 from genelean.sources.stored import Warehouse
 from genelean.workspace import local_table
@@ -52,11 +53,16 @@ class StreamJob(ABC):
 
 
 class BatchTable:
-    """A stored table of a job. Each version names its batch, so a replayed write is skipped."""
+    """A stored table of a job. Each version names its batch, so a replayed write is skipped.
 
-    def __init__(self, job: StreamJob, name: str, schema: str):
-        self._stored = job.warehouse.table(f"{job.name}/{name}")
+    A table that is ``clustered_by`` some key columns can be read by key at little cost.
+    """
+
+    def __init__(self, job: StreamJob, name: str, schema: str, clustered_by: Sequence[str] = ()):
+        table = job.warehouse.table(f"{job.name}/{name}")
+        self._stored = replace(table, options=clustering.WRITE_OPTIONS) if clustered_by else table
         self._empty = local_table(job.warehouse.spark, schema)
+        self._clustered_by = clustered_by
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch has been written."""
@@ -65,21 +71,32 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows now, or as they were before a batch, which is the same in a replay."""
-        for number in reversed(self._stored.version_numbers()):
-            if before is None or self._stored.version(number).tags["batch_id"] < before:
-                return self._stored.read(number)
-        return self._empty
+        return self._scan(before).select(*self._empty.columns)
+
+    def rows_of(self, keys: clustering.KeySet, before: int | None = None) -> DataFrame:
+        """The rows of some keys in a clustered table. Only the pages that can hold them are read."""
+        return keys.pick(self._scan(before)).select(*self._empty.columns)
 
     def overwrite(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows, once per batch."""
         if not self.has(batch_id):
-            self._stored.overwrite(rows.select(*self._empty.columns), batch_id=batch_id)
+            self._stored.overwrite(self._laid_out(rows), batch_id=batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows, once per batch."""
         if not self.has(batch_id):
-            self._stored.append(rows.select(*self._empty.columns), batch_id=batch_id)
-            self._stored.compact(self._merged)
+            self._stored.append(self._laid_out(rows), batch_id=batch_id)
+            self._stored.compact(lambda recent: self._laid_out(self._merged(recent)))
+
+    def _scan(self, before: int | None) -> DataFrame:
+        for number in reversed(self._stored.version_numbers()):
+            if before is None or self._stored.version(number).tags["batch_id"] < before:
+                return self._stored.read(number)
+        return self._laid_out(self._empty)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        own = rows.select(*self._empty.columns)
+        return clustering.clustered(own, self._clustered_by) if self._clustered_by else own
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -92,18 +109,24 @@ class UpsertTable(BatchTable):
     """
 
     def __init__(
-        self, job: StreamJob, name: str, schema: str, keys: Sequence[str], order: Sequence[str]
+        self,
+        job: StreamJob,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        clustered: bool = False,
     ):
-        super().__init__(job, name, schema)
+        super().__init__(job, name, schema, keys if clustered else ())
         self._keys, self._order = keys, order
 
     def current(self) -> DataFrame:
         """The row that counts for each key."""
         return self._merged(self.read())
 
-    def matching(self, keys: Lookup, before: int) -> DataFrame:
-        """The rows that counted for some keys before a batch. Other rows are not shuffled."""
-        return self._merged(keys.join(self.read(before), "left_semi"))
+    def matching(self, keys: clustering.KeySet, before: int) -> DataFrame:
+        """The rows of a clustered table that counted for some keys before a batch."""
+        return self._merged(self.rows_of(keys, before))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return last_per_group(rows, self._keys, self._order)

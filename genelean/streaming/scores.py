@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from genelean.analysis.basics import finite_scores, label_lookup
 from genelean.functions.scores import finite_or_null, is_essential
 from genelean.jobs.updates import HAS_KEY, UPDATE_ORDER, rejected_updates, winning_updates
+from genelean.operators.clustering import KeySet
 from genelean.operators.joins import Lookup, lookup
 from genelean.operators.ordered import with_previous
 from genelean.session import run_together
 from genelean.sources.schemas import EFFECT_COLUMNS, EFFECT_KEY, LABELS, TABLE_SCHEMAS
 from genelean.sources.stored import Warehouse
 from genelean.streaming.job import BatchTable, StreamJob, UpsertTable
-from genelean.workspace import checkpoint_measuring
+from genelean.workspace import checkpoint, checkpoint_measuring
 
 _UPDATES = TABLE_SCHEMAS["score_updates"]
 _EFFECTS = TABLE_SCHEMAS["gene_effects"]
@@ -68,24 +69,31 @@ class GeneMeans(StreamJob):
     A batch takes back what its keys contributed so far and adds what they contribute now. Scores of
     very different magnitude are summed apart, so a wild value that is later corrected leaves no
     rounding error in the mean.
+
+    The first run stores the long table clustered by key. After that a batch reads only the pages of
+    that copy, and of the earlier updates, that its own keys lie in.
     """
 
     name = "gene_means"
 
     def __init__(self, warehouse: Warehouse, effects: DataFrame):
         super().__init__(warehouse)
-        self.effects = effects
-        self.winners = UpsertTable(self, "winners", _UPDATES, EFFECT_KEY, UPDATE_ORDER)
+        self.base = BatchTable(self, "base", _EFFECTS, clustered_by=EFFECT_KEY)
+        self.winners = UpsertTable(self, "winners", _UPDATES, EFFECT_KEY, UPDATE_ORDER, clustered=True)
         schema = "gene_symbol string, magnitude int, scores bigint, essential bigint, total double"
         self.totals = BatchTable(self, "totals", schema)
-        self.totals.overwrite(self._added(self._share(effects, 1)), batch_id=-1)
+        run_together(
+            warehouse.spark,
+            lambda: self.base.overwrite(finite_scores(effects).where(HAS_KEY), batch_id=-1),
+            lambda: self.totals.overwrite(self._added(self._share(effects, 1)), batch_id=-1),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         offered = Lookup(winning_updates(batch), EFFECT_KEY)
-        earlier = self.winners.matching(offered, before=batch_id)
-        keys = offered.table.select(*EFFECT_KEY)
-        first_touched = keys.join(earlier, keys.columns, "left_anti")
-        replaced_rows = lookup(self.effects, first_touched, EFFECT_KEY, "left_semi")
+        keys = KeySet(offered)
+        earlier = checkpoint(self.winners.matching(keys, before=batch_id))
+        touched_before = earlier.select(*EFFECT_KEY)
+        replaced_rows = lookup(self.base.rows_of(keys), touched_before, EFFECT_KEY, "left_anti")
         now = winning_updates(offered.table.unionByName(earlier))
         totals = (
             self.totals.read(before=batch_id)
@@ -200,15 +208,18 @@ class EssentialChanges(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         measurement = f"update_id bigint, {_EFFECTS}"
-        self.history = BatchTable(self, "history", f"{measurement}, measured_at timestamp")
+        timed = f"{measurement}, measured_at timestamp"
+        self.history = BatchTable(self, "history", timed, clustered_by=EFFECT_KEY)
         alert = f"{measurement}, previous_score double, stands boolean, batch_id bigint"
         self.alerts = UpsertTable(self, "alerts", alert, ["update_id"], ["batch_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.history.read(before=batch_id)
-        measurements = finite_scores(batch).where(f"NOT withdrawn AND {HAS_KEY}")
-        fresh = _first_deliveries(measurements.select(*history.columns), history)
-        earlier = lookup(history, fresh.select(*EFFECT_KEY).distinct(), EFFECT_KEY, "left_semi")
+        usable = finite_scores(batch).where(f"NOT withdrawn AND {HAS_KEY}")
+        offered = checkpoint(usable.select("update_id", *EFFECT_COLUMNS, "measured_at").distinct())
+        keys = KeySet(Lookup(offered.select(*EFFECT_KEY).distinct(), EFFECT_KEY))
+        earlier = checkpoint(self.history.rows_of(keys, before=batch_id))
+        # A redelivered update has the key of its first delivery, so it is among the earlier rows.
+        fresh = checkpoint(offered.join(earlier, "update_id", "left_anti"))
         timeline = fresh.selectExpr("*", "true AS fresh").union(earlier.selectExpr("*", "false"))
         judged = (
             with_previous(timeline, EFFECT_KEY, UPDATE_ORDER, ["dependency_score", "fresh"])

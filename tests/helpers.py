@@ -137,6 +137,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query without shuffles or joins, and return how many rows its file scan read."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _signature(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

@@ -7,10 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from genelean.operators.clustering import KeySet, clustered
+from genelean.operators.joins import Lookup
 from genelean.sources import filesystem, stored
+from genelean.sources.schemas import EFFECT_KEY
 from genelean.sources.tables import load_stream
 from genelean.streaming.scores import DailyQuality, EssentialChanges, GeneMeans, LatestScores
-from tests.helpers import PLAN_SQL, PLANS, arrow_table, assert_matches_sql, settings, tuples
+from tests.helpers import (
+    PLAN_SQL,
+    PLANS,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_scanned,
+    settings,
+    tuples,
+)
 from tests.odd_tables import at
 
 # Each plan's feed, and the table whose write is made to fail in the middle of a batch.
@@ -98,6 +110,38 @@ def test_a_corrected_wild_score_leaves_no_trace_in_the_mean(frame, warehouse):
     assert tuples(means.result()) == [("G", 2, 1, -0.5)]
 
 
+def test_a_small_batch_reads_a_small_share_of_the_base_table_and_history(spark, frame, warehouse):
+    measurements = spark.range(400_000).selectExpr(
+        "id AS update_id",
+        "if(id % 3 = 0, 'hot', string(id div 100)) AS model_id",
+        "string(id) AS gene_symbol",
+        "'1' AS entrez_id",
+        "0D AS dependency_score",
+        "false AS withdrawn",
+        "timestamp_seconds(0) AS measured_at",
+    )
+    means, changes = GeneMeans(warehouse, measurements), EssentialChanges(warehouse)
+    changes.process(measurements, 0)
+    keys = [row[1:4] for row in measurements.where("id % 20000 = 7").collect()]
+    batch = frame("score_updates", [(-n, *key, -2.0, False, at(1), at(1)) for n, key in enumerate(keys, 1)])
+
+    touched = KeySet(Lookup(batch, EFFECT_KEY))
+    for table in ("gene_means/base", "essential_changes/history"):
+        assert rows_scanned(touched.near(warehouse.table(table).read())) < 0.05 * 400_000
+    means.process(batch, 0)
+    changes.process(batch, 1)
+    assert means.result().where("score_count = 1 AND avg_score = -2").count() == 20
+    assert changes.result().count() == 20
+
+
+def test_more_keys_than_ranges_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr("genelean.operators.clustering._MAX_SLOTS", 500)
+    rows = spark.range(5000).selectExpr("id div 5 AS model", "id AS gene")
+    for wanted in ("gene % 11 = 0", "gene < 2000", "gene % 2 = 0"):
+        keys = KeySet(Lookup(rows.where(wanted), rows.columns))
+        assert_same_rows(keys.pick(clustered(rows, rows.columns)), rows.where(wanted))
+
+
 def test_a_running_job_follows_its_feed_by_utc_day(spark, warehouse, tmp_path):
     feed = tmp_path / "score_updates.parquet"
     feed.mkdir()
