@@ -18,27 +18,27 @@ from genelean.operators.discriminant import UNLABELLED, Discriminant
 from genelean.operators.imputation import predict_entries
 from genelean.operators.kmeans import kmeans
 from genelean.operators.neighbors import nearest_neighbors
-from genelean.operators.principal_axes import principal_axes, rough_axes, scatter_of
+from genelean.operators.principal_axes import FEATURE_TOLERANCE, principal_axes
 from genelean.workspace import checkpoint, checkpoint_measuring
 
 _MAX_LINEAGES = 10_000
-_MAX_LINEAGE_AXES = 64
 
 
 def cluster_models(effects: DataFrame, k: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the models into ``k`` clusters of similar profiles."""
-    return kmeans(ScoreMatrix.of(effects).profiles(), k, seed).withColumnRenamed("id", "model_id")
+    profiles = ScoreMatrix.of_common_genes(effects).profiles()
+    return kmeans(profiles, k, seed).withColumnRenamed("id", "model_id")
 
 
 def similar_models(effects: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """For every model, ``k`` others whose profiles have the highest cosine with its own."""
-    neighbors = nearest_neighbors(ScoreMatrix.of(effects).profiles(), k, seed)
+    neighbors = nearest_neighbors(ScoreMatrix.of_common_genes(effects).profiles(), k, seed)
     return neighbors.withColumnRenamed("id", "model_id")
 
 
 def model_principal_components(effects: DataFrame, components: int = 5) -> DataFrame:
     """Every model's coordinates on the main axes along which the profiles vary."""
-    profiles = ScoreMatrix.of(effects).profiles()
+    profiles = ScoreMatrix.of_common_genes(effects).profiles()
     directions, squares, total = principal_axes(profiles, components)
 
     def project(values, block):
@@ -54,10 +54,15 @@ def model_principal_components(effects: DataFrame, components: int = 5) -> DataF
     return profiles.map(project, schema)
 
 
-def impute_missing_scores(effects: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A prediction for every model and common gene, which fills the cell if it is missing."""
-    matrix = ScoreMatrix.of(effects)
-    entries = predict_entries(matrix.common_cells(), seed).selectExpr(
+def impute_missing_scores(
+    effects: DataFrame, seed: int = DEFAULT_SEED, factors: int = 32
+) -> DataFrame:
+    """A prediction for every model and common gene, which fills the cell if it is missing.
+
+    Up to ``factors`` shared patterns are fitted; one that is no stronger than noise gets no weight.
+    """
+    matrix = ScoreMatrix.of_common_genes(effects)
+    entries = predict_entries(matrix.common_cells(), seed, factors).selectExpr(
         "id", "posexplode(arrays_zip(observed, predicted)) AS (place, entry)"
     )
     return entries.join(matrix.common_genes(), "place").selectExpr(
@@ -69,11 +74,17 @@ def impute_missing_scores(effects: DataFrame, seed: int = DEFAULT_SEED) -> DataF
     )
 
 
-def predict_lineage(effects: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Every model's most likely lineage, by discriminant analysis on its principal components."""
-    profiles = ScoreMatrix.of(effects).profiles()
-    axis_count = int(np.clip(profiles.height // 4, 2, _MAX_LINEAGE_AXES))
-    directions = rough_axes(scatter_of(profiles), profiles.width, axis_count).directions
+def predict_lineage(
+    effects: DataFrame, metadata: DataFrame, axes: int = 64, models_per_axis: int = 4
+) -> DataFrame:
+    """Every model's most likely lineage, by discriminant analysis on its principal components.
+
+    It uses ``axes`` components. A covariance cannot be estimated from fewer models than that, so a
+    small table gets only one component for every ``models_per_axis`` models.
+    """
+    profiles = ScoreMatrix.of_common_genes(effects).profiles()
+    axis_count = min(max(profiles.height // models_per_axis, 2), axes)
+    directions = principal_axes(profiles, axis_count, FEATURE_TOLERANCE).directions
     models = checkpoint(
         profiles.map(
             lambda values, block: {"id": block["id"], "features": to_lists(values @ directions)},

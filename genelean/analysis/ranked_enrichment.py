@@ -33,10 +33,11 @@ from genelean.operators.blocks import (
 from genelean.operators.comparison import with_q_values
 from genelean.operators.joins import Lookup, lookup
 from genelean.session import group_rows, task_slots
+from genelean.workspace import checkpoint_measuring
 
 _MAX_LINEAGES = 10_000
-_MAX_MEMBERSHIPS = 10_000_000
-_MODELS_PERMUTED_TOGETHER = 10_000
+_MAX_MEMBERSHIPS = 4_000_000
+_MODELS_PER_SET = 10_000
 _SUMS_PER_TASK = 1 << 22
 _MIN_MODELS_PER_SIDE = 3
 
@@ -48,38 +49,60 @@ def ranked_pathway_enrichment(
     permutations: int = 199,
     min_genes: int = 5,
     seed: int = DEFAULT_SEED,
+    further_permutations: int = 800,
 ) -> DataFrame:
     """One row per lineage and pathway with at least ``min_genes`` ranked genes.
 
     A gene is ranked if three models inside and three outside the lineage have it. ``leading_genes``
     counts the pathway's genes up to the peak. ``normalized_score`` is the enrichment score over its
     mean under permutation, and ``p_value`` the share of labellings, the true one included, that
-    score at least as high. ``q_value`` is its Benjamini-Hochberg adjustment.
+    score at least as high. ``q_value`` is its Benjamini-Hochberg adjustment. A test that none of
+    the ``permutations`` reaches gets ``further_permutations``, so that its p-value can be smaller.
     """
     labelled = Lookup(lineages(metadata), "model_id")
     names = bounded_collect(labelled.table.select("lineage").distinct(), _MAX_LINEAGES, "lineages")
     names = names["lineage"].combine_chunks().sort()
-    matrix = ScoreMatrix.of(labelled.join(identified_scores(effects), "left_semi"), "entrez_id")
-    pathways = _Pathways.of(annotations, matrix.genes, min_genes)
+    scores = labelled.join(identified_scores(effects), "left_semi")
+    matrix = ScoreMatrix.of(scores, "entrez_id", min_scores=2 * _MIN_MODELS_PER_SIDE)
+    members = gene_pathways(annotations)
 
-    labels = _permuted_labels(matrix, labelled.table, names, permutations, seed)
-    sums = _lineage_sums(matrix, labels, len(names), permutations + 1)
-    scores = _enrichment_scores(sums, matrix, names, pathways)
+    def under_labellings(count: int, stream: int, of_members: DataFrame) -> DataFrame:
+        labels = _permuted_labels(matrix, labelled.table, names, count, [seed, stream])
+        sums = _lineage_sums(matrix, labels, len(names), count + 1)
+        pathways = _Pathways.of(of_members, matrix.genes, min_genes)
+        return _enrichment_scores(sums, matrix, names, pathways)
 
-    true = "max(if(labelling = 0, {}, NULL))".format
+    test, true = ["lineage", "pathway"], "max(if(labelling = 0, {}, NULL))".format
     by_chance = "avg(if(labelling > 0, score, NULL))"
-    tests = (
-        scores.selectExpr("*", f"{true('score')} OVER (PARTITION BY lineage, pathway) AS observed")
-        .where("observed IS NOT NULL")
-        .groupBy("lineage", "pathway")
+    reaching = "count_if(score >= enrichment_score - 1e-12D)"
+    observed = f"{true('score')} OVER (PARTITION BY lineage, pathway) AS enrichment_score"
+    tests, found = checkpoint_measuring(
+        under_labellings(permutations, 0, members)
+        .selectExpr("*", observed)
+        .where("enrichment_score IS NOT NULL")
+        .groupBy(*test)
         .agg(
             *(F.expr(true(n)).alias(n) for n in ("ranked_genes", "pathway_genes", "leading_genes")),
-            F.expr("max(observed) AS enrichment_score"),
-            F.expr(f"try_divide(max(observed), {by_chance}) AS normalized_score"),
-            F.expr("avg(int(score >= observed - 1e-12D)) AS p_value"),
-        )
+            F.expr("max(enrichment_score) AS enrichment_score"),
+            F.expr(f"try_divide(max(enrichment_score), {by_chance}) AS normalized_score"),
+            F.expr(f"{reaching} AS reached"),
+            F.expr("count(*) AS tried"),
+        ),
+        unreached=F.expr("count_if(reached = 1)"),
     )
-    return with_q_values(tests, ["lineage", "pathway"])
+    columns, p_value = tests.drop("reached", "tried").columns, "reached / tried"
+    if found["unreached"] and further_permutations:
+        unreached = tests.where("reached = 1").select(*test, "enrichment_score")
+        their_members = members.join(unreached, "pathway", "left_semi")
+        further = (
+            lookup(under_labellings(further_permutations, 1, their_members), unreached, test, "inner")
+            .where("labelling > 0")
+            .groupBy(*test)
+            .agg(F.expr(f"{reaching} AS reached_later"), F.expr("count(*) AS tried_later"))
+        )
+        tests = tests.join(further, test, "left")
+        p_value = "(reached + zeroifnull(reached_later)) / (tried + zeroifnull(tried_later))"
+    return with_q_values(tests.selectExpr(*columns, f"{p_value} AS p_value"), test)
 
 
 @dataclass(frozen=True)
@@ -93,9 +116,10 @@ class _Pathways:
     min_genes: int
 
     @classmethod
-    def of(cls, annotations: DataFrame, genes: pa.Array, min_genes: int) -> _Pathways:
-        members = bounded_collect(gene_pathways(annotations), _MAX_MEMBERSHIPS, "pathway members")
-        members = members.filter(pc.is_in(members["entrez_id"], genes))
+    def of(cls, memberships: DataFrame, genes: pa.Array, min_genes: int) -> _Pathways:
+        ranked = memberships.sparkSession.createDataFrame(pa.table({"entrez_id": genes}))
+        of_ranked = memberships.join(F.broadcast(ranked), "entrez_id", "left_semi")
+        members = bounded_collect(of_ranked, _MAX_MEMBERSHIPS, "pathway members")
         names = pc.unique(members["pathway"])
         pathway_nos = pc.index_in(members["pathway"], names).to_numpy().astype(np.int64)
         gene_nos = pc.index_in(members["entrez_id"], genes).to_numpy()
@@ -130,27 +154,49 @@ class _Pathways:
 
 
 def _permuted_labels(
-    matrix: ScoreMatrix, labelled: DataFrame, names: pa.Array, permutations: int, seed: int
+    matrix: ScoreMatrix, labelled: DataFrame, names: pa.Array, permutations: int, seeds: list[int]
 ) -> DataFrame:
     """Each model's lineage number under every labelling; labelling 0 is the true one.
 
-    Labels are permuted within large random sets of models, which is as valid as permuting them all.
+    Every labelling is a uniform permutation over all models, at any size: the labels are first
+    dealt out to sets of models, without replacement, and then shuffled within each set.
     """
+    sets = matrix.model_count // _MODELS_PER_SET + 1
+    models = matrix.rows.join(labelled, F.expr("id = model_id")).selectExpr(
+        "id", "lineage", f"pmod(xxhash64(id), {sets}) AS set_no"
+    )
+    counts = models.groupingSets([["lineage"], ["set_no"]], "lineage", "set_no").count()
+    totals, set_sizes = np.zeros(len(names), np.int64), np.zeros(sets, np.int64)
+    for row in bounded_collect(counts, len(names) + sets, "lineages and sets").to_pylist():
+        if row["lineage"] is None:
+            set_sizes[row["set_no"]] = row["count"]
+        else:
+            totals[names.index(row["lineage"]).as_py()] = row["count"]
 
     def permute(key, batches):
-        models = pa.concat_batches(list(batches)).sort_by("id")
-        true = pc.index_in(models["lineage"], names).to_numpy().astype(np.int16)
-        labels = np.tile(true[:, None], permutations + 1)
-        labels[:, 1:] = np.random.default_rng([seed, *key]).permuted(labels[:, 1:], axis=0)
-        yield {"id": models["id"], "labels": to_lists(labels)}
+        own = pa.concat_batches(list(batches)).sort_by("id")
+        columns = [pc.index_in(own["lineage"], names).to_numpy()]
+        for labelling in range(permutations):
+            dealt = _dealt_labels(totals, set_sizes, key[0], [*seeds, labelling])
+            random = np.random.default_rng([*seeds, labelling, *key])
+            columns.append(random.permutation(np.arange(len(names)).repeat(dealt)))
+        yield {"id": own["id"], "labels": to_lists(np.stack(columns, axis=1).astype(np.int16))}
 
-    sets = matrix.model_count // _MODELS_PERMUTED_TOGETHER + 1
-    models = matrix.rows.join(labelled, F.expr("id = model_id")).selectExpr(
-        "id", "lineage", f"pmod(xxhash64({seed}, id), {sets}) AS set_no"
-    )
     return map_groups(models, ["set_no"], permute, "id string, labels array<smallint>")
 
 
+def _dealt_labels(
+    totals: np.ndarray, set_sizes: np.ndarray, set_no: int, seeds: list[int]
+) -> np.ndarray:
+    """How many of each label one set gets. The sets are halved alike in every task."""
+    low, high = 0, len(set_sizes)
+    while high - low > 1:
+        middle, random = (low + high) // 2, np.random.default_rng([*seeds, low, high])
+        lower = random.multivariate_hypergeometric(totals, set_sizes[low:middle].sum())
+        totals, low, high = (lower, low, middle) if set_no < middle else (totals - lower, middle, high)
+    return totals
+
+
 def _lineage_sums(
     matrix: ScoreMatrix, labels: DataFrame, lineage_count: int, labellings: int
 ) -> DataFrame:

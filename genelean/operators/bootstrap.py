@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from genelean.operators.joins import Lookup
 from genelean.session import group_rows, task_slots
 
 _DRAWS_AT_ONCE = 1 << 16
+# The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood 2014).
+_INCREMENT, _MULTIPLIERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def bootstrap_means(
@@ -18,10 +22,11 @@ def bootstrap_means(
 ) -> DataFrame:
     """``key``, ``count``, ``mean``, ``low`` and ``high``: the 95% percentile interval per group.
 
-    A large group is dealt at random into shards, each shard is resampled on its own, and the sums
-    are added. ``key`` is a string column, and the rows must differ from each other.
+    In each resample every row counts a Poisson number of times, fixed by a hash of the row (Hanley
+    and MacGibbon 2006). So a large group can be summed in any shards and gets the same interval.
+    ``key`` is a string column, and the rows must differ in other columns than ``value``.
     """
-    spark = rows.sparkSession
+    spark, identity = rows.sparkSession, rows.drop(value).columns
     groups = Lookup(
         rows.groupBy(key)
         .agg(
@@ -37,22 +42,26 @@ def bootstrap_means(
     )
     shards = (
         groups.join(rows, "inner")
-        .select(key, value, F.pmod(F.xxhash64(*rows.columns), "shards").alias("shard"))
+        .select(key, "shards", value, F.xxhash64(F.lit(seed), *identity).alias("stream"))
+        .withColumn("shard", F.pmod("stream", "shards"))
         .repartition(task_slots(spark), key, "shard")
         .groupBy(key, "shard")
-        .agg(F.collect_list(value).alias("values"))
-        .withColumn("stream", F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, "shard"), 1))
+        # Neither column has nulls, so the two lists of one aggregation stay aligned.
+        .agg(F.collect_list(value).alias("values"), F.collect_list("stream").alias("streams"))
     )
 
     def resample(block):
+        poisson = _poisson_table()
         sums = [
-            _resampled_sums(np.sort(values.values), resamples, np.random.default_rng(stream))
-            for values, stream in zip(block["values"], block["stream"].to_pylist())
+            _weighted_sums(values.values.to_numpy(), streams.values.to_numpy(), resamples, poisson)
+            for values, streams in zip(block["values"], block["streams"])
         ]
         yield {key: block[key], "shard": block["shard"], "vector": to_lists(np.array(sums))}
 
     def bound(position: int) -> str:
-        return f"least(greatest(sort_array(vector)[{position}] / count, smallest), largest)"
+        halves = f"slice(vector, 1, {resamples}), slice(vector, {resamples + 1}, {resamples})"
+        means = f"zip_with({halves}, (total, weight) -> coalesce(try_divide(total, weight), mean))"
+        return f"least(greatest(sort_array({means})[{position}], smallest), largest)"
 
     parts = map_blocks(shards, resample, f"{key} string, shard bigint, vector array<double>")
     most_shards = groups.measured["most_shards"] or 1
@@ -62,10 +71,22 @@ def bootstrap_means(
     )
 
 
-def _resampled_sums(values: np.ndarray, resamples: int, random: np.random.Generator) -> np.ndarray:
-    count = len(values)
-    step = max(1, _DRAWS_AT_ONCE // count)
-    batches = (min(step, resamples - done) for done in range(0, resamples, step))
-    return np.concatenate(
-        [values.take(random.integers(count, size=(size, count))).sum(axis=1) for size in batches]
-    )
+def _poisson_table() -> np.ndarray:
+    """For every 16-bit random number, a draw from the Poisson distribution with mean 1."""
+    shares = np.cumsum([1 / math.e / math.factorial(count) for count in range(12)])
+    return np.searchsorted(shares, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+
+
+def _weighted_sums(
+    values: np.ndarray, streams: np.ndarray, resamples: int, poisson: np.ndarray
+) -> np.ndarray:
+    """Each resample's weighted sum, followed by each one's sum of weights."""
+    steps = np.arange(math.ceil(resamples / 4), dtype=np.uint64) * np.uint64(_INCREMENT)
+    totals, rows = np.zeros((2, resamples)), max(1, _DRAWS_AT_ONCE // resamples)
+    for start in range(0, len(values), rows):
+        bits = streams[start : start + rows, None].view(np.uint64) + steps
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            bits = (bits ^ bits >> shift) * np.uint64(multiplier)
+        weights = poisson[(bits ^ bits >> 31).view(np.uint16)[:, :resamples]]
+        totals += values[start : start + rows] @ weights, weights.sum(axis=0)
+    return totals.ravel()

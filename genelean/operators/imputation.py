@@ -15,21 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genelean.operators.blocks import RowMatrix, to_lists
-from genelean.operators.principal_axes import rough_axes
+from genelean.operators.principal_axes import FEATURE_TOLERANCE, Axes, axes_of_views
 from genelean.operators.sampling import uniform
 
 _FOLDS = 8
-_MAX_FACTORS = 32
 
 
-def predict_entries(matrix: RowMatrix, seed: int) -> DataFrame:
+def predict_entries(matrix: RowMatrix, seed: int, factors: int = 32) -> DataFrame:
     """``id`` with arrays ``observed`` and ``predicted``. ``matrix`` has NaN for missing entries."""
     fold = F.floor(uniform(seed, "id") * _FOLDS)
     matrix = replace(matrix, rows=matrix.rows.withColumn("fold", fold))
     means, loadings = np.zeros((_FOLDS, 0)), np.zeros((_FOLDS, 0, 0))
     if matrix.height and matrix.width:
         means, heights = _training_means(matrix)
-        loadings = _loadings(matrix, means, heights)
+
+        def training_rows(values, block, fold):
+            return np.nan_to_num(values[_trains(block)[fold]] - means[fold])
+
+        axes = axes_of_views(matrix, training_rows, _FOLDS, factors, FEATURE_TOLERANCE)
+        loadings = [_loadings(own, height) for own, height in zip(axes, heights)]
 
     def predict(values, block):
         predicted = [
@@ -59,27 +63,24 @@ def _training_means(matrix: RowMatrix) -> tuple[np.ndarray, np.ndarray]:
     return sums / np.maximum(counts, 1), np.maximum(heights, 1)
 
 
-def _loadings(matrix: RowMatrix, means: np.ndarray, heights: np.ndarray) -> np.ndarray:
-    """For every fold, the factor loadings in units of the noise's standard deviation."""
-
-    def scatter_times(basis):
-        bases = np.broadcast_to(basis, (_FOLDS, *basis.shape[-2:]))
+def _loadings(axes: Axes, height: float) -> np.ndarray:
+    """One fold's factor loadings, in units of the noise's standard deviation.
 
-        def totals(values, block):
-            folds = zip(_trains(block), means)
-            views = [np.nan_to_num(values[rows] - mean) for rows, mean in folds]
-            images = [view.T @ (view @ own) for view, own in zip(views, bases)]
-            return np.array(images), np.array([(view**2).sum() for view in views])
+    An axis counts as a factor while it stands above the largest that noise of the remaining
+    variance would produce (Marchenko and Pastur 1967).
+    """
+    directions, squares, total = axes
+    width, count = len(directions), 0
+    edge = (1 + np.sqrt(width / height)) ** 2
 
-        return matrix.sum(totals)
+    def noise(factors: int) -> float:
+        return max((total - squares[:factors].sum()) / max(width - factors, 1), 1e-9 * total)
 
-    width = matrix.width
-    factors = max(1, min(_MAX_FACTORS, width // 3, matrix.height // 8))
-    directions, squares, total = rough_axes(scatter_times, width, factors)
-    noise = np.maximum((total - squares.sum(axis=1)) / max(width - factors, 1), 1e-9 * total)
+    while count < len(squares) and squares[count] > edge * noise(count + 1):
+        count += 1
     # Sample eigenvalues overstate the signal, the more so the fewer rows there are per column.
-    strength = squares / np.maximum(noise, 1e-300)[:, None] - (1 + width / heights)[:, None]
-    return directions * np.sqrt(np.maximum(strength, 0))[:, None, :]
+    strength = squares[:count] / max(noise(count), 1e-300) - (1 + width / height)
+    return directions[:, :count] * np.sqrt(strength)
 
 
 def _predict_row(row: np.ndarray, loadings: np.ndarray) -> np.ndarray:

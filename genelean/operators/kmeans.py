@@ -1,23 +1,26 @@
 """K-means whose result depends on the seed and the rows, but not on how they are partitioned.
 
-A single run often ends in a poor local optimum, and every pass over a large table is costly. So
-several runs start side by side on small random subsets, one pass picks the start that fits all
-rows best, and only that one is refined on all rows (after Bradley and Fayyad 1998).
+Seeding follows k-means|| (Bahmani et al. 2012): a few passes over all rows draw candidates, each
+with a chance that grows with its distance from those drawn before. The candidates stand for the rows
+nearest to them. A single run often ends in a poor local optimum, so they are clustered several
+times; one pass picks the start that fits all rows best, and Lloyd's iteration refines that.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genelean.operators.blocks import RowMatrix, map_groups, to_lists
+from genelean.operators.blocks import RowMatrix, to_lists
 from genelean.operators.sampling import uniform
 
 _STARTS = 16
-_ROWS_PER_START = 2000
-_VALUES_PER_START = 2_000_000
-_MAX_PASSES = 100
+_SEEDING_PASSES = 4
+_CANDIDATES_PER_CLUSTER = 10
+_MAX_PASSES = 300
 _SETTLED_SHARE = 0.99
 
 
@@ -54,9 +57,9 @@ def _fit(matrix: RowMatrix, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         following = _topped_up(matrix, means, k)
         sums, sizes, settled = _reassign(matrix, centres, following)
         if len(following) == len(centres) and settled >= _SETTLED_SHARE * matrix.height:
-            break
+            return centres, means
         centres, means = _occupied(following, sums, sizes)
-    return centres, means
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _reassign(matrix: RowMatrix, old: np.ndarray, new: np.ndarray):
@@ -71,38 +74,52 @@ def _occupied(centres: np.ndarray, sums: np.ndarray, sizes: np.ndarray):
 
 
 def _starts(matrix: RowMatrix, k: int, seed: int) -> list[np.ndarray]:
-    read = matrix.read
-
-    def cluster_subset(key, batches):
-        blocks = [(batch["draw"].to_numpy(), read(batch)) for batch in batches]
-        draws, values = (np.concatenate(parts) for parts in zip(*blocks))
-        centres = _local_kmeans(values[np.argsort(draws)], k, np.random.default_rng([seed, *key]))
-        yield {"start": key, "centres": [centres.tolist()]}
-
-    affordable = max(16 * k, _VALUES_PER_START // max(matrix.width, 1))
-    subsets = (
-        matrix.rows.withColumn("start", F.explode(F.lit(list(range(_STARTS)))))
-        .withColumn("draw", uniform(seed, "start", "id"))
-        .where(F.col("draw") < min(_ROWS_PER_START, affordable) / matrix.height)
-    )
-    schema = "start int, centres array<array<double>>"
-    found = map_groups(subsets, ["start"], cluster_subset, schema)
-    return [np.array(row.centres) for row in sorted(found.collect())]
+    candidates = np.zeros((0, matrix.width))
+    for turn in range(_SEEDING_PASSES):
+        drawing = replace(matrix, rows=matrix.rows.withColumn("draw", uniform(seed, F.lit(turn), "id")))
+        candidates = np.vstack([candidates, _draw(drawing, candidates, _CANDIDATES_PER_CLUSTER * k)])
+    sums, sizes = matrix.sum(lambda values, _: cluster_totals(values, candidates))
+    _, points = _occupied(candidates, sums, sizes)
+    random = np.random.default_rng(seed)
+    return [_weighted_kmeans(points, sizes[sizes > 0], k, random) for _ in range(_STARTS)]
+
 
+def _draw(matrix: RowMatrix, drawn: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` rows, drawn in proportion to their squared distance from those ``drawn``.
+
+    Each row waits an exponential time at that rate, and the first to arrive are taken.
+    """
 
-def _local_kmeans(values: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """K-means++ seeding (Arthur and Vassilvitskii 2007), then Lloyd's iteration."""
-    chosen = [random.integers(len(values))]
-    gaps = ((values - values[chosen[0]]) ** 2).sum(axis=1)
+    def first_in_block(values, block):
+        gaps = np.ones(len(values))
+        if len(drawn):
+            gaps = ((values - drawn[nearest(values, drawn)]) ** 2).sum(axis=1)
+        waits = -np.log(block["draw"].to_numpy()[gaps > 0]) / gaps[gaps > 0]
+        first = np.argsort(waits)[:count]
+        return {"wait": waits[first], "row": to_lists(values[gaps > 0][first])}
+
+    arrivals = matrix.map(first_in_block, "wait double, row array<double>")
+    rows = arrivals.orderBy("wait").limit(count).toArrow()["row"].combine_chunks()
+    return rows.flatten().to_numpy().reshape(len(rows), matrix.width)
+
+
+def _weighted_kmeans(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """K-means++ seeding (Arthur and Vassilvitskii 2007), then Lloyd's iteration while it gains."""
+    chosen, gaps = [], np.full(len(points), np.inf)
     while len(chosen) < k and gaps.any():
-        chosen.append(random.choice(len(values), p=gaps / gaps.sum()))
-        gaps = np.minimum(gaps, ((values - values[chosen[-1]]) ** 2).sum(axis=1))
-    means = values[chosen]
-    for _ in range(_MAX_PASSES):
-        centres, means = _occupied(means, *cluster_totals(values, means))
-        if np.array_equal(centres, means):
-            break
-    return means
+        pull = weights * gaps if chosen else weights
+        chosen.append(random.choice(len(points), p=pull / pull.sum()))
+        gaps = np.minimum(gaps, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+    means, cost = points[chosen], np.inf
+    while True:
+        cluster, before = nearest(points, means), cost
+        cost = weights @ ((points - means[cluster]) ** 2).sum(axis=1)
+        if not cost < before:
+            return means
+        shares = (np.arange(len(means))[:, None] == cluster) * weights
+        _, means = _occupied(means, shares @ points, shares.sum(axis=1))
 
 
 def _best_start(matrix: RowMatrix, starts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,58 +1,72 @@
-"""Approximate nearest neighbours by cosine similarity, through an inverted-file index.
+"""Approximate nearest neighbours by cosine similarity, with about the same work per row at any size.
 
-Rows are grouped around anchors, and each row is compared only with the groups of its nearest few
-anchors (Jegou, Douze and Schmid 2011). How many are needed depends on the data, so it is measured:
-a few trial rows are searched exactly first. Identical rows are searched once, and a crowded group
-is cut into pieces, so every task stays small. The reported similarities are exact.
+Rows are searched by a short sketch, their projection on the main axes. Random hyperplanes first put
+them in small groups, which gives every row a rough list of neighbours. The lists then improve by
+nearest-neighbour descent (Dong, Charikar and Li 2011): the rows that list a row, or that it lists,
+are compared with one another. A few trial rows are searched exactly, and the descent goes on until
+their lists are good enough. Full vectors meet only for the exact cosines of the final short lists.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genelean.operators.blocks import RowMatrix, best_per_row, map_groups, to_lists, to_matrix
-from genelean.operators.joins import lookup
-from genelean.operators.kmeans import cluster_totals
+from genelean.operators.blocks import RowMatrix, best_per_row, map_blocks, to_lists, to_matrix
+from genelean.operators.joins import Lookup, lookup
+from genelean.operators.principal_axes import principal_axes
 from genelean.operators.ranking import top_per_group
 from genelean.operators.sampling import uniform
-from genelean.workspace import checkpoint_measuring, local_table
+from genelean.session import task_slots
+from genelean.workspace import checkpoint, checkpoint_measuring, local_table
 
-_ROWS_PER_ANCHOR = 512
-_MAX_ANCHORS = 16_384
-_ANCHOR_BYTES = 64 << 20
-_ANCHOR_PASSES = 2
+PIECE_ROWS = 512
+
+_HASH_TABLES = 6
+_LIST_LENGTH = 16
+_OFFERS_PER_HUB = 3
 _TRIAL_ROWS = 256
-PIECE_ROWS = 2048
+_FIRST_AXES = 64
+_AXES_TOLERANCE = 0.1
+# The axes that a sketch leaves out may hold this share of the variance of all cosines.
+_SKETCH_LOSS = 0.02
+_LEAST_GAIN = 0.02
+_MAX_STEPS = 40
 _MOST_SIMILAR_FIRST = ("-similarity", "neighbor_id")
 
+_log = logging.getLogger(__name__)
+
 
-def nearest_neighbors(matrix: RowMatrix, k: int, seed: int, recall: float = 0.92) -> DataFrame:
+def nearest_neighbors(matrix: RowMatrix, k: int, seed: int, recall: float = 0.9) -> DataFrame:
     """``id``, ``rank_no``, ``neighbor_id`` and ``similarity``; all-zero rows are left out.
 
     About ``recall`` of the true ``k`` best are found. Every row gets ``k`` neighbours, or all the
-    other rows if there are fewer.
+    other rows if there are fewer. Identical rows are searched once.
     """
     order = [F.expr(column) for column in _MOST_SIMILAR_FIRST]
     units = matrix.map(_unit_vectors, "id string, digest binary, vector array<double>")
     # Of identical rows only the first k + 1 can be anyone's neighbours, as ties go by id.
-    distinct = top_per_group(units, ["digest"], ["id"], k + 1)
-    members, found = checkpoint_measuring(
-        distinct.selectExpr("id", "digest", "vector", "rank_no = 1 AS searches"), rows=F.count("*")
+    nodes, found = checkpoint_measuring(
+        top_per_group(units, ["digest"], ["id"], k + 1)
+        .groupBy("digest")
+        .agg(F.collect_list("id").alias("ids"), F.first("vector").alias("vector"))
+        .withColumn("node", F.xxhash64("digest")),
+        rows=F.count("*"),
     )
-    schema = "id string, rank_no int, neighbor_id string, similarity double"
-    if found["rows"] < 2:
-        return local_table(members.sparkSession, schema)
+    if not found["rows"]:
+        schema = "id string, rank_no int, neighbor_id string, similarity double"
+        return local_table(nodes.sparkSession, schema)
 
-    index = RowMatrix(
-        members, lambda block: to_matrix(block["vector"]), found["rows"], matrix.width
-    )
-    best = top_per_group(_search(index, k + 1, seed, recall), ["digest"], order, k + 1)
+    index = RowMatrix(nodes, lambda block: to_matrix(block["vector"]), found["rows"], matrix.width)
+    exact = _exact_cosines(nodes, _short_lists(index, k, seed, recall))
+    best = top_per_group(exact, ["digest"], order, k + 1)
     candidates = lookup(units.select("id", "digest"), best.drop("rank_no"), "digest", "inner")
     ranked = top_per_group(candidates.where("id != neighbor_id"), ["id"], order, k)
     return ranked.select("id", "rank_no", "neighbor_id", "similarity")
@@ -61,112 +75,136 @@ def nearest_neighbors(matrix: RowMatrix, k: int, seed: int, recall: float = 0.92
 def _unit_vectors(values: np.ndarray, block: pa.RecordBatch):
     kept = values.any(axis=1)
     digests = [hashlib.blake2b(row.tobytes(), digest_size=16).digest() for row in values[kept]]
-    vectors = to_lists(_normalised(values[kept]))
+    lengths = np.maximum(np.linalg.norm(values[kept], axis=1, keepdims=True), 1e-300)
+    vectors = to_lists(values[kept] / lengths)
     return {"id": block["id"].filter(kept), "digest": digests, "vector": vectors}
 
 
-def _normalised(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
-
-
-def _search(index: RowMatrix, k: int, seed: int, recall: float) -> DataFrame:
-    """Candidate neighbours of every distinct row, itself included."""
-    wanted = max(math.ceil(index.height / _ROWS_PER_ANCHOR), min(16, index.height // 16))
-    anchor_count = min(wanted, _MAX_ANCHORS, max(1, _ANCHOR_BYTES // (8 * index.width)))
-    drawn = _draw(index, anchor_count + _TRIAL_ROWS, seed)
-    anchors = _place_anchors(index, drawn[:anchor_count], k)
-    probes = _probes_needed(index, anchors, drawn[-_TRIAL_ROWS:], k, recall)
-
-    def compare(_, batches):
-        piece = pa.concat_batches(list(batches))
-        seekers = piece.filter(piece["seeks"])
-        members = piece.filter(~np.asarray(piece["seeks"])).sort_by("id")
-        if seekers.num_rows and members.num_rows:
-            cosines = to_matrix(seekers["vector"]) @ to_matrix(members["vector"]).T
-            # Identical members must tie, whatever order the products were added in.
-            cosines.round(12, out=cosines)
-            seeker, member = best_per_row(cosines, k)
-            yield {
-                "digest": seekers["digest"].take(seeker),
-                "neighbor_id": members["id"].take(member),
-                "similarity": cosines[seeker, member],
-            }
-
-    pieces = _route(index, anchors, probes)
-    schema = "digest binary, neighbor_id string, similarity double"
-    return map_groups(pieces, ["anchor", "member_piece", "seeker_piece"], compare, schema)
-
-
-def _draw(index: RowMatrix, count: int, seed: int) -> np.ndarray:
-    draw = uniform(seed, "id")
-    likely = index.rows.where(draw < 2 * count / index.height).orderBy(draw).limit(count)
-    return to_matrix(likely.select("vector").toArrow()["vector"].combine_chunks())
-
-
-def _place_anchors(index: RowMatrix, anchors: np.ndarray, least_members: int) -> np.ndarray:
-    """Spherical k-means steps. Anchors with too few members to fill a result are given up."""
-
-    def totals(anchors):
-        return index.sum(lambda values, _: cluster_totals(values, anchors))
-
-    sums, sizes = totals(anchors)
-    for _ in range(_ANCHOR_PASSES):
-        anchors = np.where(sums.any(axis=1, keepdims=True), _normalised(sums), anchors)
-        sums, sizes = totals(anchors)
-    return anchors[sizes >= min(least_members, sizes.max())]
-
-
-def _anchor_order(values: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    return np.argsort(-(values @ anchors.T), axis=1, kind="stable")
-
-
-def _probes_needed(
-    index: RowMatrix, anchors: np.ndarray, trials: np.ndarray, k: int, recall: float
-) -> int:
-    """How many anchors the trial rows must visit to meet ``recall`` of their true neighbours."""
-    visit_no = np.argsort(_anchor_order(trials, anchors), axis=1).astype(np.int32) + 1
-
-    def best_in_block(values, _):
-        cosines = trials @ values.T
-        trial, row = best_per_row(cosines, k)
-        home = (values @ anchors.T).argmax(axis=1)[row]
-        return {"trial": trial, "cosine": cosines[trial, row], "visit_no": visit_no[trial, home]}
-
-    found = index.map(best_in_block, "trial int, cosine double, visit_no int")
-    true = top_per_group(found, ["trial"], [F.desc("cosine"), "visit_no"], k).where("rank_no > 1")
-    visits = [row.visit_no for row in true.select("visit_no").collect()]
-    return int(np.quantile(visits, recall, method="higher"))
-
-
-def _route(index: RowMatrix, anchors: np.ndarray, probes: int) -> DataFrame:
-    """Send each row to its own anchor as a member, and to its nearest anchors as a seeker."""
-
-    def visits(values, block):
-        closeness = values @ anchors.T
-        visited = best_per_row(closeness, probes)[1].reshape(len(values), -1).astype(np.int32)
-        own = {name: block[name] for name in block.column_names}
-        return {**own, "home": closeness.argmax(axis=1), "visited": to_lists(visited)}
-
-    schema = "id string, digest binary, vector array<double>, searches boolean"
-    stops = index.map(visits, f"{schema}, home int, visited array<int>").selectExpr(
-        "id",
-        "digest",
-        "vector",
-        "posexplode(concat(array(home), if(searches, visited, array()))) AS (stop_no, anchor)",
+def _short_lists(index: RowMatrix, k: int, seed: int, recall: float) -> DataFrame:
+    """``(node, neighbor)``: the heads of the lists, as deep as the trial rows show to be needed."""
+    sketches, truth = Lookup(_sketches(index), "node"), _true_neighbors(index, k, seed)
+    length = max(_LIST_LENGTH, 2 * k)
+    lists, groups, offers = None, _hashed_groups(sketches.table, index.height, seed), length
+    comparisons, reached = 0, 0.0
+    for _ in range(_MAX_STEPS):
+        lists, compared = _improve(lists, sketches.join(groups, "inner"), offers, length)
+        comparisons += compared
+        met = truth.join(lists, ["node", "neighbor"], "left").toArrow()["rank_no"]
+        depths = np.sort(np.nan_to_num(met.to_numpy().astype(float), nan=np.inf))
+        depth = depths[math.ceil(recall * len(depths)) - 1] if len(depths) else k
+        if depth < np.inf:
+            _log.info("Neighbours took %d comparisons per row", comparisons / index.height)
+            return lists.where(F.col("rank_no") <= max(depth, k) + 1).select("node", "neighbor")
+        if np.isfinite(depths).mean() < reached + _LEAST_GAIN:
+            length = min(2 * length, max(length, PIECE_ROWS))
+        groups, offers = _hub_groups(lists, length), _OFFERS_PER_HUB * length // _LIST_LENGTH
+        reached = np.isfinite(depths).mean()
+    raise ArithmeticError(f"The neighbour lists reach a recall of only {reached:.2f}")
+
+
+def _sketches(index: RowMatrix) -> DataFrame:
+    """``(node, sketch)``. An axis adds to the variance of cosines as the square of its eigenvalue."""
+    count = _FIRST_AXES
+    while True:
+        directions, squares, total = principal_axes(index, count, _AXES_TOLERANCE)
+        if squares[-1] * (total - squares.sum()) <= _SKETCH_LOSS * (squares**2).sum():
+            break
+        count *= 2
+
+    def project(values, block):
+        return {"node": block["node"], "sketch": to_lists((values @ directions).astype(np.float32))}
+
+    return index.map(project, "node long, sketch array<float>")
+
+
+def _true_neighbors(index: RowMatrix, k: int, seed: int) -> DataFrame:
+    """``(node, neighbor)`` for the trial rows, by one exact pass over all rows."""
+    drawn = index.rows.orderBy(uniform(seed, "node")).limit(_TRIAL_ROWS).toArrow()
+    trials, names = to_matrix(drawn["vector"].combine_chunks()), drawn["node"].to_numpy()
+
+    def best_in_block(values, block):
+        cosines = (trials @ values.T).round(12)
+        trial, row = best_per_row(cosines, k + 1)
+        neighbors = block["node"].take(row)
+        return {"node": names[trial], "neighbor": neighbors, "cosine": cosines[trial, row]}
+
+    found = index.map(best_in_block, "node long, neighbor long, cosine double")
+    best = top_per_group(found.where("node != neighbor"), ["node"], [F.desc("cosine"), "neighbor"], k)
+    return checkpoint(best.select("node", "neighbor"))
+
+
+def _hashed_groups(sketches: DataFrame, height: int, seed: int) -> DataFrame:
+    """``(group, node)`` by the sides of random hyperplanes, with crowded buckets cut into pieces.
+
+    The first table has no planes. Its random pieces leave no row without company.
+    """
+    bits = max(math.ceil(math.log2(2 * height / PIECE_ROWS)), 0)
+
+    def buckets(block):
+        points = to_matrix(block["sketch"])
+        planes = np.random.default_rng(seed).normal(size=(_HASH_TABLES, points.shape[1], bits))
+        planes[0] = 0
+        for table, own in enumerate(planes if bits else planes[:1]):
+            sides = (points @ own > 0) @ (1 << np.arange(bits))
+            yield {"bucket": sides * _HASH_TABLES + table, "node": block["node"]}
+
+    placed = checkpoint(map_blocks(sketches, buckets, "bucket long, node long"))
+    pieces = placed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {PIECE_ROWS}) AS pieces"))
+    group = "xxhash64(bucket, pmod(xxhash64(bucket, node), pieces)) AS group"
+    return lookup(placed, pieces, "bucket").selectExpr(group, "node")
+
+
+def _hub_groups(lists: DataFrame, length: int) -> DataFrame:
+    """``(group, node)``: around each row, its own list and the nearest rows that list it."""
+    listing = top_per_group(lists, ["neighbor"], [F.desc("closeness"), "node"], length)
+    inward = listing.selectExpr("neighbor AS group", "node")
+    return inward.union(lists.selectExpr("node", "explode(array(node, neighbor))")).distinct()
+
+
+def _improve(
+    lists: DataFrame | None, members: DataFrame, offers: int, length: int
+) -> tuple[DataFrame, int]:
+    """Offer each member its closest in each group. Returns the new lists and the comparisons made."""
+    spark = members.sparkSession
+    compared = spark.sparkContext.accumulator(0)
+
+    def compare(block):
+        inside = block["members"].flatten()
+        nodes, points = inside.field("node").to_numpy(), to_matrix(inside.field("sketch"))
+        starts, pairs = block["members"].offsets.to_numpy(), []
+        for start, end in pairwise(starts - starts[0]):
+            closeness = points[start:end] @ points[start:end].T
+            own, other = best_per_row(closeness, offers + 1)
+            pairs.append((nodes[start + own], nodes[start + other], closeness[own, other]))
+            compared.add(closeness.size)
+        yield dict(zip(("node", "neighbor", "closeness"), map(np.concatenate, zip(*pairs))))
+
+    groups = (
+        members.repartition(task_slots(spark), "group")
+        .groupBy("group")
+        .agg(F.expr("sort_array(collect_list(struct(node, sketch))) AS members"))
     )
-    piece_counts = stops.groupBy("anchor").agg(
-        F.expr(f"count_if(stop_no = 0) div {PIECE_ROWS} + 1 AS member_pieces"),
-        F.expr(f"count_if(stop_no > 0) div {PIECE_ROWS} + 1 AS seeker_pieces"),
+    offered = map_blocks(groups, compare, "node long, neighbor long, closeness float")
+    known = offered if lists is None else offered.union(lists.drop("rank_no"))
+    distinct = (
+        known.where("node != neighbor")
+        .repartition(task_slots(spark), "node")
+        .groupBy("node", "neighbor")
+        .agg(F.max("closeness").alias("closeness"))
     )
+    best = checkpoint(top_per_group(distinct, ["node"], [F.desc("closeness"), "neighbor"], length))
+    return best, compared.value
 
-    def pieces(side: str, is_own_side: str) -> str:
-        one, every = f"array(pmod(xxhash64(id), {side}_pieces))", f"sequence(0, {side}_pieces - 1)"
-        return f"explode(if({is_own_side}, {one}, {every})) AS {side}_piece"
 
+def _exact_cosines(nodes: DataFrame, short_lists: DataFrame) -> DataFrame:
+    """``(digest, neighbor_id, similarity)`` for the short lists and for each row's own copies."""
+    pairs = short_lists.union(nodes.select("node", "node"))
+    others = nodes.selectExpr("node AS neighbor", "struct(ids, vector) AS other")
+    gathered = lookup(pairs, others, "neighbor").groupBy("node").agg(F.collect_list("other"))
+    dot = "aggregate(zip_with(vector, other.vector, (a, b) -> a * b), 0D, (total, x) -> total + x)"
     return (
-        lookup(stops, piece_counts, "anchor", "inner")
-        .selectExpr("*", "stop_no > 0 AS seeks", pieces("member", "stop_no = 0"))
-        .selectExpr(
-            "anchor", "member_piece", pieces("seeker", "seeks"), "seeks", "id", "digest", "vector"
-        )
+        nodes.join(gathered.toDF("node", "others"), "node")
+        .selectExpr("digest", "vector", "explode(others) AS other")
+        .selectExpr("digest", "other.ids", f"round({dot}, 12) AS similarity")
+        .selectExpr("digest", "explode(ids) AS neighbor_id", "similarity")
     )

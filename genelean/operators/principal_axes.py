@@ -1,7 +1,9 @@
 """The leading eigenvectors of a scatter matrix that may be too large to form.
 
-Each pass over the data multiplies the scatter matrix by a thin basis. Up to ``FULL_WIDTH`` columns
-the basis spans everything, and one pass is exact.
+Each pass over the data multiplies the scatter matrix by a thin block of directions. The best axes
+within all directions tried so far are then found, and their errors are the next block (the block
+Davidson method; Crouzeix, Philippe and Sadkane 1994). The method is the same at every width, and it
+runs until every axis is within a tolerance.
 """
 
 from __future__ import annotations
@@ -10,15 +12,18 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from genelean.operators.blocks import RowMatrix
 
-# Takes a basis and returns the scatter matrix times that basis, and the scatter matrix's trace.
-Scatter = Callable[[np.ndarray], tuple]
+# The centred rows that one view, given by its number, makes of a block's values.
+View = Callable[[np.ndarray, pa.RecordBatch, int], np.ndarray]
 
-FULL_WIDTH = 256
-_SPARE_AXES = 12
-_ROUGH_PASSES = 3
+# Enough for axes that only serve as the features of a prediction.
+FEATURE_TOLERANCE = 1e-3
+
+_SPARE_AXES = 16
+_MAX_BLOCKS = 4
 _MAX_PASSES = 300
 _NO_VARIANCE = 1e-12
 
@@ -31,59 +36,70 @@ class Axes(NamedTuple):
     total: float
 
 
-_NO_AXES = Axes(np.zeros((0, 0)), np.zeros(0), 0.0)
+def principal_axes(matrix: RowMatrix, count: int, tolerance: float = 1e-8) -> Axes:
+    """Up to ``count`` axes of centred rows by falling variance, omitting axes without any.
 
+    Each axis points the way in which its largest loading is positive. The scatter matrix moves it
+    off its own line by at most ``tolerance`` times its eigenvalue.
+    """
+    return axes_of_views(matrix, lambda values, *_: values, 1, count, tolerance)[0]
 
-def scatter_of(matrix: RowMatrix) -> Scatter:
-    """The scatter matrix of rows that are centred already."""
-    return lambda basis: matrix.sum(lambda x, _: (x.T @ (x @ basis), (x**2).sum()))
 
+def axes_of_views(
+    matrix: RowMatrix, view: View, views: int, count: int, tolerance: float
+) -> list[Axes]:
+    """The ``principal_axes`` of several views of the rows, in shared passes.
 
-def principal_axes(matrix: RowMatrix, count: int, tolerance: float = 1e-8) -> Axes:
-    """Up to ``count`` axes of centred rows by falling variance, omitting axes without any.
-
-    Each axis points the way in which its largest loading is positive. Every pass searches the span
-    of the current axes, their errors and the axes before (Knyazev 2001).
+    Each view stops on its own, so its axes do not depend on rows that it leaves out.
     """
     if not matrix.width:
-        return _NO_AXES
-    span, earlier = _first_span(matrix.width, count), []
+        return [Axes(np.zeros((0, 0)), np.zeros(0), 0.0)] * views
+    searches = [_Search(matrix.width, count, tolerance) for _ in range(views)]
     for _ in range(_MAX_PASSES):
-        (directions, squares, total), image = _best_within(scatter_of(matrix), span, count)
-        errors = image - directions * squares
-        allowed = tolerance * squares + _NO_VARIANCE * total
-        if np.all((np.linalg.norm(errors, axis=0) <= allowed)[:count]):
-            kept = np.flatnonzero(squares[:count] > _NO_VARIANCE * total)
-            largest = np.abs(directions[:, kept]).round(12).argmax(axis=0)
-            signs = np.sign(directions[largest, kept])
-            return Axes(directions[:, kept] * signs, squares[kept], total)
-        span, earlier = np.hstack([directions, errors, *earlier]), [directions]
+        probes = {n: search.probe for n, search in enumerate(searches) if search.found is None}
+        if not probes:
+            return [search.found for search in searches]
+        results = _scatter_times(matrix, view, probes)
+        for number, image, total in zip(probes, results[::2], results[1::2]):
+            searches[number].advance(image, total)
     raise ArithmeticError(f"The principal axes did not settle in {_MAX_PASSES} passes")
 
 
-def rough_axes(scatter: Scatter, width: int, count: int) -> Axes:
-    """Axes that capture the strong patterns, in a few passes (Halko, Martinsson and Tropp 2011).
-
-    If ``scatter`` returns a stack of results, that many matrices are solved in the same passes.
-    """
-    if not width:
-        return _NO_AXES
-    span = _first_span(width, count)
-    for _ in range(1 if width <= FULL_WIDTH else _ROUGH_PASSES):
-        axes, span = _best_within(scatter, span, count)
-    return Axes(axes.directions[..., :count], axes.squares[..., :count], axes.total)
-
-
-def _first_span(width: int, count: int) -> np.ndarray:
-    if width <= FULL_WIDTH:
-        return np.eye(width)
-    return np.random.default_rng(0).normal(size=(width, count + _SPARE_AXES))
-
-
-def _best_within(scatter: Scatter, span: np.ndarray, count: int) -> tuple[Axes, np.ndarray]:
-    """The best axes within a span, some spare ones included, and the scatter matrix times them."""
-    basis = np.linalg.qr(span).Q
-    image, total = scatter(basis)
-    squares, rotation = np.linalg.eigh(basis.mT @ image)
-    best = slice(None, -count - _SPARE_AXES - 1, -1)
-    return Axes(basis @ rotation[..., best], squares[..., best], total), image @ rotation[..., best]
+def _scatter_times(matrix: RowMatrix, view: View, probes: dict[int, np.ndarray]) -> list:
+    """For each view in turn, its scatter matrix times its probe, and that matrix's trace."""
+
+    def totals(values, block):
+        results = []
+        for number, probe in probes.items():
+            rows = view(values, block, number)
+            results += [rows.T @ (rows @ probe), (rows**2).sum()]
+        return results
+
+    return matrix.sum(totals)
+
+
+class _Search:
+    """One view's progress: the directions to ``probe`` next, or at last the axes ``found``."""
+
+    def __init__(self, width: int, count: int, tolerance: float):
+        self._count, self._tolerance, self._block = count, tolerance, count + _SPARE_AXES
+        self._basis = self._image = np.zeros((width, 0))
+        self.probe = np.linalg.qr(np.random.default_rng(0).normal(size=(width, self._block))).Q
+        self.found: Axes | None = None
+
+    def advance(self, image: np.ndarray, total: float) -> None:
+        basis, image = np.hstack([self._basis, self.probe]), np.hstack([self._image, image])
+        squares, rotation = np.linalg.eigh(basis.T @ image)
+        best = slice(None, -(_MAX_BLOCKS - 1) * self._block - 1, -1)
+        squares, rotation = squares[best], rotation[:, best]
+        self._basis, self._image = basis @ rotation, image @ rotation
+
+        errors = (self._image - self._basis * squares)[:, : self._block]
+        allowed = self._tolerance * squares[: self._count] + _NO_VARIANCE * total
+        if np.any(np.linalg.norm(errors, axis=0)[: self._count] > allowed):
+            self.probe = np.linalg.qr(np.hstack([self._basis, errors])).Q[:, len(squares) :]
+            return
+        kept = np.flatnonzero(squares[: self._count] > _NO_VARIANCE * total)
+        largest = np.abs(self._basis[:, kept]).round(7).argmax(axis=0)
+        signs = np.sign(self._basis[largest, kept])
+        self.found = Axes(self._basis[:, kept] * signs, squares[kept], total)

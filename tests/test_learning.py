@@ -112,6 +112,23 @@ def test_lineages_are_predicted_well(spark, data_dir):
     assert (labelled.predicted_lineage == labelled.known_lineage).mean() >= 0.7
 
 
+def test_predictions_hold_with_hundreds_of_common_genes(frame):
+    rng, models, genes = np.random.default_rng(1), 240, 400
+    scores = 0.3 * rng.normal(size=(6, genes))[np.arange(models) % 6]
+    scores += 0.2 * rng.normal(size=(models, 4)) @ rng.normal(size=(4, genes))
+    scores += 0.5 * rng.normal(size=scores.shape)
+    rows = [(str(m), str(g), "", x) for (m, g), x in np.ndenumerate(scores) if (m + 7 * g) % 20]
+    effects = frame("gene_effects", rows).coalesce(2)
+    metadata = frame("model_metadata", [(str(m), "", f"L{m % 6}") for m in range(models)])
+
+    lineages = pandas_of(learning.predict_lineage(effects, metadata))
+    assert (lineages.predicted_lineage == lineages.known_lineage).mean() >= 0.7
+    cells = pandas_of(learning.impute_missing_scores(effects)).dropna()
+    gene_means = cells.groupby("gene_symbol").observed_score.transform("mean")
+    errors = [(cells.observed_score - guess).std() for guess in (cells.predicted_score, gene_means)]
+    assert errors[0] <= 0.9 * errors[1]
+
+
 def test_gene_classes_are_told_apart_as_well_as_by_the_mean(spark, data_dir):
     sql = """SELECT gene_symbol, avg(dependency_score) FROM gene_effects
              WHERE isfinite(dependency_score) AND gene_symbol IS NOT NULL GROUP BY ALL"""

@@ -9,7 +9,7 @@ from genelean.analysis.score_matrix import ScoreMatrix
 from genelean.operators import kmeans, neighbors
 from genelean.operators.blocks import RowMatrix, best_per_row, bounded_collect, to_matrix
 from genelean.operators.imputation import predict_entries
-from genelean.operators.principal_axes import FULL_WIDTH, principal_axes
+from genelean.operators.principal_axes import principal_axes
 from genelean.workspace import checkpoint
 from tests.helpers import assert_same_rows, tuples
 
@@ -48,8 +48,9 @@ def test_ties_go_to_the_first_columns():
     assert list(zip(rows, columns)) == [(0, 0), (0, 1), (1, 2), (1, 3)]
 
 
-def test_axes_of_a_matrix_wider_than_the_subspace(distribute):
-    values = low_rank(400, 2 * FULL_WIDTH, 3, 1.0)
+@pytest.mark.parametrize("width", [30, 512])
+def test_axes_of_a_matrix_wider_than_the_subspace(distribute, width):
+    values = low_rank(400, width, 3, 1.0)
     found = principal_axes(distribute(values), 4)
     _, strengths, axes = np.linalg.svd(values, full_matrices=False)
     np.testing.assert_allclose(found.squares, strengths[:4] ** 2)
@@ -61,7 +62,7 @@ def test_axes_without_variance_are_omitted(distribute):
 
 
 def test_hidden_entries_of_a_wide_matrix_are_recovered(distribute):
-    values = low_rank(300, 2 * FULL_WIDTH, 3, 0.5)
+    values = low_rank(300, 512, 3, 0.5)
     hidden = np.random.default_rng(2).random(values.shape) < 0.05
     found = sorted(tuples(predict_entries(distribute(np.where(hidden, np.nan, values)), seed=1)))
     errors = np.array([row[2] for row in found]) - values
@@ -71,13 +72,20 @@ def test_hidden_entries_of_a_wide_matrix_are_recovered(distribute):
 
 @pytest.mark.parametrize("distinct", [3, 8])
 def test_rare_rows_get_clusters_that_the_starts_missed(distribute, monkeypatch, distinct):
-    monkeypatch.setattr(kmeans, "_ROWS_PER_START", 10)
+    monkeypatch.setattr(kmeans, "_SEEDING_PASSES", 1)
+    monkeypatch.setattr(kmeans, "_CANDIDATES_PER_CLUSTER", 1)
     values = [[0.1, 0.3]] * 400 + [[float(n), -1.0] for n in range(1, distinct)]
     found = tuples(kmeans.kmeans(distribute(values), 8, seed=1))
     assert {row[1] for row in found} == set(range(1, distinct + 1))
     assert max(row[2] for row in found) < 1e-12
 
 
+def test_clusters_that_do_not_settle_raise(distribute, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        kmeans.kmeans(distribute(low_rank(2000, 20, 1, 20.0)), 8, seed=1)
+
+
 def test_neighbours_among_many_identical_rows_in_split_groups(distribute, monkeypatch):
     monkeypatch.setattr(neighbors, "PIECE_ROWS", 20)
     values = np.vstack(
@@ -96,7 +104,15 @@ def test_few_rows_are_all_each_others_neighbours(distribute):
     assert_same_rows(found, [("00000", 1, "00001", -1.0), ("00001", 1, "00000", -1.0)])
 
 
-def test_correlations_across_tiles_and_shards(frame, as_if_large):
+def test_genes_that_are_not_used_do_not_count_against_the_bound(frame, monkeypatch):
+    monkeypatch.setattr("genelean.analysis.score_matrix.MAX_GENES", 3)
+    rows = [(m, "G", "", 1.0) for m in "ab"] + [("c", f"junk {n}", "", 2.0) for n in range(10)]
+    matrix = ScoreMatrix.of_common_genes(frame("gene_effects", rows))
+    assert (matrix.genes.to_pylist(), matrix.model_count) == (["G"], 3)
+
+
+def test_correlations_across_tiles_and_shards(frame, as_if_large, monkeypatch):
+    monkeypatch.setattr("genelean.analysis.correlation._FAN_IN", 2)
     rng = np.random.default_rng(3)
     cells = pd.DataFrame(low_rank(120, 14, 2, 1.0) + 100, columns=[f"g{n}" for n in range(14)])
     cells = cells.mask(rng.random(cells.shape) < np.linspace(0, 0.9, 14))

@@ -129,6 +129,17 @@ def test_sample_is_fair_to_copies_and_repeatable(frame):
     assert sample_exactly(table, 17_999, seed=1).count() == 17_999
 
 
+def test_stored_rows_are_sampled_fairly_within_the_scan(spark, tmp_path):
+    spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) AS n").write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows").where("n >= 0")
+    sample = sample_exactly(stored, 2000, seed=1)
+    assert "Exchange" not in physical_plan(sample)
+    drawn = Counter(tuples(sample))
+    assert drawn.total() == 2000 and 900 < drawn.pop((0,)) < 1100 and set(drawn.values()) == {1}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert_same_rows(sample_exactly(stored, 2000, seed=1), sample)
+
+
 def test_only_two_constant_sides_have_no_test(frame):
     sides = {"flat": ([0.1] * 3, [0.1] * 4), "split": ([-1.0] * 3, [0.3] * 4)}
     sides |= {"nearly": ([-1.0] * 3, [0.5, 0.5, 0.5001]), "few": ([1.0, 2.0], [1.0, 2.0, 3.0])}
@@ -144,6 +155,16 @@ def test_only_two_constant_sides_have_no_test(frame):
     assert_same_rows(found, [("nearly", "p", 3, 3, -1.0, 1.5001 / 3, -45001.0, 2.0)], rel_tol=1e-6)
 
 
+@pytest.mark.parametrize("inside", [[1e17, 0.0, 1.0], [1e17] * 3])
+def test_a_huge_value_inside_a_part_leaves_the_rest_as_it_is(frame, inside):
+    rows = [("g", ["p"], x) for x in inside] + [("g", [], x) for x in (-1.0, -1.05, -1.1)]
+    table = frame("key string, parts array<string>, x double", rows)
+    found = compare_with_rest(table, "key", "parts", "x").first()
+    assert found.out_avg == pytest.approx(-1.05, rel=1e-12)
+    error = math.sqrt((np.var(inside, ddof=1) + 0.05**2) / 3)
+    assert found.t_value == pytest.approx((np.mean(inside) + 1.05) / error)
+
+
 def test_equal_p_values_share_a_q_value(frame, as_if_large):
     tests = frame("n int, p_value double", enumerate([0.01] * 50 + [0.02] * 10 + [0.9] * 40))
     found = with_q_values(tests, ["n"]).drop("n").distinct()
@@ -158,6 +179,13 @@ def test_sharded_bootstrap_gives_the_normal_interval(frame, as_if_large):
     assert (mean - low, high - mean) == pytest.approx((1.96 / 50, 1.96 / 50), rel=0.15)
 
 
+def test_sharding_changes_no_bootstrap_interval(frame, request):
+    table = frame("key string, n int, x double", [("hot", n, math.sqrt(n)) for n in range(500)])
+    whole = tuples(bootstrap_means(table, "key", "x", 250, 20, seed=1))
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(bootstrap_means(table, "key", "x", 250, 20, seed=1), whole)
+
+
 def test_components_of_a_long_chain_and_a_star(frame):
     chain = random.Random(6).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(900, 950)), (501, 500)]

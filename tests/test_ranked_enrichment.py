@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from genelean.analysis.ranked_enrichment import ranked_pathway_enrichment
+from genelean.analysis.ranked_enrichment import _dealt_labels, ranked_pathway_enrichment
 from tests.helpers import PLANS, assert_same_rows, lineage_of, pandas_of, run_sql, tuples
 
 
@@ -40,6 +40,16 @@ def test_scores_match_a_plain_running_sum(spark, data_dir):
     assert all(0 < p <= q * (1 + 1e-12) and q <= 1 for *_, p, q in tuples(result))
 
 
+def test_labels_are_dealt_to_sets_as_by_one_permutation():
+    totals, set_sizes = np.array([30, 10, 0, 20]), np.array([25, 0, 5, 18, 12])
+    dealt = np.array(
+        [[_dealt_labels(totals, set_sizes, n, [seed]) for n in range(5)] for seed in range(400)]
+    )
+    assert (dealt.sum(axis=1) == totals).all() and (dealt.sum(axis=2) == set_sizes).all()
+    np.testing.assert_allclose(dealt.mean(axis=0), np.outer(set_sizes, totals) / 60, atol=0.3)
+    assert dealt[:, 0, 0].var() == pytest.approx(25 / 4 * 35 / 59, rel=0.2)
+
+
 @pytest.fixture
 def planted(frame):
     """Sixty models in three lineages. Only the first lineage needs the first of thirty pathways."""
@@ -61,7 +71,7 @@ def test_a_planted_pathway_stands_out_and_the_others_look_like_chance(planted, r
     result = pandas_of(ranked_pathway_enrichment(*planted))
     best = result.sort_values("enrichment_score").iloc[-1]
     assert (best.lineage, best.pathway, best.leading_genes) == ("L0", "P0", 10)
-    assert best.p_value <= 0.01 and best.normalized_score > 2
+    assert best.p_value < 1 / 200 and best.normalized_score > 2
     by_chance = result[result.pathway != "P0"].p_value
     assert 0.4 < by_chance.mean() < 0.65 and (by_chance <= 0.05).mean() < 0.12
 
