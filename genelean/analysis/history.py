@@ -88,7 +88,8 @@ def release_score_drift(matrices: Deliveries) -> DataFrame:
     """
     gene, sides = ["release", "raw_header"], ["old", "new"]
     line_counts = matrices.lines.groupBy("file_id").count()
-    is_large = F.sum("count").over(Window.partitionBy("release")) > group_rows(line_counts.sparkSession)
+    limit = group_rows(line_counts.sparkSession)
+    is_large = F.sum("count").over(Window.partitionBy("release")) > limit
     roles = checkpoint(
         _comparison_roles(matrices).join(line_counts, "inner").withColumn("large", is_large)
     )

@@ -55,14 +55,21 @@ def model_principal_components(effects: DataFrame, components: int = 5) -> DataF
 
 
 def impute_missing_scores(
-    effects: DataFrame, seed: int = DEFAULT_SEED, factors: int = 32
+    effects: DataFrame,
+    seed: int = DEFAULT_SEED,
+    factors: int = 32,
+    genes_per_factor: int = 3,
+    models_per_factor: int = 8,
 ) -> DataFrame:
     """A prediction for every model and common gene, which fills the cell if it is missing.
 
-    Up to ``factors`` shared patterns are fitted; one that is no stronger than noise gets no weight.
+    It fits ``factors`` shared patterns. So that they cannot just learn the noise of a small table,
+    there is at most one for every ``genes_per_factor`` genes and ``models_per_factor`` models.
     """
     matrix = ScoreMatrix.of_common_genes(effects)
-    entries = predict_entries(matrix.common_cells(), seed, factors).selectExpr(
+    common = matrix.common_cells()
+    supported = min(common.width // genes_per_factor, common.height // models_per_factor)
+    entries = predict_entries(common, seed, max(min(factors, supported), 1)).selectExpr(
         "id", "posexplode(arrays_zip(observed, predicted)) AS (place, entry)"
     )
     return entries.join(matrix.common_genes(), "place").selectExpr(

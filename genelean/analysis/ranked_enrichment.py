@@ -94,8 +94,9 @@ def ranked_pathway_enrichment(
     if found["unreached"] and further_permutations:
         unreached = tests.where("reached = 1").select(*test, "enrichment_score")
         their_members = members.join(unreached, "pathway", "left_semi")
+        later = under_labellings(further_permutations, 1, their_members)
         further = (
-            lookup(under_labellings(further_permutations, 1, their_members), unreached, test, "inner")
+            lookup(later, unreached, test, "inner")
             .where("labelling > 0")
             .groupBy(*test)
             .agg(F.expr(f"{reaching} AS reached_later"), F.expr("count(*) AS tried_later"))
@@ -193,7 +194,10 @@ def _dealt_labels(
     while high - low > 1:
         middle, random = (low + high) // 2, np.random.default_rng([*seeds, low, high])
         lower = random.multivariate_hypergeometric(totals, set_sizes[low:middle].sum())
-        totals, low, high = (lower, low, middle) if set_no < middle else (totals - lower, middle, high)
+        if set_no < middle:
+            totals, high = lower, middle
+        else:
+            totals, low = totals - lower, middle
     return totals
 
 

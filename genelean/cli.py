@@ -147,7 +147,7 @@ def _run(options: argparse.Namespace) -> None:
     accepted = inspect.signature(plan).parameters
     if options.path and "table_path" not in accepted:
         raise ValueError(f"{options.plan} reads its tables from --data, and takes no --path")
-    given = {"output_dir": options.warehouse, "table_path": options.path, "file_format": options.format}
+    given = dict(output_dir=options.warehouse, table_path=options.path, file_format=options.format)
     arguments = {name: value for name, value in given.items() if name in accepted}
     result = plan(_session(options), options.data, **arguments)
     if options.save:

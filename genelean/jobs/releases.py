@@ -82,7 +82,10 @@ class ReleaseLoader:
             write_scores(load, deliveries)
             if self._metadata is not None:
                 write_enriched(load, self._metadata)
-            load.publish()
+            if ENRICHED not in load.publish() and self._metadata is not None:
+                # Some other path was loaded without labels, so all rows get them now.
+                table = self.tables.warehouse.table
+                table(ENRICHED).overwrite(enrich(table(EFFECTS).read(), self._metadata))
         return load.file_ids
 
 

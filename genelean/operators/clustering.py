@@ -34,7 +34,7 @@ class KeySet:
     def __init__(self, keys: Lookup):
         self._keys = keys
         # Too many slots are made coarser; by the last shift there can be no more than the bound.
-        for shift in (0, _LOW_BITS, 2 * _LOW_BITS - 16):
+        for shift in (0, _LOW_BITS, 2 * _LOW_BITS - _MAX_SLOTS.bit_length() + 1):
             coarse = keys.table.select(F.shiftright(_slot(keys.keys), shift)).distinct()
             slots = np.sort(coarse.limit(_MAX_SLOTS + 1).toArrow()[0].to_numpy())
             if len(slots) <= _MAX_SLOTS:
@@ -45,7 +45,8 @@ class KeySet:
 
     def near(self, stored: DataFrame) -> DataFrame:
         """The rows of a ``clustered`` table that lie in the ranges, as a filter on its scan."""
-        return stored.where(_any_of([f"{_SLOT} >= {a} AND {_SLOT} <= {b}" for a, b in self._ranges]))
+        tests = [f"{_SLOT} >= {low} AND {_SLOT} <= {high}" for low, high in self._ranges]
+        return stored.where(_any_of(tests))
 
     def pick(self, stored: DataFrame) -> DataFrame:
         """The rows of a ``clustered`` table that have one of the keys."""
@@ -54,7 +55,7 @@ class KeySet:
 
 def _slot(keys: Sequence[str]) -> Column:
     """The first key column gives the high bits, so that the rows of one model stay together."""
-    high, low = (F.pmod(F.xxhash64(*columns), F.lit(1 << _LOW_BITS)) for columns in (keys[:1], keys))
+    high, low = (F.pmod(F.xxhash64(*part), F.lit(1 << _LOW_BITS)) for part in (keys[:1], keys))
     return F.shiftleft(high, _LOW_BITS) + low
 
 

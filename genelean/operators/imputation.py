@@ -64,23 +64,13 @@ def _training_means(matrix: RowMatrix) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _loadings(axes: Axes, height: float) -> np.ndarray:
-    """One fold's factor loadings, in units of the noise's standard deviation.
-
-    An axis counts as a factor while it stands above the largest that noise of the remaining
-    variance would produce (Marchenko and Pastur 1967).
-    """
+    """One fold's factor loadings, in units of the noise's standard deviation."""
     directions, squares, total = axes
-    width, count = len(directions), 0
-    edge = (1 + np.sqrt(width / height)) ** 2
-
-    def noise(factors: int) -> float:
-        return max((total - squares[:factors].sum()) / max(width - factors, 1), 1e-9 * total)
-
-    while count < len(squares) and squares[count] > edge * noise(count + 1):
-        count += 1
+    width, factors = directions.shape
+    noise = max((total - squares.sum()) / max(width - factors, 1), 1e-9 * total, 1e-300)
     # Sample eigenvalues overstate the signal, the more so the fewer rows there are per column.
-    strength = squares[:count] / max(noise(count), 1e-300) - (1 + width / height)
-    return directions[:, :count] * np.sqrt(strength)
+    strength = squares / noise - (1 + width / height)
+    return directions * np.sqrt(np.maximum(strength, 0))
 
 
 def _predict_row(row: np.ndarray, loadings: np.ndarray) -> np.ndarray:

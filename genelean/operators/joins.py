@@ -34,18 +34,21 @@ class Lookup:
         self.table, self.measured = checkpoint_measuring(keyed, bytes=size, **metrics)
         self.is_small = self.measured["bytes"] <= broadcast_bytes(table.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``facts`` to the table; the columns of ``facts`` come first, in their order."""
+    def join(self, facts: DataFrame, how: str = "left", if_large: str = "merge") -> DataFrame:
+        """Join ``facts`` to the table; the columns of ``facts`` come first, in their order.
+
+        ``if_large`` is the join hint for a table that cannot be broadcast.
+        """
         if how not in _JOIN_TYPES:
             raise ValueError(f"A lookup is one of {_JOIN_TYPES}, not {how!r}")
         if self.is_small:
             joined = facts.join(F.broadcast(self.table), self.keys, how)
         else:
-            joined = self._shuffled_join(facts, how)
+            joined = self._shuffled_join(facts, how, if_large)
         own = facts.columns
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
-    def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
+    def _shuffled_join(self, facts: DataFrame, how: str, hint: str) -> DataFrame:
         keys = self.keys
         table = self.table if how in ("inner", "left") else self.table.select(*keys).distinct()
         # Hashing the key in the table's types makes it the same on both sides, and never null.
@@ -55,12 +58,12 @@ class Lookup:
             keys=F.count("*"),
         )
         if not found["keys"]:
-            return facts.join(table.hint("merge"), keys, how)
+            return facts.join(table.hint(hint), keys, how)
 
         left = _salted(facts, key, hot, own="_fact", other="_table")
         right = _salted(table, key, hot, own="_table", other="_fact")
         right = right.drop(*_SALT_COUNTS).withColumn("_found", F.lit(True))
-        joined = left.join(right.hint("merge"), [*keys, *_SALTS], how)
+        joined = left.join(right.hint(hint), [*keys, *_SALTS], how)
         if how == "left":
             # A key that is hot in the table has matches, though perhaps not under every salt.
             joined = joined.where("_found OR _table_salts = 1")

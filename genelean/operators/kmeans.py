@@ -1,7 +1,7 @@
 """K-means whose result depends on the seed and the rows, but not on how they are partitioned.
 
 Seeding follows k-means|| (Bahmani et al. 2012): a few passes over all rows draw candidates, each
-with a chance that grows with its distance from those drawn before. The candidates stand for the rows
+with a chance that grows with its distance from those drawn before. Candidates stand for the rows
 nearest to them. A single run often ends in a poor local optimum, so they are clustered several
 times; one pass picks the start that fits all rows best, and Lloyd's iteration refines that.
 """
@@ -76,8 +76,9 @@ def _occupied(centres: np.ndarray, sums: np.ndarray, sizes: np.ndarray):
 def _starts(matrix: RowMatrix, k: int, seed: int) -> list[np.ndarray]:
     candidates = np.zeros((0, matrix.width))
     for turn in range(_SEEDING_PASSES):
-        drawing = replace(matrix, rows=matrix.rows.withColumn("draw", uniform(seed, F.lit(turn), "id")))
-        candidates = np.vstack([candidates, _draw(drawing, candidates, _CANDIDATES_PER_CLUSTER * k)])
+        draws = matrix.rows.withColumn("draw", uniform(seed, F.lit(turn), "id"))
+        drawn = _draw(replace(matrix, rows=draws), candidates, _CANDIDATES_PER_CLUSTER * k)
+        candidates = np.vstack([candidates, drawn])
     sums, sizes = matrix.sum(lambda values, _: cluster_totals(values, candidates))
     _, points = _occupied(candidates, sums, sizes)
     random = np.random.default_rng(seed)

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by cosine similarity, with about the same work per row at any size.
+"""Approximate nearest neighbours by cosine similarity, through lists that improve one another.
 
 Rows are searched by a short sketch, their projection on the main axes. Random hyperplanes first put
 them in small groups, which gives every row a rough list of neighbours. The lists then improve by
@@ -103,7 +103,7 @@ def _short_lists(index: RowMatrix, k: int, seed: int, recall: float) -> DataFram
 
 
 def _sketches(index: RowMatrix) -> DataFrame:
-    """``(node, sketch)``. An axis adds to the variance of cosines as the square of its eigenvalue."""
+    """``(node, sketch)``. An axis adds its eigenvalue squared to the variance of the cosines."""
     count = _FIRST_AXES
     while True:
         directions, squares, total = principal_axes(index, count, _AXES_TOLERANCE)
@@ -129,7 +129,8 @@ def _true_neighbors(index: RowMatrix, k: int, seed: int) -> DataFrame:
         return {"node": names[trial], "neighbor": neighbors, "cosine": cosines[trial, row]}
 
     found = index.map(best_in_block, "node long, neighbor long, cosine double")
-    best = top_per_group(found.where("node != neighbor"), ["node"], [F.desc("cosine"), "neighbor"], k)
+    others = found.where("node != neighbor")
+    best = top_per_group(others, ["node"], [F.desc("cosine"), "neighbor"], k)
     return checkpoint(best.select("node", "neighbor"))
 
 
@@ -164,7 +165,7 @@ def _hub_groups(lists: DataFrame, length: int) -> DataFrame:
 def _improve(
     lists: DataFrame | None, members: DataFrame, offers: int, length: int
 ) -> tuple[DataFrame, int]:
-    """Offer each member its closest in each group. Returns the new lists and the comparisons made."""
+    """Offer each member its closest in each group; returns new lists and the comparisons made."""
     spark = members.sparkSession
     compared = spark.sparkContext.accumulator(0)
 

@@ -139,7 +139,8 @@ class Database:
         """
         dialect = self._dialect()
         column = dialect.quoteIdentifier(order)
-        matching = f"FROM {table} WHERE {dialect.quoteIdentifier(key)} = {dialect.compileValue(value)}"
+        has_value = f"{dialect.quoteIdentifier(key)} = {dialect.compileValue(value)}"
+        matching = f"FROM {table} WHERE {has_value}"
         limit = f"FETCH FIRST {int(k)} ROWS ONLY" if self._is_derby else dialect.getLimitClause(k)
         lowest = f"SELECT {column} {matching} AND {column} IS NOT NULL ORDER BY {column} {limit}"
         query = f"SELECT * {matching} AND {column} <= (SELECT MAX({column}) FROM ({lowest}) lowest)"

@@ -131,7 +131,7 @@ def _existing(spark: SparkSession, paths: str | Sequence[str], kind: str) -> lis
 
 
 def _read_lines(spark: SparkSession, paths: list[str], as_parts: bool) -> DataFrame:
-    """The lines of a block are read in order by one task, so their serial numbers are consecutive."""
+    """One task reads the lines of a block in order, so their serial numbers are consecutive."""
     part = F.col("_metadata.file_path")
     return spark.read.text(paths, lineSep="\n").select(
         (F.regexp_replace(part, "/[^/]*$", "") if as_parts else part).alias("file_path"),

@@ -130,7 +130,7 @@ class StoredTable:
         self._write(merge(self._read(recent, latest)), kept, latest.tags)
 
     def publish(self, folders: dict[str, int], schema: StructType, **tags) -> WriteReport:
-        """Make a new version of data folders that are already written, given with their row counts."""
+        """Make a new version of data folders that are already written, with their row counts."""
         number = len(self.version_numbers())
         version = Version(number, folders, schema.jsonValue(), tags, self.file_format)
         description = json.dumps(asdict(version))

@@ -74,7 +74,7 @@ class BatchTable:
         return self._scan(before).select(*self._empty.columns)
 
     def rows_of(self, keys: clustering.KeySet, before: int | None = None) -> DataFrame:
-        """The rows of some keys in a clustered table. Only the pages that can hold them are read."""
+        """The rows of some keys in a clustered table. Only pages that can hold them are read."""
         return keys.pick(self._scan(before)).select(*self._empty.columns)
 
     def overwrite(self, rows: DataFrame, batch_id: int) -> None:

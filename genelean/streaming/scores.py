@@ -79,7 +79,9 @@ class GeneMeans(StreamJob):
     def __init__(self, warehouse: Warehouse, effects: DataFrame):
         super().__init__(warehouse)
         self.base = BatchTable(self, "base", _EFFECTS, clustered_by=EFFECT_KEY)
-        self.winners = UpsertTable(self, "winners", _UPDATES, EFFECT_KEY, UPDATE_ORDER, clustered=True)
+        self.winners = UpsertTable(
+            self, "winners", _UPDATES, EFFECT_KEY, UPDATE_ORDER, clustered=True
+        )
         schema = "gene_symbol string, magnitude int, scores bigint, essential bigint, total double"
         self.totals = BatchTable(self, "totals", schema)
         run_together(

@@ -57,7 +57,8 @@ def test_refresh_updates_the_tables_that_build_made(spark, run, tmp_path, file_f
     assert run("refresh", *options) == ["1 files reloaded"]
 
     enriched = load(spark, f"{tmp_path}/tables", "enriched_gene_effects")
-    assert sorted(row[1:5] for row in enriched.collect()) == [("G", "1", 9, "Skin"), ("H", "2", 5, "Lung")]
+    found = sorted(row[1:5] for row in enriched.collect())
+    assert found == [("G", "1", 9, "Skin"), ("H", "2", 5, "Lung")]
     assert all(file.endswith(file_format) for file in enriched.inputFiles())
 
 

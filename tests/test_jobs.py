@@ -248,10 +248,12 @@ def test_catching_up_in_steps_equals_catching_up_at_once(spark, odd_dir, warehou
 
 def test_every_trigger_is_loaded_and_a_version_opens_only_its_own_files(spark, odd_dir, warehouse):
     loader = releases.ReleaseLoader(warehouse)
-    assert loader.load_changed(Deliveries.from_tables(spark, odd_dir, "matrix").only(range(6))) == [1, 2, 4]
+    delivered = Deliveries.from_tables(spark, odd_dir, "matrix")
+    assert loader.load_changed(delivered.only(range(6))) == [1, 2, 4]
     first = loader.tables.version("a.csv", 0)
     assert loader.tables.rejected(first).count() == 14
-    assert {Path(file).parent.name for file in loader.tables.effects(first).inputFiles()} == {"file=1"}
+    opened = loader.tables.effects(first).inputFiles()
+    assert {Path(file).parent.name for file in opened} == {"file=1"}
 
 
 def test_a_new_build_replaces_the_paths_of_the_last(spark, matrices, tmp_path, warehouse):

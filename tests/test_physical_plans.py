@@ -1,12 +1,15 @@
 """The shapes of plan that keep the common queries cheap on a large table."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from genelean.analysis.normalization import correct_arm_bias
+from genelean.jobs import updates
 from genelean.operators import joins
+from genelean.sources.stored import StoredTable
 from genelean.sources.tables import load_all
 from tests.helpers import AS_IF_LARGE, PLANS, physical_plan, settings
 
@@ -66,6 +69,16 @@ def test_hot_keys_are_found_without_shuffling_rows(spark):
     assert "partial_approx_top_k" in plan
 
 
+def test_a_large_merge_shuffles_the_long_table_once(spark, odd_dir, warehouse, as_if_large):
+    written = {}
+    tables = load_all(spark, odd_dir, "gene_effects", "score_updates")
+    with patch.object(StoredTable, "overwrite", lambda t, rows: written.update({t.path: rows})):
+        updates.merge_score_updates(*tables, warehouse)
+    plan = physical_plan(written[warehouse.table(updates.MERGED_EFFECTS).path])
+    # The other shuffle is that of the updates.
+    assert plan.count("gene_effects.parquet") == 1 and shuffles(plan) == 2
+
+
 @pytest.mark.parametrize("limits, scans", [({}, 2), (AS_IF_LARGE, 3)])
 def test_the_arm_correction_scans_the_long_table_few_times(spark, odd_dir, limits, scans):
     effects, annotations = load_all(spark, odd_dir, "gene_effects", "gene_annotations")

@@ -123,7 +123,8 @@ def test_a_small_batch_reads_a_small_share_of_the_base_table_and_history(spark,
     means, changes = GeneMeans(warehouse, measurements), EssentialChanges(warehouse)
     changes.process(measurements, 0)
     keys = [row[1:4] for row in measurements.where("id % 20000 = 7").collect()]
-    batch = frame("score_updates", [(-n, *key, -2.0, False, at(1), at(1)) for n, key in enumerate(keys, 1)])
+    changed = [(-n, *key, -2.0, False, at(1), at(1)) for n, key in enumerate(keys, 1)]
+    batch = frame("score_updates", changed)
 
     touched = KeySet(Lookup(batch, EFFECT_KEY))
     for table in ("gene_means/base", "essential_changes/history"):

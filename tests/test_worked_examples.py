@@ -21,10 +21,10 @@ def gene(entrez_id, symbol=None, aliases=None, chromosome=None, replaced_by=None
 
 
 def deliveries(kind, *files):
-    """Files of one path, each as its hour of modification and its lines; they arrive in this order."""
+    """Files of one path in order of arrival, each as its hour of modification and its lines."""
     listed = list(enumerate(files, 1))
     return {
-        "source_files": [(n, kind, "a.csv", at(hour), at(n), head) for n, (hour, head, *_) in listed],
+        "source_files": [(n, kind, "a.csv", at(file[0]), at(n), file[1]) for n, file in listed],
         f"{kind}_lines": [(n, *line) for n, (_, _, *rest) in listed for line in enumerate(rest, 2)],
     }
 
@@ -50,7 +50,8 @@ def test_opposite_infinities_have_no_mean(run):
 
 
 def test_changed_files_and_their_stored_cursors(run, warehouse):
-    seen = [("a", 1, 5), ("a", 2, 5), ("a", 3, None), ("a", 4, 2), ("a", 4, 5), (None, 5, 9), ("b", 0, 1)]
+    seen = [("a", 1, 5), ("a", 2, 5), ("a", 3, None), ("a", 4, 2), ("a", 4, 5)]
+    seen += [(None, 5, 9), ("b", 0, 1)]
     polls = [(n, path, at(hour), time and at(time)) for n, (path, hour, time) in enumerate(seen)]
     changes = run("changed_files", warehouse.path, file_polls=reversed(polls))
     expected = [(0, None, "first"), (3, at(5), "older"), (4, at(2), "newer"), (6, None, "first")]
@@ -74,11 +75,16 @@ def test_the_report_and_its_stored_density_curve(spark, run, tmp_path):
 
 def test_check_control_genes(run):
     scores = [("A", -0.5), ("A", -1.5), ("A", None), ("B", -0.9), ("C", math.nan), ("d", -2.0)]
-    controls = [(symbol, "essential") for symbol in "AABCD"] + [("B", "nonessential"), ("E", "other")]
+    controls = [(symbol, "essential") for symbol in "AABCD"] + [("B", "nonessential"), ("E", "")]
     effects = [(None, symbol, "", score) for symbol, score in scores]
     assert_same_rows(
         run("check_control_genes", gene_effects=effects, control_genes=controls),
-        [("A", 2, -1.0, True), ("B", 1, -0.9, False), ("C", 1, math.nan, False), ("D", 0, None, False)],
+        [
+            ("A", 2, -1.0, True),
+            ("B", 1, -0.9, False),
+            ("C", 1, math.nan, False),
+            ("D", 0, None, False),
+        ],
     )
 
 
@@ -89,7 +95,7 @@ def test_check_no_null_symbols(run):
 
 
 def test_annotate_genes(run):
-    catalogue = [gene("1", "ONE", chromosome="7"), gene("2", "OLD", replaced_by="1"), gene("", "NONE")]
+    catalogue = [gene("1", "ONE", chromosome="7"), gene("2", "OLD", replaced_by="1"), gene("", "X")]
     effects = [("M", "ONE", entrez_id, 0.0) for entrez_id in ("1", "1", "2", "01", "", None)]
     found = run("annotate_genes", gene_effects=effects, gene_annotations=catalogue)
     expected = [("1", True, "ONE", "coding", "7")] * 2 + [("2", True, "OLD", "coding", None)]
@@ -116,7 +122,10 @@ def test_release_score_drift(run, as_if_large, copies):
     later = 2, ",B,A,C", *["M,5,3,", "M,5,6,NA"] * copies
     assert_same_rows(
         run("release_score_drift", **deliveries("matrix", earlier, later)),
-        [(2, "A", 4 * copies, 2 * copies, 2.5, 4.5, 0.5), (2, "B", 3 * copies, 2 * copies, 5.0, 5.0, 0.0)],
+        [
+            (2, "A", 4 * copies, 2 * copies, 2.5, 4.5, 0.5),
+            (2, "B", 3 * copies, 2 * copies, 5.0, 5.0, 0.0),
+        ],
     )
 
 
@@ -140,7 +149,7 @@ def test_model_label_history(run):
 
 
 def test_screen_quality(run):
-    controls = [("E", "essential"), ("N", "nonessential"), ("X", "essential"), ("X", "nonessential")]
+    controls = [(s, "essential") for s in "EX"] + [(s, "nonessential") for s in "NX"]
     scores = [("E", -2.0), ("E", 0.0), ("N", 0.0), ("N", 1.0), ("N", -1.0), ("X", 9.0), ("E", None)]
     effects = [("M-1", symbol, "", x) for symbol, x in [*scores, ("N", math.inf)]]
     effects += [("M-2", "E", "", -1.0), (None, "E", "", 0.0)]
@@ -192,13 +201,15 @@ def test_resolve_retired_gene_ids(run):
         gene_annotations=[gene(old, replaced_by=new) for old, new in successors.items()],
         gene_effects=[("M", "G", entrez_id, None) for entrez_id in ("3", "3", "7", "", None)],
     )
-    resolved = [("1", 0, "current", "1", 0), ("2", 0, "replaced", "1", 1), ("3", 2, "replaced", "1", 2)]
+    resolved = [("1", 0, "current", "1", 0), ("2", 0, "replaced", "1", 1)]
+    resolved.append(("3", 2, "replaced", "1", 2))
     lost = [("4", 0, "loop"), ("5", 0, "loop"), ("6", 0, "unknown"), ("7", 1, "unknown")]
     assert_same_rows(found, resolved + [(*row, None, None) for row in lost])
 
 
 def test_suggest_gene_symbols(run):
-    effects = [("M", symbol, "", 0.0) for symbol in ("ABC1", "ABC2", "Abc3")] + [("M", "XYZ", "", None)]
+    scores = {"ABC1": 0.0, "ABC2": 0.0, "Abc3": 0.0, "XYZ": None}
+    effects = [("M", symbol, "", score) for symbol, score in scores.items()]
     typed = ["abc1", " abc3", "ABC3\n", "ABC", "BAC1", "xyz", " ", None]
     requests = [(n, term, at(n)) for n, term in enumerate(typed)]
     assert_same_rows(
