@@ -24,7 +24,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects.
 
-    It learns from the unfiltered documents, as the rules have taken most bad examples out of ``docs``.
+    It learns from the unfiltered documents, as the rules have left few bad examples in ``docs``.
     """
     return plans.fit_quality_model(spark, sf_dir).keep(docs, plans.QUALITY_THRESHOLD)
 
