@@ -38,7 +38,9 @@ _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "igno
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | Path, decode: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str | Path, decode: bool = False
+) -> DataFrame:
     """``(doc_id, n_tokens, ids)``, and with ``decode`` also the text ``decoded`` from those ids.
 
     No token is added, but a special token spelled out in a text is encoded as that token.
@@ -138,7 +140,7 @@ class PrefixEncoder:
         return ids[::-1]
 
     def _compatible(self, left: int, right: int) -> bool:
-        """Undo both tokens' merges, youngest first: would one across the border have come sooner?"""
+        """Undo both tokens' merges, youngest first; none across the border may come sooner."""
         undone = math.inf
         while self._merged.get((left, right), math.inf) >= undone:
             halves = self._halves[max(left, right)]

@@ -68,7 +68,7 @@ class ChatTemplate:
         return "user name=" + re.sub(r"\s", "_", self._defused(speaker))
 
     def _defused(self, text: str) -> str:
-        """A marker quoted in a message is broken by a space, so that it cannot open or end a turn."""
+        """A marker quoted in a message is broken by a space, so it cannot open or end a turn."""
         for marker in (self.start, self.end):
             text = text.replace(marker, f"{marker[0]} {marker[1:]}")
         return text
@@ -86,11 +86,12 @@ def rotate_perspectives(
     ``part_chars`` is never gathered in one task. It comes in parts of whole turns, which give the
     full text when joined in the order of ``part``; spans count from the start of their part.
     """
+    name = F.make_valid_utf8(F.col(speaker).cast("string"))
     messages = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("no_turn"),
         "turn",
-        F.coalesce(F.make_valid_utf8(F.col(speaker).cast("string")), F.lit("unknown")).alias("speaker"),
+        F.coalesce(name, F.lit("unknown")).alias("speaker"),
         whole_text(),
     ).withColumn("chars", F.length("text").cast("long") + F.length("speaker") + _TURN_CHARS)
     sizes = messages.groupBy("conversation").agg(F.sum("chars").alias("total"))
@@ -115,7 +116,7 @@ def rotate_perspectives(
 
 def _views_in_parts(messages: DataFrame, part_chars: int) -> DataFrame:
     # Copies of a row travel as one until their place is known, so that the order has no ties.
-    counted = messages.groupBy(*messages.columns).count().withColumn("span", F.expr("chars * count"))
+    counted = messages.groupBy(*messages.columns).count().selectExpr("*", "chars * count AS span")
     placed = with_running_sums(counted, ["conversation"], _ORDER, ["span"])
     copies = placed.withColumn("from_end", F.expr("explode(sequence(1L, count))"))
     parts = copies.withColumn("part", F.expr(f"(span_so_far - from_end * chars) div {part_chars}"))

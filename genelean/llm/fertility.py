@@ -1,7 +1,8 @@
 """How public vocabularies cut a text up: long tokens for prose, splinters and raw bytes for junk.
 
 Every word is tokenised on its own, so the layout of a text does not count and a word that a worker
-has met before costs one lookup.
+has met before costs one lookup. The time that tokenizers take grows faster than a word's length, so
+a word of over a thousand characters is tokenised as consecutive pieces of that size.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from genelean.operators.blocks import elements
 
 MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy")
 
-# The most widely written scripts, by their Unicode names. Text without a letter of these is "Other".
+# Widely written scripts, by their Unicode names. A text without a word in one of them is "Other".
 SCRIPTS = (
     *("Latin", "Cyrillic", "Greek", "Armenian", "Georgian", "Hebrew", "Arabic", "Ethiopic"),
     *("Devanagari", "Bengali", "Tamil", "Telugu", "Thai", "Han", "Hiragana", "Katakana", "Hangul"),
 )
 _SCRIPT = regex.compile("|".join(rf"(\p{{Script={script}}})" for script in SCRIPTS))
 
+_PIECE_CHARS = 1000
+
 # A function from words to their ids, and for each id whether it is only a part of a character.
 Vocabulary = tuple[Callable[[list[str]], list[list[int]]], np.ndarray]
 
@@ -51,7 +54,7 @@ class FertilityMeter:
         self._script_number = cache(_script_number)
 
     def measure(self, words: Words, word_chars: np.ndarray) -> dict[str, np.ndarray]:
-        """Each text's ``script``, and ``n_tokens`` and the ``MEASURES`` as means of the vocabularies.
+        """Each text's ``script``, and its ``n_tokens`` and ``MEASURES``, as means of all files.
 
         The entropy is that of the text's own token counts, in bits. Without words all are zero.
         """
@@ -81,8 +84,13 @@ class FertilityMeter:
     def _describe(self, words: list[str]) -> list[bytes]:
         """The number of the script that each word begins in, and its tokens in every vocabulary."""
         described = [array("i", [self._script_number(word[0])]) for word in words]
+        pieces, homes = [], []
+        for word, numbers in zip(words, described):
+            for first in range(0, len(word), _PIECE_CHARS):
+                pieces.append(word[first : first + _PIECE_CHARS])
+                homes.append(numbers)
         for start, encode in zip(self._starts, self._encoders):
-            for numbers, tokens in zip(described, encode(words)):
+            for numbers, tokens in zip(homes, encode(pieces)):
                 numbers.fromlist([start + token for token in tokens] if start else tokens)
         return list(map(array.tobytes, described))
 

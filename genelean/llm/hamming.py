@@ -60,7 +60,7 @@ class PigeonholeIndex:
     """Partitions of the bits, and histograms of all codes from which candidates are estimated.
 
     A partition is counted in pieces of at most 11 bits, so the histograms have a fixed size.
-    ``shares[piece][value, d]`` is the share of codes that differ from ``value`` in ``d`` of its bits.
+    ``shares[piece][value, d]`` is the share of codes that differ there from ``value`` in d bits.
     """
 
     distance: int

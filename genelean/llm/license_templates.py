@@ -3,7 +3,8 @@
 The long ones are the notices that the licences themselves publish for use in a work.
 """
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
+_BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met: Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions

@@ -13,6 +13,8 @@ empty result. Nothing is shuffled.
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -56,7 +58,7 @@ def scan_licenses(
 
     A template wins if it saves ``min_saving`` of its own compressed size. A finding has its code
     point span and the words ``missing`` from or ``added`` to the template. It is ``confirmed`` at
-    ``min_similarity`` unless the version, a negation or licence term differs; the others are altered
+    ``min_similarity`` unless a version, negation or licence term differs; the others are altered
     notices, for a person to read. Of overlapping findings the best one stays.
     """
     plain = {name: list(wordings) for name, wordings in templates.items()}
@@ -111,13 +113,13 @@ class LicenseScanner:
 
     def scan(self, text: str) -> list[dict]:
         """The findings, in the order of the text."""
-        words, spans = _words(text)
+        words, bounds = _words(text)
         found = []
         for block in self._blocks(words):
             for saved, template in self._winners(words[block]):
                 for start, end, verdict in self._occurrences(template, words, block):
                     merit = end - start - 2 * len(verdict["added"]) - len(verdict["missing"])
-                    where = {"start": spans[start][0], "end": spans[end - 1][1]}
+                    where = {"start": bounds[2 * start], "end": bounds[2 * end - 1]}
                     finding = {"license": template.license, "saved_bytes": saved} | where | verdict
                     found.append(((merit, verdict["confirmed"], saved), start, end, finding))
         taken, findings = bytearray(len(words)), []
@@ -132,7 +134,7 @@ class LicenseScanner:
         return [place for place, word in enumerate(words) if word in cues]
 
     def _blocks(self, words: list[str]) -> Iterator[slice]:
-        """The stretches within reach of a cue. A long one comes in pieces that overlap by a notice."""
+        """The stretches within reach of a cue; a long one in pieces that overlap by a notice."""
         stretches: list[list[int]] = []
         for cue in self._cued(words):
             if not stretches or cue - self._reach > stretches[-1][1]:
@@ -177,11 +179,14 @@ class LicenseScanner:
             unsearched += [(low, start), (end, high)]
 
 
-def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
-    """The words in normal form and their spans."""
-    found = list(_WORD.finditer(text))
-    lowered = (word[0].lower() for word in found)
-    return [_EQUIVALENTS.get(word, word) for word in lowered], [word.span() for word in found]
+def _words(text: str) -> tuple[list[str], array]:
+    """The words in normal form, and the start and end of each, one after the other."""
+    words, bounds = [], array("q")
+    for found in _WORD.finditer(text):
+        word = sys.intern(found[0].lower())
+        words.append(_EQUIVALENTS.get(word, word))
+        bounds.extend(found.span())
+    return words, bounds
 
 
 def _spelled(words: list[str]) -> bytes:
@@ -190,7 +195,7 @@ def _spelled(words: list[str]) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """In this mode zstandard leaves unmatched bytes as they are, so only quoted wording saves any."""
+    """In this mode zstandard leaves unmatched bytes as they are, so only quoting saves any."""
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     mode = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=14

@@ -23,6 +23,7 @@ from genelean.llm.rows import doc_id, whole_row
 from genelean.llm.texts import WORD
 from genelean.operators.joins import Lookup, lookup
 from genelean.operators.ordered import with_running_sums
+from genelean.operators.sampling import uniform
 from genelean.workspace import checkpoint
 
 # Adds the column ``weight`` to a table with one row per ``source``.
@@ -86,7 +87,7 @@ class SourceMix:
 
     def _sampling_columns(self) -> list[Column]:
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), doc_id(), "text"), 12) + 0.5) / 2**52
+        draw = uniform(self.seed, doc_id(), "text")
         # In a struct, the null source joins like any other.
         group = F.struct(F.col("source").cast("string").alias("source"))
         return [group.alias("group"), size.alias("size"), draw.alias("draw")]
@@ -147,13 +148,14 @@ class SourceMix:
             if found.full <= full_sources or not found.weight:
                 return level
             full_sources = found.full
-            level = max(level, (self.budget_share * found.words - found.placed) / float(found.weight))
+            unplaced = self.budget_share * found.words - found.placed
+            level = max(level, unplaced / float(found.weight))
 
     def _with_scales(self, by_size: DataFrame) -> DataFrame:
         """Each source's factor at which inclusion probabilities, capped at 1, expect the remainder.
 
         Each distinct size is tried as the longest one that is not capped; the true factor is the
-        greatest. A source of n words has under the root of 2n distinct sizes, so the window is small.
+        greatest. A source of n words has at most sqrt(2n) distinct sizes, so the window is small.
         """
         so_far = Window.partitionBy("group").orderBy("size")
         capped_words = F.col("source_size") - F.sum("words").over(so_far)

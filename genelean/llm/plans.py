@@ -142,7 +142,8 @@ BASE_QUALITY_COUNTS_SQL = r"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(body, chr(10))
+                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (

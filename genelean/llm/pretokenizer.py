@@ -1,7 +1,7 @@
 """Normalising a text and splitting it into the words that BPE works on, as a tokenizer file says.
 
 The usual steps are done with Python's own string functions, which is many times faster than asking
-the ``tokenizers`` library, as that tracks an offset for every byte. The library still gets the steps
+the ``tokenizers`` library, which tracks an offset for every byte. The library still gets the steps
 that are not usual, and the texts with letters so recent that two Unicode tables may disagree.
 """
 

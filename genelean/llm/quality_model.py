@@ -42,7 +42,7 @@ _STEPS, _BATCH_ROWS, _RATE, _PENALTY = 400, 64, 0.05, 1e-4
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Feature vectors: row r holds ``values`` at ``features`` from ``offsets[r]`` on; none is empty."""
+    """Non-empty feature vectors: row r holds ``values`` at ``features`` from ``offsets[r]`` on."""
 
     offsets: np.ndarray
     features: np.ndarray

@@ -49,12 +49,14 @@ class Band:
     margins: tuple[float, float]
 
 
-# Each is generous on the side where good text lies: long tokens, few raw bytes, many different tokens.
+# Each is generous on the side of good text: long tokens, few raw bytes, many different tokens.
 BANDS = {
     "chars_per_token": Band("chars_per_token", (0.25, 12.0), (0.3, 3.0)),
     "byte_fallback_share": Band("byte_fallback_share", (0.0, 1.0), (1.0, 0.05)),
     "token_entropy": Band(
-        f"token_entropy / log2(greatest(least(n_tokens, {_SETTLED_TOKENS}), 2))", (0.3, 2.0), (0.15, 1.0)
+        f"token_entropy / log2(greatest(least(n_tokens, {_SETTLED_TOKENS}), 2))",
+        (0.3, 2.0),
+        (0.15, 1.0),
     ),
 }
 

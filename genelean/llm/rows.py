@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genelean.operators.joins import Lookup
+from genelean.sources.schemas import column_named
 
 
 def doc_id() -> Column:
@@ -18,9 +19,10 @@ def doc_id() -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """A never-null ``key`` that only identical rows share. It sorts by id, null ids last."""
-    columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+    columns = [column_named(name) for name in docs.columns]
     digest = F.xxhash64(*(c.cast("string") for c in columns), *(c.isNull() for c in columns))
-    return F.struct(F.isnull("doc_id").alias("no_id"), doc_id(), digest.alias("digest")).alias("key")
+    no_id = F.isnull("doc_id").alias("no_id")
+    return F.struct(no_id, doc_id(), digest.alias("digest")).alias("key")
 
 
 def whole_row() -> Column:

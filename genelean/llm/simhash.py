@@ -24,6 +24,7 @@ from genelean.operators.joins import lookup
 from genelean.workspace import checkpoint
 
 _SEED = 42
+_HASHES_AT_ONCE = 1 << 16
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
@@ -48,11 +49,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
-    """The bits that are set in over half the XXH64 hashes of a text's shingles, as a signed long."""
+    """The bits set in over half the XXH64 hashes of a text's shingles, as a signed long."""
     words = text.lower().split()
     shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        ones += bits.reshape(-1, BITS).sum(axis=0, dtype=np.int32)
     return int.from_bytes(np.packbits(ones > len(hashes) // 2).tobytes(), "little", signed=True)
 
 

@@ -16,7 +16,7 @@ def minimise(
     steps: int,
     rate: float,
 ) -> None:
-    """Update ``parameters`` in place by Adam, with a step size that falls linearly from ``rate``."""
+    """Update ``parameters`` in place by Adam; the step size falls linearly from ``rate``."""
     means = [np.zeros_like(parameter) for parameter in parameters]
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):

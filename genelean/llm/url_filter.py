@@ -55,9 +55,9 @@ def judge_urls(
 
     marked = bloom.mark(_parsed(pages, "page_id"), "possible_hit")
     settled = marked.where("NOT possible_hit").withColumn("listed", F.lit(False))
-    checked = exact.join(marked.where("possible_hit")).fillna({"listed": False})
+    checked = exact.join(marked.where("possible_hit"), if_large="shuffle_hash")
     return (
-        settled.unionByName(checked)
+        settled.unionByName(checked.fillna({"listed": False}))
         .withColumn("fitting", _longest_fitting(rules))
         .selectExpr(
             "page_id",

@@ -108,7 +108,12 @@ def read_archives(spark: SparkSession, path: str, stream_above_bytes: int = 128
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
 ) -> tuple[dict[str, str], bytes]:
     """The headers and block of one page. A revisit keeps the HTTP header and omits the payload."""
     headers = {

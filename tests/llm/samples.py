@@ -21,7 +21,8 @@ def prose(seed: int, words: int = 200) -> str:
     """Sentences of invented words, different for every seed."""
     rng = random.Random(seed)
     made_up = ("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 3))) for _ in range(words))
-    return "".join(word + rng.choices([" ", ", ", ". ", ".\n"], [40, 3, 2, 1])[0] for word in made_up)
+    gaps = [" ", ", ", ". ", ".\n"]
+    return "".join(word + rng.choices(gaps, [40, 3, 2, 1])[0] for word in made_up)
 
 
 def document(doc_id, text, lang="en", source="web") -> tuple:
@@ -44,7 +45,7 @@ def odd_documents() -> list[tuple]:
         document(9, prose(9)),
         document(9, prose(10)),
         document(None, prose(11)),
-        document(-(2**63), "Ünï\xa0cödé 世界 \U0001f600 ΟΔΟΣ\x00\x1c <|endoftext|> a\nb\n \n \nb\nb\r"),
+        document(-(2**63), "Ünï\xa0é 世界 \U0001f600 ΟΔΟΣ\x00\x1c <|endoftext|>\nb\n \n \nb\nb\r"),
         (None, None, None, None, None),
     ]
 

@@ -67,9 +67,10 @@ def test_random_merges_give_what_merging_in_order_gives(seed):
             names.append("".join(pair))
             merges.append(pair)
     encoder = bpe.PrefixEncoder({name: number for number, name in enumerate(names)}, merges)
+    ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
     for _ in range(200):
         word = "".join(tokens := rng.choices("aab", k=rng.randint(1, 30)))
-        while fits := [(merges.index([*p]), n) for n, p in enumerate(pairwise(tokens)) if [*p] in merges]:
+        while fits := [(ranks[p], n) for n, p in enumerate(pairwise(tokens)) if p in ranks]:
             rank, place = min(fits)
             tokens[place : place + 2] = ["".join(merges[rank])]
         assert [names[number] for number in encoder.encode(word)] == tokens

@@ -15,7 +15,8 @@ def masked(row):
 
 
 def test_three_people_give_three_perspectives(frame):
-    said = [("system", "Be brief."), ("Ana", "Hi \U0001f600"), ("Bo Li", "Yo"), ("Cy", "Hm"), ("Ana", "Bye")]
+    said = [("system", "Be brief."), ("Ana", "Hi \U0001f600"), ("Bo Li", "Yo"), ("Cy", "Hm")]
+    said.append(("Ana", "Bye"))
     turns = frame(TURNS, reversed([(1, n, *turn) for n, turn in enumerate(said)]))
     views = {row.assistant: row for row in rotate_perspectives(turns).collect()}
     assert set(views) == {"Ana", "Bo Li", "Cy"}
@@ -32,7 +33,8 @@ def test_three_people_give_three_perspectives(frame):
 
 def test_every_given_turn_is_learned_from_exactly_once(spark, corpus_dir):
     expected = defaultdict(list)
-    for conv_id, _, role, text in sorted(tuples(plans.corpus_table(spark, corpus_dir, "conversations"))):
+    turns = tuples(plans.corpus_table(spark, corpus_dir, "conversations"))
+    for conv_id, _, role, text in sorted(turns):
         if role != "system":
             expected[conv_id, role].append(f"{text}<|im_end|>")
     views = plans.render_chat_perspectives(spark, corpus_dir).collect()

@@ -19,7 +19,7 @@ def run_stages(spark, data_dir, output_dir):
     return [Counter(n for (n,) in tuples(rows.select("doc_id"))) for rows in stored], encoded
 
 
-def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, docs, corpus_dir, tmp_path):
+def test_planted_cases_go_at_their_stage_and_clean_ones_stay(spark, docs, corpus_dir, tmp_path):
     given, labels = (plans.corpus_table(spark, corpus_dir, t) for t in ("documents", "labels"))
     good = pandas_of(given.join(labels.where("quality = 1"), "doc_id")).sort_values("n_chars")
     original = good.iloc[-1]
@@ -28,10 +28,12 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, docs, c
     texts = ["buy now " * 100, littered, original.text, original.text + " More."]
     planted = [document(10**6 + n, text, original.lang) for n, text in enumerate(texts)]
     odd = [(None if n is None else n + 2 * 10**6, *rest) for n, *rest in odd_documents()]
-    with_clashing_columns(given.union(docs(planted + odd))).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus = with_clashing_columns(given.union(docs(planted + odd)))
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
-    (ruled, classified, unique, mixed, last), encoded = run_stages(spark, tmp_path, tmp_path / "out")
+    kept, encoded = run_stages(spark, tmp_path, tmp_path / "out")
+    ruled, classified, unique, mixed, last = kept
     assert unique <= classified <= ruled and max(unique.values()) <= 2
     assert [[10**6 + n in ids for n in range(4)] for ids in (ruled, classified, unique)] == [
         [False, True, True, True],

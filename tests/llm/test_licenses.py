@@ -30,7 +30,7 @@ def test_the_given_documents_match_a_search_for_every_wording(spark, corpus_dir)
 
 def test_every_template_is_told_from_its_relatives_even_in_a_comment(scan):
     planted = [(name, wording) for name, wordings in TEMPLATES.items() for wording in wordings]
-    comments = (textwrap.indent(textwrap.fill(wording.upper(), 50), " * ") for _, wording in planted)
+    comments = (textwrap.indent(textwrap.fill(text.upper(), 50), " * ") for _, text in planted)
     texts = [f"{prose(n)}\n{comment}\n{prose(-n)}" for n, comment in enumerate(comments)]
     for (name, wording), text, row in zip(planted, texts, scan(texts), strict=True):
         (finding,) = row.findings
@@ -50,7 +50,8 @@ def test_wording_differences_decide_what_is_confirmed(scan):
         ]
     )
     assert harmless.licenses == ["MIT"]
-    assert (harmless.findings[0].missing, harmless.findings[0].added) == (["person"], ["individual"])
+    (finding,) = harmless.findings
+    assert (finding.missing, finding.added) == (["person"], ["individual"])
     assert restricted.licenses == [] and restricted.findings[0].added == ["not"]
     assert other_version.licenses == [] and other_version.findings[0].missing == ["2.0"]
     assert unrelated.findings == []

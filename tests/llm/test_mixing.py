@@ -52,7 +52,8 @@ def test_excess_is_reshared_until_no_target_is_above_its_ceiling(docs):
 
 
 @pytest.mark.parametrize(
-    "length_bias, chances", [(0, [0.5, 0.5, 0.5]), (0.5, [1 / 6, 1 / 3, 1]), (1, [1 / 11, 6 / 17, 1])]
+    "length_bias, chances",
+    [(0, [0.5, 0.5, 0.5]), (0.5, [1 / 6, 1 / 3, 1]), (1, [1 / 11, 6 / 17, 1])],
 )
 def test_documents_are_drawn_with_their_inclusion_probabilities(docs, length_bias, chances):
     sizes = [1] * 4000 + [4] * 4000 + [40] * 200
@@ -81,5 +82,6 @@ def test_odd_rows_are_repeated_as_allocated_without_a_shuffle(odd_docs):
 
 def test_nothing_is_taken_without_rows_words_or_weight(docs):
     assert plans.SOURCE_MIX.allocate(docs([])).collect() == []
-    unweighted = SourceMix(named_weights({"a": 1})).allocate(docs([sized(1, 0, "a"), sized(2, 5, "b")]))
+    rows = docs([sized(1, 0, "a"), sized(2, 5, "b")])
+    unweighted = SourceMix(named_weights({"a": 1})).allocate(rows)
     assert_same_rows(unweighted.select("target", "taken"), [(0.0, 0), (0.0, 0)])

@@ -40,7 +40,7 @@ def test_odd_rows_and_an_empty_table(odd_docs, duck):
 
 def test_counts_worked_out_by_hand(docs):
     five, others = "a b c d e", " ".join(f"w{n}" for n in range(40))
-    texts = [f"{five}\n{five}\n\n\n#é|", "x x x x x x", five, f"{five} {others} {five}", "x x x x x"]
+    texts = [f"{five}\n{five}\n\n\n#é|", "x " * 6, five, f"{five} {others} {five}", "x " * 5]
     result = plans.quality_rules().judge(docs(map(document, range(5), texts)).coalesce(1))
     assert sorted(tuples(result.select(BASE_COLUMNS))) == [
         (0, 11, 13, 2, 1, 10, True),

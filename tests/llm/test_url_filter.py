@@ -1,4 +1,4 @@
-"""Site rules on hand-worked URLs, and the Bloom filter with its exact join. All URLs are made up."""
+"""Site rules worked by hand, and the Bloom filter with its exact join. All URLs are made up."""
 
 import re
 
@@ -46,8 +46,9 @@ def test_other_spellings_of_a_listed_url_are_blocked(frame):
         "http://bad.example/a/b?x=1&y=2",
         "HTTPS://user@WWW.Bad.Example.:443//a//b/?y=2&utm_source=feed&x=1#top",
     ]
-    others = [f"http://{url}?x=1&y=2" for url in ("bad.example/a/B", "m.bad.example/a/b", "bad.example:81/a/b")]
-    result = judge_urls(frame(PAGES, enumerate(same + others)), frame("url string", zip(same[:1] * 2)))
+    places = "bad.example/a/B", "m.bad.example/a/b", "bad.example:81/a/b"
+    pages = frame(PAGES, enumerate(same + [f"http://{place}?x=1&y=2" for place in places]))
+    result = judge_urls(pages, frame("url string", zip(same[:1] * 2)))
     assert [row.verdict for row in sorted(result.collect())] == ["block"] * 2 + ["allow"] * 3
 
 

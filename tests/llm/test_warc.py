@@ -42,8 +42,9 @@ def test_odd_pages_match_the_sql(spark, frame, tmp_path, duck, as_if_large, rows
 
 
 @pytest.mark.parametrize("stream_above_bytes", [0, 1 << 30])
-def test_payloads_come_back_exactly_from_standard_gzip_files(spark, frame, tmp_path, stream_above_bytes):
-    rows = [(1, "https://a.example/ü", IMPOSTOR), (2, None, "z" * 17_000_000), (3, "u", prose(3, 30_000))]
+def test_payloads_come_back_from_standard_gzip_files(spark, frame, tmp_path, stream_above_bytes):
+    rows = [(1, "https://a.example/ü", IMPOSTOR), (2, None, "z" * 17_000_000)]
+    rows.append((3, "u", prose(3, 30_000)))
     folder = tmp_path / "with space"
     warc.write_archives(frame(PAGES, rows).coalesce(1), str(folder))
     records = warc.read_archives(spark, str(folder), stream_above_bytes).collect()
@@ -84,7 +85,7 @@ def altered(old, new):
 )
 def test_damage_is_reported_with_its_offset(damage, complaint):
     noise = random.Random(1).randbytes(50_000)
-    first, second = (write_member({"WARC-Type": "resource"}, block, 1) for block in (noise, b"hello"))
+    first, second = (write_member({"WARC-Type": "resource"}, b, 1) for b in (noise, b"hello"))
     records = read_records(io.BytesIO(first + damage(second)), max_bytes=100_000)
     assert next(records).payload == noise
     with pytest.raises(DamagedArchive, match=f"at byte {len(first)} .*{complaint}"):
