@@ -75,8 +75,9 @@ def test_a_large_merge_shuffles_the_long_table_once(spark, odd_dir, warehouse, a
     with patch.object(StoredTable, "overwrite", lambda t, rows: written.update({t.path: rows})):
         updates.merge_score_updates(*tables, warehouse)
     plan = physical_plan(written[warehouse.table(updates.MERGED_EFFECTS).path])
-    # The other shuffle is that of the updates.
-    assert plan.count("gene_effects.parquet") == 1 and shuffles(plan) == 2
+    # The long table is the plan's first leaf, so all that is printed before it stands above it.
+    above, _ = plan.split("gene_effects.parquet")
+    assert above.count("Scan") == 1 and shuffles(above) == 1
 
 
 @pytest.mark.parametrize("limits, scans", [({}, 2), (AS_IF_LARGE, 3)])
