@@ -2,8 +2,9 @@
 
 Sizes and targets are in words. Every document of a source first gets the whole copies that its
 target makes certain. What is left of the target is a sample of fixed size in words: documents are
-ranked by their random odds divided by their inclusion odds, and taken in that order. So a source
-misses its target by at most half of one document.
+ranked by their random odds divided by their inclusion odds, and taken in that order while they fit.
+The next ones that still fit fill the gap, so a source misses its target by at most half a document,
+and seldom by more than half of a short one.
 
 A null or blank text has size zero, and gets only the certain copies. A null source is a source of
 its own. The draw is a hash of id, text and seed, so reruns agree whatever the partitioning; rows
@@ -23,12 +24,15 @@ from genelean.llm.rows import doc_id, whole_row
 from genelean.llm.texts import WORD
 from genelean.operators.joins import Lookup, lookup
 from genelean.operators.ordered import with_running_sums
+from genelean.operators.ranking import top_per_group
 from genelean.operators.sampling import uniform
 from genelean.workspace import checkpoint
 
 # Adds the column ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
+# How many documents past the first that does not fit are tried for the gap.
+_FILL_CANDIDATES = 256
 _RANKING = "if(inclusion >= 1, 0D, try_divide(draw / (1 - draw), inclusion / (1 - inclusion)))"
 
 
@@ -94,7 +98,8 @@ class SourceMix:
 
     def _with_copies(self, sized: DataFrame, plan: DataFrame) -> DataFrame:
         ranked = self._with_ranking(lookup(sized, plan, "group"))
-        return ranked.withColumn("copies", F.expr("int(certain + if(ranking <= cut, 1, 0))"))
+        drawn = "ranking < cut OR array_contains(fillers, ranking)"
+        return ranked.withColumn("copies", F.expr(f"int(certain + if({drawn}, 1, 0))"))
 
     def _with_ranking(self, planned: DataFrame) -> DataFrame:
         """Documents that cannot be drawn have a null ranking."""
@@ -102,7 +107,7 @@ class SourceMix:
         return planned.withColumn("inclusion", inclusion).withColumn("ranking", F.expr(_RANKING))
 
     def _plan(self, sized: DataFrame) -> DataFrame:
-        """Per source: its target, the ``certain`` copies, and the ``cut`` in the ranking."""
+        """Per source: its target, the ``certain`` copies, and the rankings that are drawn."""
         by_size = checkpoint(sized.groupBy("group", "size").agg(F.sum("size").alias("words")))
         targets = Lookup(self._targets(by_size), "group")
         sources = Lookup(self._with_scales(targets.join(by_size)), "group")
@@ -112,13 +117,8 @@ class SourceMix:
             .groupBy("group", "ranking", "remainder")
             .agg(F.sum("size").alias("words"))
         )
-        cuts = (
-            with_running_sums(ranked, ["group"], ["ranking"], ["words"])
-            .where("words_so_far - words / 2 <= remainder")
-            .groupBy("group")
-            .agg(F.max("ranking").alias("cut"))
-        )
-        return lookup(sources.table, cuts, "group")
+        placed = with_running_sums(ranked, ["group"], ["ranking"], ["words"])
+        return lookup(sources.table, _cuts(placed), "group")
 
     def _targets(self, by_size: DataFrame) -> DataFrame:
         totals = by_size.groupBy("group").agg(F.sum("words").alias("source_size"))
@@ -165,3 +165,31 @@ class SourceMix:
             .groupBy("group", "source_size", "target", "certain", "remainder")
             .agg(F.max("scale").alias("scale"))
         )
+
+
+def _cuts(placed: DataFrame) -> DataFrame:
+    """Per source, the first ranking that does not fit (``cut``) and the ``fillers`` from there on.
+
+    The shortest document passed over is a filler too, if the total is nearer with it than without.
+    """
+    beyond = placed.where("words_so_far > remainder")
+    fill = """aggregate(next, struct(gap, cast(array() AS array<double>) AS taken),
+        (state, doc) -> if(doc.words > state.gap, state, struct(
+            state.gap - doc.words AS gap, array_append(state.taken, doc.ranking) AS taken)))"""
+    shortest = """array_min(transform(
+        filter(next, doc -> NOT array_contains(filled.taken, doc.ranking)),
+        doc -> struct(doc.words AS words, doc.ranking AS ranking)))"""
+    fillers = """if(shortest.words < 2 * filled.gap,
+                    array_append(filled.taken, shortest.ranking), filled.taken)"""
+    return (
+        top_per_group(beyond, ["group"], ["ranking"], _FILL_CANDIDATES)
+        .groupBy("group")
+        .agg(
+            F.expr("min(ranking) AS cut"),
+            F.expr("max(remainder - (words_so_far - words)) AS gap"),
+            F.expr("sort_array(collect_list(struct(ranking, words))) AS next"),
+        )
+        .withColumn("filled", F.expr(fill))
+        .withColumn("shortest", F.expr(shortest))
+        .selectExpr("group", "cut", f"{fillers} AS fillers")
+    )

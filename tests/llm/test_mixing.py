@@ -40,6 +40,13 @@ def test_the_given_sources_come_near_their_targets(spark, corpus_dir):
     np.testing.assert_allclose(sources.target, targets)
     assert (sources.source_size == sources.words).all() and sources.copies.max() <= 3
     assert ((sources.taken - sources.target).abs() <= sources.longest / 2).all()
+    np.testing.assert_allclose(sources.taken, sources.target, rtol=0.02)
+
+
+def test_a_document_that_is_too_long_for_the_target_does_not_end_the_sample(docs):
+    rows = [sized(n, 10 if n < 100 else 3000, "web") for n in range(103)]
+    mix = SourceMix(named_weights({"web": 1}), budget_share=0.05, length_bias=1)
+    assert tuples(mix.allocate(docs(rows)).groupBy().sum("taken")) == [(500,)]
 
 
 def test_excess_is_reshared_until_no_target_is_above_its_ceiling(docs):
