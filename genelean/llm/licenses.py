@@ -63,6 +63,7 @@ def scan_licenses(
     """
     plain = {name: list(wordings) for name, wordings in templates.items()}
     settings = plain, cues, min_saving, min_similarity
+    # Bad templates should fail here, not in every task.
     LicenseScanner(*settings)
     scanner = once_per_worker(docs.sparkSession, LicenseScanner, *settings)
 

@@ -37,7 +37,8 @@ def remove_rows(docs: DataFrame, removals: DataFrame) -> DataFrame:
     """
     listed = Lookup(removals, "key", survivors=F.count_if("keep_one"))
     keyed = docs.select(row_key(docs), whole_row())
-    kept = listed.join(keyed, "left_anti")
+    # A hash join spares the texts a sort, if they must be shuffled at all.
+    kept = listed.join(keyed, "left_anti", if_large="shuffle_hash")
     if listed.measured["survivors"]:
         repeated = Lookup(listed.table.where("keep_one"), "key").join(keyed, "left_semi")
         kept = kept.unionByName(repeated.groupBy("key").agg(F.first("row").alias("row")))
