@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from genelean.session import broadcast_bytes, group_rows, task_slots
-from genelean.workspace import checkpoint_measuring
+from genelean.workspace import checkpoint, checkpoint_measuring
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALTS = ("_fact_salt", "_table_salt")
 _SALT_COUNTS = ("_fact_salts", "_table_salts")
 # The most items that Spark's frequent-items sketch can track.
 _SKETCH_ITEMS = 1_000_000
+_KEYS_PER_WORD = 4
+_BYTES_PER_WORD = 16
 
 
 class Lookup:
@@ -23,6 +25,7 @@ class Lookup:
 
     The table is computed once and measured. If it is small it is broadcast and the large side
     never moves. Otherwise both sides are shuffled, with the hot keys of either side salted.
+    An anti join first sets aside the rows that a Bloom filter rules out, if that can be broadcast.
     Any further ``metrics`` are aggregated in the same pass, and kept in ``measured``.
     """
 
@@ -31,7 +34,8 @@ class Lookup:
         keyed = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
         row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in table.schema)
         size = F.expr(f"coalesce(sum({row_bytes}), 0)")
-        self.table, self.measured = checkpoint_measuring(keyed, bytes=size, **metrics)
+        metrics |= {"bytes": size, "rows": F.count("*")}
+        self.table, self.measured = checkpoint_measuring(keyed, **metrics)
         self.is_small = self.measured["bytes"] <= broadcast_bytes(table.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "left", if_large: str = "merge") -> DataFrame:
@@ -43,16 +47,39 @@ class Lookup:
             raise ValueError(f"A lookup is one of {_JOIN_TYPES}, not {how!r}")
         if self.is_small:
             joined = facts.join(F.broadcast(self.table), self.keys, how)
+        elif how == "left_anti" and (marked := self._mark_possible_matches(facts)) is not None:
+            doubtful = checkpoint(marked.where("_possible").drop("_possible"))
+            unmatched = self._shuffled_join(doubtful, how, if_large)
+            joined = marked.where("NOT _possible").drop("_possible").unionByName(unmatched)
         else:
             joined = self._shuffled_join(facts, how, if_large)
         own = facts.columns
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
+    def _key(self) -> Column:
+        """The key's hash in the table's types, which is the same on both sides and never null."""
+        types = self.table.schema
+        return F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in self.keys))
+
+    def _mark_possible_matches(self, facts: DataFrame) -> DataFrame | None:
+        """Add ``_possible`` from a Bloom filter in which a key sets four bits of a single word."""
+        words = self.measured["rows"] // _KEYS_PER_WORD + 1
+        if words * _BYTES_PER_WORD > broadcast_bytes(facts.sparkSession):
+            return None
+        places = (f"int(shiftright(_key, {shift}) & 63)" for shift in (40, 46, 52, 58))
+        bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+
+        def placed(rows: DataFrame) -> DataFrame:
+            keyed = rows.withColumn("_key", self._key())
+            return keyed.withColumns({"_word": F.pmod("_key", F.lit(words)), "_bits": F.expr(bits)})
+
+        held = placed(self.table).groupBy("_word").agg(F.bit_or("_bits").alias("_held"))
+        probed = placed(facts).join(F.broadcast(held), "_word", "left")
+        return probed.select(*facts.columns, F.expr("(_held & _bits) <=> _bits AS _possible"))
+
     def _shuffled_join(self, facts: DataFrame, how: str, hint: str) -> DataFrame:
-        keys = self.keys
+        keys, key = self.keys, self._key()
         table = self.table if how in ("inner", "left") else self.table.select(*keys).distinct()
-        # Hashing the key in the table's types makes it the same on both sides, and never null.
-        key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in keys))
         hot, found = checkpoint_measuring(
             _hot_keys(facts, key, "_fact").join(_hot_keys(table, key, "_table"), "_key", "full"),
             keys=F.count("*"),

@@ -41,6 +41,21 @@ def test_salting_spreads_identical_copies_of_a_hot_row(spark, frame, as_if_large
     assert largest_partition_share(joined) < 0.6
 
 
+def test_a_large_anti_join_shuffles_only_the_rows_that_may_match(spark, monkeypatch):
+    facts = spark.range(20_000).selectExpr("nullif(int(id), 1) AS key")
+    table = spark.range(0, 20_000, 20).toDF("key")
+    shuffled, join = [], Lookup._shuffled_join
+
+    def counting_join(self, rows, *how):
+        shuffled.append(rows.count())
+        return join(self, rows, *how)
+
+    monkeypatch.setattr(Lookup, "_shuffled_join", counting_join)
+    with settings(spark, {BROADCAST_BYTES: "5000"}):
+        assert_same_rows(lookup(facts, table, "key", "left_anti"), facts.join(table, "key", "anti"))
+    assert 1000 <= shuffled[0] < 1300
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark, frame):
     schema = "key int, words array<string>, more struct<text: string>"
     with settings(spark, {BROADCAST_BYTES: "1000"}):
