@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -90,13 +91,22 @@ class ReleaseLoader:
 
 
 def write_scores(load: Load, deliveries: Deliveries) -> None:
-    """Write the long rows of a load's files, and set their bad lines aside."""
+    """Write the long rows of a load's files, and set their bad lines aside.
+
+    Where the lines were counted as they were read, only the files that lack some are searched for
+    bad ones, and the load fails unless every line is accounted for.
+    """
     matrices = Matrices(deliveries.only(load.file_ids))
-    run_together(
-        deliveries.files.sparkSession,
-        lambda: load.write(EFFECTS, matrices.effects()),
-        lambda: load.write(REJECTED_LINES, matrices.rejected()),
-    )
+    write_effects = partial(load.write, EFFECTS, matrices.effects())
+    if not matrices.has_line_counts:
+        write_rejected = partial(load.write, REJECTED_LINES, matrices.rejected())
+        run_together(deliveries.files.sparkSession, write_effects, write_rejected)
+        return
+    cells = write_effects()
+    lacks_lines = F.col("file_id").isin(matrices.unaccounted(cells, {}))
+    rejected = load.write(REJECTED_LINES, matrices.rejected().where(lacks_lines))
+    if short := matrices.unaccounted(cells, rejected):
+        raise RuntimeError(f"The rows stored for the files {short} do not add up to their lines")
 
 
 def write_enriched(load: Load, metadata: DataFrame) -> None:
@@ -130,7 +140,7 @@ def version_summaries(releases: ReleaseTables) -> DataFrame:
     """Row, model and score counts and the mean score of every version, read from its own rows."""
     versions, version = releases.versions(), ["load_id", "file_id"]
     per_model = (
-        releases.effects(versions, with_load_id=True)
+        releases.read(EFFECTS, versions)
         .groupBy(*version, "model_id")
         .agg(
             F.count("*").alias("rows"),

@@ -45,6 +45,9 @@ class KeySet:
 
     def near(self, stored: DataFrame) -> DataFrame:
         """The rows of a ``clustered`` table that lie in the ranges, as a filter on its scan."""
+        if 2 * sum(high - low for low, high in self._ranges) > 1 << 2 * _LOW_BITS:
+            # Testing every row would cost more than skipping under half of them saves.
+            return stored
         tests = [f"{_SLOT} >= {low} AND {_SLOT} <= {high}" for low, high in self._ranges]
         return stored.where(_any_of(tests))
 

@@ -29,7 +29,8 @@ MAX_FILES = 1_000_000
 class Deliveries:
     """CSV files of one kind.
 
-    ``files`` has ``file_id``, ``file_path``, ``modified_at``, ``arrived_at`` and ``header_line``.
+    ``files`` has ``file_id``, ``file_path``, ``modified_at``, ``arrived_at`` and ``header_line``,
+    and for files on disk the ``line_count`` of data lines that were read.
     ``lines`` has ``file_id``, ``line_no`` (from 2) and ``line_text``. As in Spark's own file
     sources, the listing may be collected to plan a scan; the lines never are.
     """
@@ -61,17 +62,19 @@ class Deliveries:
         scans = [_read_lines(spark, group, joined) for joined, group in groups.items() if group]
         text = checkpoint(reduce(DataFrame.union, scans))
         blocks = checkpoint(_describe_blocks(text))
-        files = checkpoint(_describe_files(blocks))
-        if in_parts and (mixed := files.where("headers > 1").first()):
-            raise ValueError(f"The parts of {mixed.file_path} do not all have the same header")
+        if in_parts:
+            _require_one_header(blocks)
 
+        # Both sides come from the one stored copy, so every line finds its block.
         offsets = blocks.select("part", "block", "file_id", "first_serial", "first_line_no")
         lines = (
-            lookup(text, offsets, ["part", "block"])
-            .where("serial >= coalesce(first_serial, raise_error('A line belongs to no block'))")
+            lookup(text, offsets, ["part", "block"], "inner")
+            .where("serial >= first_serial")
             .selectExpr("file_id", "first_line_no + serial - first_serial AS line_no", "line_text")
         )
-        return cls(kind, files.drop("headers"), lines)
+        now = F.timestamp_micros(F.lit(time.time_ns() // 1000)).alias("arrived_at")
+        described = "file_id", "file_path", "modified_at", now, "header_line", "line_count"
+        return cls(kind, blocks.where("is_first").select(*described), lines)
 
     def only(self, file_ids: Sequence[int]) -> Deliveries:
         """Some of the files, as a filter that reaches the scan of the lines."""
@@ -146,7 +149,7 @@ def _read_lines(spark: SparkSession, paths: list[str], as_parts: bool) -> DataFr
 def _describe_blocks(text: DataFrame) -> DataFrame:
     """One row per file block, with the serial number and line number of its first data line."""
     delivery = Window.partitionBy("file_path")
-    lines_before = F.sum("lines").over(delivery.orderBy("part", "block")) - F.col("lines")
+    in_order = delivery.orderBy("part", "block")
     return (
         text.groupBy("file_path", "part", "block")
         .agg(
@@ -156,15 +159,15 @@ def _describe_blocks(text: DataFrame) -> DataFrame:
             F.expr("min(serial) + int(block = 0) AS first_serial"),
             F.expr("min_by(if(block = 0, line_text, NULL), serial) AS header_line"),
         )
-        .withColumn("first_line_no", lines_before + 2)
+        .withColumn("is_first", F.row_number().over(in_order) == 1)
+        .withColumn("first_line_no", F.sum("lines").over(in_order) - F.col("lines") + 2)
+        .withColumn("line_count", F.sum("lines").over(delivery))
         .withColumn("modified_at", F.max("modified_at").over(delivery))
         .withColumn("file_id", F.xxhash64("file_path", "modified_at"))
     )
 
 
-def _describe_files(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("file_id", "file_path", "modified_at").agg(
-        F.timestamp_micros(F.lit(time.time_ns() // 1000)).alias("arrived_at"),
-        F.min("header_line").alias("header_line"),
-        F.count_distinct("header_line").alias("headers"),
-    )
+def _require_one_header(blocks: DataFrame) -> None:
+    headers = blocks.groupBy("file_path").agg(F.count_distinct("header_line").alias("headers"))
+    if mixed := headers.where("headers > 1").first():
+        raise ValueError(f"The parts of {mixed.file_path} do not all have the same header")

@@ -6,14 +6,17 @@ the cells join by number, so no cell is shuffled and no header is parsed per cel
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genelean.functions import csv_text as csv
 from genelean.functions.genes import header_any_id, header_digit_id, header_symbol
 from genelean.operators.joins import lookup
-from genelean.sources.deliveries import Deliveries
+from genelean.sources.deliveries import Deliveries, listing
 from genelean.sources.schemas import column_named
+from genelean.workspace import local_table
 
 _SCORE = rf"{csv.DECIMAL}|NA|"
 _ID_THEN_SCORES = rf'{csv.FIELD}(?:,(?:{csv.DECIMAL}|NA|"(?:{_SCORE})"|))*+'
@@ -72,9 +75,15 @@ class Matrices:
 
     def __init__(self, deliveries: Deliveries):
         self.files = deliveries.files
-        widths = _sound_headers(self.files).select(
-            "file_id", csv.field_count(F.col("header")).alias("width")
-        )
+        header = csv.record("header_line")
+        width = F.when(csv.has_sound_quoting(header), csv.field_count(header)).alias("width")
+        self.has_line_counts = "line_count" in self.files.columns
+        line_count = F.col("line_count") if self.has_line_counts else F.lit(0).alias("line_count")
+        self._listed = listing(self.files.select("file_id", width, line_count)).to_pylist()
+        # Files are numbered because Spark joins much faster on two ints than on a long and an int.
+        numbered = [(file["file_id"], n, file["width"]) for n, file in enumerate(self._listed)]
+        schema = "file_id bigint, file_no int, width int"
+        self._widths = F.broadcast(local_table(self.files.sparkSession, schema, numbered))
         lines = deliveries.lines.withColumn("record", csv.record("line_text"))
         record = F.col("record")
         first_fault = (
@@ -83,14 +92,14 @@ class Matrices:
             .when(csv.field_count(record) != F.col("width"), "field_count")
             .when(~csv.matches(record, _ID_THEN_SCORES), "bad_score")
         )
-        self._lines = lookup(lines, widths, "file_id").withColumn("reason", first_fault)
+        self._lines = lines.join(self._widths, "file_id", "left").withColumn("reason", first_fault)
 
     def accepted(self) -> DataFrame:
         """``file_id``, ``line_no``, ``model_id`` and ``record`` of the lines that can be loaded."""
         first_field = F.regexp_extract("record", rf"\A{csv.FIELD}", 0)
         model_id = csv.field_value(csv.split_fields(first_field), 1)
-        accepted = self._lines.where("reason IS NULL")
-        return accepted.select("file_id", "line_no", model_id.alias("model_id"), "record")
+        accepted = self._lines.where("reason IS NULL").withColumn("model_id", model_id)
+        return accepted.select("file_id", "line_no", "model_id", "record", "file_no")
 
     def rejected(self) -> DataFrame:
         """The other lines in full, with the first fault and, for a bad score, its place."""
@@ -110,21 +119,34 @@ class Matrices:
         Returns ``file_id``, ``model_id``, the ``header_parts`` and ``dependency_score``. A part is
         a column of ``gene_columns``, optionally renamed as in ``"entrez_any AS entrez_id"``.
         """
-        columns = gene_columns(self.files).selectExpr(
-            "file_id", "column_no - 1 AS pos", *header_parts
-        )
+        genes = gene_columns(self.files).join(self._widths, "file_id")
+        columns = genes.selectExpr("file_no", "column_no - 1 AS pos", *header_parts)
         fields = self.accepted().select(
-            "file_id", "model_id", F.posexplode(csv.split_fields(F.col("record")))
+            "file_id", "file_no", "model_id", F.posexplode(csv.split_fields(F.col("record")))
         )
         if not keep_empty:
             fields = fields.where("col NOT IN ('', 'NA')")
-        return lookup(fields, columns, ["file_id", "pos"], "inner").select(
+        return lookup(fields, columns, ["file_no", "pos"], "inner").select(
             "file_id",
             "model_id",
             *columns.columns[2:],
             score_of(F.col("col")).alias("dependency_score"),
         )
 
+    def unaccounted(self, cells: Mapping[int, int], rejected: Mapping[int, int]) -> list[int]:
+        """The files whose stored cells and rejected lines do not add up to the lines read.
+
+        A file without gene columns has no cells to tell by, so it is listed until its rejected
+        lines have been counted.
+        """
+        short = []
+        for file_id, width, lines in map(dict.values, self._listed):
+            genes = (width or 1) - 1
+            adds_up = cells[file_id] == (lines - rejected.get(file_id, 0)) * genes
+            if not adds_up or not (genes or file_id in rejected):
+                short.append(file_id)
+        return short
+
     def effects(self) -> DataFrame:
         """The long table with each row's ``file_id``: empty cells kept, ids read as digits."""
         return self.cells("gene_symbol", "entrez_digits AS entrez_id")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genelean.sources import filesystem
-from genelean.sources.schemas import conform
+from genelean.sources.schemas import column_named, conform
 from genelean.workspace import new_folder
 
 MAX_FOLDERS = 16
@@ -139,10 +139,16 @@ class StoredTable:
         _log.info("%s: version %d holds %d rows", *report)
         return report
 
-    def _read(self, folders: Iterable[str], version: Version) -> DataFrame:
+    def scan(self, folders: Iterable[str], schema: StructType, file_format: str) -> DataFrame:
+        """The rows of some data folders. A folder named ``column=value`` supplies that column."""
         paths = [f"{self.path}/{folder}" for folder in folders]
         reader = self.spark.read.options(**self.options)
-        return reader.load(paths, version.file_format, StructType.fromJson(version.schema))
+        if paths:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.load(paths, file_format, schema).select(*map(column_named, schema.names))
+
+    def _read(self, folders: Iterable[str], version: Version) -> DataFrame:
+        return self.scan(folders, StructType.fromJson(version.schema), version.file_format)
 
     def _write(self, rows: DataFrame, kept: dict[str, int], tags: dict[str, Any]) -> WriteReport:
         folder = f"data/{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 import csv
 import os
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -129,6 +130,13 @@ def test_no_line_is_lost_when_splits_or_the_file_change_after_opening(spark, tmp
     assert warehouse.table(build.EFFECTS).read().select("model_id").distinct().count() == 5000
 
 
+def test_a_load_that_lacks_lines_is_not_published(matrices, warehouse):
+    lossy = replace(matrices, lines=matrices.lines.where("line_no != 3"))
+    with pytest.raises(RuntimeError, match="do not add up to their lines"):
+        build.build_gene_effects(lossy, warehouse)
+    assert not warehouse.table(build.EFFECTS).exists()
+
+
 def test_a_folder_of_metadata_parts_is_one_delivery(spark, tmp_path, warehouse):
     folder = tmp_path / "parts"
     folder.mkdir()
