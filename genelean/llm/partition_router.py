@@ -31,7 +31,7 @@ class PartitionRouter:
 
     @classmethod
     def fit(cls, sample: np.ndarray, partitions: int, seed: int) -> PartitionRouter:
-        """Learn, for each unit vector of the sample, the partitions of itself and its neighbours."""
+        """Learn to predict the partitions of each sampled unit vector and of its neighbours."""
         random = np.random.default_rng(seed)
         graph = neighbor_graph(sample)
         nearby = balanced_partition(graph, partitions, random)[graph]
@@ -59,9 +59,11 @@ class PartitionRouter:
         """Each vector's most probable partition."""
         return self.probabilities(vectors).argmax(axis=1)
 
-    def routes(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's partitions, the most probable first."""
-        return np.argsort(-self.probabilities(vectors), axis=1, kind="stable")
+    def routes(self, vectors: np.ndarray, count: int | None = None) -> np.ndarray:
+        """Each vector's ``count`` most probable partitions, or all of them, the best first."""
+        if count == 1:
+            return self.homes(vectors)[:, None]
+        return np.argsort(-self.probabilities(vectors), axis=1, kind="stable")[:, :count]
 
 
 def neighbor_graph(sample: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ most probable partitions, and the rows there are ranked by their exact cosine. H
 measured, not guessed: a few indexed rows are searched by brute force when the index is built.
 
 Rows take no part, as candidate or query, if their id is null or their vector is null, zero, holds a
-null or non-finite component, or has not the most common length. Ties go to the smaller id. Rows that
+null or non-finite component, or lacks the most common length. Ties go to the smaller id. Rows that
 share an id count as one, with the best cosine of their vectors. Other columns are ignored, and an
 empty table gives an empty result.
 """
@@ -15,7 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +24,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genelean.llm.partition_router import PartitionRouter
-from genelean.operators.blocks import map_blocks, sum_blocks, to_matrix
+from genelean.operators.blocks import BLOCK_ROWS, map_blocks, sum_blocks, to_matrix
 from genelean.session import task_slots
-from genelean.workspace import checkpoint, checkpoint_measuring
+from genelean.workspace import checkpoint_measuring
 
 SAMPLE_ROWS = 8192
 CALIBRATION_QUERIES = 256
 
 _SAMPLE_ROWS_PER_PARTITION = 8
-_TILE_ROWS = 4096
-_QUERY_BLOCK_ROWS = 256
-_ROUNDING_SLACK = 1e-9
+# How many numbers a task holds of one tile's vectors, and of the cosines that it compares at once.
+_TILE_VALUES = 1 << 22
+_COSINES_AT_ONCE = 1 << 21
 _PAIRS = "query_id long, vec_id long, score double"
 
 
@@ -65,14 +66,16 @@ class VectorIndex:
         width = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
         # Of one vector's copies, only the first k besides a query's own row can ever be returned.
         copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
-        placed = usable.where(F.size("vector") == width).withColumn("n", F.dense_rank().over(copies))
+        fitting = usable.where(F.size("vector") == width)
+        placed = fitting.withColumn("n", F.dense_rank().over(copies))
         rows, found = checkpoint_measuring(placed.where(f"n <= {k + 1}").drop("n"), n=F.count("*"))
         if not found["n"]:
             return cls(rows, k)
 
         held_out = min(CALIBRATION_QUERIES, found["n"] // 3)
         in_random_order = rows.orderBy(F.xxhash64("id", "vector", F.lit(seed)))
-        drawn = in_random_order.limit(sample_rows + held_out).toArrow().combine_chunks().to_batches()[0]
+        drawn = in_random_order.limit(sample_rows + held_out).toArrow()
+        drawn = pa.concat_batches(drawn.to_batches())
         sample = _units(drawn[held_out:]).astype(np.float32)
         partitions = max(min(math.isqrt(found["n"]), len(sample) // _SAMPLE_ROWS_PER_PARTITION), 1)
         router = PartitionRouter.fit(sample, partitions, seed)
@@ -85,37 +88,42 @@ class VectorIndex:
         return cls(rows, k, router, sum_blocks(rows, count_homes)[0], probes, recalls[probes - 1])
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """``(query_id, rank, vec_id, score)`` for ``(vec_id, embedding)``; no query finds its own id.
+        """``(query_id, rank, vec_id, score)`` for ``(vec_id, embedding)``, never of the same id.
 
         A large partition is cut into tiles of bounded size. A task holds one tile's rows at a time
-        and streams the tile's queries past them.
+        and streams the tile's queries past them. A query whose partitions are nearly empty goes on
+        to the next ones, so that it has enough rows to choose from.
         """
-        router, k, probes = self.router, self.k, self.probes
+        router, k, sizes = self.router, self.k, self.sizes
         if router is None:
             return _best(self.rows.selectExpr("id AS query_id", "id AS vec_id", "0D AS score"), k)
-        tile_counts = F.lit(np.maximum(np.ceil(self.sizes / _TILE_ROWS), 1).astype(np.int32))
-        tiles = tile_counts[F.col("partition")]
+        width = len(router.weights)
+        tiles = F.lit((sizes * width // _TILE_VALUES + 1).astype(np.int32))[F.col("partition")]
 
-        def with_partitions(rows: DataFrame, count: int) -> DataFrame:
+        def with_partitions(rows: DataFrame, probes: int, least_rows: int) -> DataFrame:
             def route(block):
-                units = _units(block)
-                chosen = router.routes(units)[:, :count] if count > 1 else router.homes(units)[:, None]
-                yield {"id": block["id"], "vector": block["vector"], "routes": chosen.tolist()}
+                routes = router.routes(_units(block), None if least_rows else probes)
+                rows_before = sizes[routes].cumsum(axis=1) - sizes[routes]
+                chosen = (np.arange(routes.shape[1]) < probes) | (rows_before < least_rows)
+                offsets = pa.array([0, *chosen.sum(axis=1).cumsum()], pa.int32())
+                lists = pa.ListArray.from_arrays(offsets, routes[chosen].astype(np.int32))
+                yield {"id": block["id"], "vector": block["vector"], "routes": lists}
 
             schema = f"{rows.schema.toNullable().toDDL()}, routes array<int>"
             routed = map_blocks(rows, route, schema)
             return routed.select("id", "vector", F.explode("routes").alias("partition"))
 
-        members = with_partitions(self.rows, 1).withColumns(
+        members = with_partitions(self.rows, 1, least_rows=0).withColumns(
             {"tile": F.pmod(F.hash("id", "vector"), tiles), "is_query": F.lit(False)}
         )
-        asking = _usable(queries).where(F.size("vector") == len(router.weights))
-        visits = with_partitions(asking, probes).withColumns(
+        asking = _usable(queries).where(F.size("vector") == width)
+        visits = with_partitions(asking, self.probes, least_rows=4 * (k + 1)).withColumns(
             {"tile": F.explode(F.sequence(F.lit(0), tiles - 1)), "is_query": F.lit(True)}
         )
         met = (
             members.unionByName(visits)
-            .selectExpr("shiftleft(bigint(partition), 32) + tile AS tile", "is_query", "id", "vector")
+            .withColumn("tile", F.expr("shiftleft(bigint(partition), 32) + tile"))
+            .drop("partition")
             .repartition(task_slots(queries.sparkSession), "tile")
             .sortWithinPartitions("tile", "is_query")
         )
@@ -129,7 +137,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _scaled(block: pa.RecordBatch) -> np.ndarray:
-    """The vectors in double precision, each divided by a power of two so that no square overflows."""
+    """The vectors as doubles, each divided by a power of two so that no square overflows."""
     vectors = to_matrix(block["vector"]).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
@@ -146,7 +154,7 @@ def _recall_by_probes(
     partitions = len(router.biases)
 
     def brute_force(block):
-        asking, found, scores = _nearest(queries, block, k)
+        asking, found, scores = _Tile(block, k).nearest(queries)
         turns = router.routes(_units(queries)).argsort(axis=1)
         yield {
             "query": asking,
@@ -166,47 +174,60 @@ def _recall_by_probes(
 
 def _search_tiles(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """The input is sorted by tile, with each tile's rows before its queries."""
-    for _, runs in groupby(_runs(batches), key=lambda run: run["tile"][0].as_py()):
-        members = None
-        for run in runs:
-            if not run["is_query"][0].as_py():
-                members = run if members is None else pa.concat_batches([members, run])
-            elif members is not None:
-                asking, found, scores = _nearest(run, members, k)
-                columns = [run["id"].take(asking), members["id"].take(found), scores]
-                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Short slices that each hold only rows, or only queries, of one tile."""
+    number, tile = None, None
+    for (own_number, is_query), runs in groupby(_runs(batches), key=itemgetter(0)):
+        if not is_query:
+            number, tile = own_number, _Tile(pa.concat_batches([rows for _, rows in runs]), k)
+        elif own_number == number:
+            yield from chain.from_iterable(tile.answers(queries) for _, queries in runs)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """The slices of equal ``tile`` and ``is_query``, each after those two values."""
     for batch in batches:
         kinds = batch["tile"].to_numpy() * 2 + batch["is_query"].to_numpy(zero_copy_only=False)
-        cuts = {*np.flatnonzero(np.diff(kinds)) + 1, *range(0, len(kinds), _QUERY_BLOCK_ROWS)}
-        yield from (batch[start:end] for start, end in pairwise([*sorted(cuts), len(kinds)]))
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(kinds)) + 1, len(kinds)]):
+            yield divmod(int(kinds[start]), 2), batch[start:end]
 
 
-def _nearest(
-    queries: pa.RecordBatch, members: pa.RecordBatch, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query numbers, member numbers and cosines of each query's ``k`` best other ids.
+class _Tile:
+    """Some indexed rows, ready to be compared with queries.
 
     A matrix product rounds differently from place to place, so it only draws up a short list. The
-    cosines are then worked out pair by pair, which lets equal vectors tie exactly.
+    cosines are then worked out pair by pair in double precision, and equal vectors tie exactly.
     """
-    left, right, ids = _scaled(queries), _scaled(members), members["id"].to_numpy()
-    left_norms, right_norms = (np.sqrt((side * side).sum(axis=1)) for side in (left, right))
-    rough = left @ right.T / np.outer(left_norms, right_norms)
-    rough[queries["id"].to_numpy()[:, None] == ids] = -np.inf
-    depth = min(k + len(ids) - len(np.unique(ids)), len(ids))
-    cut = np.partition(rough, -depth, axis=1)[:, [-depth]]
-    asking, found = np.nonzero((rough >= cut - _ROUNDING_SLACK) & np.isfinite(rough))
-
-    steps = np.array_split(np.arange(len(found)), 1 + len(found) // _TILE_ROWS)
-    dots = np.concatenate([(left[asking[step]] * right[found[step]]).sum(axis=1) for step in steps])
-    scores = dots / (left_norms[asking] * right_norms[found])
-    order = np.lexsort((ids[found], -scores, asking))
-    best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < depth]
-    return asking[best], found[best], scores[best]
+
+    def __init__(self, rows: pa.RecordBatch, k: int):
+        self._ids, self._vectors = rows["id"].to_numpy(), _scaled(rows)
+        self._norms = np.linalg.norm(self._vectors, axis=1)
+        self._units = (self._vectors / self._norms[:, None]).astype(np.float32)
+        self._slack = 2 * (self._units.shape[1] + 2) * np.finfo(np.float32).eps
+        repeated_ids = len(self._ids) - len(np.unique(self._ids))
+        self._depth = min(k + repeated_ids, len(self._ids))
+
+    def answers(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """``(query_id, vec_id, score)`` for any number of queries, a few at a time."""
+        step = max(_COSINES_AT_ONCE // len(self._ids), 1)
+        for block in (queries[start : start + step] for start in range(0, len(queries), step)):
+            asking, found, scores = self.nearest(block)
+            columns = [block["id"].take(asking), self._ids[found], scores]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    def nearest(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, row numbers and cosines that cover each query's ``k`` best other ids."""
+        vectors = _scaled(queries)
+        norms = np.linalg.norm(vectors, axis=1)
+        rough = (vectors / norms[:, None]).astype(np.float32) @ self._units.T
+        rough[queries["id"].to_numpy()[:, None] == self._ids] = -np.inf
+        cut = np.partition(rough, -self._depth, axis=1)[:, [-self._depth]]
+        asking, found = np.nonzero(rough >= np.maximum(cut, -1) - self._slack)
+
+        steps = np.array_split(np.arange(len(found)), 1 + len(found) // BLOCK_ROWS)
+        dots = [(vectors[asking[step]] * self._vectors[found[step]]).sum(axis=1) for step in steps]
+        scores = np.concatenate(dots) / (norms[asking] * self._norms[found])
+        order = np.lexsort((self._ids[found], -scores, asking))
+        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < self._depth]
+        return asking[best], found[best], scores[best]
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:

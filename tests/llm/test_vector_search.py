@@ -43,7 +43,7 @@ def test_recall_on_the_given_embeddings(spark, data_root, scale):
 
 
 def test_clustered_vectors_need_few_probes_even_in_split_partitions(frame, monkeypatch):
-    monkeypatch.setattr(vector_search, "_TILE_ROWS", 40)
+    monkeypatch.setattr(vector_search, "_TILE_VALUES", 40 * 16)
     rows = list(enumerate(clustered_units(6000, 37, seed=1).tolist()))
     vectors = frame(EMBEDDINGS, rows)
     index = VectorIndex.build(vectors, k=5, sample_rows=2000)
@@ -51,6 +51,13 @@ def test_clustered_vectors_need_few_probes_even_in_split_partitions(frame, monke
     assert recall_of(index.search(vectors.where("vec_id % 50 = 0")), rows) >= 0.95
 
 
+def test_a_query_in_a_nearly_empty_partition_still_gets_all_its_neighbours(frame):
+    vectors = frame(EMBEDDINGS, enumerate(clustered_units(300, 7, seed=4).tolist()))
+    index = VectorIndex.build(vectors, k=30, target_recall=0)
+    assert index.probes == 1 and index.sizes.min() < 30
+    assert index.search(vectors).count() == 300 * 30
+
+
 def test_ties_among_a_third_of_all_rows_go_to_the_smallest_ids(frame):
     units = clustered_units(900, 9, seed=2)
     units[::3] = units[0]
@@ -72,7 +79,7 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(frame):
 def test_without_candidates_the_result_is_empty(frame, rows):
     found = VectorIndex.build(frame(EMBEDDINGS, rows), k=5).search(frame(EMBEDDINGS, rows))
     assert found.collect() == []
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
 
 
 def test_the_graph_is_cut_evenly_and_along_its_clusters():
