@@ -30,8 +30,10 @@ from genelean.workspace import checkpoint, checkpoint_measuring, local_table
 PIECE_ROWS = 512
 
 _HASH_TABLES = 6
-_LIST_LENGTH = 16
-_OFFERS_PER_HUB = 3
+# Long lists around a few hubs need far fewer steps, and shuffled rows, than short lists around all.
+_LIST_LENGTH = 64
+_ROWS_PER_HUB = 4
+_FIRST_OFFERS, _OFFERS_PER_HUB = 12, 6
 _TRIAL_ROWS = 256
 _FIRST_AXES = 64
 _AXES_TOLERANCE = 0.1
@@ -44,7 +46,7 @@ _MOST_SIMILAR_FIRST = ("-similarity", "neighbor_id")
 _log = logging.getLogger(__name__)
 
 
-def nearest_neighbors(matrix: RowMatrix, k: int, seed: int, recall: float = 0.9) -> DataFrame:
+def nearest_neighbors(matrix: RowMatrix, k: int, seed: int, recall: float = 0.87) -> DataFrame:
     """``id``, ``rank_no``, ``neighbor_id`` and ``similarity``; all-zero rows are left out.
 
     About ``recall`` of the true ``k`` best are found. Every row gets ``k`` neighbours, or all the
@@ -84,9 +86,9 @@ def _short_lists(index: RowMatrix, k: int, seed: int, recall: float) -> DataFram
     """``(node, neighbor)``: the heads of the lists, as deep as the trial rows show to be needed."""
     sketches, truth = Lookup(_sketches(index), "node"), _true_neighbors(index, k, seed)
     length = max(_LIST_LENGTH, 2 * k)
-    lists, groups, offers = None, _hashed_groups(sketches.table, index.height, seed), length
-    comparisons, reached = 0, 0.0
-    for _ in range(_MAX_STEPS):
+    groups, offers = _hashed_groups(sketches.table, index.height, seed), max(_FIRST_OFFERS, 2 * k)
+    lists, comparisons, reached = None, 0, 0.0
+    for step in range(_MAX_STEPS):
         lists, compared = _improve(lists, sketches.join(groups, "inner"), offers, length)
         comparisons += compared
         met = truth.join(lists, ["node", "neighbor"], "left").toArrow()["rank_no"]
@@ -97,8 +99,8 @@ def _short_lists(index: RowMatrix, k: int, seed: int, recall: float) -> DataFram
             return lists.where(F.col("rank_no") <= max(depth, k) + 1).select("node", "neighbor")
         if np.isfinite(depths).mean() < reached + _LEAST_GAIN:
             length = min(2 * length, max(length, PIECE_ROWS))
-        groups, offers = _hub_groups(lists, length), _OFFERS_PER_HUB * length // _LIST_LENGTH
-        reached = np.isfinite(depths).mean()
+        groups = _hub_groups(lists, length, step)
+        offers, reached = _OFFERS_PER_HUB * length // _LIST_LENGTH, np.isfinite(depths).mean()
     raise ArithmeticError(f"The neighbour lists reach a recall of only {reached:.2f}")
 
 
@@ -155,11 +157,13 @@ def _hashed_groups(sketches: DataFrame, height: int, seed: int) -> DataFrame:
     return lookup(placed, pieces, "bucket").selectExpr(group, "node")
 
 
-def _hub_groups(lists: DataFrame, length: int) -> DataFrame:
-    """``(group, node)``: around each row, its own list and the nearest rows that list it."""
-    listing = top_per_group(lists, ["neighbor"], [F.desc("closeness"), "node"], length)
-    inward = listing.selectExpr("neighbor AS group", "node")
-    return inward.union(lists.selectExpr("node", "explode(array(node, neighbor))")).distinct()
+def _hub_groups(lists: DataFrame, length: int, step: int) -> DataFrame:
+    """``(group, node)``: around each of this step's hubs, its list and the nearest that list it."""
+    is_hub = f"pmod({{}}, {_ROWS_PER_HUB}) = {step % _ROWS_PER_HUB}".format
+    nearest_first = [F.desc("closeness"), "node"]
+    inward = top_per_group(lists.where(is_hub("neighbor")), ["neighbor"], nearest_first, length)
+    outward = lists.where(is_hub("node")).selectExpr("node", "explode(array(node, neighbor))")
+    return inward.selectExpr("neighbor AS group", "node").union(outward).distinct()
 
 
 def _improve(

@@ -261,7 +261,7 @@ def test_every_trigger_is_loaded_and_a_version_opens_only_its_own_files(spark, o
     first = loader.tables.version("a.csv", 0)
     assert loader.tables.rejected(first).count() == 14
     opened = loader.tables.effects(first).inputFiles()
-    assert {Path(file).parent.name for file in opened} == {"file=1"}
+    assert {Path(file).parent.name for file in opened} == {"file_id=1"}
 
 
 def test_a_new_build_replaces_the_paths_of_the_last(spark, matrices, tmp_path, warehouse):
