@@ -24,7 +24,6 @@ from genelean.llm.rows import doc_id, whole_row
 from genelean.llm.texts import WORD
 from genelean.operators.joins import Lookup, lookup
 from genelean.operators.ordered import with_running_sums
-from genelean.operators.ranking import top_per_group
 from genelean.operators.sampling import uniform
 from genelean.workspace import checkpoint
 
@@ -115,9 +114,9 @@ class SourceMix:
             self._with_ranking(sources.join(sized))
             .where("ranking IS NOT NULL")
             .groupBy("group", "ranking", "remainder")
-            .agg(F.sum("size").alias("words"))
+            .agg(F.sum("size").alias("words"), F.lit(1).alias("draws"))
         )
-        placed = with_running_sums(ranked, ["group"], ["ranking"], ["words"])
+        placed = with_running_sums(ranked, ["group"], ["ranking"], ["words", "draws"])
         return lookup(sources.table, _cuts(placed), "group")
 
     def _targets(self, by_size: DataFrame) -> DataFrame:
@@ -173,6 +172,7 @@ def _cuts(placed: DataFrame) -> DataFrame:
     The shortest document passed over is a filler too, if the total is nearer with it than without.
     """
     beyond = placed.where("words_so_far > remainder")
+    firsts = beyond.groupBy("group").agg(F.min("draws_so_far").alias("first"))
     fill = """aggregate(next, struct(gap, cast(array() AS array<double>) AS taken),
         (state, doc) -> if(doc.words > state.gap, state, struct(
             state.gap - doc.words AS gap, array_append(state.taken, doc.ranking) AS taken)))"""
@@ -182,7 +182,8 @@ def _cuts(placed: DataFrame) -> DataFrame:
     fillers = """if(shortest.words < 2 * filled.gap,
                     array_append(filled.taken, shortest.ranking), filled.taken)"""
     return (
-        top_per_group(beyond, ["group"], ["ranking"], _FILL_CANDIDATES)
+        lookup(beyond, firsts, "group", "inner")
+        .where(f"draws_so_far < first + {_FILL_CANDIDATES}")
         .groupBy("group")
         .agg(
             F.expr("min(ranking) AS cut"),
