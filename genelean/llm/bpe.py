@@ -20,7 +20,7 @@ import math
 import re
 from array import array
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -33,6 +33,8 @@ from genelean.llm.rows import doc_id
 from genelean.llm.texts import WordCache, map_texts, once_per_worker, unpack_lists, whole_text
 from genelean.operators.blocks import map_blocks
 
+Pair = tuple[int, int]
+
 # Settings of the file format that would change the ids and are not implemented.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -104,20 +106,21 @@ class PrefixEncoder:
         names = [name for name in vocabulary if len(name.removesuffix(suffix)) == 1]
         spellings = [name if len(name) == 1 else self._ended(name[0]) for name in names]
         numbers = {name: number for number, name in enumerate(names)}
-        self._halves: list[tuple[int, int] | None] = [None] * len(names)
-        self._merged: dict[tuple[int, int], int] = {}
+        halves: list[Pair | None] = [None] * len(names)
+        merged: dict[Pair, int] = {}
+        compatible = partial(_compatible, merged, halves)
         for left, right in merges:
             pair = numbers.get(left), numbers.get(right)
             # A merge that earlier ones always pre-empt never fires.
-            if None not in pair and self._compatible(*pair):
-                numbers[left + right] = self._merged[pair] = len(names)
+            if None not in pair and compatible(*pair):
+                numbers[left + right] = merged[pair] = len(names)
                 names.append(left + right)
                 spellings.append(spellings[pair[0]] + spellings[pair[1]])
-                self._halves.append(pair)
+                halves.append(pair)
         self._ids = [vocabulary[name] for name in names]
         self._lengths = [len(spelling) for spelling in spellings]
         self._automaton = SuffixAutomaton(spellings)
-        self._fits = lru_cache(1 << 17)(self._compatible)
+        self._fits = lru_cache(1 << 16)(compatible)
 
     def encode(self, word: str) -> list[int]:
         """The ids of a non-empty word."""
@@ -139,24 +142,25 @@ class PrefixEncoder:
             end -= self._lengths[last[end]]
         return ids[::-1]
 
-    def _compatible(self, left: int, right: int) -> bool:
-        """Undo both tokens' merges, youngest first; none across the border may come sooner."""
-        undone = math.inf
-        while self._merged.get((left, right), math.inf) >= undone:
-            halves = self._halves[max(left, right)]
-            if halves is None:
-                return True
-            if left > right:
-                undone, left = left, halves[1]
-            else:
-                # Equal merges fire from the left, so the border wins a tie with the right token.
-                undone, right = right + 1, halves[0]
-        return False
-
     def _ended(self, word: str) -> str:
         return word[:-1] + chr(self._WORD_END + ord(word[-1]))
 
 
+def _compatible(merged: dict[Pair, int], halves: list[Pair | None], left: int, right: int) -> bool:
+    """Undo both tokens' merges, youngest first; none across the border may come sooner."""
+    undone = math.inf
+    while merged.get((left, right), math.inf) >= undone:
+        younger = halves[max(left, right)]
+        if younger is None:
+            return True
+        if left > right:
+            undone, left = left, younger[1]
+        else:
+            # Equal merges fire from the left, so the border wins a tie with the right token.
+            undone, right = right + 1, younger[0]
+    return False
+
+
 class Codec:
     """Encodes and decodes blocks of texts as a tokenizer file prescribes."""
 
@@ -172,7 +176,7 @@ class Codec:
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         names = {number: name for name, number in (model["vocab"] | self._special).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)], pa.string())
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -195,7 +199,7 @@ class Codec:
             if part in self._special:
                 packed.append(array("i", [self._special[part]]).tobytes())
             elif part:
-                packed += self._words.lookup(self._splitter.split(part))
+                packed += self._words.lookup(self._splitter.split(part), self._encode_words)
         return b"".join(packed)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:

@@ -50,7 +50,7 @@ class FertilityMeter:
         self._starts = np.cumsum([0, *map(len, fallbacks)]).tolist()
         self._vocabulary_of = np.repeat(np.arange(len(files)), np.diff(self._starts))
         self._is_fallback = np.concatenate(fallbacks)
-        self._known = WordCache(self._describe)
+        self._known = WordCache()
         self._script_number = cache(_script_number)
 
     def measure(self, words: Words, word_chars: np.ndarray) -> dict[str, np.ndarray]:
@@ -58,7 +58,7 @@ class FertilityMeter:
 
         The entropy is that of the text's own token counts, in bits. Without words all are zero.
         """
-        described = unpack_lists(self._known.lookup(as_list(words.distinct)))
+        described = unpack_lists(self._known.lookup(as_list(words.distinct), self._describe))
         tokens = pc.list_slice(described, 1).take(words.codes)
         id_count = self._starts[-1]
         shape = len(words.counts), len(self._encoders)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from genelean.llm.rows import doc_id
-from genelean.llm.texts import Words, block_ranges, whole_text
+from genelean.llm.texts import Words, block_ranges, use_small_batches, whole_text
 from genelean.llm.training import minimise
 from genelean.operators.blocks import elements, map_blocks, owners
 from genelean.workspace import checkpoint
@@ -131,6 +131,7 @@ class QualityModel:
         return docs.where(self._probability(docs) >= threshold)
 
     def _probability(self, docs: DataFrame) -> Column:
+        use_small_batches(docs.sparkSession)
         machine = self.machine
 
         @F.arrow_udf("double")

@@ -20,8 +20,9 @@ from xxhash import xxh3_64_intdigest
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BLOCK_BYTES = 2 << 20
-_CACHE_BYTES = 96 << 20
+_BLOCK_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CACHE_BYTES = 48 << 20
 _ENTRY_BYTES = 130
 
 
@@ -30,8 +31,17 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few blocks at a time, unless the session sets a size itself.
+
+    A batch is buffered several times over on its way, all of it outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 7 * _BLOCK_BYTES // 2)
+
+
 def block_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of texts of at most two megabytes; a longer text is a run of its own."""
+    """Consecutive runs of texts of at most a megabyte; a longer text is a run of its own."""
     bounds = np.concatenate([[0], pc.binary_length(texts).to_numpy().cumsum()])
     start = 0
     while start < len(texts):
@@ -45,6 +55,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.Array], Mapping[str, Any]], schema: str
 ) -> DataFrame:
     """Replace the non-null column ``text`` by those that ``function`` computes for each block."""
+    use_small_batches(rows.sparkSession)
     kept = rows.drop("text").schema.toNullable()
     result = StructType([*kept, *StructType.fromDDL(schema)])
     names, arrow_schema = kept.names, to_arrow_schema(result)
@@ -54,6 +65,7 @@ def map_texts(
             for block in (batch[span] for span in block_ranges(batch["text"])):
                 columns = {name: block[name] for name in names} | function(block["text"])
                 yield pa.record_batch(columns, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, result)
 
@@ -90,22 +102,22 @@ class Words:
 
 
 class WordCache:
-    """Remembers the bytes that ``compute`` returns for each of some words, in about 100 MB.
+    """Remembers the bytes computed for each word, in about 48 MB.
 
     When it is full the newest quarter goes: frequent words are met early, and so they stay.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
-        self._compute, self._known, self._bytes = compute, {}, 0
+    def __init__(self):
+        self._known, self._bytes = {}, 0
 
-    def lookup(self, words: list[str]) -> list[bytes]:
+    def lookup(self, words: list[str], compute: Callable[[list[str]], list[bytes]]) -> list[bytes]:
         """The bytes of every word; the new words are computed together."""
         if self._bytes > _CACHE_BYTES:
             while self._bytes > 0.75 * _CACHE_BYTES:
                 word, value = self._known.popitem()
                 self._bytes -= _ENTRY_BYTES + len(word) + len(value)
         if new := list(dict.fromkeys(filterfalse(self._known.__contains__, words))):
-            values = self._compute(new)
+            values = compute(new)
             self._known.update(zip(new, values))
             self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new + values))
         return list(map(self._known.__getitem__, words))

@@ -29,10 +29,15 @@ def test_blocks_cover_all_texts_and_a_long_text_stands_alone(monkeypatch):
 
 def test_a_full_cache_keeps_its_earliest_words(monkeypatch):
     monkeypatch.setattr(texts, "_CACHE_BYTES", 2000)
-    computed = []
-    cache = texts.WordCache(lambda words: computed.extend(words) or list(map(str.encode, words)))
+    cache, computed = texts.WordCache(), []
+
+    def compute(words):
+        computed.extend(words)
+        return [word.encode() for word in words]
+
     for number in [*range(100), 50]:
-        assert cache.lookup(["the", str(number), "the"]) == [b"the", b"%d" % number, b"the"]
+        found = cache.lookup(["the", str(number), "the"], compute)
+        assert found == [b"the", b"%d" % number, b"the"]
     assert (computed.count("the"), computed.count("50")) == (1, 2)
 
 
