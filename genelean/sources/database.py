@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import compress, pairwise, product
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,10 @@ class TableExists(RuntimeError):
     """A table that was to be created is already there."""
 
 
+class DatabaseUnreachable(ConnectionError):
+    """No connection to the database could be opened."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A database, given by Spark's JDBC options: ``url`` and, as needed, ``user``, ``password``."""
@@ -88,19 +93,24 @@ class Database:
 
         Each task commits on its own, so a failed load leaves part of the rows behind, and a task
         lost just after its commit is run twice. The rows therefore go to a staging table, which
-        takes the final name only once its count is right. ``searchable`` names non-null text
-        columns that queries will filter on.
+        takes the final name only once its count is right. ``searchable`` names the text columns
+        that queries will filter on.
 
         The rows are first computed and counted once by the whole cluster, so the limit on
         ``connections`` narrows only the inserts.
         """
         self.require_absent(table)
-        stored, found = checkpoint_measuring(rows, rows=F.count("*"))
+        filled = {f"filled_{name}": F.count(name) for name in searchable}
+        stored, found = checkpoint_measuring(rows, rows=F.count("*"), **filled)
         expected = found["rows"]
+        with_nulls = [name for name in searchable if found[f"filled_{name}"] < expected]
+        # Spark sends Derby a null text as a CLOB, which a searchable column refuses.
+        parts = list(_without_nulls(stored, with_nulls if self._is_derby else ()))
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
             try:
-                self._insert(staging, stored, searchable)
+                for part in parts:
+                    self._insert(staging, part, searchable)
                 if self._count(staging) == expected:
                     self._rename(staging, table)
                     return expected
@@ -131,20 +141,29 @@ class Database:
         ]
         return self._reader().jdbc(self.options["url"], table, predicates=ranges)
 
-    def read_lowest(self, table: str, key: str, value: str, order: str, k: int) -> DataFrame:
-        """The ``k`` rows lowest in the number ``order`` among those whose ``key`` has a value.
+    def read_lowest(
+        self, table: str, key: str, value: str | None, order: str, k: int, with_ties: bool = True
+    ) -> DataFrame:
+        """The ``k`` rows lowest in the number ``order`` among those whose ``key`` is ``value``.
 
-        The database sorts and limits. It also sends the rows that tie with the last one, because
-        it may order their texts differently from Spark.
+        The database filters, sorts and limits; ``None`` matches nothing. ``with_ties`` has it also
+        send the rows that tie with the last one, because it may order texts differently from Spark.
         """
         dialect = self._dialect()
-        column = dialect.quoteIdentifier(order)
-        has_value = f"{dialect.quoteIdentifier(key)} = {dialect.compileValue(value)}"
-        matching = f"FROM {table} WHERE {has_value}"
+        column, key = dialect.quoteIdentifier(order), dialect.quoteIdentifier(key)
+        if value is None:
+            has_value = "1 = 0"
+        else:
+            # Some databases ignore trailing spaces when they compare.
+            literal = dialect.compileValue(value)
+            has_value = f"{key} = {literal} AND LENGTH({key}) = LENGTH({literal})"
+        matching = f"FROM {table} WHERE {has_value} AND {column} IS NOT NULL"
         limit = f"FETCH FIRST {int(k)} ROWS ONLY" if self._is_derby else dialect.getLimitClause(k)
-        lowest = f"SELECT {column} {matching} AND {column} IS NOT NULL ORDER BY {column} {limit}"
-        query = f"SELECT * {matching} AND {column} <= (SELECT MAX({column}) FROM ({lowest}) lowest)"
-        return self._reader().option("query", query).load()
+        lowest = f"{matching} ORDER BY {column} {limit}"
+        if with_ties:
+            last = f"SELECT MAX({column}) FROM (SELECT {column} {lowest}) lowest"
+            lowest = f"{matching} AND {column} <= ({last})"
+        return self._reader().option("query", f"SELECT * {lowest}").load()
 
     @property
     def _is_derby(self) -> bool:
@@ -159,7 +178,8 @@ class Database:
             # Spark gives Derby its text as CLOB, which cannot be compared.
             types = ", ".join(f"{name} {_DERBY_LONGEST_TEXT}" for name in searchable)
             options["createTableColumnTypes"] = types
-        rows.write.format("jdbc").options(**{**options, **self.options, "dbtable": table}).save()
+        options |= {**self.options, "dbtable": table}
+        rows.write.format("jdbc").options(**options).save(mode="append")
 
     def _count(self, table: str) -> int:
         counted = self._reader().option("query", f"SELECT COUNT(*) AS n FROM {table}").load()
@@ -182,11 +202,27 @@ class Database:
         """A connection opened the way Spark's JDBC source opens its own."""
         jvm = self.spark._jvm
         source = jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = source.JdbcOptionsInWrite(
-            jvm.PythonUtils.toScalaMap({**self.options, "dbtable": table})
-        )
-        connection = self._dialect().createConnectionFactory(options).apply(-1)
+        try:
+            options = source.JdbcOptionsInWrite(
+                jvm.PythonUtils.toScalaMap({**self.options, "dbtable": table})
+            )
+            connection = self._dialect().createConnectionFactory(options).apply(-1)
+        except (Py4JJavaError, PySparkException) as error:
+            # The URL may hold a password, so the message names only the setting.
+            raise DatabaseUnreachable(
+                f"The database cannot be reached; check {SETTINGS_PREFIX}url, the credentials,"
+                " and that its JDBC jar is on the class path"
+            ) from error
         try:
             yield source.JdbcUtils, connection, options
         finally:
             connection.close()
+
+
+def _without_nulls(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows in parts that lack the ``columns`` in which they are null, complete rows first."""
+    for nulls in product((False, True), repeat=len(columns)):
+        part = rows
+        for name, is_null in zip(columns, nulls):
+            part = part.where(F.isnull(name) == is_null)
+        yield part.drop(*compress(columns, nulls))
