@@ -21,7 +21,7 @@ from genelean.sources.deliveries import (
     listing,
 )
 from genelean.sources.matrices import Matrices
-from genelean.sources.releases import EFFECTS, ENRICHED, REJECTED_LINES, Load, ReleaseTables
+from genelean.sources.releases import EFFECTS, REJECTED_LINES, Load, ReleaseTables
 from genelean.sources.stored import Warehouse
 
 
@@ -30,13 +30,20 @@ class ReleaseLoader:
 
     The versions already stored are the cursor: it outlives a restart, and moves only once all the
     writes have succeeded, so a failed load is tried again. With ``metadata``, each release is
-    stored enriched as well.
+    stored enriched as well. With its ``metadata_version`` too, every call also relabels the
+    unchanged paths whose labels are from another version.
     """
 
-    def __init__(self, warehouse: Warehouse, metadata: DataFrame | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        metadata: DataFrame | None = None,
+        metadata_version: int | None = None,
+    ):
         self.tables = ReleaseTables(warehouse)
         self._spark = warehouse.spark
-        self._metadata = metadata
+        self._enrich = None if metadata is None else partial(enrich, metadata=metadata)
+        self._metadata_version = metadata_version
 
     def load_every_file(self, deliveries: Deliveries) -> list[int]:
         """Make a version of each file that has none yet. Returns the ids of the files loaded."""
@@ -65,7 +72,7 @@ class ReleaseLoader:
         """Look at watched CSV files once, and load the ``changed_paths`` among them."""
         locations = changed_paths(self.tables.warehouse, paths)
         if not locations:
-            return []
+            return self._finish(Load(self.tables, self.tables.versions().limit(0)))
         # A restored copy has the id of an earlier version, and is loaded all the same.
         deliveries = Deliveries.from_csv(self._spark, locations, "matrix")
         return self._load(deliveries, deliveries.files)
@@ -81,12 +88,12 @@ class ReleaseLoader:
         load = Load(self.tables, chosen)
         if load.file_ids:
             write_scores(load, deliveries)
-            if self._metadata is not None:
-                write_enriched(load, self._metadata)
-            if ENRICHED not in load.publish() and self._metadata is not None:
-                # Some other path was loaded without labels, so all rows get them now.
-                table = self.tables.warehouse.table
-                table(ENRICHED).overwrite(enrich(table(EFFECTS).read(), self._metadata))
+        return self._finish(load)
+
+    def _finish(self, load: Load) -> list[int]:
+        labelled = self._enrich is not None and load.label(self._enrich, self._metadata_version)
+        if labelled or load.file_ids:
+            load.publish()
         return load.file_ids
 
 
@@ -109,11 +116,6 @@ def write_scores(load: Load, deliveries: Deliveries) -> None:
         raise RuntimeError(f"The rows stored for the files {short} do not add up to their lines")
 
 
-def write_enriched(load: Load, metadata: DataFrame) -> None:
-    """Write a load's stored long rows once more, with their models' disease labels."""
-    load.write(ENRICHED, enrich(load.read(EFFECTS), metadata))
-
-
 def changed_paths(warehouse: Warehouse, paths: Sequence[str | None]) -> list[str]:
     """The files whose modification time is not that of their loaded version, be it older or newer.
 

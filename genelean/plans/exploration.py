@@ -8,7 +8,7 @@ from genelean.analysis import exploration
 from genelean.plans.sql_parts import LINEAGES, mean
 from genelean.session import run_together
 from genelean.sources.stored import Warehouse
-from genelean.sources.tables import load, load_all, read_table
+from genelean.sources.tables import load, load_all, load_from
 
 _SCORES = """scores AS (
     SELECT dependency_score AS x FROM gene_effects WHERE isfinite(dependency_score))"""
@@ -110,10 +110,7 @@ def score_exploration_report(
 
     It explores the folder's long table, or else any long table at ``table_path``.
     """
-    if table_path:
-        effects = read_table(spark, table_path, file_format=file_format)
-    else:
-        effects = load(spark, data_dir, "gene_effects")
+    effects = load_from(spark, data_dir, "gene_effects", table_path, file_format)
     warehouse = Warehouse.at(spark, output_dir)
     report, _ = run_together(
         spark,

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from genelean.jobs import build
+from genelean.jobs import build, refresh
 from genelean.plans.sql_parts import LABELS, MATRICES, METADATA
 from genelean.sources.deliveries import Deliveries
 from genelean.sources.matrices import Matrices, gene_columns
 from genelean.sources.metadata import infer_types
+from genelean.sources.releases import ReleaseTables
 from genelean.sources.stored import Warehouse
-from genelean.sources.tables import load_all
+from genelean.sources.tables import load_from
 from genelean.workspace import local_table
 
+BUILD_TIME = datetime(2024, 12, 1, tzinfo=UTC)
+
 
 def parse_gene_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gene columns of every matrix, with the symbol and both readings of the gene id."""
@@ -92,11 +98,21 @@ SELECT * EXCLUDE (file_id) FROM long_rows JOIN newest_matrices USING (file_id)""
 
 
 def build_enriched_gene_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_path: str | None = None,
+    metadata_path: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Store the long table with each model's disease labels, and return that."""
+    """Store the long table with each model's disease labels, and return that.
+
+    Either input may be given by its own path, in ``file_format``, instead of the folder's.
+    """
+    effects = load_from(spark, data_dir, "gene_effects", table_path, file_format)
+    metadata = load_from(spark, data_dir, "model_metadata", metadata_path, file_format)
     warehouse = Warehouse.at(spark, output_dir)
-    build.build_enriched(*load_all(spark, data_dir, "gene_effects", "model_metadata"), warehouse)
+    build.build_enriched(effects, metadata, warehouse)
     return warehouse.table(build.ENRICHED).read()
 
 
@@ -118,6 +134,46 @@ SELECT e.*, {LABELS}
 FROM ({BUILD_GENE_EFFECTS_SQL}) e LEFT JOIN ({INGEST_MODEL_METADATA_SQL}) USING (model_id)"""
 
 
+def refresh_built_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    built_at: datetime = BUILD_TIME,
+) -> DataFrame:
+    """Refresh the three tables with the files that came after their build; return the enriched one.
+
+    If they are not there yet, they are first built from what arrived before ``built_at``.
+    """
+    warehouse, deliveries = Warehouse.at(spark, output_dir), _both_kinds(spark, data_dir)
+    is_early = F.col("arrived_at") < F.lit(built_at)
+    if not refresh.is_built(warehouse):
+        build.build_all(*(kind.where(is_early) for kind in deliveries), warehouse, allow_empty=True)
+    refresh.refresh_all(*(kind.where(~is_early) for kind in deliveries), warehouse)
+    return ReleaseTables(warehouse).enriched()
+
+
+REFRESH_BUILT_TABLES_SQL = f"""
+WITH {MATRICES}, {METADATA}, slots AS (
+    SELECT file_id, modified_at, arrived_at, file_kind,
+           if(file_kind = 'matrix', file_path, '') AS slot,
+           arrived_at < TIMESTAMPTZ '{BUILD_TIME.isoformat()}' AS is_early
+    FROM source_files),
+offered AS (
+    FROM slots
+    QUALIFY NOT is_early OR row_number() OVER (PARTITION BY file_kind, slot, is_early
+                                               ORDER BY modified_at DESC, file_id DESC) = 1),
+changes AS (
+    FROM offered
+    QUALIFY modified_at IS DISTINCT FROM
+            lag(modified_at) OVER (PARTITION BY file_kind, slot ORDER BY arrived_at, file_id)),
+loaded AS (
+    SELECT last(file_id ORDER BY arrived_at, file_id) AS file_id
+    FROM changes GROUP BY file_kind, slot)
+SELECT e.*, {LABELS}
+FROM (FROM long_rows SEMI JOIN loaded USING (file_id)) e
+LEFT JOIN (FROM delivered_models SEMI JOIN loaded USING (file_id)) m ON e.model_id = m.model_id"""
+
+
 def write_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the three tables, and return the row count that was measured as each was written."""
     reports = build.build_all(*_both_kinds(spark, data_dir), Warehouse.at(spark, output_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from genelean.analysis import history
-from genelean.jobs import releases, updates
+from genelean.jobs import combining, publishing, releases, updates
 from genelean.plans.sql_parts import LABELS, MATRICES, MERGED, METADATA
 from genelean.sources import schemas
 from genelean.sources.deliveries import Deliveries
@@ -55,6 +55,71 @@ FROM (SELECT file_path, last(file_id ORDER BY arrived_at, file_id) AS file_id
 JOIN long_rows USING (file_id)"""
 
 
+def publish_checked_releases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check every matrix release, publish each path's newest good one, and return the verdicts."""
+    matrices = Deliveries.from_tables(spark, data_dir, "matrix")
+    controls = load(spark, data_dir, "control_genes")
+    return publishing.publish_checked(matrices, controls, Warehouse.at(spark, output_dir))
+
+
+PUBLISH_CHECKED_RELEASES_SQL = f"""
+WITH {MATRICES}, line_figures AS (
+    SELECT file_id, count(line_no) AS line_count, count(reason) AS rejected_lines
+    FROM matrix_files LEFT JOIN checked_lines USING (file_id) GROUP BY file_id),
+row_figures AS (
+    SELECT file_id, count(gene_symbol) AS row_count,
+           count(*) FILTER (gene_symbol = '') AS missing_symbols,
+           avg(dependency_score) FILTER (gene_symbol IN (
+               SELECT gene_symbol FROM control_genes WHERE control_class = 'essential'))
+               AS control_avg
+    FROM matrix_files LEFT JOIN long_rows USING (file_id) GROUP BY file_id),
+judged AS (
+    SELECT *, CASE WHEN row_count = 0 THEN 'empty'
+                   WHEN 20 * rejected_lines > line_count THEN 'damaged'
+                   WHEN missing_symbols > 0 THEN 'missing_symbols'
+                   WHEN control_avg <= -1 THEN 'passed' ELSE 'weak_controls' END AS verdict
+    FROM (SELECT file_id, file_path, modified_at FROM matrix_files)
+    JOIN line_figures USING (file_id) JOIN row_figures USING (file_id))
+SELECT * EXCLUDE (modified_at),
+       if(verdict = 'passed' AND row_number() OVER newest_first = 1, row_count, 0) AS published_rows
+FROM judged
+WINDOW newest_first AS (PARTITION BY file_path, verdict ORDER BY modified_at DESC, file_id DESC)"""
+
+
+def combine_screens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one score per model and current gene id over all screens, and return that table."""
+    warehouse = Warehouse.at(spark, output_dir)
+    effects, annotations = load_all(spark, data_dir, "gene_effects", "gene_annotations")
+    matrices = Deliveries.from_tables(spark, data_dir, "matrix")
+    report = combining.combine_screens(effects, matrices, annotations, warehouse)
+    return warehouse.table(combining.COMBINED_EFFECTS).read(report.version)
+
+
+COMBINE_SCREENS_SQL = f"""
+WITH RECURSIVE {MATRICES}, current_ids AS (
+    SELECT entrez_id AS former_id, entrez_id, gene_symbol
+    FROM gene_annotations WHERE replaced_by IS NULL
+    UNION ALL
+    SELECT a.entrez_id, c.entrez_id, c.gene_symbol
+    FROM current_ids c JOIN gene_annotations a ON a.replaced_by = c.former_id),
+pooled AS (
+    SELECT file_id, model_id, entrez_id AS former_id, dependency_score
+    FROM long_rows SEMI JOIN newest_matrices USING (file_id)
+    UNION ALL
+    SELECT NULL, model_id, entrez_id, dependency_score FROM gene_effects),
+source_values AS (
+    SELECT model_id, entrez_id, gene_symbol, file_id, count(*) AS scores,
+           avg(dependency_score) AS value
+    FROM pooled JOIN current_ids USING (former_id)
+    WHERE former_id <> '' AND model_id IS NOT NULL AND isfinite(dependency_score) GROUP BY ALL)
+SELECT model_id, entrez_id, gene_symbol, count(*) AS source_count,
+       sum(scores)::BIGINT AS score_count, avg(value) AS dependency_score,
+       min(value) AS lowest_value, max(value) AS highest_value
+FROM source_values GROUP BY ALL"""
+
+
 def read_table_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -81,17 +81,29 @@ class Deliveries:
         wanted = F.col("file_id").isin(list(file_ids))
         return Deliveries(self.kind, self.files.where(wanted), self.lines.where(wanted))
 
-    def newest(self) -> Deliveries:
+    def where(self, condition: Column) -> Deliveries:
+        """The files that meet a condition."""
+        return self._chosen(self.files.where(condition), required=False)
+
+    def newest(self, required: bool = True) -> Deliveries:
         """The one newest file."""
-        return self._required(self.files.orderBy(*map(F.desc, RELEASE_ORDER)).limit(1))
+        return self._chosen(self.files.orderBy(*map(F.desc, RELEASE_ORDER)).limit(1), required)
 
-    def newest_per_path(self) -> Deliveries:
+    def newest_per_path(self, required: bool = True) -> Deliveries:
         """The newest file of every path."""
-        return self._required(last_per_group(self.files, ["file_path"], RELEASE_ORDER))
+        return self._chosen(last_per_group(self.files, ["file_path"], RELEASE_ORDER), required)
+
+    def counted(self) -> Deliveries:
+        """The same files, each with its ``line_count``. Lines of no listed file are left out."""
+        if "line_count" in self.files.columns:
+            return self
+        counts = self.lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
+        files = checkpoint(self.files.join(counts, "file_id", "left").fillna({"line_count": 0}))
+        return Deliveries(self.kind, files, self.lines)._chosen(files, required=False)
 
-    def _required(self, chosen: DataFrame) -> Deliveries:
+    def _chosen(self, chosen: DataFrame, required: bool) -> Deliveries:
         file_ids = listing(chosen.select("file_id"))["file_id"].to_pylist()
-        if not file_ids:
+        if required and not file_ids:
             raise FileNotFoundError(f"No {self.kind} file has been delivered")
         return self.only(file_ids)
 

@@ -19,6 +19,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def overlap(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other. Links are not followed."""
+    located = (_locate(spark, name) for name in (path, other))
+    names = (system.makeQualified(location).toString() for system, location in located)
+    shorter, longer = sorted((f"{name.rstrip('/')}/" for name in names), key=len)
+    return longer.startswith(shorter)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

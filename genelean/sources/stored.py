@@ -30,6 +30,8 @@ from genelean.workspace import new_folder
 
 MAX_FOLDERS = 16
 
+Verifier = Callable[[DataFrame], None]
+
 _log = logging.getLogger(__name__)
 
 
@@ -98,12 +100,22 @@ class StoredTable:
             raise FileNotFoundError(f"There is no stored table at {self.path}")
         return self._read(chosen.folders, chosen)
 
-    def overwrite(self, rows: DataFrame, *, replace_schema: bool = False, **tags) -> WriteReport:
-        """Replace all rows. Unless ``replace_schema`` is set they must fit the stored schema."""
+    def overwrite(
+        self,
+        rows: DataFrame,
+        *,
+        replace_schema: bool = False,
+        verify: Verifier | None = None,
+        **tags,
+    ) -> WriteReport:
+        """Replace all rows. Unless ``replace_schema`` is set they must fit the stored schema.
+
+        ``verify`` is given the new rows as read back. If it raises, no reader ever sees them.
+        """
         latest = self.latest()
         if latest and not replace_schema:
             rows = conform(rows, StructType.fromJson(latest.schema))
-        return self._write(rows, {}, tags)
+        return self._write(rows, {}, tags, verify)
 
     def append(self, rows: DataFrame, **tags) -> WriteReport:
         """Add rows that fit the stored schema. ``tags`` are kept with the new version."""
@@ -150,11 +162,19 @@ class StoredTable:
     def _read(self, folders: Iterable[str], version: Version) -> DataFrame:
         return self.scan(folders, StructType.fromJson(version.schema), version.file_format)
 
-    def _write(self, rows: DataFrame, kept: dict[str, int], tags: dict[str, Any]) -> WriteReport:
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: dict[str, int],
+        tags: dict[str, Any],
+        verify: Verifier | None = None,
+    ) -> WriteReport:
         folder = f"data/{uuid.uuid4().hex}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.save(f"{self.path}/{folder}", self.file_format, **self.options)
+        if verify:
+            verify(self.scan([folder], rows.schema, self.file_format))
         return self.publish({**kept, folder: written.get["rows"]}, rows.schema, **tags)
 
     def _has(self, number: int) -> bool:

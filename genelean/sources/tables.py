@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from genelean.sources import filesystem
@@ -9,6 +13,21 @@ from genelean.sources.schemas import LABEL_HEADERS, TABLE_SCHEMAS
 from genelean.sources.stored import StoredTable
 
 
+class Location(NamedTuple):
+    """Where a table lies, and in which file format."""
+
+    path: str
+    file_format: str = "parquet"
+
+
+def require_format(spark: SparkSession, file_format: str) -> None:
+    """Raise ``ValueError`` unless the session can read files of that format."""
+    try:
+        spark.read.load([], file_format, "value string")
+    except (PySparkException, Py4JJavaError) as error:
+        raise ValueError(f"{file_format!r} is not a file format that Spark knows here") from error
+
+
 def read_table(
     spark: SparkSession, path: str, version: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
@@ -20,9 +39,16 @@ def read_table(
     stored = StoredTable(spark, path, file_format)
     if stored.exists() or version is not None:
         return stored.read(version)
+    require_format(spark, file_format)
     return spark.read.format(file_format).load(path)
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Where ``load`` looks for a table."""
+    files = f"{data_dir}/{name}.parquet"
+    return Location(files if filesystem.exists(spark, files) else f"{data_dir}/{name}")
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table: ``<data_dir>/<name>.parquet``, or else a table that a job stored there.
 
@@ -39,6 +65,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
+def load_from(
+    spark: SparkSession, data_dir: str, name: str, path: str | None, file_format: str
+) -> DataFrame:
+    """An input table from its own ``path`` if one is given, or else from the folder."""
+    if not path:
+        return load(spark, data_dir, name)
+    return read_table(spark, path, file_format=file_format).withColumnsRenamed(LABEL_HEADERS)
+
+
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [load(spark, data_dir, name) for name in names]
