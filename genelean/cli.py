@@ -12,13 +12,13 @@ from pyspark.sql import SparkSession
 from genelean import plans
 from genelean.analysis.search import database_candidates, gene_search
 from genelean.functions.scores import report_line
-from genelean.jobs import build, exports
-from genelean.jobs.releases import ReleaseLoader, changed_paths
+from genelean.jobs import build, exports, refresh
+from genelean.jobs.conversion import CopyDiffers, convert_tables
 from genelean.session import build_session
-from genelean.sources.database import Database, TableExists
+from genelean.sources.database import Database, DatabaseUnreachable, TableExists
 from genelean.sources.deliveries import Deliveries
 from genelean.sources.stored import Warehouse
-from genelean.sources.tables import load, read_table
+from genelean.sources.tables import Location, load, read_table
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (FileNotFoundError, TableExists, ValueError) as error:
+    except (CopyDiffers, DatabaseUnreachable, FileNotFoundError, TableExists, ValueError) as error:
         print(f"genelean: {error}", file=sys.stderr)
         return 1
     return 0
@@ -59,6 +59,12 @@ def _parser() -> argparse.ArgumentParser:
         help="keep the headers unparsed, and leave an existing table as it is",
     )
 
+    converting = command("convert", _convert)
+    converting.add_argument("source", help="the path of the table")
+    converting.add_argument("copy", help="the path of its copy")
+    converting.add_argument("--format", default="parquet", help="the format of plain source files")
+    converting.add_argument("--to", required=True, help="the format of the copy")
+
     searching = command("search", _search)
     searching.add_argument("gene")
     source = searching.add_mutually_exclusive_group(required=True)
@@ -74,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--data", required=True, help="the folder of the input tables")
     running.add_argument("--warehouse", help="where a plan that stores tables keeps them")
     running.add_argument("--path", help="the long table by its own path, for a plan that takes one")
+    running.add_argument("--metadata-path", help="likewise, the metadata table")
     for sub in (searching, running):
         sub.add_argument("--format", default="parquet", help="the format of plain files at --path")
     running.add_argument("--save", help="write the result to this new Parquet folder")
@@ -98,15 +105,16 @@ def _build(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Reload the matrix files whose modification time has changed since they were loaded."""
-    spark = _session(options)
-    warehouse = Warehouse(spark, options.warehouse, options.format)
-    changed = changed_paths(warehouse, options.matrix)
-    if changed:
-        build.ingest_metadata(Deliveries.from_csv(spark, options.metadata, "metadata"), warehouse)
-        loader = ReleaseLoader(warehouse, load(spark, warehouse.path, build.METADATA))
-        loader.poll(changed)
-    print(f"{len(changed)} files reloaded")
+    """Reload the files whose modification time has changed since they were loaded."""
+    warehouse = Warehouse(_session(options), options.warehouse, options.format)
+    print(f"{len(refresh.poll_files(options.matrix, options.metadata, warehouse))} files reloaded")
+
+
+def _convert(options: argparse.Namespace) -> None:
+    """Copy a table to another path and file format, and verify the copy."""
+    move = Location(options.source, options.format), Location(options.copy, options.to)
+    (report,) = convert_tables(_session(options), [move])
+    print(f"{report.path}: version {report.version}, {report.rows:,} rows")
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -147,7 +155,14 @@ def _run(options: argparse.Namespace) -> None:
     accepted = inspect.signature(plan).parameters
     if options.path and "table_path" not in accepted:
         raise ValueError(f"{options.plan} reads its tables from --data, and takes no --path")
-    given = dict(output_dir=options.warehouse, table_path=options.path, file_format=options.format)
+    if options.metadata_path and "metadata_path" not in accepted:
+        raise ValueError(f"{options.plan} takes no --metadata-path")
+    given = {
+        "output_dir": options.warehouse,
+        "table_path": options.path,
+        "metadata_path": options.metadata_path,
+        "file_format": options.format,
+    }
     arguments = {name: value for name, value in given.items() if name in accepted}
     result = plan(_session(options), options.data, **arguments)
     if options.save:

@@ -41,7 +41,7 @@ def test_build_search_and_run(run, inputs, tmp_path):
 
 def test_searches_see_what_refresh_has_loaded(run, inputs, tmp_path):
     refresh = "refresh", *inputs, "--metadata", deliver(tmp_path / "models.csv", METADATA)
-    assert run(*refresh) == ["1 files reloaded"]
+    assert run(*refresh) == ["2 files reloaded"]
     assert run(*refresh) == ["0 files reloaded"]
     assert len(run("search", "aaa", "--data", tmp_path / "tables")) == 4
 
@@ -61,6 +61,19 @@ def test_refresh_updates_the_tables_that_build_made(spark, run, tmp_path, file_f
     assert found == [("G", "1", 9, "Skin"), ("H", "2", 5, "Lung")]
     assert all(file.endswith(file_format) for file in enriched.inputFiles())
 
+    deliver(tmp_path / "models.csv", "ModelID,OncotreeLineage\nM-2,Eye", modified=500)
+    assert run("refresh", *options) == ["1 files reloaded"]
+    relabelled = load(spark, f"{tmp_path}/tables", "enriched_gene_effects").collect()
+    assert sorted(row[1:5] for row in relabelled) == [("G", "1", 9, "Eye"), ("H", "2", 5, None)]
+
+
+def test_a_converted_table_can_be_searched(frame, run, tmp_path):
+    frame("gene_effects", [("M-1", "ONLY", "1", -2.0)]).write.parquet(f"{tmp_path}/scores")
+    convert = "convert", tmp_path / "scores", tmp_path / "copy", "--to"
+    assert "not a file format" in run(*convert, "ork", exit_code=1)[-1]
+    assert run(*convert, "orc") == [f"{tmp_path}/copy: version 0, 1 rows"]
+    assert len(run("search", "only", "--path", tmp_path / "copy")) == 1
+
 
 def test_the_report_reads_a_table_by_path_and_format(frame, run, tmp_path):
     frame("gene_effects", [("M-1", "ONLY", "1", -2.0)]).write.orc(f"{tmp_path}/scores")
