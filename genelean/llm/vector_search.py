@@ -35,7 +35,9 @@ _SAMPLE_ROWS_PER_PARTITION = 8
 # How many numbers a task holds of one tile's vectors, and of the cosines that it compares at once.
 _TILE_VALUES = 1 << 22
 _COSINES_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 18
 _PAIRS = "query_id long, vec_id long, score double"
+_NEAREST_FIRST = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -90,46 +92,73 @@ class VectorIndex:
     def search(self, queries: DataFrame) -> DataFrame:
         """``(query_id, rank, vec_id, score)`` for ``(vec_id, embedding)``, never of the same id.
 
-        A large partition is cut into tiles of bounded size. A task holds one tile's rows at a time
-        and streams the tile's queries past them. A query whose partitions are nearly empty goes on
-        to the next ones, so that it has enough rows to choose from.
+        The rows are dealt into tiles of bounded size: a large partition is cut, and small adjacent
+        ones share a tile. A query travels once to each tile, however many of its partitions it
+        probes. A task holds one tile's rows at a time and streams the tile's queries past them. A
+        query whose partitions are nearly empty goes on to the next ones, to have enough rows.
         """
         router, k, sizes = self.router, self.k, self.sizes
         if router is None:
             return _best(self.rows.selectExpr("id AS query_id", "id AS vec_id", "0D AS score"), k)
-        width = len(router.weights)
-        tiles = F.lit((sizes * width // _TILE_VALUES + 1).astype(np.int32))[F.col("partition")]
+        width, tasks = len(router.weights), task_slots(queries.sparkSession)
+        firsts, counts = lay_out_tiles(sizes, max(_TILE_VALUES // width, 1), tasks)
+        first_tile, tiles = (F.lit(numbers)[F.col("routes")[0]] for numbers in (firsts, counts))
 
-        def with_partitions(rows: DataFrame, probes: int, least_rows: int) -> DataFrame:
+        def with_routes(rows: DataFrame, probes: int, least_rows: int) -> DataFrame:
             def route(block):
                 routes = router.routes(_units(block), None if least_rows else probes)
                 rows_before = sizes[routes].cumsum(axis=1) - sizes[routes]
                 chosen = (np.arange(routes.shape[1]) < probes) | (rows_before < least_rows)
-                offsets = pa.array([0, *chosen.sum(axis=1).cumsum()], pa.int32())
-                lists = pa.ListArray.from_arrays(offsets, routes[chosen].astype(np.int32))
-                yield {"id": block["id"], "vector": block["vector"], "routes": lists}
+                stops = _by_tile(routes, chosen, firsts)
+                yield {"id": block["id"], "vector": block["vector"], "stops": stops}
 
-            schema = f"{rows.schema.toNullable().toDDL()}, routes array<int>"
+            schema = f"{rows.schema.toNullable().toDDL()}, stops array<array<int>>"
             routed = map_blocks(rows, route, schema)
-            return routed.select("id", "vector", F.explode("routes").alias("partition"))
+            return routed.select("id", "vector", F.explode("stops").alias("routes"))
 
-        members = with_partitions(self.rows, 1, least_rows=0).withColumns(
-            {"tile": F.pmod(F.hash("id", "vector"), tiles), "is_query": F.lit(False)}
+        members = with_routes(self.rows, 1, least_rows=0).withColumns(
+            {"tile": first_tile + F.pmod(F.hash("id", "vector"), tiles), "is_query": F.lit(False)}
         )
         asking = _usable(queries).where(F.size("vector") == width)
-        visits = with_partitions(asking, self.probes, least_rows=4 * (k + 1)).withColumns(
-            {"tile": F.explode(F.sequence(F.lit(0), tiles - 1)), "is_query": F.lit(True)}
+        every_piece = F.explode(F.sequence(first_tile, first_tile + tiles - 1))
+        visits = with_routes(asking, self.probes, least_rows=4 * (k + 1)).withColumns(
+            {"tile": every_piece, "is_query": F.lit(True)}
         )
         met = (
             members.unionByName(visits)
-            .withColumn("tile", F.expr("shiftleft(bigint(partition), 32) + tile"))
-            .drop("partition")
-            .repartition(task_slots(queries.sparkSession), "tile")
+            .repartitionById(tasks, "tile")
             .sortWithinPartitions("tile", "is_query")
         )
         return _best(met.mapInArrow(lambda batches: _search_tiles(batches, k), _PAIRS), k)
 
 
+def lay_out_tiles(sizes: np.ndarray, capacity: int, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each partition's first tile, and its number of tiles.
+
+    A partition of over ``capacity`` rows has tiles of its own. Smaller ones share a tile up to that
+    size or one task's share of all rows; the bisection gives close partitions adjacent numbers.
+    """
+    counts = np.maximum(-(-sizes // capacity), 1).astype(np.int32)
+    shared_rows = min(capacity, math.ceil(sizes.sum() / tasks))
+    firsts, used, room = np.empty_like(counts), 0, -1
+    for partition, size in enumerate(sizes):
+        if size <= room:
+            firsts[partition], room = used - 1, room - size
+        else:
+            firsts[partition], used, room = used, used + counts[partition], shared_rows - size
+    return firsts, counts
+
+
+def _by_tile(routes: np.ndarray, chosen: np.ndarray, first_tiles: np.ndarray) -> pa.ListArray:
+    """Each row's ``chosen`` partitions, as one list for every tile that they begin in."""
+    owners, partitions = np.nonzero(chosen)[0], routes[chosen].astype(np.int32)
+    partitions = partitions[np.lexsort((partitions, owners))]
+    is_new = np.diff(owners, prepend=-1) | np.diff(first_tiles[partitions], prepend=-1)
+    starts = np.flatnonzero(is_new)
+    lists = pa.ListArray.from_arrays(np.append(starts, len(owners)), partitions)
+    return pa.ListArray.from_arrays(np.searchsorted(owners[starts], range(len(routes) + 1)), lists)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     rows = vectors.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
@@ -154,7 +183,7 @@ def _recall_by_probes(
     partitions = len(router.biases)
 
     def brute_force(block):
-        asking, found, scores = _Tile(block, k).nearest(queries)
+        asking, found, scores = _Candidates(block, k).nearest(queries)
         turns = router.routes(_units(queries)).argsort(axis=1)
         yield {
             "query": asking,
@@ -191,6 +220,37 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int],
 
 
 class _Tile:
+    """The rows of a few partitions, or of a piece of one. A query meets only those it probes."""
+
+    def __init__(self, rows: pa.RecordBatch, k: int):
+        homes = rows["routes"].flatten().to_numpy()
+        self._parts = {p: _Candidates(rows.filter(homes == p), k) for p in np.unique(homes)}
+        self._k = k
+
+    def answers(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """``(query_id, vec_id, score)`` for each query's ``k`` best ids in the whole tile."""
+        step = max(_PAIRS_AT_ONCE // (self._k * len(self._parts)), 1)
+        for block in (queries[start : start + step] for start in range(0, len(queries), step)):
+            routes, vectors = block["routes"], block.select(["id", "vector"])
+            probed = routes.flatten().to_numpy()
+            askers = np.arange(len(block)).repeat(routes.value_lengths())
+            found = [
+                pairs
+                for partition, candidates in self._parts.items()
+                for pairs in candidates.answers(vectors.take(askers[probed == partition]))
+            ]
+            if found:
+                yield from self._merge(pa.Table.from_batches(found)).to_batches()
+
+    def _merge(self, pairs: pa.Table) -> pa.Table:
+        grouped = pairs.group_by(["query_id", "vec_id"], use_threads=False)
+        distinct = grouped.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
+        ranked = distinct.sort_by(_NEAREST_FIRST)
+        asking = ranked["query_id"].to_numpy()
+        return ranked.filter(np.arange(len(asking)) - np.searchsorted(asking, asking) < self._k)
+
+
+class _Candidates:
     """Some indexed rows, ready to be compared with queries.
 
     A matrix product rounds differently from place to place, so it only draws up a short list. The

@@ -7,7 +7,7 @@ import pytest
 
 from genelean.llm import plans, vector_search
 from genelean.llm.partition_router import balanced_partition, neighbor_graph
-from genelean.llm.vector_search import VectorIndex
+from genelean.llm.vector_search import VectorIndex, lay_out_tiles
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.samples import with_clashing_columns
 
@@ -51,6 +51,24 @@ def test_clustered_vectors_need_few_probes_even_in_split_partitions(frame, monke
     assert recall_of(index.search(vectors.where("vec_id % 50 = 0")), rows) >= 0.95
 
 
+def test_small_partitions_share_a_tile_and_large_ones_are_cut():
+    sizes = np.array([4, 6, 1, 25, 0, 10, 3])
+    firsts, counts = lay_out_tiles(sizes, capacity=10, tasks=1)
+    assert (firsts.tolist(), counts.tolist()) == ([0, 0, 1, 2, 5, 5, 6], [1, 1, 1, 3, 1, 1, 1])
+    firsts, _ = lay_out_tiles(np.full(6, 5), capacity=100, tasks=3)
+    assert firsts.tolist() == [0, 0, 1, 1, 2, 2]
+
+
+def test_the_tiles_do_not_change_the_neighbours(frame, monkeypatch):
+    units = clustered_units(1500, 200, seed=5).tolist()
+    vectors = frame(EMBEDDINGS, [(number % 1000, unit) for number, unit in enumerate(units)])
+    index = VectorIndex.build(vectors, k=5, target_recall=0.8)
+    in_shared_tiles = sorted(tuples(index.search(vectors)))
+    monkeypatch.setattr(vector_search, "_TILE_VALUES", 20 * 16)
+    assert sorted(tuples(index.search(vectors))) == in_shared_tiles
+    assert len(in_shared_tiles) == 1000 * 5
+
+
 def test_a_query_in_a_nearly_empty_partition_still_gets_all_its_neighbours(frame):
     vectors = frame(EMBEDDINGS, enumerate(clustered_units(300, 7, seed=4).tolist()))
     index = VectorIndex.build(vectors, k=30, target_recall=0)
