@@ -75,9 +75,7 @@ class VectorIndex:
             return cls(rows, k)
 
         held_out = min(CALIBRATION_QUERIES, found["n"] // 3)
-        in_random_order = rows.orderBy(F.xxhash64("id", "vector", F.lit(seed)))
-        drawn = in_random_order.limit(sample_rows + held_out).toArrow()
-        drawn = pa.concat_batches(drawn.to_batches())
+        drawn = draw_rows(rows, found["n"], sample_rows + held_out, seed)
         sample = _units(drawn[held_out:]).astype(np.float32)
         partitions = max(min(math.isqrt(found["n"]), len(sample) // _SAMPLE_ROWS_PER_PARTITION), 1)
         router = PartitionRouter.fit(sample, partitions, seed)
@@ -132,6 +130,22 @@ class VectorIndex:
         return _best(met.mapInArrow(lambda batches: _search_tiles(batches, k), _PAIRS), k)
 
 
+def draw_rows(rows: DataFrame, count: int, wanted: int, seed: int) -> pa.RecordBatch:
+    """The ``wanted`` of ``count`` rows whose hashes are lowest, in that order.
+
+    A limit alone would have every task send that many rows to a single one. So the scan keeps only
+    the hashes below a cut, which is raised in the rare case that it leaves too few.
+    """
+    draw, wanted = F.xxhash64("id", "vector", F.lit(seed)), min(wanted, count)
+    expected = wanted + 6 * math.isqrt(wanted)
+    while True:
+        cut = min((expected << 64) // count, (1 << 64) - 1) - (1 << 63)
+        drawn = rows.where(draw <= cut).orderBy(draw).limit(wanted).toArrow()
+        if drawn.num_rows == wanted or expected >= count:
+            return pa.concat_batches(drawn.to_batches())
+        expected *= 4
+
+
 def lay_out_tiles(sizes: np.ndarray, capacity: int, tasks: int) -> tuple[np.ndarray, np.ndarray]:
     """Each partition's first tile, and its number of tiles.
 

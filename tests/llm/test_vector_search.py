@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from genelean.llm import plans, vector_search
 from genelean.llm.partition_router import balanced_partition, neighbor_graph
-from genelean.llm.vector_search import VectorIndex, lay_out_tiles
+from genelean.llm.vector_search import VectorIndex, draw_rows, lay_out_tiles
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.samples import with_clashing_columns
 
@@ -51,6 +52,13 @@ def test_clustered_vectors_need_few_probes_even_in_split_partitions(frame, monke
     assert recall_of(index.search(vectors.where("vec_id % 50 = 0")), rows) >= 0.95
 
 
+@pytest.mark.parametrize("different_rows", [5000, 3])
+def test_the_cut_in_the_scan_does_not_change_the_sample(spark, different_rows):
+    rows = spark.range(5000).selectExpr(f"id % {different_rows} AS id", "array(1D) AS vector")
+    lowest = rows.orderBy(F.xxhash64("id", "vector", F.lit(7))).limit(20)
+    assert draw_rows(rows, 5000, 20, seed=7).to_pylist() == lowest.toArrow().to_pylist()
+
+
 def test_small_partitions_share_a_tile_and_large_ones_are_cut():
     sizes = np.array([4, 6, 1, 25, 0, 10, 3])
     firsts, counts = lay_out_tiles(sizes, capacity=10, tasks=1)
