@@ -24,11 +24,13 @@ from pyspark.sql.types import StructType
 
 from genelean.llm.texts import block_ranges, whole_text
 from genelean.llm.warc_format import (
+    Damage,
     DamagedArchive,
     Record,
     bare_digest,
     label_digest,
     read_records,
+    scan_records,
     write_member,
 )
 from genelean.operators.blocks import map_blocks
@@ -36,7 +38,8 @@ from genelean.operators.joins import lookup
 from genelean.sources import filesystem
 
 RECORD_SCHEMA = """path string, offset long, record_type string, record_id string, page_id long,
-    url string, refers_to long, payload binary, payload_bytes long, payload_digest string"""
+    url string, refers_to long, payload binary, payload_bytes long, payload_digest string,
+    damage string"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_RECORD_ID = re.compile(r"<urn:page:(-?[0-9]+):")
@@ -84,13 +87,18 @@ def write_archives(
     filesystem.change_suffix(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str, stream_above_bytes: int = 128 << 20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, stream_above_bytes: int = 128 << 20, strict: bool = True
+) -> DataFrame:
     """A row of ``RECORD_SCHEMA`` for each record of the ``.warc.gz`` files at ``path``.
 
     Each file is read from start to end by one task, and a damaged record fails the read with its
     file and offset. Spark fetches files of up to ``stream_above_bytes``; larger ones are streamed
     through PyArrow's file systems. A revisit has an empty ``payload``, but the size and digest of
     the full one. ``page_id`` and ``refers_to`` are null in archives from other writers.
+
+    Without ``strict``, a damaged stretch becomes a row that holds only its ``path``, ``offset`` and
+    the ``damage``, and every sound record after it is still read.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     is_large = F.col("length") > stream_above_bytes
@@ -101,7 +109,7 @@ def read_archives(spark: SparkSession, path: str, stream_above_bytes: int = 128
     def read(batches):
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                for rows in _bounded_lists(_file_rows(name.as_py(), content.as_py())):
+                for rows in _bounded_lists(_file_rows(name.as_py(), content.as_py(), strict)):
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     return fetched.unionByName(streamed, allowMissingColumns=True).mapInArrow(read, RECORD_SCHEMA)
@@ -153,7 +161,7 @@ def _before_zero(member: bytes) -> bytes:
     return member[:-1] if member[-1] == 0 else member + gzip.compress(b"", mtime=0)[:-1]
 
 
-def _file_rows(path: str, content: bytes | None) -> Iterator[dict]:
+def _file_rows(path: str, content: bytes | None, strict: bool) -> Iterator[dict]:
     if content is None:
         system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
         stream = system.open_input_stream(location, compression=None, buffer_size=1 << 20)
@@ -161,7 +169,11 @@ def _file_rows(path: str, content: bytes | None) -> Iterator[dict]:
         stream = io.BytesIO(content)
     with stream:
         try:
-            yield from (_record_row(path, record) for record in read_records(stream))
+            for found in read_records(stream) if strict else scan_records(stream):
+                if isinstance(found, Damage):
+                    yield {"path": path, "offset": found.offset, "damage": found.reason}
+                else:
+                    yield _record_row(path, found)
         except DamagedArchive as error:
             raise DamagedArchive(f"{path}: {error}") from error
 
@@ -191,7 +203,7 @@ def _bounded_lists(rows: Iterable[dict]) -> Iterator[list[dict]]:
     gathered, size = [], 0
     for row in rows:
         gathered.append(row)
-        size += len(row["payload"])
+        size += len(row.get("payload", b""))
         if size >= _BATCH_BYTES or len(gathered) >= _BATCH_RECORDS:
             yield gathered
             gathered, size = [], 0

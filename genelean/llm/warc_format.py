@@ -13,6 +13,7 @@ from typing import BinaryIO
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_GZIP_START = b"\x1f\x8b\x08"
 
 MAX_RECORD_BYTES = 1 << 30
 
@@ -31,6 +32,14 @@ class Record:
     payload: bytes
 
 
+@dataclass(frozen=True)
+class Damage:
+    """A stretch of a file, from byte ``offset`` on, that gave no sound record."""
+
+    offset: int
+    reason: str
+
+
 def write_member(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
     """One compressed record, with its block's digest and length added to the headers."""
     framing = {"WARC-Block-Digest": label_digest(hashlib.sha1(block).hexdigest())}
@@ -40,23 +49,39 @@ def write_member(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
 
 
 def read_records(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """The verified records of a file, in order. Only one record is in memory at a time."""
-    offset, pending = 0, b""
+    """The verified records of a file, in order. The first damaged one raises."""
+    for found in scan_records(stream, max_bytes):
+        if isinstance(found, Damage):
+            raise DamagedArchive(f"The record at byte {found.offset} is damaged: {found.reason}")
+        yield found
+
+
+def scan_records(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Damage]:
+    """The verified records of a file and the damage between them. One is in memory at a time.
+
+    After a member that cannot be inflated, reading goes on at the next one that can; all that lies
+    between is reported once.
+    """
+    offset, pending, searching = 0, b"", False
     while pending := pending or stream.read(_READ_BYTES):
-        inflater, member, length = zlib.decompressobj(_GZIP_WINDOW), bytearray(), 0
+        inflater, member, taken = zlib.decompressobj(_GZIP_WINDOW), bytearray(), []
         try:
             while not inflater.eof:
                 if not (pending := pending or stream.read(_READ_BYTES)):
                     raise ValueError("the file ends inside it")
+                taken.append(pending)
                 member += inflater.decompress(pending, max_bytes + 1 - len(member))
+                pending = inflater.unused_data
                 if len(member) > max_bytes:
                     raise ValueError(f"it inflates to more than {max_bytes} bytes")
-                length += len(pending) - len(inflater.unused_data)
-                pending = inflater.unused_data
-            records = [_parse(bytes(member), offset)] if member else []
+            found = [_parse(bytes(member), offset)] if member else []
         except (ValueError, zlib.error) as error:
-            raise DamagedArchive(f"The record at byte {offset} is damaged: {error}") from error
-        yield from records
+            found = [Damage(offset, str(error))] if inflater.eof or not searching else []
+        yield from found
+        if searching := not inflater.eof:
+            length, pending = _seek_member(b"".join(taken), stream)
+        else:
+            length = sum(map(len, taken)) - len(pending)
         offset += length
 
 
@@ -74,6 +99,20 @@ def bare_digest(labelled: str) -> tuple[str, str]:
     return algorithm, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
 
 
+def _seek_member(taken: bytes, stream: BinaryIO) -> tuple[int, bytes]:
+    """How far past the start of ``taken`` the next gzip header lies, and the bytes read from it on.
+
+    A member that was cut short runs into its successor, so the search covers what it has ``taken``.
+    """
+    skipped, unsearched = 1, taken[1:]
+    while (place := unsearched.find(_GZIP_START)) < 0:
+        if not (more := stream.read(_READ_BYTES)):
+            return skipped + len(unsearched), b""
+        overlap = unsearched[1 - len(_GZIP_START) :]
+        skipped, unsearched = skipped + len(unsearched) - len(overlap), overlap + more
+    return skipped + place, unsearched[place:]
+
+
 def _parse(member: bytes, offset: int) -> Record:
     head, _, rest = member.partition(_BLANK_LINE)
     headers = _fields(head)

@@ -6,9 +6,10 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
 from genelean.llm import plans, warc
-from genelean.llm.warc_format import DamagedArchive, read_records, write_member
+from genelean.llm.warc_format import DamagedArchive, read_records, scan_records, write_member
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.samples import prose, with_clashing_columns
 
@@ -90,3 +91,40 @@ def test_damage_is_reported_with_its_offset(damage, complaint):
     assert next(records).payload == noise
     with pytest.raises(DamagedArchive, match=f"at byte {len(first)} .*{complaint}"):
         next(records)
+
+
+# Each of these corrupts a record on purpose.
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda member: member[:-5],
+        lambda member: member[:20_000],
+        lambda member: member[:-8] + bytes(8),
+        lambda member: b"\x1f\x8b\x08\xff" * 9,
+        *(lambda member, size=size: bytes(size) for size in range((1 << 14) - 3, (1 << 14) + 1)),
+        altered(b"WARC/1.1", b"HTTP/1.1"),
+        altered(b"WARC-Type", bytes(200_000)),
+    ],
+)
+def test_sound_records_after_damage_are_found_at_their_offsets(damage):
+    noise = random.Random(1).randbytes(50_000)
+    large, small = (write_member({"WARC-Type": "resource"}, b, 1) for b in (noise, b"hello"))
+    members = [damage(large), small, large, damage(large), small, large[:100]]
+    found = list(scan_records(io.BytesIO(b"".join(members)), max_bytes=100_000))
+    payloads = [getattr(item, "payload", None) for item in found]
+    assert payloads == [None, b"hello", noise, None, b"hello", None]
+    assert [item.offset for item in found] == [sum(map(len, members[:n])) for n in range(6)]
+
+
+def test_damage_fails_the_read_unless_it_is_to_be_reported(spark, tmp_path):
+    member = write_member({"WARC-Type": "resource"}, b"hello", 1)
+    # The junk between the records is made up for the test.
+    (tmp_path / "cut.warc.gz").write_bytes(member + b"junk" + member)
+    with pytest.raises(PythonException, match=f"cut.warc.gz: The record at byte {len(member)}"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+    rows = warc.read_archives(spark, str(tmp_path), strict=False)
+    assert tuples(rows.selectExpr("offset", "payload", "damage IS NOT NULL")) == [
+        (0, b"hello", False),
+        (len(member), None, True),
+        (len(member) + 4, b"hello", False),
+    ]
