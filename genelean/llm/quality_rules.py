@@ -1,8 +1,9 @@
 """Rule-based quality filtering: base counts, then bands on how vocabularies tokenise a text.
 
-What is normal differs by language, so the bands are measured on the corpus itself. A document is
-held against those of its language and script, or else of its script, whichever first has enough
-texts; failing both, only fixed outer limits apply.
+What is normal differs by language, and entropy also grows with length, so the bands are measured on
+the corpus itself. A document is held against the narrowest group that has enough texts: those of
+its language, script and about its length, then those of its language and script, then those of its
+script. Failing all three, only fixed outer limits apply.
 
 A null or blank text has no words and fails the base rules. A null or absent ``lang`` is judged by
 script. Texts of any length are measured whole. Every row gets a verdict, the same for repeated
@@ -32,7 +33,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 5
 _ODD_MULTIPLIER = 0x2545F4914F6CDD1D
-# Entropy grows with length until about so many tokens.
+# What the texts of a group have in common, from the narrowest kind of group to the widest.
+_GROUPINGS = (("script", "lang", "length_class"), ("script", "lang"), ("script",))
+# Entropy grows quickly with length until about so many tokens.
 _SETTLED_TOKENS = 256
 # A key or phone number sways a short text, so one of so many tokens gets bands of twice the width.
 _SHORT_TOKENS = 128
@@ -56,7 +59,7 @@ BANDS = {
     "token_entropy": Band(
         f"token_entropy / log2(greatest(least(n_tokens, {_SETTLED_TOKENS}), 2))",
         (0.3, 2.0),
-        (0.15, 1.0),
+        (0.07, 1.0),
     ),
 }
 
@@ -92,15 +95,16 @@ class QualityRules:
     def _verdicts(self, docs: DataFrame) -> DataFrame:
         repetitive = f"100 * n_repeat_words > {self.max_repeat_percent} * n_words"
         base_failed = F.expr(f"n_words < {self.min_words} OR {repetitive}")
-        measured = checkpoint(self._measure(docs).withColumn("base_failed", base_failed))
-        norms = Lookup(self._norms(measured.where("NOT base_failed")), "group")
-        by_language = norms.join(measured.withColumn("group", _group(F.col("lang"))))
-        by_script = norms.join(
-            by_language.withColumnRenamed("norm", "language_norm").withColumn("group", _group())
-        )
+        length_class = F.floor(F.log2(F.col("n_tokens") + 1))
+        derived = {"base_failed": base_failed, "length_class": length_class}
+        rows = checkpoint(self._measure(docs).withColumns(derived))
+        norms = Lookup(self._norms(rows.where("NOT base_failed")), "group")
+        found = [f"norm_by_{grouping[-1]}" for grouping in _GROUPINGS]
+        for name, group in zip(found, _groups()):
+            rows = norms.join(rows.withColumn("group", group)).withColumnRenamed("norm", name)
         outside = [F.when(self._is_outside(name), F.lit(name)) for name in BANDS]
         return (
-            by_script.withColumn("norm", F.coalesce("language_norm", "norm"))
+            rows.withColumn("norm", F.coalesce(*found))
             .withColumn("out_of_band", F.array_compact(F.array(*outside)))
             .withColumn("kept", F.expr("NOT base_failed AND size(out_of_band) = 0"))
         )
@@ -131,10 +135,10 @@ class QualityRules:
         A family of copies and near copies has one vote, so that a large one cannot pull the band
         around itself. Rounding bounds the counts that Spark keeps for a group's exact quartiles.
         """
-        votes = measured.groupBy("lang", "script", "family").agg(
+        votes = measured.groupBy(*_GROUPINGS[0], "family").agg(
             *(F.min(F.round(F.expr(band.value), 3)).alias(name) for name, band in BANDS.items())
         )
-        groups = F.explode(F.array_distinct(F.array(_group(F.col("lang")), _group())))
+        groups = F.explode(F.array_distinct(F.array(*_groups())))
         quartiles = [F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in BANDS]
         return (
             votes.withColumn("group", groups)
@@ -154,9 +158,13 @@ class QualityRules:
         return ~(F.round(value, 9).between(*band.limits) & usual)
 
 
-def _group(lang: Column | None = None) -> Column:
-    """A language within a script, or without a language the whole script."""
-    return F.struct((F.lit(None) if lang is None else lang).cast("string").alias("lang"), "script")
+def _groups() -> list[Column]:
+    """A row's group of each kind, as a struct that is null in what the group leaves open."""
+    names = _GROUPINGS[0]
+    return [
+        F.struct(*(F.when(F.lit(name in shared), F.col(name)).alias(name) for name in names))
+        for shared in _GROUPINGS
+    ]
 
 
 def _base_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:

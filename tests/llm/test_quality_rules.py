@@ -80,3 +80,16 @@ def test_each_language_has_its_own_bands_even_beside_a_flood_of_junk(docs):
     assert set(reasons) == {row[0] for row in junk}
     assert "byte_fallback_share" in reasons[90] and "token_entropy" in reasons[91]
     assert reasons[100] == ["chars_per_token"]
+
+
+def test_a_text_is_held_against_those_of_about_its_length(docs):
+    lengths = [20, 60, 150, 400, 3000]
+    clean = [document(n, prose(n, lengths[n % 5])) for n in range(200)]
+    clean += [document(200, prose(200, 12)), document(201, prose(201, 30_000))]
+    # Made up for the test: a long menu, with no less entropy than a short clean text.
+    menu = document(300, " | ".join(prose(300, 2000).split()))
+
+    result = pandas_of(plans.quality_rules().judge(docs([*clean, menu]).coalesce(2)))
+    rejected = result[~result.kept]
+    assert rejected.doc_id.tolist() == [300] and "token_entropy" in rejected.out_of_band.iloc[0]
+    assert rejected.token_entropy.iloc[0] > result.token_entropy[result.kept].min()
