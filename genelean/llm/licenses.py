@@ -40,6 +40,11 @@ _EQUIVALENTS = {
 }
 # Words that change what a notice grants.
 _DECISIVE = re.compile(r"not?|never|non\w*|only|without|lesser|affero|nc|nd|sa|no\w+s|sharealike")
+# The end of a clause that denies whatever follows: "is not", "may never be", "isn't", "no longer".
+_DENIAL = re.compile(
+    r"\b(not|never|cannot|no\s+longer|\w+n['’]t)(?:\s+(?:be|been|being|yet))*(?:[ \t]+|\r?\n)\Z",
+    re.IGNORECASE,
+)
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SLACK_WORDS = 4
 
@@ -59,7 +64,8 @@ def scan_licenses(
     A template wins if it saves ``min_saving`` of its own compressed size. A finding has its code
     point span and the words ``missing`` from or ``added`` to the template. It is ``confirmed`` at
     ``min_similarity`` unless a version, negation or licence term differs; the others are altered
-    notices, for a person to read. Of overlapping findings the best one stays.
+    notices, for a person to read. A denial just before a notice ("is not released under ...") is
+    part of the finding, as added words. Of overlapping findings the best one stays.
     """
     plain = {name: list(wordings) for name, wordings in templates.items()}
     settings = plain, cues, min_saving, min_similarity
@@ -127,7 +133,8 @@ class LicenseScanner:
         for _, start, end, finding in sorted(found, key=lambda item: item[0], reverse=True):
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
-                findings.append(finding)
+                lead_in = bounds[2 * max(start - _SLACK_WORDS, 0)]
+                findings.append(_with_denial(finding, text, lead_in))
         return sorted(findings, key=lambda finding: finding["start"])
 
     def _cued(self, words: list[str]) -> list[int]:
@@ -180,6 +187,15 @@ class LicenseScanner:
             unsearched += [(low, start), (end, high)]
 
 
+def _with_denial(finding: dict, text: str, lead_in: int) -> dict:
+    """The finding, widened and unconfirmed if the text from ``lead_in`` up to it denies it."""
+    denial = _DENIAL.search(text, lead_in, finding["start"])
+    if denial is None:
+        return finding
+    added = denial[0].lower().split() + finding["added"]
+    return finding | {"start": denial.start(), "added": added, "confirmed": False}
+
+
 def _words(text: str) -> tuple[list[str], array]:
     """The words in normal form, and the start and end of each, one after the other."""
     words, bounds = [], array("q")

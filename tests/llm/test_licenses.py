@@ -57,6 +57,22 @@ def test_wording_differences_decide_what_is_confirmed(scan):
     assert unrelated.findings == []
 
 
+def test_a_denied_notice_is_reported_but_not_confirmed(scan):
+    texts = [
+        "This work is NOT released under the MIT License.",
+        "It isn't\nlicensed under CC BY 4.0.",
+        "It may no longer be distributed under the ISC License.",
+        "Use it or not. Released under the MIT License.",
+        "Ready or not\n\nReleased under the MIT License.",
+        "A knot released under the MIT License.",
+    ]
+    rows = scan(texts)
+    assert [row.licenses for row in rows] == [[]] * 3 + [["MIT"]] * 3
+    denied = [row.findings[0] for row in rows[:3]]
+    assert [finding.added for finding in denied] == [["not"], ["isn't"], ["no", "longer", "be"]]
+    assert texts[0][denied[0].start : denied[0].end] == "NOT released under the MIT License"
+
+
 def test_all_notices_of_a_long_text_are_found(scan):
     notices = [(name, wordings[-1]) for name, wordings in TEMPLATES.items()] * 3
     (row,) = scan([prose(1, 50_000) + "\n".join(wording for _, wording in notices)])
