@@ -26,6 +26,8 @@ from genelean.operators.joins import Lookup
 _PARTS = "://([^/?#]*)([^?#]*)[?]?([^#]*)"
 # Query parameters that only track where a visitor came from.
 _TRACKING = "^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
+# A percent sign that does not begin the escape of a letter, a digit or one of "-._~" (RFC 3986).
+_MEANINGFUL_PERCENT = "(?i)%(?![46][1-9a-f]|[57][0-9a]|3[0-9]|2[de]|5f|7e)"
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,8 @@ def _parsed(rows: DataFrame, *kept: str) -> DataFrame:
     """The ``host``, ``path`` and ``canonical_url`` of each ``url``.
 
     The canonical form has no scheme, user, leading ``www.``, final dot, default port, fragment,
-    doubled or final slash or tracking parameter, and its other parameters are sorted.
+    needless escape, dot segment, doubled or final slash or tracking parameter, and its other
+    parameters are sorted.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path, query = (F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3))
@@ -83,13 +86,32 @@ def _parsed(rows: DataFrame, *kept: str) -> DataFrame:
     parts = rows.select(*kept, lower_host.alias("host"), path.alias("path"), query.alias("query"))
 
     site = F.regexp_replace(F.substring_index("host", "@", -1), r"^www\.|\.?(:(80|443)?)?\z", "")
-    page = F.regexp_replace(F.regexp_replace("path", "/+", "/"), r"/\z", "")
-    parameters = F.filter(F.split("query", "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
+    page = _resolved(_unescaped(F.col("path")))
+    given = F.split(_unescaped(F.col("query")), "&")
+    parameters = F.filter(given, lambda p: (p != "") & ~p.rlike(_TRACKING))
     ordered = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     canonical = F.when(F.col("host") != "", F.concat_ws("?", F.concat(site, page), ordered))
     return parts.select(*kept, "host", "path", canonical.alias("canonical_url"))
 
 
+def _unescaped(text: Column) -> Column:
+    """Decode the escapes that change no meaning. The others, and "+", are shielded beforehand."""
+    shielded = F.regexp_replace(F.regexp_replace(text, _MEANINGFUL_PERCENT, "%25"), "[+]", "%2B")
+    return F.when(text.contains("%"), F.url_decode(shielded)).otherwise(text)
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty and "." segments, and with each ".." undoing the segment before."""
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    walked = F.aggregate(segments, F.array().cast("array<string>"), step)
+    return F.concat_ws("/", F.lit(""), F.when(path.contains("/.."), walked).otherwise(segments))
+
+
 def _longest_fitting(rules: Sequence[Rule]) -> Column:
     choices = []
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block")):

@@ -52,6 +52,23 @@ def test_other_spellings_of_a_listed_url_are_blocked(frame):
     assert [row.verdict for row in sorted(result.collect())] == ["block"] * 2 + ["allow"] * 3
 
 
+def test_escapes_and_dot_segments_do_not_hide_a_page(frame):
+    canonical = {
+        "/%61/%7e%2D?%78=%31": "/a/~-?x=1",
+        "/a/./b/../../../c/%2e%2E/d/.": "/d",
+        "/a/..": "",
+        "/..a/.../b..": "/..a/.../b..",
+        "/a%2Fb+c%2B%2561%ff%zz%4%?q=%26+é": "/a%2Fb+c%2B%2561%ff%zz%4%?q=%26+é",
+    }
+    for byte in range(256):
+        is_unreserved = re.fullmatch("[A-Za-z0-9._~-]", chr(byte))
+        canonical[f"/x%{byte:02X}"] = f"/x{chr(byte)}" if is_unreserved else f"/x%{byte:02X}"
+    pages = frame(PAGES, enumerate(f"http://bad.example{rest}" for rest in canonical))
+    result = judge_urls(pages, frame("url string", [("http://bad.example/d",)]))
+    expected = [(n, f"bad.example{rest}", n == 1) for n, rest in enumerate(canonical.values())]
+    assert_same_rows(result.select("page_id", "canonical_url", "listed"), expected)
+
+
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     values = spark.range(100_000).selectExpr("string(id) AS value", "id < 20000 AS held")
     marked = BlockedBloomFilter(values.where("held"), "value", 20_000).mark(values, "passed")
