@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from genelean.llm.partition_router import PartitionRouter
 from genelean.operators.blocks import BLOCK_ROWS, map_blocks, sum_blocks, to_matrix
+from genelean.operators.joins import Lookup
 from genelean.session import task_slots
 from genelean.workspace import checkpoint_measuring
 
@@ -68,7 +69,7 @@ class VectorIndex:
         width = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
         # Of one vector's copies, only the first k besides a query's own row can ever be returned.
         copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
-        fitting = usable.where(F.size("vector") == width)
+        fitting = _without_repeats(usable.where(F.size("vector") == width), vectors)
         placed = fitting.withColumn("n", F.dense_rank().over(copies))
         rows, found = checkpoint_measuring(placed.where(f"n <= {k + 1}").drop("n"), n=F.count("*"))
         if not found["n"]:
@@ -117,7 +118,7 @@ class VectorIndex:
         members = with_routes(self.rows, 1, least_rows=0).withColumns(
             {"tile": first_tile + F.pmod(F.hash("id", "vector"), tiles), "is_query": F.lit(False)}
         )
-        asking = _usable(queries).where(F.size("vector") == width)
+        asking = _without_repeats(_usable(queries).where(F.size("vector") == width), queries)
         every_piece = F.explode(F.sequence(first_tile, first_tile + tiles - 1))
         visits = with_routes(asking, self.probes, least_rows=4 * (k + 1)).withColumns(
             {"tile": every_piece, "is_query": F.lit(True)}
@@ -179,6 +180,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
+def _without_repeats(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each of ``rows`` once, since all repeats of a row would meet in one window and one tile.
+
+    Ids are counted without reading the vectors, and only the rows of repeated ids are shuffled.
+    """
+    counts = vectors.groupBy(F.col("vec_id").cast("long").alias("id")).count()
+    repeated = Lookup(counts.where("count > 1").drop("count"), "id")
+    if not repeated.measured["rows"]:
+        return rows
+    return repeated.join(rows, "left_anti").union(repeated.join(rows, "left_semi").distinct())
+
+
 def _scaled(block: pa.RecordBatch) -> np.ndarray:
     """The vectors as doubles, each divided by a power of two so that no square overflows."""
     vectors = to_matrix(block["vector"]).astype(np.float64)

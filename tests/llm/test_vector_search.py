@@ -92,6 +92,14 @@ def test_ties_among_a_third_of_all_rows_go_to_the_smallest_ids(frame):
     assert [row[2] for row in sorted(tuples(found))] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_a_row_repeated_in_a_third_of_the_table_is_indexed_once(frame):
+    rows = list(enumerate(clustered_units(600, 6, seed=3).tolist()))
+    vectors = frame(EMBEDDINGS, rows + rows[:1] * 300)
+    index = VectorIndex.build(vectors, k=5)
+    assert index.sizes.sum() == len(rows)
+    assert recall_of(index.search(vectors.where("vec_id % 50 = 0")), rows) >= 0.9
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
     rows = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [3e-300, 4e-300]), (2, [3e-300, 4e-300])]
