@@ -16,6 +16,7 @@ from genelean.operators.distribution import FAST, density_curves, histogram
 from genelean.operators.quantiles import MEDIAN, order_statistics, quantile
 from genelean.operators.ranking import ascending, top_rows
 from genelean.operators.sampling import sample_exactly
+from genelean.workspace import checkpoint
 
 PLOT_ROWS = 50_000
 _PERCENTILES = (5, 25, 50, 75, 95)
@@ -47,8 +48,12 @@ def gene_extents(effects: DataFrame) -> DataFrame:
 
 def top_essential_genes(effects: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` genes with the lowest mean score. A gene without scores ranks last, not first."""
-    means = mean_by_gene(effects).select("gene_symbol", "avg_score")
-    return top_rows(means, ascending("avg_score", "gene_symbol"), k)
+    return _lowest_means(mean_by_gene(effects), k)
+
+
+def _lowest_means(means: DataFrame, k: int) -> DataFrame:
+    shown = means.select("gene_symbol", "avg_score")
+    return top_rows(shown, ascending("avg_score", "gene_symbol"), k)
 
 
 def flag_essential(effects: DataFrame, threshold: float = ESSENTIAL_THRESHOLD) -> DataFrame:
@@ -79,11 +84,11 @@ def score_density(effects: DataFrame, points: int = 200) -> DataFrame:
 def exploration_report(effects: DataFrame) -> DataFrame:
     """The row count, the histogram and the ten most essential genes, as sections of one table."""
     no_gene = "string(NULL) AS gene_symbol"
-    size = row_count(effects).selectExpr(
-        "'row_count' AS section", "1 AS item_no", no_gene, "double(row_count) AS amount"
-    )
+    means = checkpoint(mean_by_gene(effects))
+    all_rows = "double(coalesce(sum(row_count), 0)) AS amount"
+    size = means.selectExpr("'row_count' AS section", "1 AS item_no", no_gene, all_rows)
     bins = score_histogram(effects).selectExpr("'histogram'", "bin_no + 1", no_gene, "score_count")
-    genes = top_essential_genes(effects).selectExpr("'top_gene'", "*")
+    genes = _lowest_means(means, 10).selectExpr("'top_gene'", "*")
     return size.union(bins).union(genes)
 
 

@@ -3,7 +3,8 @@
 Spark's ``percentile`` gathers a group's values in one task. Here only small groups are sorted.
 A large group is narrowed by repeated histograms to the few bands of values that hold the wanted
 ranks, and only those bands are sorted. Each narrowing is a scan that shuffles bucket counts and
-shrinks a band about a thousandfold.
+shrinks a band about a thousandfold. Where the whole table is one group, the scan that counts its
+values is already the first narrowing.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from genelean.operators.joins import Lookup, one_group
 from genelean.session import group_rows
 
 _BUCKETS = 4096
+# Doubles span 2,098 powers of two on either side of zero, which makes about a million buckets.
+_BUCKETS_PER_OCTAVE = 256
+_WHOLE_TABLE = ["_all"]
 # A band is the ``size`` values from ``low`` to ``high`` of a group of ``n``; ``below`` are lower.
 _BAND = ("n", "low", "high", "below", "size")
 
@@ -40,7 +44,7 @@ def order_statistics(
     """
     if not keys:
         whole = rows.select(one_group(value), value)
-        return order_statistics(whole, ["_all"], value, positions).drop("_all")
+        return order_statistics(whole, _WHOLE_TABLE, value, positions).drop(*_WHOLE_TABLE)
 
     values = rows.selectExpr(*keys, f"{value} AS value")
     is_wanted = " OR ".join(
@@ -67,11 +71,11 @@ def _bands_of_large_groups(
     """Bands that are small or hold a single value; ``None`` if no group is large."""
     limit = group_rows(values.sparkSession)
     too_wide = f"size > {limit} AND low < high"
-    candidates = (
-        _extent(values, keys)
-        .where(f"size > {limit}")
-        .selectExpr(*keys, "size AS n", "low", "high", "0L AS below", "size")
-    )
+    if keys == _WHOLE_TABLE:
+        candidates = _split_by_magnitude(values, keys).where(is_wanted)
+    else:
+        large = _extent(values, keys).where(f"size > {limit}")
+        candidates = large.selectExpr(*keys, "size AS n", "low", "high", "0L AS below", "size")
     while True:
         bands = Lookup(candidates, keys, count=F.count("*"), too_wide=F.count_if(F.expr(too_wide)))
         if not bands.measured["too_wide"]:
@@ -87,6 +91,19 @@ def _extent(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _split_by_magnitude(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bands on a logarithmic scale, which needs no earlier scan for the range of the values."""
+    bucket = F.floor(F.log2(F.abs("value")) * _BUCKETS_PER_OCTAVE)
+    bucketed = values.withColumns({"sign": F.signum("value"), "bucket": bucket})
+    group = Window.partitionBy(*keys)
+    below = F.sum("size").over(group.orderBy("low")) - F.col("size")
+    return (
+        _extent(bucketed, [*keys, "sign", "bucket"])
+        .withColumns({"n": F.sum("size").over(group), "below": below})
+        .select(*keys, *_BAND)
+    )
+
+
 def _split(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bucket the values inside bands. A band's ends always part, so each bucket is smaller."""
     # Halving keeps the width finite when a band spans more than the largest double.

@@ -110,6 +110,22 @@ def test_order_statistics_are_exact_for_any_distribution(frame, as_if_large):
     assert_same_rows(found, expected, rel_tol=1e-14, abs_tol=0)
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [3.0],
+        [0.0, -0.0, 5e-324, -5e-324] * 30 + [1.0],
+        [1.7e308, -1.7e308, *(1 + np.arange(200) * 1e-14)],
+        [sign * 2.0**power for sign in (-1, 1) for power in range(-1070, 1020, 7)],
+    ],
+)
+def test_order_statistics_of_a_whole_table_are_exact_at_any_magnitude(frame, as_if_large, values):
+    shares = [0.25, 0.5, 0.9]
+    positions = {f"q{i}": quantile(p) for i, p in enumerate(shares)}
+    found = order_statistics(frame("x double", zip(values)), [], "x", positions)
+    assert_same_rows(found, [(len(values), *np.quantile(values, shares))], rel_tol=1e-12, abs_tol=0)
+
+
 @pytest.mark.parametrize("bins", [None, 7])
 def test_histogram_matches_numpy(frame, bins):
     values = np.append(np.random.default_rng(3).normal(size=2000), 9.0)

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from genelean.analysis.exploration import exploration_report, score_histogram
 from genelean.analysis.normalization import correct_arm_bias
 from genelean.jobs import updates
 from genelean.operators import joins
@@ -23,6 +24,18 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
+def counting(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count_rows, rows.schema), rows_read
+
+
 def test_a_search_filters_in_the_scan_and_keeps_ten_rows_per_task(plan_of):
     plan = plan_of("gene_search")
     assert "EqualTo(gene_symbol,VORQ1)" in plan and "TakeOrderedAndProject(limit=10" in plan
@@ -83,13 +96,15 @@ def test_a_large_merge_shuffles_the_long_table_once(spark, odd_dir, warehouse, a
 @pytest.mark.parametrize("limits, scans", [({}, 2), (AS_IF_LARGE, 3)])
 def test_the_arm_correction_scans_the_long_table_few_times(spark, odd_dir, limits, scans):
     effects, annotations = load_all(spark, odd_dir, "gene_effects", "gene_annotations")
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def count_rows(batches):
-        for batch in batches:
-            rows_read.add(batch.num_rows)
-            yield batch
-
+    counted, rows_read = counting(effects)
     with settings(spark, limits):
-        correct_arm_bias(effects.mapInArrow(count_rows, effects.schema), annotations).collect()
+        correct_arm_bias(counted, annotations).collect()
     assert rows_read.value == scans * effects.count()
+
+
+@pytest.mark.parametrize("explore, scans", [(score_histogram, 3), (exploration_report, 4)])
+def test_exploring_more_scores_than_a_task_may_sort_takes_few_scans(spark, explore, scans):
+    columns = "string(id % 50) AS gene_symbol", "sin(id) AS dependency_score"
+    counted, rows_read = counting(spark.range(200_000).selectExpr(*columns))
+    explore(counted).collect()
+    assert rows_read.value == scans * 200_000
