@@ -3,19 +3,20 @@
 Sizes and targets are in words. Every document of a source first gets the whole copies that its
 target makes certain. What is left of the target is a sample of fixed size in words: documents are
 ranked by their random odds divided by their inclusion odds, and taken in that order while they fit.
-The next ones that still fit fill the gap, so a source misses its target by at most half a document,
-and seldom by more than half of a short one.
+Every later one that still fits fills the gap, so a source misses its target by at most half of the
+shortest document that did not fit.
 
 A null or blank text has size zero, and gets only the certain copies. A null source is a source of
 its own. The draw is a hash of id, text and seed, so reruns agree whatever the partitioning; rows
-equal in id, text and source all count, and are drawn together like one larger document. Other
-columns change nothing, and an empty table gives an empty result.
+equal in id, text and source all count and share one draw, of which as many rows are taken as fit.
+Other columns only decide which of those rows that is, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +26,14 @@ from genelean.llm.texts import WORD
 from genelean.operators.joins import Lookup, lookup
 from genelean.operators.ordered import with_running_sums
 from genelean.operators.sampling import uniform
-from genelean.workspace import checkpoint
+from genelean.session import group_rows
+from genelean.workspace import checkpoint, checkpoint_measuring
 
 # Adds the column ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# How many documents past the first that does not fit are tried for the gap.
-_FILL_CANDIDATES = 256
+# What the rows of one draw have in common.
+_DRAW = ("group", "ranking", "size")
 _RANKING = "if(inclusion >= 1, 0D, try_divide(draw / (1 - draw), inclusion / (1 - inclusion)))"
 
 
@@ -75,17 +77,17 @@ class SourceMix:
     def allocate(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, size, source_size, target, taken, copies, source)`` for every row."""
         sized = checkpoint(docs.select(doc_id(), *self._sampling_columns()))
-        return self._with_copies(sized, self._plan(sized)).selectExpr(
+        return self._with_copies(sized, *self._plan(sized)).selectExpr(
             "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "group.*"
         )
 
     def resample(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row as often as it is taken, with all its columns.
 
-        The plan is one row per source, so no text is shuffled while that table can be broadcast.
+        The plan is one row per source and filler, so no text is shuffled while it can be broadcast.
         """
         plan = self._plan(checkpoint(docs.select(*self._sampling_columns())))
-        counted = self._with_copies(docs.select(whole_row(), *self._sampling_columns()), plan)
+        counted = self._with_copies(docs.select(whole_row(), *self._sampling_columns()), *plan)
         return counted.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
 
     def _sampling_columns(self) -> list[Column]:
@@ -95,29 +97,43 @@ class SourceMix:
         group = F.struct(F.col("source").cast("string").alias("source"))
         return [group.alias("group"), size.alias("size"), draw.alias("draw")]
 
-    def _with_copies(self, sized: DataFrame, plan: DataFrame) -> DataFrame:
-        ranked = self._with_ranking(lookup(sized, plan, "group"))
-        drawn = "ranking < cut OR array_contains(fillers, ranking)"
-        return ranked.withColumn("copies", F.expr(f"int(certain + if({drawn}, 1, 0))"))
+    def _with_copies(self, sized: DataFrame, sources: DataFrame, fillers: Lookup) -> DataFrame:
+        ranked = fillers.join(self._with_ranking(lookup(sized, sources, "group")))
+        decided = ranked.withColumn("drawn", F.expr("ranking < cut OR quota = rows"))
+        if fillers.measured["partial"]:
+            partial = _drawn_in_part(ranked.where("quota < rows"), sized.columns)
+            decided = decided.where("quota <=> rows").unionByName(partial)
+        return decided.withColumn("copies", F.expr("int(certain + if(drawn, 1, 0))"))
 
     def _with_ranking(self, planned: DataFrame) -> DataFrame:
         """Documents that cannot be drawn have a null ranking."""
         inclusion = F.when(F.col("size") > 0, F.col("scale") * F.pow("size", self.length_bias))
         return planned.withColumn("inclusion", inclusion).withColumn("ranking", F.expr(_RANKING))
 
-    def _plan(self, sized: DataFrame) -> DataFrame:
-        """Per source: its target, the ``certain`` copies, and the rankings that are drawn."""
+    def _plan(self, sized: DataFrame) -> tuple[DataFrame, Lookup]:
+        """The sources, each with its target, ``certain`` copies and ``cut``, and the fillers.
+
+        All rankings below the cut are drawn. A filler is a draw from the cut on, with the ``quota``
+        of its ``rows`` that is taken.
+        """
         by_size = checkpoint(sized.groupBy("group", "size").agg(F.sum("size").alias("words")))
         targets = Lookup(self._targets(by_size), "group")
         sources = Lookup(self._with_scales(targets.join(by_size)), "group")
-        ranked = (
+        draws = _with_quotas(
             self._with_ranking(sources.join(sized))
             .where("ranking IS NOT NULL")
-            .groupBy("group", "ranking", "remainder")
-            .agg(F.sum("size").alias("words"), F.lit(1).alias("draws"))
+            .groupBy(*_DRAW)
+            .agg(F.count("*").alias("rows"), F.max("remainder").alias("gap"))
         )
-        placed = with_running_sums(ranked, ["group"], ["ranking"], ["words", "draws"])
-        return lookup(sources.table, _cuts(placed), "group")
+        cuts = Lookup(_cuts(draws), "group")
+        fillers = (
+            cuts.join(draws)
+            .withColumn("quota", F.expr("quota + int(struct(size, ranking) <=> extra)"))
+            .where("ranking >= cut AND quota > 0")
+            .select(*_DRAW, "rows", "quota")
+        )
+        planned = cuts.join(sources.table).drop("extra")
+        return planned, Lookup(fillers, _DRAW, partial=F.expr("count_if(quota < rows)"))
 
     def _targets(self, by_size: DataFrame) -> DataFrame:
         totals = by_size.groupBy("group").agg(F.sum("words").alias("source_size"))
@@ -166,31 +182,63 @@ class SourceMix:
         )
 
 
-def _cuts(placed: DataFrame) -> DataFrame:
-    """Per source, the first ranking that does not fit (``cut``) and the ``fillers`` from there on.
+def _with_quotas(draws: DataFrame) -> DataFrame:
+    """Each draw with the ``quota`` of its ``rows`` that fits the source's ``gap`` at its turn.
 
-    The shortest document passed over is a filler too, if the total is nearer with it than without.
+    A pass takes draws in order up to the first that does not fit whole, and sets aside those whose
+    size is above the gap it leaves. The others go into the next pass, until there are none. Every
+    such pass takes at least one more row, and narrows the gap.
+    """
+    is_open = F.expr("quota = 0 AND size <= gap")
+    settled, sliced = [], True
+    while True:
+        passed, found = checkpoint_measuring(_one_pass(draws, sliced), open=F.count_if(is_open))
+        settled.append(passed.where(~is_open))
+        if not found["open"]:
+            return reduce(DataFrame.unionByName, settled)
+        draws, sliced = passed.where(is_open), found["open"] > group_rows(draws.sparkSession)
+
+
+def _one_pass(draws: DataFrame, sliced: bool) -> DataFrame:
+    """Set the ``quota`` from a running sum, and the ``gap`` to what is then left."""
+    keys, order = _DRAW[:1], _DRAW[1:]
+    sized = draws.withColumn("words", F.expr("size * rows"))
+    fitting = "floor(gap - (words_so_far - words)) div size"
+    taken = with_running_sums(sized, keys, order, ["words"], sliced).selectExpr(
+        *_DRAW, "rows", "gap", f"least(rows, greatest({fitting}, 0)) AS quota"
+    )
+    used = taken.withColumn("words", F.expr("size * quota"))
+    return with_running_sums(used, keys, order, ["words"], sliced).selectExpr(
+        *_DRAW, "rows", "quota", "gap - words_total AS gap"
+    )
+
+
+def _cuts(draws: DataFrame) -> DataFrame:
+    """Per source, the first ranking that does not fit whole (``cut``), and an ``extra`` draw.
+
+    That is the shortest one passed over, if the total is nearer with one more of its rows.
     """
-    beyond = placed.where("words_so_far > remainder")
-    firsts = beyond.groupBy("group").agg(F.min("draws_so_far").alias("first"))
-    fill = """aggregate(next, struct(gap, cast(array() AS array<double>) AS taken),
-        (state, doc) -> if(doc.words > state.gap, state, struct(
-            state.gap - doc.words AS gap, array_append(state.taken, doc.ranking) AS taken)))"""
-    shortest = """array_min(transform(
-        filter(next, doc -> NOT array_contains(filled.taken, doc.ranking)),
-        doc -> struct(doc.words AS words, doc.ranking AS ranking)))"""
-    fillers = """if(shortest.words < 2 * filled.gap,
-                    array_append(filled.taken, shortest.ranking), filled.taken)"""
     return (
-        lookup(beyond, firsts, "group", "inner")
-        .where(f"draws_so_far < first + {_FILL_CANDIDATES}")
-        .groupBy("group")
+        draws.groupBy("group")
         .agg(
-            F.expr("min(ranking) AS cut"),
-            F.expr("max(remainder - (words_so_far - words)) AS gap"),
-            F.expr("sort_array(collect_list(struct(ranking, words))) AS next"),
+            F.expr("min(if(quota < rows, ranking, double('inf'))) AS cut"),
+            F.expr("min(if(quota < rows, struct(size, ranking), NULL)) AS shortest"),
+            F.expr("min(gap) AS gap"),
         )
-        .withColumn("filled", F.expr(fill))
-        .withColumn("shortest", F.expr(shortest))
-        .selectExpr("group", "cut", f"{fillers} AS fillers")
+        .selectExpr("group", "cut", "if(shortest.size < 2 * gap, shortest, NULL) AS extra")
     )
+
+
+def _drawn_in_part(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Mark ``quota`` rows of each draw as ``drawn``, in the order of a hash of their ``columns``.
+
+    A serial number, pinned by the checkpoint, tells identical rows apart. Only keys are sorted.
+    """
+    digest = F.xxhash64(*(F.col(name).cast("string") for name in columns))
+    turn = F.struct(digest.alias("digest"), F.monotonically_increasing_id().alias("serial"))
+    queued = checkpoint(rows.withColumn("turn", turn))
+    turns = queued.selectExpr(*_DRAW, "quota", "turn", "1 AS rows")
+    counted = with_running_sums(turns, _DRAW, ["turn"], ["rows"])
+    lasts = counted.where("rows_so_far = quota").selectExpr(*_DRAW, "turn AS last_turn")
+    marked = lookup(queued, lasts, _DRAW).withColumn("drawn", F.expr("turn <= last_turn"))
+    return marked.drop("turn", "last_turn")

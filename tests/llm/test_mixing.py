@@ -7,6 +7,7 @@ import pytest
 
 from genelean.llm import plans
 from genelean.llm.mixing import SourceMix, named_weights
+from genelean.operators.sampling import uniform
 from tests.helpers import assert_same_rows, pandas_of, physical_plan, tuples
 from tests.llm.samples import document, odd_documents, texts_by_id
 
@@ -49,6 +50,43 @@ def test_a_document_that_is_too_long_for_the_target_does_not_end_the_sample(docs
     assert tuples(mix.allocate(docs(rows)).groupBy().sum("taken")) == [(500,)]
 
 
+def test_a_wide_gap_is_filled_from_all_remaining_documents(docs):
+    # A long document ends the first pass early, and none of them fits the target of 2,000 words.
+    rows = [sized(n, 1 if n < 3000 else 5000, "web") for n in range(3025)]
+    mix = SourceMix(named_weights({"web": 1}), budget_share=1 / 64, length_bias=0)
+    assert tuples(mix.allocate(docs(rows)).groupBy("target").sum("taken")) == [(2000.0, 2000)]
+
+
+def test_repeated_rows_are_taken_in_part_whatever_the_partitioning(docs, request):
+    rows = docs(document(1, "w " * 10, lang=f"l{n % 7}") for n in range(1000))
+    mix = SourceMix(named_weights({"web": 1}), budget_share=1.3007)
+    assert Counter(tuples(mix.allocate(rows).select("copies"))) == {(1,): 699, (2,): 301}
+    mixed = mix.resample(rows)
+    expected = tuples(mixed)
+    assert len(expected) == 1301 and " Exchange " not in physical_plan(mixed)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(mix.resample(rows.repartition(5)), expected)
+
+
+def test_the_sample_is_that_of_trying_every_row_in_turn(docs, as_if_large):
+    distinct = [sized(n, 1 + n * n % 97 if n % 9 else 4000, f"s{n % 2}") for n in range(900)]
+    rows = docs(distinct + distinct[1:9] * 200)
+    mix = SourceMix(named_weights({}, default=1), budget_share=0.25, length_bias=0)
+    result = pandas_of(mix.allocate(rows))
+    draws = dict(tuples(rows.select("doc_id", uniform(mix.seed, "doc_id", "text"))))
+    for _, source in result.groupby("source"):
+        gap, expected, passed_over = source.target.max(), Counter(), []
+        for draw, n, size in sorted(zip(source.doc_id.map(draws), source.doc_id, source["size"])):
+            if size <= gap:
+                gap -= size
+                expected[n] += 1
+            else:
+                passed_over.append((size, draw, n))
+        size, _, n = min(passed_over)
+        expected[n] += int(size < 2 * gap)
+        assert Counter(source.groupby("doc_id").copies.sum().to_dict()) == expected
+
+
 def test_excess_is_reshared_until_no_target_is_above_its_ceiling(docs):
     # In code point order with null last, the weights are B 5, a 2, é 1 and null 5.
     rows = [sized(1, 10, "B"), sized(2, 70, "a"), sized(3, 0, "a")]
