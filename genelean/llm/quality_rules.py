@@ -37,8 +37,11 @@ _ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 _GROUPINGS = (("script", "lang", "length_class"), ("script", "lang"), ("script",))
 # Entropy grows quickly with length until about so many tokens.
 _SETTLED_TOKENS = 256
-# A key or phone number sways a short text, so one of so many tokens gets bands of twice the width.
+# A key or phone number sways a short text. Held against texts of all lengths, one of so many tokens
+# gets bands of twice the width.
 _SHORT_TOKENS = 128
+# A length class's spread already holds that sway, but its shortest texts vary a little more.
+_MAX_WIDENING_IN_CLASS = 1.25
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -152,7 +155,8 @@ class QualityRules:
         band, value = BANDS[name], F.expr(BANDS[name].value)
         lower, median, upper = (F.col("norm")[name][place] for place in range(3))
         spread = self.deviations * (upper - lower) / _QUARTILE_SPAN
-        widening = F.expr(f"1 + {_SHORT_TOKENS} / greatest(n_tokens, 1)")
+        bound = F.when(F.isnotnull("norm_by_length_class"), _MAX_WIDENING_IN_CLASS)
+        widening = F.least(F.expr(f"1 + {_SHORT_TOKENS} / greatest(n_tokens, 1)"), bound)
         below, above = (F.greatest(spread, F.lit(margin)) * widening for margin in band.margins)
         usual = value.between(median - below, median + above)
         return ~(F.round(value, 9).between(*band.limits) & usual)

@@ -93,3 +93,14 @@ def test_a_text_is_held_against_those_of_about_its_length(docs):
     rejected = result[~result.kept]
     assert rejected.doc_id.tolist() == [300] and "token_entropy" in rejected.out_of_band.iloc[0]
     assert rejected.token_entropy.iloc[0] > result.token_entropy[result.kept].min()
+
+
+def test_short_junk_is_rejected_among_texts_of_its_length(docs):
+    rng = random.Random(2)
+    clean = [document(n, prose(n, 12 + n % 60)) for n in range(300)]
+    # Junk made up for the test: twelve words of random consonants.
+    words = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(60)]
+    junk = [document(300 + n, " ".join(words[n::5])) for n in range(5)]
+
+    result = plans.quality_rules().judge(docs(clean + junk).coalesce(2))
+    assert_same_rows(result.where("NOT kept").select("doc_id"), zip(range(300, 305)))
