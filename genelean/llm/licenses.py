@@ -2,8 +2,10 @@
 
 Spark looks for cue words in every whole text, and the words around each cue are a candidate block.
 A block is compressed with each template as a raw zstandard dictionary: it shrinks by about the
-template's own size if it quotes that template. The templates are ranked by that saving, and the
-winners are compared with the block word by word, since compression cannot tell version 2 from 3.
+template's own size if it quotes that template. A long block blurs a short template's saving, so a
+window of about the template's length around each cue is compressed too. The templates are ranked by
+their best saving, and the winners are compared with the block word by word, since compression
+cannot tell version 2 from 3. A template that stands verbatim in the block always wins.
 
 Case, punctuation and line breaks are ignored. A null or empty text has no findings. Every row gives
 one row, repeated rows and null ids included. Other columns are ignored, and an empty table gives an
@@ -18,6 +20,7 @@ from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import cache
 
 import pyarrow as pa
 import zstandard
@@ -47,6 +50,8 @@ _DENIAL = re.compile(
 )
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SLACK_WORDS = 4
+# The share of a template's words that a finding holds at least.
+_LEAST_QUOTED = 0.75
 
 _FINDING = """struct<license: string, start: long, end: long, saved_bytes: int, similarity: double,
     missing: array<string>, added: array<string>, confirmed: boolean>"""
@@ -61,8 +66,8 @@ def scan_licenses(
 ) -> DataFrame:
     """``(doc_id, licenses, findings)``; ``licenses`` names the confirmed findings, sorted.
 
-    A template wins if it saves ``min_saving`` of its own compressed size. A finding has its code
-    point span and the words ``missing`` from or ``added`` to the template. It is ``confirmed`` at
+    A template wins if it is quoted verbatim or saves ``min_saving`` of its own compressed size.
+    A finding has its code point span and the words ``missing`` or ``added``. It is ``confirmed`` at
     ``min_similarity`` unless a version, negation or licence term differs; the others are altered
     notices, for a person to read. A denial just before a notice ("is not released under ...") is
     part of the finding, as added words. Of overlapping findings the best one stays.
@@ -89,6 +94,7 @@ class _Template:
     words: list[str]
     compressor: zstandard.ZstdCompressor
     own_bytes: int
+    cued: list[int]
 
 
 class LicenseScanner:
@@ -115,7 +121,8 @@ class LicenseScanner:
                 farthest = max(min(abs(n - cue) for cue in cued) for n in range(len(words)))
                 self._reach = max(self._reach, farthest + _SLACK_WORDS)
                 size = len(self._baseline.compress(_spelled(words))) - frame_bytes
-                self._templates.append(_Template(name, words, _compressor(_spelled(words)), size))
+                compressor = _compressor(_spelled(words))
+                self._templates.append(_Template(name, words, compressor, size, cued))
         self._longest = max(len(template.words) for template in self._templates) + self._reach
 
     def scan(self, text: str) -> list[dict]:
@@ -153,11 +160,18 @@ class LicenseScanner:
                 yield slice(first, min(first + 2 * self._longest, end))
 
     def _winners(self, block: list[str]) -> list[tuple[int, _Template]]:
-        content = _spelled(block)
-        alone = len(self._baseline.compress(content))
-        savings = [(alone - len(t.compressor.compress(content)), t) for t in self._templates]
-        ranked = sorted(savings, key=lambda item: item[0] / item[1].own_bytes, reverse=True)
-        return [(saved, t) for saved, t in ranked if saved >= self._min_saving * t.own_bytes]
+        content, present, cued = _spelled(block), set(block), self._cued(block)
+        alone = cache(lambda piece: len(self._baseline.compress(piece)))
+        winners = []
+        for t in self._templates:
+            if sum(word in present for word in t.words) < _LEAST_QUOTED * len(t.words):
+                continue
+            pieces = {content, *_windows(t, block, cued)}
+            saved = max(alone(piece) - len(t.compressor.compress(piece)) for piece in pieces)
+            verbatim = f" {' '.join(t.words)} ".encode() in content
+            if verbatim or saved >= self._min_saving * t.own_bytes:
+                winners.append((saved, t))
+        return sorted(winners, key=lambda item: item[0] / item[1].own_bytes, reverse=True)
 
     def _occurrences(
         self, template: _Template, words: list[str], block: slice
@@ -178,7 +192,7 @@ class LicenseScanner:
             added = [words[place] for place in range(start, end) if place not in pairs]
             missing = [wanted[n] for n in sorted(set(range(len(wanted))) - set(pairs.values()))]
             similarity = 2 * len(pairs) / (len(wanted) + end - start)
-            if len(pairs) >= 0.75 * len(wanted):
+            if len(pairs) >= _LEAST_QUOTED * len(wanted):
                 other_version = any(word[0].isdigit() for word in missing)
                 harmless = not other_version and not any(map(_DECISIVE.fullmatch, missing + added))
                 confirmed = harmless and similarity >= self._min_similarity
@@ -187,6 +201,13 @@ class LicenseScanner:
             unsearched += [(low, start), (end, high)]
 
 
+def _windows(template: _Template, block: list[str], cued: list[int]) -> Iterator[bytes]:
+    """Around each cue of the block, the words that a notice which holds that cue can cover."""
+    before = template.cued[-1] + _SLACK_WORDS
+    after = len(template.words) - template.cued[0] + _SLACK_WORDS
+    return (_spelled(block[max(cue - before, 0) : cue + after]) for cue in cued)
+
+
 def _with_denial(finding: dict, text: str, lead_in: int) -> dict:
     """The finding, widened and unconfirmed if the text from ``lead_in`` up to it denies it."""
     denial = _DENIAL.search(text, lead_in, finding["start"])

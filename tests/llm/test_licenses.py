@@ -7,7 +7,7 @@ import pytest
 
 from genelean.llm import plans
 from genelean.llm.license_templates import TEMPLATES
-from genelean.llm.licenses import scan_licenses
+from genelean.llm.licenses import CUES, LicenseScanner, scan_licenses
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.samples import document, odd_documents, prose, texts_by_id
 
@@ -79,6 +79,22 @@ def test_all_notices_of_a_long_text_are_found(scan):
     assert [(f.license, f.confirmed) for f in row.findings] == [(name, True) for name, _ in notices]
 
 
+def test_a_short_notice_is_found_in_a_long_block_of_cues(scan):
+    texts = []
+    for seed in range(200, 320):
+        words = prose(seed, 230).split()
+        words[10::30] = ["copyright"] * 8
+        words.insert(seed % 230, "All rights reserved.")
+        texts.append(" ".join(words))
+    assert [row.licenses for row in scan(texts)] == [["LicenseRef-All-Rights-Reserved"]] * 120
+
+
+def test_a_verbatim_notice_is_found_whatever_it_saves():
+    scanner = LicenseScanner(TEMPLATES, CUES, min_saving=10, min_similarity=0.9)
+    findings = scanner.scan(f"{prose(1)} Released under the MIT License. {prose(2)}")
+    assert [(found["license"], found["confirmed"]) for found in findings] == [("MIT", True)]
+
+
 def test_odd_rows_and_an_empty_table(odd_docs):
     assert_same_rows(scan_licenses(odd_docs), [(row[0], [], []) for row in odd_documents()])
     assert scan_licenses(odd_docs.limit(0)).collect() == []
