@@ -99,6 +99,15 @@ def test_neighbours_among_many_identical_rows_in_split_groups(distribute, monkey
     assert np.isclose([row[3] for row in found], best).mean() > 0.98
 
 
+def test_nine_in_ten_true_neighbours_are_found_in_noisy_rows(distribute):
+    values = low_rank(6000, 32, 1, 6.0)
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    fifth_best = [np.partition(units @ unit, -6)[-6] for unit in units]
+    found = tuples(neighbors.nearest_neighbors(distribute(values), 5, seed=1))
+    assert len(found) == 5 * 6000
+    assert np.mean([row[3] >= fifth_best[int(row[0])] - 1e-9 for row in found]) >= 0.9
+
+
 def test_few_rows_are_all_each_others_neighbours(distribute):
     found = neighbors.nearest_neighbors(distribute([[1.0, 0], [-1.0, 0]]), 5, seed=1)
     assert_same_rows(found, [("00000", 1, "00001", -1.0), ("00001", 1, "00000", -1.0)])
