@@ -14,6 +14,7 @@ from genelean.functions.scores import (
 )
 from genelean.operators.distribution import FAST, density_curves, histogram
 from genelean.operators.quantiles import MEDIAN, order_statistics, quantile
+from genelean.operators.ranges import aggregate_in_ranges
 from genelean.operators.ranking import ascending, top_rows
 from genelean.operators.sampling import sample_exactly
 from genelean.workspace import checkpoint
@@ -38,11 +39,21 @@ def mean_by_gene(effects: DataFrame) -> DataFrame:
 
 def gene_extents(effects: DataFrame) -> DataFrame:
     """Per symbol, its numbers of rows and of distinct models, and its range of finite scores."""
-    return effects.groupBy("gene_symbol").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("model_id").alias("model_count"),
-        F.min(finite_or_null()).alias("min_score"),
-        F.max(finite_or_null()).alias("max_score"),
+    pair = ["gene_symbol", "model_id"]
+
+    def per_model(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*pair).agg(
+            F.count("*").alias("rows"),
+            F.min(finite_or_null()).alias("low"),
+            F.max(finite_or_null()).alias("high"),
+        )
+
+    models = aggregate_in_ranges(effects.select(*pair, "dependency_score"), pair, per_model)
+    return models.groupBy("gene_symbol").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+        F.count("model_id").alias("model_count"),
+        F.min("low").alias("min_score"),
+        F.max("high").alias("max_score"),
     )
 
 

@@ -6,7 +6,9 @@ pathway's genes and falls at all others. Genes of one pathway tend to move toget
 measured by permuting the models' lineage labels, not the genes.
 
 The cells are shuffled once, whatever the number of permutations: each model carries its label
-under all of them, and each task sums a stripe of genes over a shard of models.
+under all of them, and each task sums a stripe of genes over a shard of models. The labels go to
+every stripe in which the model has a cell. Genes that are screened about equally often therefore
+share a stripe, which keeps a model that was screened on a small panel out of nearly all stripes.
 """
 
 from __future__ import annotations
@@ -23,22 +25,26 @@ from pyspark.sql import functions as F
 from genelean.analysis.basics import DEFAULT_SEED, gene_pathways, identified_scores, lineages
 from genelean.analysis.score_matrix import ScoreMatrix, block_cells
 from genelean.operators.blocks import (
+    BLOCK_ROWS,
     bounded_collect,
     elements,
+    from_binary,
     map_blocks,
     map_groups,
-    to_lists,
-    to_matrix,
+    to_binary,
 )
 from genelean.operators.comparison import with_q_values
 from genelean.operators.joins import Lookup, lookup
-from genelean.session import group_rows, task_slots
+from genelean.session import group_rows
 from genelean.workspace import checkpoint_measuring
 
 _MAX_LINEAGES = 10_000
 _MAX_MEMBERSHIPS = 4_000_000
 _MODELS_PER_SET = 10_000
 _SUMS_PER_TASK = 1 << 22
+# A shard passes on all the sums of its stripe, so it takes this many groups' worth of cells.
+_GROUPS_PER_SHARD = 20
+_LABELLINGS_PER_TASK = 16
 _MIN_MODELS_PER_SIDE = 3
 
 
@@ -66,18 +72,19 @@ def ranked_pathway_enrichment(
     matrix = ScoreMatrix.of(scores, "entrez_id", min_scores=2 * _MIN_MODELS_PER_SIDE)
     members = gene_pathways(annotations)
 
-    def under_labellings(count: int, stream: int, of_members: DataFrame) -> DataFrame:
+    def under_labellings(count: int, stream: int, of_members: DataFrame, tested: pa.Array):
         labels = _permuted_labels(matrix, labelled.table, names, count, [seed, stream])
-        sums = _lineage_sums(matrix, labels, len(names), count + 1)
+        stripes = _stripes(matrix, (len(tested) + 1) * (count + 1))
+        sums = _lineage_sums(matrix, stripes, labels, names, tested, count + 1)
         pathways = _Pathways.of(of_members, matrix.genes, min_genes)
-        return _enrichment_scores(sums, matrix, names, pathways)
+        return _enrichment_scores(sums, matrix, stripes, tested, pathways, count + 1)
 
     test, true = ["lineage", "pathway"], "max(if(labelling = 0, {}, NULL))".format
     by_chance = "avg(if(labelling > 0, score, NULL))"
     reaching = "count_if(score >= enrichment_score - 1e-12D)"
     observed = f"{true('score')} OVER (PARTITION BY lineage, pathway) AS enrichment_score"
     tests, found = checkpoint_measuring(
-        under_labellings(permutations, 0, members)
+        under_labellings(permutations, 0, members, names)
         .selectExpr("*", observed)
         .where("enrichment_score IS NOT NULL")
         .groupBy(*test)
@@ -94,7 +101,9 @@ def ranked_pathway_enrichment(
     if found["unreached"] and further_permutations:
         unreached = tests.where("reached = 1").select(*test, "enrichment_score")
         their_members = members.join(unreached, "pathway", "left_semi")
-        later = under_labellings(further_permutations, 1, their_members)
+        theirs = bounded_collect(unreached.select("lineage").distinct(), len(names), "lineages")
+        their_names = theirs["lineage"].combine_chunks().sort()
+        later = under_labellings(further_permutations, 1, their_members, their_names)
         further = (
             lookup(later, unreached, test, "inner")
             .where("labelling > 0")
@@ -181,9 +190,14 @@ def _permuted_labels(
             dealt = _dealt_labels(totals, set_sizes, key[0], [*seeds, labelling])
             random = np.random.default_rng([*seeds, labelling, *key])
             columns.append(random.permutation(np.arange(len(names)).repeat(dealt)))
-        yield {"id": own["id"], "labels": to_lists(np.stack(columns, axis=1).astype(np.int16))}
+        labels = np.stack(columns, axis=1, dtype=_label_type(names), casting="unsafe")
+        yield {"id": own["id"], "labels": to_binary(labels)}
 
-    return map_groups(models, ["set_no"], permute, "id string, labels array<smallint>")
+    return map_groups(models, ["set_no"], permute, "id string, labels binary", sets)
+
+
+def _label_type(names: pa.Array) -> np.dtype:
+    return np.min_scalar_type(len(names))
 
 
 def _dealt_labels(
@@ -201,74 +215,121 @@ def _dealt_labels(
     return totals
 
 
-def _lineage_sums(
-    matrix: ScoreMatrix, labels: DataFrame, lineage_count: int, labellings: int
+def _stripes(matrix: ScoreMatrix, sums_per_gene: int) -> list[np.ndarray]:
+    """The numbers of the rankable genes in each stripe, from the rarest to the commonest."""
+    rankable = np.flatnonzero((matrix.counts >= 2 * _MIN_MODELS_PER_SIDE) & (matrix.deviations > 0))
+    rankable = rankable[np.argsort(matrix.counts[rankable], kind="stable")]
+    rarity = np.log2(matrix.model_count / matrix.counts[rankable]) // 2
+    stripe_genes, stripes = max(_SUMS_PER_TASK // sums_per_gene, 1), []
+    for level in np.unique(rarity)[::-1]:
+        genes = rankable[rarity == level]
+        stripes += np.array_split(genes, math.ceil(len(genes) / stripe_genes))
+    return stripes
+
+
+def _stripe_pieces(
+    matrix: ScoreMatrix, stripes: list[np.ndarray], shards: list[int], labels: DataFrame
 ) -> DataFrame:
-    """Per labelling, partial counts and sums of cells by ``slots``: gene times lineage number."""
-    spark = labels.sparkSession
-    rankable = (matrix.counts >= 2 * _MIN_MODELS_PER_SIDE) & (matrix.deviations > 0)
-    gene_count = len(rankable)
-    stripes = max(8, math.ceil(gene_count * lineage_count * labellings / _SUMS_PER_TASK))
-    shards = min(task_slots(spark), matrix.model_count // group_rows(spark) + 1)
-    stripe_slots = math.ceil(gene_count / stripes) * lineage_count
-    # With one shard the counts are final, so genes that will not be ranked need not be sent on.
-    least_count = _MIN_MODELS_PER_SIDE if shards == 1 else 1
+    """Per model and stripe in which it has cells: its labels, and the cells by place in there."""
+    stripe_of, place_of = np.full((2, len(matrix.genes)), -1, np.int32)
+    for number, genes in enumerate(stripes):
+        stripe_of[genes], place_of[genes] = number, np.arange(len(genes))
 
     def split(block):
         row, gene_no, score = block_cells(block)
-        for stripe in range(stripes):
-            kept = rankable[gene_no] & (gene_no % stripes == stripe)
+        stripe_no = stripe_of[gene_no]
+        for stripe in np.unique(stripe_no[stripe_no >= 0]):
+            kept = np.flatnonzero(stripe_no == stripe)
             rows, starts = np.unique(row[kept], return_index=True)
-            offsets = np.append(starts, kept.sum()).astype(np.int32)
+            offsets = np.append(starts, len(kept)).astype(np.int32)
             yield {
                 "stripe": np.full(len(rows), stripe),
-                "shard": block["shard"].take(rows),
+                "shard": block["draw"].to_numpy()[rows] % shards[stripe],
                 "labels": block["labels"].take(rows),
-                "gene_nos": pa.ListArray.from_arrays(offsets, gene_no[kept]),
+                "places": pa.ListArray.from_arrays(offsets, place_of[gene_no[kept]]),
                 "scores": pa.ListArray.from_arrays(offsets, score[kept]),
             }
 
+    rows = lookup(matrix.rows, labels, "id", "inner").selectExpr("*", "xxhash64(id) AS draw")
+    schema = "stripe int, shard bigint, labels binary, places array<int>, scores array<double>"
+    return map_blocks(rows, split, schema)
+
+
+def _lineage_sums(
+    matrix: ScoreMatrix,
+    stripes: list[np.ndarray],
+    labels: DataFrame,
+    names: pa.Array,
+    tested: pa.Array,
+    labellings: int,
+) -> DataFrame:
+    """Per labelling and shard of a stripe, counts and sums of cells by ``tested`` lineage and gene.
+
+    ``filled`` has a bit for each lineage and gene, which is set where a count and a sum follow.
+    """
+    shard_cells = _GROUPS_PER_SHARD * group_rows(labels.sparkSession)
+    shards = [math.ceil(matrix.counts[genes].sum() / shard_cells) for genes in stripes]
+    count_types = _count_types(matrix, stripes)
+    # The lineages that are not tested share one further number, whose sums are not sent on.
+    number_of = pc.index_in(names, tested).fill_null(len(tested)).to_numpy().astype(np.intp)
+
     def add_up(key, batches):
-        counts, sums = np.zeros((2, labellings, stripe_slots))
+        stripe, width = key[0], len(stripes[key[0]])
+        # With the count as the imaginary part of the sum, one pass over the cells adds up both.
+        totals = np.zeros((labellings, (len(tested) + 1) * width), complex)
         for batch in batches:
-            row, gene_no, score = block_cells(batch)
-            first_slot = gene_no // stripes * lineage_count
-            for labelling, label in enumerate(to_matrix(batch["labels"]).T.copy()):
-                slot = first_slot + label[row]
-                counts[labelling] += np.bincount(slot, minlength=stripe_slots)
-                sums[labelling] += np.bincount(slot, score, stripe_slots)
-        for labelling in range(labellings):
-            slot = np.flatnonzero(counts[labelling] >= least_count)
-            place, lineage_no = np.divmod(slot, lineage_count)
-            yield {
-                "labelling": [labelling],
-                "slots": [(place * stripes + key[0]) * lineage_count + lineage_no],
-                "counts": [counts[labelling, slot]],
-                "sums": [sums[labelling, slot]],
-            }
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                block = batch.slice(start, BLOCK_ROWS)
+                sizes = block["places"].value_lengths().to_numpy().astype(np.intp)
+                place, cell = elements(block["places"]).astype(np.intp), elements(block["scores"])
+                counted = cell + 1j
+                for total, label in zip(totals, from_binary(block["labels"], _label_type(names)).T):
+                    slot = np.repeat(number_of[label] * width, sizes)
+                    slot += place
+                    np.add.at(total, slot, counted)
+        totals = totals[:, :-width]
+        # With one shard the counts are final, so genes that will not be ranked need not be sent on.
+        filled = totals.imag >= (_MIN_MODELS_PER_SIDE if shards[stripe] == 1 else 1)
+        sent = [total[kept] for total, kept in zip(totals, filled)]
+        yield {
+            "labelling": np.arange(labellings),
+            "stripe": np.full(labellings, stripe),
+            "filled": to_binary(np.packbits(filled, axis=1)),
+            "counts": [total.imag.astype(count_types[stripe]).tobytes() for total in sent],
+            "sums": [total.real.tobytes() for total in sent],
+        }
+
+    pieces = _stripe_pieces(matrix, stripes, shards, labels)
+    schema = "labelling int, stripe int, filled binary, counts binary, sums binary"
+    return map_groups(pieces, ["stripe", "shard"], add_up, schema, sum(shards))
 
-    sharded = matrix.rows.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard")
-    rows = lookup(sharded, labels, "id", "inner")
-    schema = """stripe int, shard bigint, labels array<smallint>, gene_nos array<int>,
-        scores array<double>"""
-    pieces = map_blocks(rows, split, schema)
-    schema = "labelling int, slots array<bigint>, counts array<double>, sums array<double>"
-    return map_groups(pieces, ["stripe", "shard"], add_up, schema)
+
+def _count_types(matrix: ScoreMatrix, stripes: list[np.ndarray]) -> list[np.dtype]:
+    return [np.min_scalar_type(matrix.counts[genes].max()) for genes in stripes]
 
 
 def _enrichment_scores(
-    sums: DataFrame, matrix: ScoreMatrix, names: pa.Array, pathways: _Pathways
+    sums: DataFrame,
+    matrix: ScoreMatrix,
+    stripes: list[np.ndarray],
+    names: pa.Array,
+    pathways: _Pathways,
+    labellings: int,
 ) -> DataFrame:
-    """Every pathway's score in every lineage under every labelling."""
+    """Every pathway's score in every lineage of ``names`` under every labelling."""
     models, means, deviations = matrix.counts, matrix.means, matrix.deviations
+    count_types = _count_types(matrix, stripes)
 
     def score(key, batches):
-        totals = np.zeros((2, len(models) * len(names)))
-        for batch in batches:
-            for total, column in zip(totals, ("counts", "sums")):
-                np.add.at(total, elements(batch["slots"]), elements(batch[column]))
-        by_lineage = totals.reshape(2, len(models), len(names)).transpose(2, 0, 1)
-        for name, (inside, inside_sum) in zip(names, by_lineage):
+        totals = np.zeros((2, len(names), len(models)))
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            genes = stripes[part["stripe"]]
+            added = np.zeros((2, len(names) * len(genes)))
+            filled = np.flatnonzero(np.unpackbits(np.frombuffer(part["filled"], np.uint8)) > 0)
+            added[0, filled] = np.frombuffer(part["counts"], count_types[part["stripe"]])
+            added[1, filled] = np.frombuffer(part["sums"])
+            totals[:, :, genes] += added.reshape(2, len(names), len(genes))
+        for name, inside, inside_sum in zip(names, *totals):
             genes = np.flatnonzero(np.minimum(inside, models - inside) >= _MIN_MODELS_PER_SIDE)
             if len(genes) <= pathways.min_genes:
                 continue
@@ -282,4 +343,4 @@ def _enrichment_scores(
 
     schema = """labelling int, lineage string, pathway string, ranked_genes bigint,
         pathway_genes bigint, leading_genes bigint, score double"""
-    return map_groups(sums, ["labelling"], score, schema)
+    return map_groups(sums, ["labelling"], score, schema, labellings // _LABELLINGS_PER_TASK)

@@ -14,6 +14,7 @@ from genelean.functions.scores import bounded_mean
 from genelean.jobs.build import set_rejected_aside
 from genelean.operators.graphs import follow_pointers
 from genelean.operators.joins import lookup
+from genelean.operators.ranges import aggregate_in_ranges
 from genelean.session import run_together
 from genelean.sources.deliveries import Deliveries
 from genelean.sources.matrices import Matrices
@@ -53,7 +54,9 @@ def combine_screens(
         lambda: set_rejected_aside(matrices, warehouse),
         lambda: warehouse.table(UNRESOLVED_EFFECTS).overwrite(_unresolved(traced, matrices.files)),
     )
-    combined = _one_score_per_gene(traced.where("reason IS NULL"))
+    pair = ["model_id", "current_id"]
+    resolved = traced.where("reason IS NULL").select(*pair, "file_id", "dependency_score")
+    combined = aggregate_in_ranges(resolved, pair, _one_score_per_gene)
     named = lookup(combined, annotations.select("entrez_id", "gene_symbol"), "entrez_id")
     columns = "model_id", "entrez_id", "gene_symbol", *combined.columns[2:]
     return warehouse.table(COMBINED_EFFECTS).overwrite(named.select(*columns))
@@ -67,7 +70,7 @@ def _unresolved(traced: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _one_score_per_gene(resolved: DataFrame) -> DataFrame:
-    """The mean of the sources' means. Both steps aggregate before they shuffle."""
+    """The mean of the sources' means."""
     return (
         resolved.groupBy("model_id", "current_id", "file_id")
         .agg(F.count("*").alias("scores"), bounded_mean().alias("value"))

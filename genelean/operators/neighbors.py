@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by cosine similarity, through lists that improve one another.
 
-Rows are searched by a short sketch, their projection on the main axes. Random hyperplanes first put
-them in small groups, which gives every row a rough list of neighbours. The lists then improve by
-nearest-neighbour descent (Dong, Charikar and Li 2011): the rows that list a row, or that it lists,
-are compared with one another. A few trial rows are searched exactly, and the descent goes on until
-their lists are good enough. Full vectors meet only for the exact cosines of the final short lists.
+Rows are searched by a short sketch, their projection on the main axes, in half precision. Every row
+lives in the cell of its nearest centre and visits a fixed number of cells nearby, which gives it a
+first list of neighbours for a fixed number of shuffled bytes. Trial rows are searched exactly.
+Until their lists are good enough, all lists improve by nearest-neighbour descent (Dong, Charikar
+and Li 2011): the rows that list a row, or that it lists, are compared with one another. Full
+vectors meet only for the exact cosines of the final short lists.
 """
 
 from __future__ import annotations
@@ -16,10 +17,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genelean.operators.blocks import RowMatrix, best_per_row, map_blocks, to_lists, to_matrix
+from genelean.operators.blocks import (
+    RowMatrix,
+    best_per_row,
+    elements,
+    from_binary,
+    map_blocks,
+    map_groups,
+    owners,
+    to_binary,
+    to_lists,
+    to_matrix,
+)
 from genelean.operators.joins import Lookup, lookup
 from genelean.operators.principal_axes import principal_axes
 from genelean.operators.ranking import top_per_group
@@ -29,18 +42,28 @@ from genelean.workspace import checkpoint, checkpoint_measuring, local_table
 
 PIECE_ROWS = 512
 
-_HASH_TABLES = 6
+# Comparing in a task costs far less than shuffling, so cells are large and a row visits few.
+_CELL_ROWS = 8192
+_VISITS = 20
+_MAX_CELLS = 4096
+# The centres are fitted on a sample of so many rows per cell, and at most so many values in all.
+_SAMPLE_PER_CELL, _SAMPLE_VALUES = 128, 1 << 24
+_FITTING_STEPS = 10
+_COSINES_AT_ONCE = 1 << 20
+_NODES_PER_TASK = 5000
 # Long lists around a few hubs need far fewer steps, and shuffled rows, than short lists around all.
 _LIST_LENGTH = 64
 _ROWS_PER_HUB = 4
 _FIRST_OFFERS, _OFFERS_PER_HUB = 12, 6
 _TRIAL_ROWS = 256
-_FIRST_AXES = 64
+# A closer sketch makes the short lists shorter, and each of their entries moves a full vector.
+_FIRST_AXES = 128
 _AXES_TOLERANCE = 0.1
 # The axes that a sketch leaves out may hold this share of the variance of all cosines.
 _SKETCH_LOSS = 0.02
 _LEAST_GAIN = 0.02
 _MAX_STEPS = 40
+_LISTS = "node long, neighbors array<long>, closeness array<float>"
 _MOST_SIMILAR_FIRST = ("-similarity", "neighbor_id")
 
 _log = logging.getLogger(__name__)
@@ -67,7 +90,8 @@ def nearest_neighbors(matrix: RowMatrix, k: int, seed: int, recall: float = 0.92
         return local_table(nodes.sparkSession, schema)
 
     index = RowMatrix(nodes, lambda block: to_matrix(block["vector"]), found["rows"], matrix.width)
-    exact = _exact_cosines(nodes, _short_lists(index, k, seed, recall))
+    tasks = max(task_slots(nodes.sparkSession), index.height // _NODES_PER_TASK)
+    exact = _exact_cosines(nodes, _short_lists(index, k, seed, recall, tasks), tasks)
     best = top_per_group(exact, ["digest"], order, k + 1)
     candidates = lookup(units.select("id", "digest"), best.drop("rank_no"), "digest", "inner")
     ranked = top_per_group(candidates.where("id != neighbor_id"), ["id"], order, k)
@@ -82,25 +106,29 @@ def _unit_vectors(values: np.ndarray, block: pa.RecordBatch):
     return {"id": block["id"].filter(kept), "digest": digests, "vector": vectors}
 
 
-def _short_lists(index: RowMatrix, k: int, seed: int, recall: float) -> DataFrame:
+def _short_lists(index: RowMatrix, k: int, seed: int, recall: float, tasks: int) -> DataFrame:
     """``(node, neighbor)``: the heads of the lists, as deep as the trial rows show to be needed."""
     sketches, truth = Lookup(_sketches(index), "node"), _true_neighbors(index, k, seed)
     length = max(_LIST_LENGTH, 2 * k)
-    groups, offers = _hashed_groups(sketches.table, index.height, seed), max(_FIRST_OFFERS, 2 * k)
-    lists, comparisons, reached = None, 0, 0.0
+    compared = index.rows.sparkSession.sparkContext.accumulator(0)
+    visits = _visits(sketches.table, index.height, max(_VISITS, k + 1), seed)
+    offered, reached = _cell_offers(visits, max(_FIRST_OFFERS, 2 * k), tasks, compared), 0.0
     for step in range(_MAX_STEPS):
-        lists, compared = _improve(lists, sketches.join(groups, "inner"), offers, length)
-        comparisons += compared
+        best = checkpoint(_best_offers(offered, length, tasks))
+        lists = best.selectExpr("node", "posexplode(neighbors)", "closeness").selectExpr(
+            "node", "col AS neighbor", "closeness[pos] AS closeness", "pos + 1 AS rank_no"
+        )
         met = truth.join(lists, ["node", "neighbor"], "left").toArrow()["rank_no"]
         depths = np.sort(np.nan_to_num(met.to_numpy().astype(float), nan=np.inf))
         depth = depths[math.ceil(recall * len(depths)) - 1] if len(depths) else k
         if depth < np.inf:
-            _log.info("Neighbours took %d comparisons per row", comparisons / index.height)
+            _log.info("Neighbours took %d comparisons per row", compared.value / index.height)
             return lists.where(F.col("rank_no") <= max(depth, k) + 1).select("node", "neighbor")
         if np.isfinite(depths).mean() < reached + _LEAST_GAIN:
             length = min(2 * length, max(length, PIECE_ROWS))
-        groups = _hub_groups(lists, length, step)
+        members = sketches.join(_hub_groups(lists, length, step), "inner")
         offers, reached = _OFFERS_PER_HUB * length // _LIST_LENGTH, np.isfinite(depths).mean()
+        offered = _hub_offers(members, offers, tasks, compared).union(best)
     raise ArithmeticError(f"The neighbour lists reach a recall of only {reached:.2f}")
 
 
@@ -114,9 +142,14 @@ def _sketches(index: RowMatrix) -> DataFrame:
         count *= 2
 
     def project(values, block):
-        return {"node": block["node"], "sketch": to_lists((values @ directions).astype(np.float32))}
+        points = (values @ directions).astype(np.float16)
+        return {"node": block["node"], "sketch": to_binary(points)}
 
-    return index.map(project, "node long, sketch array<float>")
+    return index.map(project, "node long, sketch binary")
+
+
+def _points(sketches: pa.Array) -> np.ndarray:
+    return from_binary(sketches, np.float16).astype(np.float32)
 
 
 def _true_neighbors(index: RowMatrix, k: int, seed: int) -> DataFrame:
@@ -136,25 +169,79 @@ def _true_neighbors(index: RowMatrix, k: int, seed: int) -> DataFrame:
     return checkpoint(best.select("node", "neighbor"))
 
 
-def _hashed_groups(sketches: DataFrame, height: int, seed: int) -> DataFrame:
-    """``(group, node)`` by the sides of random hyperplanes, with crowded buckets cut into pieces.
-
-    The first table has no planes. Its random pieces leave no row without company.
+def _closest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the places of the ``count`` closest ``others`` and how close they are."""
+    count, at_once = min(count, len(others)), max(_COSINES_AT_ONCE // len(others), 1)
+    places, closeness = [], []
+    for start in range(0, len(points), at_once):
+        cosines = points[start : start + at_once] @ others.T
+        places.append(np.argpartition(cosines, -count, axis=1)[:, -count:].copy())
+        closeness.append(np.take_along_axis(cosines, places[-1], axis=1))
+    return np.vstack(places), np.vstack(closeness)
+
+
+def _centres(sketches: DataFrame, height: int, seed: int) -> np.ndarray:
+    """Centres from spherical k-means on a bounded sample. Each is the nearest of some row."""
+    count = min(math.ceil(max(math.sqrt(height) / 5, height / _CELL_ROWS)), _MAX_CELLS)
+    width = _points(sketches.limit(1).toArrow()["sketch"]).shape[1]
+    size = min(count * _SAMPLE_PER_CELL, _SAMPLE_VALUES // width)
+    sample = _points(sketches.orderBy(uniform(seed + 1, "node")).limit(size).toArrow()["sketch"])
+    centres = sample[:count]
+    for _ in range(_FITTING_STEPS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _closest(sample, centres, 1)[0].ravel(), sample)
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-30)
+    return centres[np.unique(_closest(sample, centres, 1)[0])]
+
+
+def _visits(sketches: DataFrame, height: int, count: int, seed: int) -> DataFrame:
+    """``(group, node, sketch, at_home)`` for each row and its ``count`` nearest cells.
+
+    A crowded cell is cut into random pieces, of which a row sees one; the descent finds what that
+    misses. A piece with too many visitors takes them in shifts, each with all of its own rows.
     """
-    bits = max(math.ceil(math.log2(2 * height / PIECE_ROWS)), 0)
+    centres = _centres(sketches, height, seed)
+
+    def place(block):
+        cells, closeness = _closest(_points(block["sketch"]), centres, count)
+        cells = np.take_along_axis(cells, np.argsort(-closeness, axis=1), axis=1)
+        yield {"node": block["node"], "sketch": block["sketch"], "cells": to_lists(cells)}
+
+    placed = checkpoint(map_blocks(sketches, place, "node long, sketch binary, cells array<int>"))
+    visits = placed.selectExpr("node", "sketch", "posexplode(cells) AS (pos, cell)")
+    cuts = visits.groupBy("cell").agg(
+        F.expr(f"count_if(pos = 0) div {2 * _CELL_ROWS} + 1 AS pieces"),
+        F.expr(f"count(*) div {2 * _CELL_ROWS * count} + 1 AS groups"),
+    )
+    shifts = "ceil(groups / pieces)"
+    own_shifts = f"if(pos = 0, sequence(0L, {shifts} - 1), array(pmod(node, {shifts})))"
+    group = "xxhash64(cell, pmod(xxhash64(cell, node), pieces), shift) AS group"
+    return (
+        visits.join(F.broadcast(cuts), "cell")
+        .selectExpr("*", f"explode({own_shifts}) AS shift")
+        .selectExpr(group, "node", "sketch", "pos = 0 AS at_home")
+    )
+
 
-    def buckets(block):
-        points = to_matrix(block["sketch"])
-        planes = np.random.default_rng(seed).normal(size=(_HASH_TABLES, points.shape[1], bits))
-        planes[0] = 0
-        for table, own in enumerate(planes if bits else planes[:1]):
-            sides = (points @ own > 0) @ (1 << np.arange(bits))
-            yield {"bucket": sides * _HASH_TABLES + table, "node": block["node"]}
+def _cell_offers(visits: DataFrame, offers: int, tasks: int, compared: Accumulator) -> DataFrame:
+    """Offer each visitor of a cell the closest rows that live there."""
 
-    placed = checkpoint(map_blocks(sketches, buckets, "bucket long, node long"))
-    pieces = placed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {PIECE_ROWS}) AS pieces"))
-    group = "xxhash64(bucket, pmod(xxhash64(bucket, node), pieces)) AS group"
-    return lookup(placed, pieces, "bucket").selectExpr(group, "node")
+    def compare(_, batches):
+        group = pa.concat_batches(list(batches)).sort_by("node")
+        residents = group.filter(group["at_home"])
+        if residents.num_rows:
+            points, nodes = _points(residents["sketch"]), residents["node"].to_numpy()
+            for start in range(0, group.num_rows, _CELL_ROWS):
+                visitors = group.slice(start, _CELL_ROWS)
+                places, closeness = _closest(_points(visitors["sketch"]), points, offers + 1)
+                yield _offers(visitors["node"], nodes[places], closeness)
+            compared.add(group.num_rows * residents.num_rows)
+
+    return map_groups(visits, ["group"], compare, _LISTS, tasks)
+
+
+def _offers(nodes: pa.Array, neighbors: np.ndarray, closeness: np.ndarray) -> dict[str, pa.Array]:
+    return {"node": nodes, "neighbors": to_lists(neighbors), "closeness": to_lists(closeness)}
 
 
 def _hub_groups(lists: DataFrame, length: int, step: int) -> DataFrame:
@@ -166,50 +253,62 @@ def _hub_groups(lists: DataFrame, length: int, step: int) -> DataFrame:
     return inward.selectExpr("neighbor AS group", "node").union(outward).distinct()
 
 
-def _improve(
-    lists: DataFrame | None, members: DataFrame, offers: int, length: int
-) -> tuple[DataFrame, int]:
-    """Offer each member its closest in each group; returns new lists and the comparisons made."""
-    spark = members.sparkSession
-    compared = spark.sparkContext.accumulator(0)
+def _hub_offers(members: DataFrame, offers: int, tasks: int, compared: Accumulator) -> DataFrame:
+    """Offer each member of a group its closest in there."""
 
     def compare(block):
         inside = block["members"].flatten()
-        nodes, points = inside.field("node").to_numpy(), to_matrix(inside.field("sketch"))
-        starts, pairs = block["members"].offsets.to_numpy(), []
+        nodes, points = inside.field("node"), _points(inside.field("sketch"))
+        starts, made = block["members"].offsets.to_numpy(), []
         for start, end in pairwise(starts - starts[0]):
-            closeness = points[start:end] @ points[start:end].T
-            own, other = best_per_row(closeness, offers + 1)
-            pairs.append((nodes[start + own], nodes[start + other], closeness[own, other]))
-            compared.add(closeness.size)
-        yield dict(zip(("node", "neighbor", "closeness"), map(np.concatenate, zip(*pairs))))
+            places, closeness = _closest(points[start:end], points[start:end], offers + 1)
+            made.append(_offers(nodes[start:end], nodes[start:end].to_numpy()[places], closeness))
+            compared.add(int(end - start) ** 2)
+        yield {name: pa.concat_arrays([part[name] for part in made]) for name in made[0]}
 
     groups = (
-        members.repartition(task_slots(spark), "group")
+        members.repartition(tasks, "group")
         .groupBy("group")
         .agg(F.expr("sort_array(collect_list(struct(node, sketch))) AS members"))
     )
-    offered = map_blocks(groups, compare, "node long, neighbor long, closeness float")
-    known = offered if lists is None else offered.union(lists.drop("rank_no"))
-    distinct = (
-        known.where("node != neighbor")
-        .repartition(task_slots(spark), "node")
-        .groupBy("node", "neighbor")
-        .agg(F.max("closeness").alias("closeness"))
-    )
-    best = checkpoint(top_per_group(distinct, ["node"], [F.desc("closeness"), "neighbor"], length))
-    return best, compared.value
-
-
-def _exact_cosines(nodes: DataFrame, short_lists: DataFrame) -> DataFrame:
+    return map_blocks(groups, compare, _LISTS)
+
+
+def _best_offers(offered: DataFrame, length: int, tasks: int) -> DataFrame:
+    """One row per node: the ``length`` closest others that it was offered, closest first."""
+
+    def choose(block):
+        row, neighbor = owners(block["neighbors"]), elements(block["neighbors"])
+        closeness = elements(block["closeness"])
+        kept = np.flatnonzero(neighbor != block["node"].to_numpy()[row])
+        names, number = np.unique(neighbor[kept], return_inverse=True)
+        pairs, pair_no = np.unique(row[kept] * len(names) + number, return_inverse=True)
+        highest = np.full(len(pairs), -np.inf, np.float32)
+        np.maximum.at(highest, pair_no, closeness[kept])
+        starts = np.searchsorted(pairs, np.arange(block.num_rows + 1) * len(names))
+        best = [a + np.argsort(-highest[a:b], kind="stable")[:length] for a, b in pairwise(starts)]
+        yield {
+            "node": block["node"],
+            "neighbors": [names[pairs[own] % len(names)] for own in best],
+            "closeness": [highest[own] for own in best],
+        }
+
+    # Both lists take the same rows, so within one aggregation they stay aligned.
+    pooled = (F.flatten(F.collect_list(name)).alias(name) for name in ("neighbors", "closeness"))
+    gathered = offered.repartition(tasks, "node").groupBy("node").agg(*pooled)
+    return map_blocks(gathered, choose, _LISTS)
+
+
+def _exact_cosines(nodes: DataFrame, short_lists: DataFrame, tasks: int) -> DataFrame:
     """``(digest, neighbor_id, similarity)`` for the short lists and for each row's own copies."""
-    pairs = short_lists.union(nodes.select("node", "node"))
-    others = nodes.selectExpr("node AS neighbor", "struct(ids, vector) AS other")
-    gathered = lookup(pairs, others, "neighbor").groupBy("node").agg(F.collect_list("other"))
+    as_other = "struct(ids, vector) AS other"
+    listed = lookup(short_lists, nodes.selectExpr("node AS neighbor", as_other), "neighbor")
     dot = "aggregate(zip_with(vector, other.vector, (a, b) -> a * b), 0D, (total, x) -> total + x)"
     return (
-        nodes.join(gathered.toDF("node", "others"), "node")
-        .selectExpr("digest", "vector", "explode(others) AS other")
+        listed.repartition(tasks, "node")
+        .join(nodes.repartition(tasks, "node").hint("merge"), "node")
+        .select("digest", "vector", "other")
+        .union(nodes.selectExpr("digest", "vector", as_other))
         .selectExpr("digest", "other.ids", f"round({dot}, 12) AS similarity")
         .selectExpr("digest", "explode(ids) AS neighbor_id", "similarity")
     )

@@ -144,6 +144,18 @@ def rows_scanned(result: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def map_groups_inputs(monkeypatch, module) -> list[tuple[DataFrame, list[str], DataFrame]]:
+    """A list that receives the rows, keys and result of each ``map_groups`` call of a module."""
+    calls, map_groups = [], module.map_groups
+
+    def recording(rows, keys, *arguments):
+        calls.append((rows, keys, map_groups(rows, keys, *arguments)))
+        return calls[-1][2]
+
+    monkeypatch.setattr(module, "map_groups", recording)
+    return calls
+
+
 def _signature(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

@@ -4,8 +4,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from genelean.analysis import ranked_enrichment
 from genelean.analysis.ranked_enrichment import _dealt_labels, ranked_pathway_enrichment
-from tests.helpers import PLANS, assert_same_rows, lineage_of, pandas_of, run_sql, tuples
+from tests.helpers import (
+    PLANS,
+    assert_same_rows,
+    lineage_of,
+    map_groups_inputs,
+    pandas_of,
+    run_sql,
+    tuples,
+)
 
 
 def test_scores_match_a_plain_running_sum(spark, data_dir):
@@ -79,3 +88,23 @@ def test_a_planted_pathway_stands_out_and_the_others_look_like_chance(planted, r
     assert_same_rows(
         ranked_pathway_enrichment(*planted), result.itertuples(index=False), abs_tol=1e-7
     )
+
+
+def test_the_labels_of_a_small_panel_are_not_copied_to_every_stripe(frame, monkeypatch):
+    rng = np.random.default_rng(2)
+    screens = [range(400)] * 12 + [range(0, 400, 21)] * 200
+    effects = [(str(m), "", str(g), rng.normal()) for m, genes in enumerate(screens) for g in genes]
+    tables = (
+        frame("gene_effects", effects),
+        frame("model_metadata", [(str(m), "", f"L{m % 2}") for m in range(212)]),
+        frame("gene_annotations", [(str(g), "", [], "", None, [f"P{g % 9}"]) for g in range(400)]),
+    )
+    expected = tuples(ranked_pathway_enrichment(*tables, permutations=19, further_permutations=0))
+
+    monkeypatch.setattr(ranked_enrichment, "_SUMS_PER_TASK", 20 * 3 * 20)
+    calls = map_groups_inputs(monkeypatch, ranked_enrichment)
+    found = ranked_pathway_enrichment(*tables, permutations=19, further_permutations=0)
+    assert len(expected) == 2 * 9
+    assert_same_rows(found, expected)
+    (pieces,) = (rows for rows, keys, _ in calls if "stripe" in keys)
+    assert pieces.count() == 12 * 20 + 200
