@@ -9,11 +9,13 @@ The cells are shuffled once, whatever the number of permutations: each model car
 under all of them, and each task sums a stripe of genes over a shard of models. The labels go to
 every stripe in which the model has a cell. Genes that are screened about equally often therefore
 share a stripe, which keeps a model that was screened on a small panel out of nearly all stripes.
+A task that has all cells of its stripe passes on finished z-scores, under half the bytes of sums.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,7 +38,7 @@ from genelean.operators.blocks import (
 from genelean.operators.comparison import with_q_values
 from genelean.operators.joins import Lookup, lookup
 from genelean.session import group_rows
-from genelean.workspace import checkpoint_measuring
+from genelean.workspace import checkpoint_releasing
 
 _MAX_LINEAGES = 10_000
 _MAX_MEMBERSHIPS = 4_000_000
@@ -44,6 +46,12 @@ _MODELS_PER_SET = 10_000
 _SUMS_PER_TASK = 1 << 22
 # A shard passes on all the sums of its stripe, so it takes this many groups' worth of cells.
 _GROUPS_PER_SHARD = 20
+# Among rare genes nearly every cell brings a model's labels along, so the models are bounded too.
+_MODEL_GROUPS_PER_SHARD = 3
+# Narrower stripes would cost more in copies of the labels than they save in sums.
+_NARROW_STRIPE = 64
+# A z-score counts to nine decimals; further digits are rounding error.
+_Z_UNITS = 1e9
 _LABELLINGS_PER_TASK = 16
 _MIN_MODELS_PER_SIDE = 3
 
@@ -83,7 +91,7 @@ def ranked_pathway_enrichment(
     by_chance = "avg(if(labelling > 0, score, NULL))"
     reaching = "count_if(score >= enrichment_score - 1e-12D)"
     observed = f"{true('score')} OVER (PARTITION BY lineage, pathway) AS enrichment_score"
-    tests, found = checkpoint_measuring(
+    tests, found = checkpoint_releasing(
         under_labellings(permutations, 0, members, names)
         .selectExpr("*", observed)
         .where("enrichment_score IS NOT NULL")
@@ -220,13 +228,26 @@ def _stripes(matrix: ScoreMatrix, sums_per_gene: int) -> list[np.ndarray]:
     rankable = np.flatnonzero((matrix.counts >= 2 * _MIN_MODELS_PER_SIDE) & (matrix.deviations > 0))
     rankable = rankable[np.argsort(matrix.counts[rankable], kind="stable")]
     rarity = np.log2(matrix.model_count / matrix.counts[rankable]) // 2
-    stripe_genes, stripes = max(_SUMS_PER_TASK // sums_per_gene, 1), []
+    widest, stripes = max(_SUMS_PER_TASK // sums_per_gene, 1), []
     for level in np.unique(rarity)[::-1]:
         genes = rankable[rarity == level]
+        in_one_shard = _shard_cells(matrix) // matrix.counts[genes].max()
+        stripe_genes = min(widest, max(in_one_shard, _NARROW_STRIPE))
         stripes += np.array_split(genes, math.ceil(len(genes) / stripe_genes))
     return stripes
 
 
+def _shard_cells(matrix: ScoreMatrix) -> int:
+    return _GROUPS_PER_SHARD * group_rows(matrix.rows.sparkSession)
+
+
+def _shard_count(matrix: ScoreMatrix, genes: np.ndarray) -> int:
+    cells = matrix.counts[genes].sum()
+    most_models = _MODEL_GROUPS_PER_SHARD * group_rows(matrix.rows.sparkSession)
+    models = min(cells, matrix.model_count)
+    return math.ceil(max(cells / _shard_cells(matrix), models / most_models))
+
+
 def _stripe_pieces(
     matrix: ScoreMatrix, stripes: list[np.ndarray], shards: list[int], labels: DataFrame
 ) -> DataFrame:
@@ -265,11 +286,11 @@ def _lineage_sums(
 ) -> DataFrame:
     """Per labelling and shard of a stripe, counts and sums of cells by ``tested`` lineage and gene.
 
-    ``filled`` has a bit for each lineage and gene, which is set where a count and a sum follow.
+    A stripe of one shard has its packed ``z`` instead. ``filled`` has a bit for each lineage and
+    gene, which is set where values follow.
     """
-    shard_cells = _GROUPS_PER_SHARD * group_rows(labels.sparkSession)
-    shards = [math.ceil(matrix.counts[genes].sum() / shard_cells) for genes in stripes]
-    count_types = _count_types(matrix, stripes)
+    shards = [_shard_count(matrix, genes) for genes in stripes]
+    count_types, standardize = _count_types(matrix, stripes), _standardizer(matrix)
     # The lineages that are not tested share one further number, whose sums are not sent on.
     number_of = pc.index_in(names, tested).fill_null(len(tested)).to_numpy().astype(np.intp)
 
@@ -288,22 +309,58 @@ def _lineage_sums(
                     slot += place
                     np.add.at(total, slot, counted)
         totals = totals[:, :-width]
-        # With one shard the counts are final, so genes that will not be ranked need not be sent on.
-        filled = totals.imag >= (_MIN_MODELS_PER_SIDE if shards[stripe] == 1 else 1)
-        sent = [total[kept] for total, kept in zip(totals, filled)]
+        values = dict.fromkeys(["z", "counts", "sums"], pa.nulls(labellings, pa.binary()))
+        if shards[stripe] == 1:
+            by_lineage = (total.reshape(-1, width) for total in totals)
+            z = [standardize(stripes[stripe], own.imag, own.real).ravel() for own in by_lineage]
+            filled = [~np.isnan(own) for own in z]
+            values["z"] = [_packed(own[kept]) for own, kept in zip(z, filled)]
+        else:
+            filled = totals.imag > 0
+            sent = [total[kept] for total, kept in zip(totals, filled)]
+            values["counts"] = [total.imag.astype(count_types[stripe]).tobytes() for total in sent]
+            values["sums"] = [total.real.tobytes() for total in sent]
         yield {
             "labelling": np.arange(labellings),
             "stripe": np.full(labellings, stripe),
             "filled": to_binary(np.packbits(filled, axis=1)),
-            "counts": [total.imag.astype(count_types[stripe]).tobytes() for total in sent],
-            "sums": [total.real.tobytes() for total in sent],
+            **values,
         }
 
     pieces = _stripe_pieces(matrix, stripes, shards, labels)
-    schema = "labelling int, stripe int, filled binary, counts binary, sums binary"
+    schema = "labelling int, stripe int, filled binary, z binary, counts binary, sums binary"
     return map_groups(pieces, ["stripe", "shard"], add_up, schema, sum(shards))
 
 
+def _standardizer(matrix: ScoreMatrix) -> Callable[..., np.ndarray]:
+    """Turns counts and sums by lineage and gene into z in whole units; NaN for an unranked gene."""
+    models, means, deviations = matrix.counts, matrix.means, matrix.deviations
+
+    def standardize(genes, inside, inside_sum):
+        is_ranked = np.minimum(inside, models[genes] - inside) >= _MIN_MODELS_PER_SIDE
+        n = np.where(is_ranked, inside, np.nan)
+        spread = deviations[genes] * np.sqrt(n * (1 - n / models[genes]))
+        return np.rint((inside_sum - n * means[genes]) / spread * _Z_UNITS)
+
+    return standardize
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, sign in the lowest bit: all first bytes, then all second ones, and so on.
+
+    The high bytes thus form runs of zeros, which are left off at the end and compress elsewhere.
+    """
+    whole = numbers.astype(np.int64)
+    folded = ((whole << 1) ^ (whole >> 63)).astype("<u8")
+    return folded.view(np.uint8).reshape(-1, 8).T.tobytes().rstrip(b"\0")
+
+
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(packed.ljust(8 * count, b"\0"), np.uint8).reshape(8, count)
+    folded = np.frombuffer(planes.T.tobytes(), "<u8")
+    return (folded >> 1).astype(np.int64) ^ -(folded & 1).astype(np.int64)
+
+
 def _count_types(matrix: ScoreMatrix, stripes: list[np.ndarray]) -> list[np.dtype]:
     return [np.min_scalar_type(matrix.counts[genes].max()) for genes in stripes]
 
@@ -317,25 +374,28 @@ def _enrichment_scores(
     labellings: int,
 ) -> DataFrame:
     """Every pathway's score in every lineage of ``names`` under every labelling."""
-    models, means, deviations = matrix.counts, matrix.means, matrix.deviations
+    gene_count, standardize = len(matrix.genes), _standardizer(matrix)
     count_types = _count_types(matrix, stripes)
 
     def score(key, batches):
-        totals = np.zeros((2, len(names), len(models)))
+        units, totals = np.full((len(names), gene_count), np.nan), {}
         for part in (part for batch in batches for part in batch.to_pylist()):
-            genes = stripes[part["stripe"]]
-            added = np.zeros((2, len(names) * len(genes)))
+            stripe, genes = part["stripe"], stripes[part["stripe"]]
             filled = np.flatnonzero(np.unpackbits(np.frombuffer(part["filled"], np.uint8)) > 0)
-            added[0, filled] = np.frombuffer(part["counts"], count_types[part["stripe"]])
-            added[1, filled] = np.frombuffer(part["sums"])
-            totals[:, :, genes] += added.reshape(2, len(names), len(genes))
-        for name, inside, inside_sum in zip(names, *totals):
-            genes = np.flatnonzero(np.minimum(inside, models - inside) >= _MIN_MODELS_PER_SIDE)
+            lineage, place = np.divmod(filled, len(genes))
+            if part["z"] is not None:
+                units[lineage, genes[place]] = _unpacked(part["z"], len(filled))
+            else:
+                total = totals.setdefault(stripe, np.zeros((2, len(names), len(genes))))
+                total[0, lineage, place] += np.frombuffer(part["counts"], count_types[stripe])
+                total[1, lineage, place] += np.frombuffer(part["sums"])
+        for stripe, total in totals.items():
+            units[:, stripes[stripe]] = standardize(stripes[stripe], *total)
+        for name, own in zip(names, units):
+            genes = np.flatnonzero(~np.isnan(own))
             if len(genes) <= pathways.min_genes:
                 continue
-            n = inside[genes]
-            spread = deviations[genes] * np.sqrt(n * (1 - n / models[genes]))
-            z = ((inside_sum[genes] - n * means[genes]) / spread).round(9)
+            z = own[genes] / _Z_UNITS
             order = np.argsort(z, kind="stable")
             walks = pathways.walk(genes[order], np.abs(z[order]))
             size = len(walks["score"])

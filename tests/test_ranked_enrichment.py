@@ -6,6 +6,8 @@ import pytest
 
 from genelean.analysis import ranked_enrichment
 from genelean.analysis.ranked_enrichment import _dealt_labels, ranked_pathway_enrichment
+from genelean.analysis.score_matrix import ScoreMatrix
+from genelean.session import GROUP_ROWS
 from tests.helpers import (
     PLANS,
     assert_same_rows,
@@ -13,6 +15,7 @@ from tests.helpers import (
     map_groups_inputs,
     pandas_of,
     run_sql,
+    settings,
     tuples,
 )
 
@@ -108,3 +111,24 @@ def test_the_labels_of_a_small_panel_are_not_copied_to_every_stripe(frame, monke
     assert_same_rows(found, expected)
     (pieces,) = (rows for rows, keys, _ in calls if "stripe" in keys)
     assert pieces.count() == 12 * 20 + 200
+
+
+def test_a_ranked_gene_is_shuffled_in_five_bytes_per_lineage_and_labelling(planted, monkeypatch):
+    calls = map_groups_inputs(monkeypatch, ranked_enrichment)
+    ranked_pathway_enrichment(*planted, permutations=19, further_permutations=0)
+    (sent,) = (rows.drop("filled") for rows, keys, _ in calls if keys == ["labelling"])
+    size = sum(len(value) for row in tuples(sent) for value in row if isinstance(value, bytes))
+    assert 0 < size <= 5 * 300 * 3 * 20
+
+
+@pytest.mark.parametrize("numbers", [[], [0, 0], [-1, 0, 256, 2**31, -(2**40), 2**62, 0]])
+def test_packed_numbers_come_back_exactly(numbers):
+    packed = ranked_enrichment._packed(np.array(numbers, float))
+    assert ranked_enrichment._unpacked(packed, len(numbers)).tolist() == numbers
+
+
+def test_few_cells_of_many_models_are_split_over_shards(spark, frame):
+    effects = frame("gene_effects", [(str(m), str(m % 10), "", float(m)) for m in range(120)])
+    matrix = ScoreMatrix.of(effects)
+    with settings(spark, {GROUP_ROWS: "10"}):
+        assert ranked_enrichment._shard_count(matrix, np.arange(10)) == 4
