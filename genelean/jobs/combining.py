@@ -6,6 +6,8 @@ that is current in the catalogue. The screens' own symbols play no part.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,16 @@ _REASON = """CASE WHEN coalesce(entrez_id, '') = '' THEN 'no_id'
                   WHEN outcome = 'loop' THEN 'loop'
                   WHEN outcome != 'end' THEN 'unlisted_successor' END"""
 
+# Three columns of doubles are nearly all of the table. Snappy saves nothing on them; Zstandard
+# does, given pages long enough to find repeats. Other file formats ignore these options.
+_SCORE_COLUMNS = ("dependency_score", "lowest_value", "highest_value")
+_COMPACT_FILES = {
+    "parquet.compression": "zstd",
+    "parquet.compression.codec.zstd.level": "6",
+    "parquet.page.row.count.limit": str(1 << 17),
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _SCORE_COLUMNS},
+}
+
 
 def combine_screens(
     effects: DataFrame, deliveries: Deliveries, annotations: DataFrame, warehouse: Warehouse
@@ -59,7 +71,8 @@ def combine_screens(
     combined = aggregate_in_ranges(resolved, pair, _one_score_per_gene)
     named = lookup(combined, annotations.select("entrez_id", "gene_symbol"), "entrez_id")
     columns = "model_id", "entrez_id", "gene_symbol", *combined.columns[2:]
-    return warehouse.table(COMBINED_EFFECTS).overwrite(named.select(*columns))
+    table = replace(warehouse.table(COMBINED_EFFECTS), options=_COMPACT_FILES)
+    return table.overwrite(named.select(*columns))
 
 
 def _unresolved(traced: DataFrame, files: DataFrame) -> DataFrame:
