@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by cosine similarity, through lists that improve one another.
 
 Rows are searched by a short sketch, their projection on the main axes, in half precision. Every row
-lives in the cell of its nearest centre and visits a fixed number of cells nearby, which gives it a
-first list of neighbours for a fixed number of shuffled bytes. Trial rows are searched exactly.
-Until their lists are good enough, all lists improve by nearest-neighbour descent (Dong, Charikar
-and Li 2011): the rows that list a row, or that it lists, are compared with one another. Full
-vectors meet only for the exact cosines of the final short lists.
+lives in the cell of its nearest centre and visits a bounded number of cells nearby, which gives it
+a first list of neighbours for a bounded number of shuffled bytes. Trial rows are searched exactly,
+and show how many cells are worth a visit. Until their lists are good enough, all lists improve by
+nearest-neighbour descent (Dong, Charikar and Li 2011): the rows that list a row, or that it lists,
+are compared with one another. Full vectors meet only for the exact cosines of the final short
+lists.
 """
 
 from __future__ import annotations
@@ -45,6 +46,10 @@ PIECE_ROWS = 512
 # Comparing in a task costs far less than shuffling, so cells are large and a row visits few.
 _CELL_ROWS = 8192
 _VISITS = 20
+# Up to here, further visits shuffle less than the step of the descent that they spare.
+_MOST_VISITS = 40
+# The share of the allowed misses that may lie in cells that are not visited.
+_MISSED_BY_CELLS = 0.75
 _MAX_CELLS = 4096
 # The centres are fitted on a sample of so many rows per cell, and at most so many values in all.
 _SAMPLE_PER_CELL, _SAMPLE_VALUES = 128, 1 << 24
@@ -111,7 +116,9 @@ def _short_lists(index: RowMatrix, k: int, seed: int, recall: float, tasks: int)
     sketches, truth = Lookup(_sketches(index), "node"), _true_neighbors(index, k, seed)
     length = max(_LIST_LENGTH, 2 * k)
     compared = index.rows.sparkSession.sparkContext.accumulator(0)
-    visits = _visits(sketches.table, index.height, max(_VISITS, k + 1), seed)
+    centres = _centres(sketches.table, index.height, seed)
+    needed = _visits_needed(sketches.table, centres, truth, 1 - _MISSED_BY_CELLS * (1 - recall))
+    visits = _visits(sketches.table, centres, max(min(needed, _MOST_VISITS), _VISITS, k + 1))
     offered, reached = _cell_offers(visits, max(_FIRST_OFFERS, 2 * k), tasks, compared), 0.0
     for step in range(_MAX_STEPS):
         best = checkpoint(_best_offers(offered, length, tasks))
@@ -194,13 +201,25 @@ def _centres(sketches: DataFrame, height: int, seed: int) -> np.ndarray:
     return centres[np.unique(_closest(sample, centres, 1)[0])]
 
 
-def _visits(sketches: DataFrame, height: int, count: int, seed: int) -> DataFrame:
+def _visits_needed(sketches: DataFrame, centres: np.ndarray, truth: DataFrame, share: float) -> int:
+    """How many of a trial row's nearest cells it takes to hold ``share`` of the true neighbours."""
+    ends = truth.selectExpr("struct(node, neighbor) AS pair", "explode(array(node, neighbor))")
+    found = sketches.join(F.broadcast(ends.toDF("pair", "node")), "node")
+    found = found.selectExpr("node != pair.node AS is_neighbor", "pair.*", "sketch").toArrow()
+    if not found.num_rows:
+        return 1
+    found = found.sort_by([(name, "ascending") for name in ("is_neighbor", "node", "neighbor")])
+    own, other = np.split(_points(found["sketch"]) @ centres.T, 2)
+    to_home = np.take_along_axis(own, other.argmax(axis=1, keepdims=True), axis=1)
+    return int(np.quantile((own >= to_home).sum(axis=1), share, method="inverted_cdf"))
+
+
+def _visits(sketches: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     """``(group, node, sketch, at_home)`` for each row and its ``count`` nearest cells.
 
     A crowded cell is cut into random pieces, of which a row sees one; the descent finds what that
     misses. A piece with too many visitors takes them in shifts, each with all of its own rows.
     """
-    centres = _centres(sketches, height, seed)
 
     def place(block):
         cells, closeness = _closest(_points(block["sketch"]), centres, count)

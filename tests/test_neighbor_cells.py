@@ -42,3 +42,12 @@ def test_the_descent_finds_what_crowded_cells_miss(recall_of, monkeypatch):
     monkeypatch.setattr(neighbors, "_MAX_STEPS", 1)
     with pytest.raises(ArithmeticError, match="recall of only"):
         recall_of(values)
+
+
+def test_more_cells_are_visited_where_that_spares_the_descent(recall_of, monkeypatch):
+    monkeypatch.setattr(neighbors, "_MAX_STEPS", 1)
+    monkeypatch.setattr(neighbors, "_CELL_ROWS", 30)
+    calls = map_groups_inputs(monkeypatch, neighbors)
+    assert recall_of(np.random.default_rng(1).normal(size=(3000, 24))) >= 0.9
+    ((visits, _, _),) = calls
+    assert 3000 * 20 < visits.count() <= 3000 * 40
